@@ -17,9 +17,15 @@ from pyspark.sql import functions as F
 from threadsift import __version__, workspace
 from threadsift.functions import timefuncs as T
 from threadsift.operators import analytics as A
+from threadsift.operators import approx as AP
+from threadsift.operators import feed as FD
+from threadsift.operators import logs as L
 from threadsift.operators import model as M
 from threadsift.operators import records as R
+from threadsift.operators import search as SE
+from threadsift.operators import textindex as TI
 from threadsift.plans import comments as PC
+from threadsift.plans import ingest as PI
 from threadsift.plans import posts as PP
 from threadsift.sources import tables as S
 
@@ -255,3 +261,168 @@ def preview_newest_comments(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.newest(comment_documents(spark, base_dir), 20).select(
         "rank", "id", "created_utc", "subreddit", "author", "body"
     )
+
+
+# ---------------------------------------------------------------- feed and ingest
+
+
+def parse_feed_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landed poller lines as typed rows, with the reason a line cannot be read."""
+    return FD.parse_feed_items(S.feed_items(spark, base_dir)).select(
+        "poll_id", "position", "kind", "polled_at", "id", "subreddit", "author", "created_utc", "score", "text",
+        "reason",
+    )
+
+
+def _valid_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    return FD.valid_items(FD.parse_feed_items(S.feed_items(spark, base_dir)))
+
+
+def select_subscribed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Feed items whose community their kind's subscription list admits."""
+    return FD.select_subscribed(_valid_feed(spark, base_dir), S.subscriptions(spark, base_dir)).select(
+        "poll_id", "position", "kind", "id", "subreddit"
+    )
+
+
+def resume_filter(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Feed items not yet consumed according to the stored offsets."""
+    return FD.resume_filter(_valid_feed(spark, base_dir), S.connector_offsets(spark, base_dir)).select(
+        "poll_id", "position", "kind", "id", "created_utc"
+    )
+
+
+def dedup_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per feed item, the copy seen first, with its number of copies."""
+    return FD.dedup_feed(_valid_feed(spark, base_dir))
+
+
+def missing_communities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Subscribed communities that never appear in the feed."""
+    return FD.missing_communities(S.subscriptions(spark, base_dir), _valid_feed(spark, base_dir))
+
+
+def newest_per_listing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The newest 100 items of each listing and kind."""
+    return FD.newest_per_listing(_valid_feed(spark, base_dir))
+
+
+def feed_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Consecutive full polls of a listing that did not overlap."""
+    return FD.feed_gaps(FD.parse_feed_items(S.feed_items(spark, base_dir)))
+
+
+def ingest_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the ingest job into the work folder; return the topic records it holds."""
+    state = _job_path(spark, base_dir, "ingest")
+    out = PI.run_ingest(
+        spark,
+        S.feed_items(spark, base_dir),
+        S.subscriptions(spark, base_dir),
+        S.connector_offsets(spark, base_dir),
+        state,
+    )
+    return out.select("topic", "kind", "id", "subreddit", "created_utc", "key", "value")
+
+
+# ---------------------------------------------------------------- logs
+
+
+def compact_comment_topic(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What log compaction keeps of the comments topic."""
+    return L.compact_topic(S.comment_topic(spark, base_dir))
+
+
+def topic_offset_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Offsets, times, tombstones and invalid records per log partition."""
+    return L.offset_ranges(S.comment_topic(spark, base_dir), R.COMMENT).unionByName(
+        L.offset_ranges(S.post_topic(spark, base_dir), R.POST)
+    )
+
+
+def duplicate_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Items published more than once, with copies and versions."""
+    return L.duplicate_ids(S.comment_topic(spark, base_dir), S.post_topic(spark, base_dir))
+
+
+def ingest_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Creation-to-log lag per kind and UTC day."""
+    return L.ingest_lag(S.comment_topic(spark, base_dir), S.post_topic(spark, base_dir))
+
+
+def merge_feeds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Comments and posts as one feed of valid records."""
+    return L.merge_feeds(S.comment_topic(spark, base_dir), S.post_topic(spark, base_dir))
+
+
+def source_offsets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Resume offsets per kind and community from both logs and the stored offsets."""
+    return L.source_offsets(
+        S.comment_topic(spark, base_dir), S.post_topic(spark, base_dir), S.connector_offsets(spark, base_dir)
+    )
+
+
+# ---------------------------------------------------------------- text and search
+
+
+def standard_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lower-case standard tokens of each indexed comment body."""
+    return TI.standard_tokens(comment_documents(spark, base_dir))
+
+
+def english_terms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """English-analysed terms of each indexed comment body."""
+    return TI.english_terms(TI.standard_tokens(comment_documents(spark, base_dir)))
+
+
+def stem_vocabulary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each distinct analysed word of the comment index and its stem."""
+    return TI.stem_vocabulary(TI.standard_tokens(comment_documents(spark, base_dir)))
+
+
+def top_stems_per_community(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each community's ten most widespread stemmed terms."""
+    docs = comment_documents(spark, base_dir).select("id", "subreddit", "body")
+    return TI.top_stems(TI.english_terms(TI.standard_tokens(docs)), docs)
+
+
+def comment_postings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Inverted index of comment bodies, stored sorted by term; returned read back."""
+    path = _job_path(spark, base_dir, "postings", "comments")
+    TI.write_postings(TI.postings(comment_documents(spark, base_dir), "body"), path)
+    return spark.read.parquet(path).select("term", "id", "tf", "doc_len")
+
+
+def post_postings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Inverted index of posts over title, url and id."""
+    return TI.post_postings(post_documents_frame(spark, base_dir))
+
+
+def parse_request_dates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Date bounds of search requests, read in the index's date formats."""
+    return SE.parse_request_dates(S.search_requests(spark, base_dir))
+
+
+def search_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Top BM25 hits for each search request."""
+    return SE.search(
+        S.search_requests(spark, base_dir), comment_documents(spark, base_dir), post_documents_frame(spark, base_dir)
+    )
+
+
+# ---------------------------------------------------------------- approximate views
+
+
+def approx_unique_authors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct comment authors per community per UTC day."""
+    return AP.unique_authors(comment_documents(spark, base_dir))
+
+
+def approx_body_length_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median, p90 and p99 of comment body length per community."""
+    return AP.body_length_quantiles(comment_documents(spark, base_dir))
+
+
+def approx_top_terms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Heavy content terms of all comment bodies with exact counts, in bounded memory."""
+    return AP.heavy_terms(comment_documents(spark, base_dir))

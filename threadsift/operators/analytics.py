@@ -243,3 +243,72 @@ def top_entities(tagged: DataFrame, k: int = 10) -> DataFrame:
     counts = per_doc.groupBy("subreddit", "entity").agg(F.count(F.lit(1)).alias("comments"))
     ranked = top_k_per_group(counts, ["subreddit"], [F.col("comments").desc(), F.col("entity").asc()], k)
     return ranked.select("subreddit", "rank", "entity", "comments")
+
+
+def _stop_list_sql() -> str:
+    return "[" + ", ".join(f"'{w}'" for w in X.ENGLISH_STOP_WORDS) + "]"
+
+
+def _content_terms_sql(col: str) -> str:
+    _sql_pattern = X.STANDARD_TOKEN_PATTERN.replace("'", "''")
+    return (
+        f"list_distinct(list_filter(regexp_extract_all(lower({col}), '{_sql_pattern}'), "
+        f"lambda t: NOT list_contains({_stop_list_sql()}, t)))"
+    )
+
+
+def _top_terms_sql(group: str, k: int) -> str:
+    from threadsift.plans.comments import INDEXED_COMMENTS_SQL_CTE
+
+    g = f"{group}, " if group else ""
+    part = f"PARTITION BY {group} " if group else ""
+    return f"""
+WITH {INDEXED_COMMENTS_SQL_CTE},
+    terms AS (SELECT {g}unnest({_content_terms_sql('body')}) AS term FROM docs),
+    counts AS (SELECT {g}term, count(*) AS documents FROM terms GROUP BY ALL),
+    ranked AS (SELECT *, row_number() OVER ({part}ORDER BY documents DESC, term) AS rank FROM counts)
+SELECT {g}CAST(rank AS INTEGER) AS rank, term, documents FROM ranked WHERE rank <= {k}
+"""
+
+
+# DuckDB: each community's five most widespread content terms.
+TOP_TERMS_PER_COMMUNITY_SQL = _top_terms_sql("subreddit", 5)
+
+# DuckDB: the ten most widespread content terms overall.
+TOP_TERMS_OVERALL_SQL = _top_terms_sql("", 10)
+
+
+def _indexed_sql() -> str:
+    from threadsift.plans.comments import INDEXED_COMMENTS_SQL_CTE
+
+    return INDEXED_COMMENTS_SQL_CTE
+
+
+# DuckDB: the ten most active comment authors per community.
+TOP_AUTHORS_SQL = f"""
+WITH {_indexed_sql()},
+    counts AS (SELECT subreddit, author, count(*) AS comments FROM docs WHERE author IS NOT NULL GROUP BY ALL),
+    ranked AS (SELECT *, row_number() OVER (PARTITION BY subreddit ORDER BY comments DESC, author) AS rank FROM counts)
+SELECT subreddit, CAST(rank AS INTEGER) AS rank, author, comments FROM ranked WHERE rank <= 10
+"""
+
+# DuckDB: comments per community and local (Europe/Rome) hour of day.
+LOCAL_HOUR_PROFILE_SQL = f"""
+WITH {_indexed_sql()}
+SELECT subreddit,
+       CAST(hour(timezone('Europe/Rome', to_timestamp(created_epoch))) AS INTEGER) AS hour,
+       count(*) AS comments
+FROM docs WHERE created_epoch IS NOT NULL AND subreddit IS NOT NULL GROUP BY ALL
+"""
+
+# DuckDB: per UTC day, the communities whose comment count rose most.
+TRENDING_COMMUNITIES_DAILY_SQL = f"""
+WITH {_indexed_sql()},
+    daily AS (SELECT CAST(to_timestamp(created_epoch) AT TIME ZONE 'UTC' AS DATE) AS day, subreddit, count(*) AS comments
+              FROM docs WHERE created_epoch IS NOT NULL AND subreddit IS NOT NULL GROUP BY ALL),
+    joined AS (SELECT d.day, d.subreddit, d.comments, coalesce(p.comments, 0) AS previous
+               FROM daily d LEFT JOIN daily p ON p.subreddit = d.subreddit AND p.day = d.day - INTERVAL 1 DAY),
+    ranked AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY comments - previous DESC, comments DESC, subreddit) AS rank
+               FROM joined)
+SELECT day, CAST(rank AS INTEGER) AS rank, subreddit, comments, previous FROM ranked WHERE rank <= 10
+"""

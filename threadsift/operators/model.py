@@ -246,3 +246,41 @@ def load_or_fit(path: str, pairs_factory) -> CommentModel:
 
 def model_fingerprint(*parts: str) -> str:
     return hashlib.sha1("\x00".join(parts).encode()).hexdigest()[:16]
+
+
+# DuckDB: training pairs by record number, incomplete pairs dropped.
+TRAINING_PAIRS_SQL = """
+SELECT t.line_no, t.text, CAST(s.score AS INTEGER) AS score
+FROM training_texts t LEFT JOIN training_scores s ON s.line_no = t.line_no
+WHERE t.text IS NOT NULL AND s.score IS NOT NULL
+  AND t.text NOT IN ({tokens}) AND s.score NOT IN ({tokens})
+  AND TRY_CAST(s.score AS INTEGER) IS NOT NULL
+""".format(tokens=", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_VALUE_TOKENS))
+
+_TERMS_SQL_CTE = f"""
+    pairs AS ({TRAINING_PAIRS_SQL}),
+    toks AS (SELECT line_no, unnest(regexp_extract_all(lower(text), '{MODEL_TERM_PATTERN}')) AS term FROM pairs)"""
+
+# DuckDB: classifier term counts per training text.
+TERM_COUNTS_SQL = f"""
+WITH {_TERMS_SQL_CTE}
+SELECT line_no, term, CAST(count(*) AS INTEGER) AS count FROM toks GROUP BY line_no, term
+"""
+
+# DuckDB: smoothed IDF per training term.
+IDF_WEIGHTS_SQL = f"""
+WITH {_TERMS_SQL_CTE},
+    n AS (SELECT count(*) AS n FROM pairs)
+SELECT term, count(DISTINCT line_no) AS df, ln((1 + n.n) / (1 + count(DISTINCT line_no))) + 1 AS idf
+FROM toks, n GROUP BY term, n.n
+"""
+
+# DuckDB: unit-length TF-IDF weights per training text.
+TFIDF_WEIGHTS_SQL = f"""
+WITH {_TERMS_SQL_CTE},
+    n AS (SELECT count(*) AS n FROM pairs),
+    tc AS (SELECT line_no, term, count(*) AS c FROM toks GROUP BY line_no, term),
+    idf AS (SELECT term, ln((1 + n.n) / (1 + count(*))) + 1 AS idf FROM tc, n GROUP BY term, n.n),
+    raw AS (SELECT tc.line_no, tc.term, tc.c * idf.idf AS w FROM tc JOIN idf USING (term))
+SELECT line_no, term, w / sqrt(sum(w * w) OVER (PARTITION BY line_no)) AS weight FROM raw
+"""

@@ -51,17 +51,21 @@ class RejectedRecordError(ValueError):
 def decode_records(log: DataFrame, kind: str) -> DataFrame:
     """Every log row with its text value, reject reason and projected fields.
 
-    Columns: partition, offset, timestamp, value (text), reason, then the
+    Columns: topic, partition, offset, timestamp, value (text), tombstone (the raw
+    value is null), reason, then the
     kind's fields (null when the record is rejected).  Rows are not
     deduplicated here; callers decide how copies collapse.
     """
     rules = RULES[kind]
     doc = F.col("_doc")
+    topic = [F.col("topic")] if "topic" in log.columns else [F.lit(None).cast("string").alias("topic")]
     parsed = log.select(
+        *topic,
         "partition",
         "offset",
         "timestamp",
         J.bytes_as_text(F.col("value")).alias("value"),
+        F.col("value").isNull().alias("tombstone"),
     ).withColumn("_doc", J.parse_variant(F.col("value")))
     reason = J.reject_reason(doc, rules)
     cols = []
@@ -70,7 +74,9 @@ def decode_records(log: DataFrame, kind: str) -> DataFrame:
             cols.append(F.when(reason.isNull(), J.get_long(doc, name)).alias(name))
         else:
             cols.append(F.when(reason.isNull(), J.get_string(doc, name)).alias(name))
-    return parsed.select("partition", "offset", "timestamp", "value", reason.alias("reason"), *cols)
+    return parsed.select(
+        "topic", "partition", "offset", "timestamp", "value", "tombstone", reason.alias("reason"), *cols
+    )
 
 
 def _distinct_records(log: DataFrame) -> DataFrame:
@@ -120,3 +126,60 @@ def latest_versions(decoded: DataFrame, kind: str) -> DataFrame:
         .agg(F.max(version).alias("_v"))
         .select("id", "_v.*")
     )
+
+
+def _decoded_records_sql(table: str, rules: dict[str, str]) -> str:
+    """DuckDB SQL (a CTE body) that decodes and classifies one log table."""
+    json_types = {
+        "string": "('NULL', 'VARCHAR')",
+        "string!": "('VARCHAR')",
+        "integer": "('NULL', 'BIGINT', 'UBIGINT')",
+        "integer!": "('BIGINT', 'UBIGINT')",
+    }
+    present = " AND ".join(f"json_exists(v, '$.{k}')" for k in rules)
+    typed = " AND ".join(f"json_type(v, '$.{k}') IN {json_types[r]}" for k, r in rules.items())
+    return f"""
+    raw AS (SELECT DISTINCT "partition", "offset", "timestamp", "value" FROM {table}),
+    dec AS (SELECT *, CASE WHEN "value" IS NOT NULL THEN try(decode("value")) END AS v FROM raw),
+    chk AS (
+      SELECT "partition", "offset", "timestamp", v,
+        CASE
+          WHEN v IS NULL THEN 'bad_json'
+          WHEN NOT json_valid(v) THEN 'bad_json'
+          WHEN json_type(v) <> 'OBJECT' THEN 'bad_json'
+          WHEN NOT ({present}) THEN 'missing_field'
+          WHEN NOT ({typed}) THEN 'bad_type'
+        END AS reason
+      FROM dec)"""
+
+
+DECODED_COMMENTS_SQL_CTE = _decoded_records_sql("comment_topic", COMMENT_RULES)
+DECODED_POSTS_SQL_CTE = _decoded_records_sql("post_topic", POST_RULES)
+
+# Valid comment records, one per (partition, offset).
+VALID_COMMENT_RECORDS_SQL = f"""
+WITH {DECODED_COMMENTS_SQL_CTE}
+SELECT "partition", "offset", v->>'id' AS id, CAST(json_extract(v, '$.created_utc') AS BIGINT) AS created_utc,
+       v->>'subreddit' AS subreddit, v->>'author' AS author, v->>'body' AS body
+FROM chk WHERE reason IS NULL
+"""
+
+# Rejected comment records with their reason.
+REJECTED_COMMENT_RECORDS_SQL = f"""
+WITH {DECODED_COMMENTS_SQL_CTE}
+SELECT "partition", "offset", v AS value, reason FROM chk WHERE reason IS NOT NULL
+"""
+
+# Valid post records, one per (partition, offset).
+VALID_POST_RECORDS_SQL = f"""
+WITH {DECODED_POSTS_SQL_CTE}
+SELECT "partition", "offset", v->>'id' AS id, CAST(json_extract(v, '$.created_utc') AS BIGINT) AS created_utc,
+       v->>'title' AS title, v->>'url' AS url, v->>'subreddit' AS subreddit
+FROM chk WHERE reason IS NULL
+"""
+
+# Rejected post records with their reason.
+REJECTED_POST_RECORDS_SQL = f"""
+WITH {DECODED_POSTS_SQL_CTE}
+SELECT "partition", "offset", v AS value, reason FROM chk WHERE reason IS NOT NULL
+"""

@@ -143,3 +143,14 @@ def build_comment_index(
 def read_comment_index(spark: SparkSession, index_path: str) -> DataFrame:
     """The stored comment index, contract columns only."""
     return sinks.read_table(spark, index_path, INDEX_SCHEMA).select(*INDEX_COLUMNS)
+
+
+# DuckDB CTEs: the comment index's rows (newest valid version, non-null body).
+INDEXED_COMMENTS_SQL_CTE = R.DECODED_COMMENTS_SQL_CTE + """,
+    latest AS (
+      SELECT "partition", "offset", "timestamp", v->>'id' AS id,
+             CAST(json_extract(v, '$.created_utc') AS BIGINT) AS created_epoch,
+             v->>'subreddit' AS subreddit, v->>'author' AS author, v->>'body' AS body
+      FROM chk WHERE reason IS NULL
+      QUALIFY row_number() OVER (PARTITION BY v->>'id' ORDER BY "timestamp" DESC, "offset" DESC, "partition" DESC) = 1),
+    docs AS (SELECT * FROM latest WHERE body IS NOT NULL)"""
