@@ -73,6 +73,74 @@ def _type_ok(doc: Column, name: str, rule: str) -> Column:
     raise ValueError(f"unknown field rule {rule!r}")
 
 
+def starts_object(text: Column) -> Column:
+    """Cheap test that JSON text is an object: its first non-blank character is '{'."""
+    return F.ltrim(text).startswith("{")
+
+
+def extract_fields(df, text_col: str, doc_col: str, names) -> "DataFrame":
+    """Add, per name, the field's raw VARIANT (``_f_<name>``) and JSON type (``_k_<name>``).
+
+    Each is computed once, in its own projection, so the later checks and
+    reads refer to columns instead of re-walking the document.  The type of
+    an absent key is null; of a JSON null, VOID.
+    """
+    doc = F.col(doc_col)
+    with_fields = df.select(
+        "*",
+        (doc.isNotNull() & starts_object(F.col(text_col))).alias("_is_object"),
+        *[field(doc, n).alias(f"_f_{n}") for n in names],
+    )
+    return with_fields.select(
+        "*", *[F.call_function("schema_of_variant", F.col(f"_f_{n}")).alias(f"_k_{n}") for n in names]
+    )
+
+
+def reason_from_fields(rules: Mapping[str, str]) -> Column:
+    """bad_json, missing_field, bad_type or null, from :func:`extract_fields` columns."""
+    present = F.lit(True)
+    typed = F.lit(True)
+    for name, rule in rules.items():
+        kind = F.col(f"_k_{name}")
+        present = present & F.col(f"_f_{name}").isNotNull()
+        if rule == STRING:
+            ok = kind.isin("VOID", "STRING")
+        elif rule == STRING_NOT_NULL:
+            ok = kind == "STRING"
+        elif rule == INTEGER:
+            ok = kind.isin("VOID", *_INTEGER_TYPES)
+        elif rule == INTEGER_NOT_NULL:
+            ok = kind.isin(*_INTEGER_TYPES)
+        else:
+            raise ValueError(f"unknown field rule {rule!r}")
+        typed = typed & F.coalesce(ok, F.lit(False))
+    return (
+        F.when(~F.col("_is_object"), F.lit(BAD_JSON))
+        .when(~present, F.lit(MISSING_FIELD))
+        .when(~typed, F.lit(BAD_TYPE))
+    )
+
+
+def string_field(name: str) -> Column:
+    """A field extracted by :func:`extract_fields`, read as a string when it is one."""
+    return F.when(
+        F.col(f"_k_{name}") == "STRING",
+        F.call_function("variant_get", F.col(f"_f_{name}"), F.lit("$"), F.lit("string")),
+    )
+
+
+def long_field(name: str) -> Column:
+    """A field extracted by :func:`extract_fields`, read as BIGINT when it is a JSON integer."""
+    return F.when(
+        F.col(f"_k_{name}").isin(*_INTEGER_TYPES),
+        F.call_function("variant_get", F.col(f"_f_{name}"), F.lit("$"), F.lit("bigint")),
+    )
+
+
+def drop_extracted(df, names) -> "DataFrame":
+    return df.drop("_is_object", *[f"_f_{n}" for n in names], *[f"_k_{n}" for n in names])
+
+
 def reject_reason(doc: Column, rules: Mapping[str, str]) -> Column:
     """bad_json, missing_field, bad_type or null (valid) for a parsed document.
 
@@ -102,3 +170,14 @@ def get_long(doc: Column, name: str) -> Column:
         field_kind(doc, name).isin(*_INTEGER_TYPES),
         F.call_function("try_variant_get", doc, F.lit(f"$.{name}"), F.lit("bigint")),
     )
+
+
+def fence(df):
+    """Re-emit every row through a one-element generator.
+
+    Filters on decoded columns would otherwise be pushed below the decoding
+    projections with the column expressions substituted in, re-parsing each
+    JSON document once per referenced field.  A filter cannot move below a
+    generator whose output it references, so the document is parsed once.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))

@@ -57,7 +57,7 @@ def decode_records(log: DataFrame, kind: str) -> DataFrame:
     deduplicated here; callers decide how copies collapse.
     """
     rules = RULES[kind]
-    doc = F.col("_doc")
+    names = list(rules)
     topic = [F.col("topic")] if "topic" in log.columns else [F.lit(None).cast("string").alias("topic")]
     parsed = log.select(
         *topic,
@@ -67,16 +67,13 @@ def decode_records(log: DataFrame, kind: str) -> DataFrame:
         J.bytes_as_text(F.col("value")).alias("value"),
         F.col("value").isNull().alias("tombstone"),
     ).withColumn("_doc", J.parse_variant(F.col("value")))
-    reason = J.reject_reason(doc, rules)
+    fields = J.extract_fields(parsed, "value", "_doc", names)
+    judged = fields.withColumn("reason", J.reason_from_fields(rules))
     cols = []
     for name in FIELDS[kind]:
-        if rules[name] in (J.INTEGER, J.INTEGER_NOT_NULL):
-            cols.append(F.when(reason.isNull(), J.get_long(doc, name)).alias(name))
-        else:
-            cols.append(F.when(reason.isNull(), J.get_string(doc, name)).alias(name))
-    return parsed.select(
-        "topic", "partition", "offset", "timestamp", "value", "tombstone", reason.alias("reason"), *cols
-    )
+        read = J.long_field(name) if rules[name] in (J.INTEGER, J.INTEGER_NOT_NULL) else J.string_field(name)
+        cols.append(F.when(F.col("reason").isNull(), read).alias(name))
+    return J.fence(judged.select("topic", "partition", "offset", "timestamp", "value", "tombstone", "reason", *cols))
 
 
 def _distinct_records(log: DataFrame) -> DataFrame:
