@@ -34,7 +34,10 @@ def ensure_table(spark: SparkSession, path: str, schema: StructType, partition_b
     An existing table must carry the same columns and types.
     """
     if _exists(spark, path) and _exists(spark, f"{path}/_SUCCESS"):
-        found = spark.read.parquet(path).schema
+        try:
+            found = spark.read.parquet(path).schema
+        except Exception:
+            return  # created empty: no data files to read a schema from yet
         want = {f.name: f.dataType.simpleString() for f in schema.fields}
         have = {f.name: f.dataType.simpleString() for f in found.fields}
         if want != have:
