@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from threadsift import jobs as batch_jobs
 from threadsift.functions import timefuncs as T
@@ -34,7 +34,9 @@ POST_PAYLOAD = StructType([f for f in PP.INDEX_SCHEMA.fields if f.name != "day"]
 COMMENT_TABLE = U.table_schema(COMMENT_PAYLOAD)
 POST_TABLE = U.table_schema(POST_PAYLOAD)
 
-TERM_COUNTS_SCHEMA = StructType.fromDDL("subreddit STRING, term STRING, documents BIGINT")
+TERM_COUNTS_SCHEMA = StructType(
+    [StructField("subreddit", StringType()), StructField("term", StringType()), StructField("documents", LongType())]
+)
 
 
 def _batch_versions(batch: DataFrame, kind: str) -> DataFrame:
