@@ -25,9 +25,19 @@ def top_k_per_group(
     k: int,
     rank_col: str = "rank",
 ) -> DataFrame:
-    """Keep the first ``k`` rows of each group under ``order``, numbered from 1."""
-    w = Window.partitionBy(*group_cols).orderBy(*order) if group_cols else Window.orderBy(*order)
-    return counts.withColumn(rank_col, F.row_number().over(w).cast("int")).where(F.col(rank_col) <= k)
+    """Keep the first ``k`` rows of each group under ``order``, numbered from 1.
+
+    Per group this is a ``row_number`` filter, which Spark runs with a partial
+    window group limit before the shuffle.  Without groups it is a global
+    ``orderBy().limit(k)``: a top-k per partition merged into one top-k, so no
+    task ever holds more than k rows of another's; only those k rows are
+    then numbered.
+    """
+    if group_cols:
+        w = Window.partitionBy(*group_cols).orderBy(*order)
+        return counts.withColumn(rank_col, F.row_number().over(w).cast("int")).where(F.col(rank_col) <= k)
+    top = counts.orderBy(*order).limit(k)
+    return top.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
 def document_terms(docs: DataFrame, text_col: str, keep: Sequence[str]) -> DataFrame:
@@ -202,8 +212,7 @@ def sequence_within_group(
 
 def newest(docs: DataFrame, n: int = 20) -> DataFrame:
     """The n newest rows by created_utc (nulls last), ties by greater id; rank 1 newest."""
-    w = Window.orderBy(F.col("created_utc").desc_nulls_last(), F.col("id").desc())
-    return docs.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
+    return top_k_per_group(docs, [], [F.col("created_utc").desc_nulls_last(), F.col("id").desc()], n)
 
 
 def in_time_range(docs: DataFrame, lo: str, hi: str) -> DataFrame:

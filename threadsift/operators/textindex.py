@@ -30,26 +30,32 @@ def english_stem(token: F.Column) -> F.Column:
     return F.when(X.is_protected(token), token).otherwise(porter.stem_column(token))
 
 
+def _bare_tokens(tokens: DataFrame) -> DataFrame:
+    bare = tokens.select("id", "position", X.strip_possessive(F.col("token")).alias("token"))
+    return bare.where(~X.is_stop_word(F.col("token")) & (F.col("token") != ""))
+
+
 def english_terms(tokens: DataFrame) -> DataFrame:
     """English analysis of standard tokens: id, position, term.
 
     Possessives off, stop words out, protected words kept, the rest stemmed.
-    Stemming runs in an Arrow-batched UDF that stems each distinct word of a
-    batch once; no shuffle is needed.
+    Stemming runs in one pass in an Arrow-batched UDF that stems each distinct
+    word of a batch once and memoises words across batches; a join with a
+    separately built vocabulary would compute the documents twice.
     """
-    bare = tokens.select("id", "position", X.strip_possessive(F.col("token")).alias("bare"))
-    kept = bare.where(~X.is_stop_word(F.col("bare")) & (F.col("bare") != ""))
-    return kept.select("id", "position", english_stem(F.col("bare")).alias("term"))
+    bare = _bare_tokens(tokens)
+    return bare.select("id", "position", english_stem(F.col("token")).alias("term"))
+
+
+def stem_vocabulary_of(bare: DataFrame) -> DataFrame:
+    """Distinct possessive-free, non-stop tokens with their English stems: token, stem."""
+    words = bare.select("token").distinct()
+    return words.select("token", english_stem(F.col("token")).alias("stem"))
 
 
 def stem_vocabulary(tokens: DataFrame) -> DataFrame:
     """Every distinct possessive-free, non-stop token and its English stem."""
-    bare = (
-        tokens.select(X.strip_possessive(F.col("token")).alias("token"))
-        .where(~X.is_stop_word(F.col("token")) & (F.col("token") != ""))
-        .distinct()
-    )
-    return bare.select("token", english_stem(F.col("token")).alias("stem"))
+    return stem_vocabulary_of(_bare_tokens(tokens))
 
 
 def top_stems(terms: DataFrame, docs: DataFrame, group_cols: Sequence[str] = ("subreddit",), k: int = 10) -> DataFrame:

@@ -137,7 +137,7 @@ def build_comment_index(
         R.ensure_no_rejects(rejected)
     sinks.overwrite_partitions(rejected, quarantine_path, ["kind"])
     rows = index_rows(enrich_comments(comment_documents(log, zone), model, tagger))
-    sinks.overwrite_table(rows, index_path, ["day"])
+    sinks.overwrite_table(rows, index_path, ["day"], cluster_by=["id"])
 
 
 def read_comment_index(spark: SparkSession, index_path: str) -> DataFrame:

@@ -111,7 +111,7 @@ def build_post_index(
     if strict:
         R.ensure_no_rejects(rejected)
     sinks.overwrite_partitions(rejected, quarantine_path, ["kind"])
-    sinks.overwrite_table(index_rows(post_documents(log, zone)), index_path, ["day"])
+    sinks.overwrite_table(index_rows(post_documents(log, zone)), index_path, ["day"], cluster_by=["id"])
 
 
 def read_post_index(spark: SparkSession, index_path: str) -> DataFrame:

@@ -46,8 +46,18 @@ def ensure_table(spark: SparkSession, path: str, schema: StructType, partition_b
     spark.createDataFrame([], schema).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
 
 
-def overwrite_table(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replace the whole table at ``path`` with ``df`` (a rerun replaces, never appends)."""
+def overwrite_table(
+    df: DataFrame, path: str, partition_by: list[str], cluster_by: list[str] | None = None
+) -> None:
+    """Replace the whole table at ``path`` with ``df`` (a rerun replaces, never appends).
+
+    With ``cluster_by``, rows are range-partitioned on the partition columns
+    then ``cluster_by`` first: each task holds a contiguous key range, so it
+    writes files for few partitions, and a busy partition value is still
+    spread over several tasks instead of one.
+    """
+    if cluster_by:
+        df = df.repartitionByRange(*partition_by, *cluster_by)
     df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
 
 
