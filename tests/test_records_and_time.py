@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 
 from pyspark.sql import functions as F
 
@@ -95,3 +96,41 @@ def test_post_documents_keep_nulls(spark):
     assert docs["p1"] == {"created_utc": "2024-01-01 00:00:00", "title": None, "url": "https://x.test/&amp;",
                           "subreddit": "cats", "id": "p1"}
     assert docs["p2"]["created_utc"] is None and set(docs["p2"]) == {"created_utc", "title", "url", "subreddit", "id"}
+
+
+def _strict_reason(raw, rules):
+    if raw is None:
+        return "bad_json"
+    try:
+        doc = json.loads(raw.decode("utf-8"))
+    except (UnicodeDecodeError, ValueError):
+        return "bad_json"
+    if not isinstance(doc, dict):
+        return "bad_json"
+    if any(k not in doc for k in rules):
+        return "missing_field"
+    for k, rule in rules.items():
+        v = doc[k]
+        is_int = isinstance(v, int) and not isinstance(v, bool)
+        ok = {
+            "string": v is None or isinstance(v, str),
+            "string!": isinstance(v, str),
+            "integer": v is None or is_int,
+            "integer!": is_int,
+        }[rule]
+        if not ok:
+            return "bad_type"
+    return None
+
+
+def test_validation_matches_a_strict_parser(spark, data_root):
+    import pyarrow.parquet as pq
+
+    for scale in ("sf0.01", "odd"):
+        base = os.path.join(data_root, scale)
+        for kind, table in ((R.COMMENT, "comment_topic"), (R.POST, "post_topic")):
+            rows = pq.read_table(os.path.join(base, f"{table}.parquet")).to_pylist()
+            want = {(r["partition"], r["offset"]): _strict_reason(r["value"], R.RULES[kind]) for r in rows}
+            log = spark.read.parquet(os.path.join(base, f"{table}.parquet"))
+            got = {(r["partition"], r["offset"]): r["reason"] for r in R.decode_records(log, kind).collect()}
+            assert got == want

@@ -42,37 +42,6 @@ def field(doc: Column, name: str) -> Column:
     return F.call_function("variant_get", doc, F.lit(f"$.{name}"))
 
 
-def field_present(doc: Column, name: str) -> Column:
-    return field(doc, name).isNotNull()
-
-
-def field_is_null(doc: Column, name: str) -> Column:
-    return F.call_function("is_variant_null", field(doc, name))
-
-
-def field_kind(doc: Column, name: str) -> Column:
-    """The JSON type of a field as Spark names it (STRING, BIGINT, DOUBLE...)."""
-    return F.call_function("schema_of_variant", field(doc, name))
-
-
-def is_object(doc: Column) -> Column:
-    return F.coalesce(F.call_function("schema_of_variant", doc).startswith("OBJECT"), F.lit(False))
-
-
-def _type_ok(doc: Column, name: str, rule: str) -> Column:
-    kind = field_kind(doc, name)
-    is_null = field_is_null(doc, name)
-    if rule == STRING:
-        return is_null | (kind == "STRING")
-    if rule == STRING_NOT_NULL:
-        return ~is_null & (kind == "STRING")
-    if rule == INTEGER:
-        return is_null | kind.isin(*_INTEGER_TYPES)
-    if rule == INTEGER_NOT_NULL:
-        return ~is_null & kind.isin(*_INTEGER_TYPES)
-    raise ValueError(f"unknown field rule {rule!r}")
-
-
 def starts_object(text: Column) -> Column:
     """Cheap test that JSON text is an object: its first non-blank character is '{'."""
     return F.ltrim(text).startswith("{")
@@ -141,37 +110,6 @@ def drop_extracted(df, names) -> "DataFrame":
     return df.drop("_is_object", *[f"_f_{n}" for n in names], *[f"_k_{n}" for n in names])
 
 
-def reject_reason(doc: Column, rules: Mapping[str, str]) -> Column:
-    """bad_json, missing_field, bad_type or null (valid) for a parsed document.
-
-    ``doc`` is the output of :func:`parse_variant`; ``rules`` maps each required
-    key to what it may hold.
-    """
-    present = F.lit(True)
-    typed = F.lit(True)
-    for name, rule in rules.items():
-        present = present & field_present(doc, name)
-        typed = typed & _type_ok(doc, name, rule)
-    return (
-        F.when(doc.isNull() | ~is_object(doc), F.lit(BAD_JSON))
-        .when(~present, F.lit(MISSING_FIELD))
-        .when(~F.coalesce(typed, F.lit(False)), F.lit(BAD_TYPE))
-    )
-
-
-def get_string(doc: Column, name: str) -> Column:
-    """A field read as a string when it is a JSON string, else null."""
-    return F.when(field_kind(doc, name) == "STRING", F.call_function("try_variant_get", doc, F.lit(f"$.{name}"), F.lit("string")))
-
-
-def get_long(doc: Column, name: str) -> Column:
-    """A field read as a 64-bit integer when it is a JSON integer, else null."""
-    return F.when(
-        field_kind(doc, name).isin(*_INTEGER_TYPES),
-        F.call_function("try_variant_get", doc, F.lit(f"$.{name}"), F.lit("bigint")),
-    )
-
-
 def fence(df):
     """Re-emit every row through a one-element generator.
 

@@ -130,6 +130,12 @@ def post_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return PP.json_documents(post_documents_frame(spark, base_dir))
 
 
+def comment_documents_json(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each indexed comment as its JSON document (times as UTC text, nulls kept)."""
+    docs = comment_documents(spark, base_dir)
+    return PC.json_documents(PC.enrich_comments(docs, comment_model(spark, base_dir)))
+
+
 def score_comments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Predicted class and its probability for each indexed comment."""
     docs = comment_documents(spark, base_dir).select("id", "body")

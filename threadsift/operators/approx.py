@@ -62,14 +62,15 @@ def heavy_terms(
     terms = document_terms(docs, text_col, []).withColumn(
         "_bucket", F.pmod(F.xxhash64(F.col("term")), F.lit(buckets))
     )
-    n_docs = docs.count()
-    threshold = report_share * n_docs
+    # The document count stays inside the plan as a scalar subquery, so the
+    # documents are not recomputed for it and nothing waits on the driver.
+    threshold = F.lit(report_share) * docs.select(F.count(F.lit(1))).scalar()
     heavy_buckets = (
-        terms.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= F.lit(threshold))
+        terms.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= threshold)
     ).select("_bucket")
     candidates = terms.join(F.broadcast(heavy_buckets), on="_bucket", how="left_semi")
     return (
         candidates.groupBy("term")
         .agg(F.count(F.lit(1)).alias("documents_est"))
-        .where(F.col("documents_est") >= F.lit(threshold))
+        .where(F.col("documents_est") >= threshold)
     )

@@ -97,14 +97,14 @@ def idf_weights(pairs: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     ``n`` counts every training row, including rows without terms.
     """
     counts = term_counts(pairs) if counts is None else counts
-    n = pairs.count()
+    n = pairs.select(F.count(F.lit(1))).scalar()
     return (
         counts.groupBy("term")
         .agg(F.count(F.lit(1)).alias("df"))
         .select(
             "term",
             "df",
-            (F.log((F.lit(1.0) + F.lit(n)) / (F.lit(1.0) + F.col("df"))) + F.lit(1.0)).alias("idf"),
+            (F.log((F.lit(1.0) + n) / (F.lit(1.0) + F.col("df"))) + F.lit(1.0)).alias("idf"),
         )
     )
 

@@ -140,6 +140,27 @@ def build_comment_index(
     sinks.overwrite_table(rows, index_path, ["day"], cluster_by=["id"])
 
 
+def json_documents(enriched: DataFrame) -> DataFrame:
+    """Each indexed comment as the JSON document the index stores: id, document.
+
+    Keys created_utc (UTC, yyyy-MM-dd HH:mm:ss), subreddit, author, body,
+    prediction and words; nulls are written as JSON null, never omitted.
+    """
+    return enriched.select(
+        "id",
+        sinks.json_document(
+            {
+                "created_utc": sinks.document_time(T.utc_wall_clock(F.col("created_epoch"))),
+                "subreddit": F.col("subreddit"),
+                "author": F.col("author"),
+                "body": F.col("body"),
+                "prediction": F.col("prediction"),
+                "words": F.col("words"),
+            }
+        ).alias("document"),
+    )
+
+
 def read_comment_index(spark: SparkSession, index_path: str) -> DataFrame:
     """The stored comment index, contract columns only."""
     return sinks.read_table(spark, index_path, INDEX_SCHEMA).select(*INDEX_COLUMNS)
