@@ -131,3 +131,13 @@ def test_ingest_stream_equals_batch(spark, data_root, scale):
     assert streamed == batch
     # Rerunning the batch job adds nothing.
     assert norm_rows(jobs.ingest_feed(spark, base).collect()) == batch
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_hourly_stream_matches_sql(spark, data_root, scale):
+    from .conftest import duck
+
+    base = os.path.join(data_root, scale)
+    got = norm_rows(SJ.stream_hourly_activity(spark, base).collect())
+    want = norm_rows(duck(base).sql(SJ.HOURLY_DISTINCT_COMMENTS_SQL).fetchall())
+    assert got == want

@@ -207,8 +207,9 @@ def hourly_activity_stream(
     """Running distinct-comment counts per UTC hour of creation.
 
     Records that landed more than ``max_late_seconds`` after creation are
-    left out.  Copies and edits of an id are dropped within a watermark of the
-    same delay on the landing time, which bounds the deduplication state; the
+    left out.  Copies and edits of an id within an hour bucket are dropped
+    within a watermark of the same delay on the landing time, which bounds the
+    deduplication state; the
     per-hour counts are the aggregation state and are rewritten whole after
     every batch (complete mode), so a restart never double counts.
     """
@@ -218,7 +219,9 @@ def hourly_activity_stream(
         & F.col("created_utc").isNotNull()
         & ((T.timestamp_to_epoch(F.col("timestamp")) - F.col("created_utc")) <= max_late_seconds)
     ).select("id", "timestamp", T.utc_hour_start(F.col("created_utc")).alias("hour_start"))
-    distinct = counted.withWatermark("timestamp", f"{max_late_seconds} seconds").dropDuplicatesWithinWatermark(["id"])
+    distinct = counted.withWatermark("timestamp", f"{max_late_seconds} seconds").dropDuplicatesWithinWatermark(
+        ["id", "hour_start"]
+    )
     hourly = distinct.groupBy("hour_start").agg(F.count(F.lit(1)).alias("comments"))
     out = f"{state_root}/hourly"
 
@@ -322,3 +325,17 @@ def stream_ingest_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.schema(PI.TOPIC_SCHEMA).parquet(f"{state}/topics").select(
         "topic", "kind", "id", "subreddit", "created_utc", "key", "value"
     )
+
+
+# DuckDB: distinct comment ids per UTC creation hour among valid records landed within seven days.
+HOURLY_DISTINCT_COMMENTS_SQL = f"""
+WITH {R.DECODED_COMMENTS_SQL_CTE},
+    counted AS (
+      SELECT v->>'id' AS id, CAST(json_extract(v, '$.created_utc') AS BIGINT) AS created, "timestamp"
+      FROM chk WHERE reason IS NULL)
+SELECT make_timestamp(CAST(floor(created / 3600) * 3600 AS BIGINT) * 1000000) AS hour_start,
+       count(DISTINCT id) AS comments
+FROM counted
+WHERE created IS NOT NULL AND epoch("timestamp") - created <= {MAX_LATE_SECONDS}
+GROUP BY 1
+"""
