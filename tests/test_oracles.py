@@ -7,7 +7,8 @@ import os
 import pytest
 
 from threadsift import jobs
-from threadsift.operators import analytics, feed, logs, model, records
+from threadsift.operators import analytics, feed, logs, model, records, textindex
+from threadsift.plans import posts as plan_posts
 
 from .conftest import duck, norm_rows
 
@@ -39,3 +40,59 @@ def test_job_matches_sql(spark, data_root, scale, name, sql):
     want = norm_rows(duck(base).sql(sql).fetchall())
     assert len(got) == len(want)
     assert got == want
+
+
+
+
+MORE_CASES = [
+    ("index_posts", plan_posts.INDEX_POSTS_SQL),
+    ("hourly_activity", analytics.HOURLY_ACTIVITY_SQL),
+    ("daily_local_activity", analytics.DAILY_LOCAL_ACTIVITY_SQL),
+    ("top_communities", analytics.TOP_COMMUNITIES_SQL),
+    ("community_overview", analytics.COMMUNITY_OVERVIEW_SQL),
+    ("trending_terms_daily", analytics.TRENDING_TERMS_DAILY_SQL),
+    ("trending_title_terms_daily", analytics.TRENDING_TITLE_TERMS_DAILY_SQL),
+    ("top_title_terms", analytics.TOP_TITLE_TERMS_SQL),
+    ("sequence_within_community", analytics.SEQUENCE_WITHIN_COMMUNITY_SQL),
+    ("preview_newest_comments", analytics.NEWEST_COMMENTS_SQL),
+    ("comments_in_window", analytics.COMMENTS_IN_WINDOW_SQL),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,sql", MORE_CASES, ids=[c[0] for c in MORE_CASES])
+def test_more_jobs_match_sql(spark, data_root, scale, name, sql):
+    base = os.path.join(data_root, scale)
+    got = norm_rows(getattr(jobs, name)(spark, base).collect())
+    want = norm_rows(duck(base).sql(sql).fetchall())
+    assert len(got) == len(want)
+    assert got == want
+
+
+
+
+FEED_LOG_TEXT_CASES = [
+    ("parse_feed_items", feed.PARSED_FEED_ITEMS_SQL),
+    ("select_subscribed", feed.SUBSCRIBED_ITEMS_SQL),
+    ("resume_filter", feed.RESUMED_ITEMS_SQL),
+    ("newest_per_listing", feed.NEWEST_PER_LISTING_SQL),
+    ("feed_gaps", feed.FEED_GAPS_SQL),
+    ("merge_feeds", logs.MERGED_FEED_SQL),
+    ("source_offsets", logs.SOURCE_OFFSETS_SQL),
+    ("ingest_lag", logs.INGEST_LAG_SQL),
+    ("duplicate_ids", logs.DUPLICATE_IDS_SQL),
+    ("topic_offset_ranges", logs.TOPIC_OFFSET_RANGES_SQL),
+    ("standard_tokens", textindex.STANDARD_TOKENS_SQL),
+    ("comment_postings", textindex.COMMENT_POSTINGS_SQL),
+    ("post_postings", textindex.POST_POSTINGS_SQL),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,sql", FEED_LOG_TEXT_CASES, ids=[c[0] for c in FEED_LOG_TEXT_CASES])
+def test_feed_log_text_jobs_match_sql(spark, data_root, scale, name, sql):
+    base = os.path.join(data_root, scale)
+    got = norm_rows(getattr(jobs, name)(spark, base).collect())
+    want = norm_rows(duck(base).sql(sql).fetchall())
+    assert len(got) == len(want)
+    assert got == want

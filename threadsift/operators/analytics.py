@@ -321,3 +321,110 @@ WITH {_indexed_sql()},
                FROM joined)
 SELECT day, CAST(rank AS INTEGER) AS rank, subreddit, comments, previous FROM ranked WHERE rank <= 10
 """
+
+
+def _both_indexes_sql() -> str:
+    from threadsift.plans.posts import INDEXED_POSTS_SQL_CTE
+
+    return _indexed_sql() + "," + INDEXED_POSTS_SQL_CTE + """,
+    items AS (SELECT 'comment' AS kind, id, created_epoch, subreddit FROM docs
+              UNION ALL SELECT 'post' AS kind, id, created_epoch, subreddit FROM pdocs)"""
+
+
+_UTC_DAY_SQL = "CAST(make_timestamp(created_epoch * 1000000) AS DATE)"
+
+# DuckDB: indexed comments and posts per UTC hour of creation.
+HOURLY_ACTIVITY_SQL = f"""
+WITH {_both_indexes_sql()}
+SELECT kind, make_timestamp(CAST(floor(created_epoch / 3600) * 3600 AS BIGINT) * 1000000) AS hour_start,
+       count(*) AS items
+FROM items WHERE created_epoch IS NOT NULL GROUP BY ALL
+"""
+
+# DuckDB: indexed items per kind, community and Europe/Rome calendar day.
+DAILY_LOCAL_ACTIVITY_SQL = f"""
+WITH {_both_indexes_sql()}
+SELECT kind, subreddit, CAST(timezone('Europe/Rome', to_timestamp(created_epoch)) AS DATE) AS day, count(*) AS items
+FROM items WHERE created_epoch IS NOT NULL AND subreddit IS NOT NULL GROUP BY ALL
+"""
+
+# DuckDB: the ten busiest communities per kind.
+TOP_COMMUNITIES_SQL = f"""
+WITH {_both_indexes_sql()},
+    counts AS (SELECT kind, subreddit, count(*) AS items FROM items WHERE subreddit IS NOT NULL GROUP BY ALL),
+    ranked AS (SELECT *, row_number() OVER (PARTITION BY kind ORDER BY items DESC, subreddit) AS rank FROM counts)
+SELECT kind, CAST(rank AS INTEGER) AS rank, subreddit, items FROM ranked WHERE rank <= 10
+"""
+
+# DuckDB: one summary row per community over both indexes.
+COMMUNITY_OVERVIEW_SQL = f"""
+WITH {_both_indexes_sql()},
+    names AS (SELECT DISTINCT subreddit FROM items WHERE subreddit IS NOT NULL)
+SELECT n.subreddit,
+       (SELECT count(*) FROM docs d WHERE d.subreddit = n.subreddit) AS comments,
+       (SELECT count(*) FROM pdocs p WHERE p.subreddit = n.subreddit) AS posts,
+       (SELECT count(DISTINCT author) FROM docs d WHERE d.subreddit = n.subreddit AND author <> '[deleted]') AS authors,
+       (SELECT make_timestamp(min(created_epoch) * 1000000) FROM items i WHERE i.subreddit = n.subreddit) AS first_seen,
+       (SELECT make_timestamp(max(created_epoch) * 1000000) FROM items i WHERE i.subreddit = n.subreddit) AS last_seen
+FROM names n
+"""
+
+
+def _trending_terms_sql(source_cte: str, table: str, col: str, extra_where: str) -> str:
+    return f"""
+WITH {source_cte},
+    dated AS (SELECT CAST(make_timestamp(created_epoch * 1000000) AS DATE) AS day, {col} AS t
+              FROM {table} WHERE created_epoch IS NOT NULL {extra_where}),
+    terms AS (SELECT day, unnest({_content_terms_sql('t')}) AS term FROM dated),
+    daily AS (SELECT day, term, count(*) AS documents FROM terms GROUP BY ALL),
+    joined AS (SELECT d.day, d.term, d.documents, coalesce(p.documents, 0) AS previous
+               FROM daily d LEFT JOIN daily p ON p.term = d.term AND p.day = d.day - INTERVAL 1 DAY),
+    ranked AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY documents - previous DESC, documents DESC, term)
+               AS rank FROM joined)
+SELECT day, CAST(rank AS INTEGER) AS rank, term, documents, previous FROM ranked WHERE rank <= 10
+"""
+
+
+def _posts_sql() -> str:
+    from threadsift.plans.posts import INDEXED_POSTS_SQL_CTE
+
+    return INDEXED_POSTS_SQL_CTE
+
+
+# DuckDB: per UTC day, the comment terms that rose most against the day before.
+TRENDING_TERMS_DAILY_SQL = _trending_terms_sql(_indexed_sql(), "docs", "body", "")
+
+# DuckDB: per UTC day, the title terms that rose most against the day before.
+TRENDING_TITLE_TERMS_DAILY_SQL = _trending_terms_sql(_posts_sql(), "pdocs", "title", "AND title IS NOT NULL")
+
+# DuckDB: each community's ten most widespread title terms.
+TOP_TITLE_TERMS_SQL = f"""
+WITH {_posts_sql()},
+    terms AS (SELECT subreddit, unnest({_content_terms_sql('title')}) AS term FROM pdocs WHERE title IS NOT NULL),
+    counts AS (SELECT subreddit, term, count(*) AS documents FROM terms GROUP BY ALL),
+    ranked AS (SELECT *, row_number() OVER (PARTITION BY subreddit ORDER BY documents DESC, term) AS rank FROM counts)
+SELECT subreddit, CAST(rank AS INTEGER) AS rank, term, documents FROM ranked WHERE rank <= 10
+"""
+
+# DuckDB: each indexed comment's place in its community's creation order.
+SEQUENCE_WITHIN_COMMUNITY_SQL = f"""
+WITH {_indexed_sql()}
+SELECT id, subreddit, make_timestamp(created_epoch * 1000000) AS created_utc,
+       row_number() OVER (PARTITION BY subreddit ORDER BY created_epoch, id) AS seq
+FROM docs WHERE subreddit IS NOT NULL AND created_epoch IS NOT NULL
+"""
+
+# DuckDB: the twenty newest indexed comments.
+NEWEST_COMMENTS_SQL = f"""
+WITH {_indexed_sql()},
+    ranked AS (SELECT *, row_number() OVER (ORDER BY created_epoch DESC NULLS LAST, id DESC) AS rank FROM docs)
+SELECT CAST(rank AS INTEGER) AS rank, id, make_timestamp(created_epoch * 1000000) AS created_utc, subreddit, author, body
+FROM ranked WHERE rank <= 20
+"""
+
+# DuckDB: indexed comments created in [2026-06-01, 2026-06-08) UTC.
+COMMENTS_IN_WINDOW_SQL = f"""
+WITH {_indexed_sql()}
+SELECT id, make_timestamp(created_epoch * 1000000) AS created_utc, subreddit, author, body
+FROM docs WHERE created_epoch >= epoch(TIMESTAMP '2026-06-01 00:00:00') AND created_epoch < epoch(TIMESTAMP '2026-06-08 00:00:00')
+"""

@@ -163,3 +163,65 @@ WITH raw AS (SELECT DISTINCT "partition", "key", "offset", "timestamp", "value"
 SELECT "partition", decode("key") AS "key", "offset", decode("value") AS "value", "timestamp"
 FROM last WHERE rn = 1 AND "value" IS NOT NULL
 """
+
+
+_BOTH_LOGS_SQL_CTE = R.DECODED_COMMENTS_SQL_CTE + "," + R.DECODED_POSTS_SQL_CTE_P + """,
+    valid AS (
+      SELECT 'comment' AS kind, "partition", "offset", "timestamp", v, v->>'id' AS id,
+             CAST(json_extract(v, '$.created_utc') AS BIGINT) AS created_utc, v->>'subreddit' AS subreddit,
+             v->>'body' AS text FROM chk WHERE reason IS NULL
+      UNION ALL
+      SELECT 'post', "partition", "offset", "timestamp", v, v->>'id', CAST(json_extract(v, '$.created_utc') AS BIGINT),
+             v->>'subreddit', v->>'title' FROM p_chk WHERE reason IS NULL)"""
+
+# DuckDB: comments and posts as one feed of valid records.
+MERGED_FEED_SQL = f"""
+WITH {_BOTH_LOGS_SQL_CTE}
+SELECT kind, "partition", "offset", id, created_utc, subreddit, text FROM valid
+"""
+
+# DuckDB: resume offsets per kind and community merged with the stored offsets.
+SOURCE_OFFSETS_SQL = f"""
+WITH {_BOTH_LOGS_SQL_CTE},
+    seen AS (SELECT CASE kind WHEN 'comment' THEN 'comments-subreddit' ELSE 'posts-subreddit' END AS partition_field,
+                    subreddit, max(created_utc) * 1000 AS seen
+             FROM valid WHERE created_utc IS NOT NULL AND subreddit IS NOT NULL GROUP BY ALL)
+SELECT coalesce(o.partition_field, s.partition_field) AS partition_field, coalesce(o.subreddit, s.subreddit) AS subreddit,
+       CAST(greatest(coalesce(o.created, s.seen), coalesce(s.seen, o.created)) AS BIGINT) AS created
+FROM connector_offsets o FULL JOIN seen s ON o.partition_field = s.partition_field AND o.subreddit = s.subreddit
+"""
+
+# DuckDB: creation-to-log lag per kind and UTC day.
+INGEST_LAG_SQL = f"""
+WITH {_BOTH_LOGS_SQL_CTE},
+    lags AS (SELECT kind, CAST(make_timestamp(created_utc * 1000000) AS DATE) AS day,
+                    CAST(floor(epoch("timestamp")) AS BIGINT) - created_utc AS lag
+             FROM valid WHERE created_utc IS NOT NULL)
+SELECT kind, day, count(*) AS records, count(lag > 3600 OR NULL) AS late, max(lag) AS max_lag,
+       quantile_disc(lag, 0.5) AS p50_lag
+FROM lags GROUP BY ALL
+"""
+
+# DuckDB: items held by two or more records.
+DUPLICATE_IDS_SQL = f"""
+WITH {_BOTH_LOGS_SQL_CTE}
+SELECT kind, id, count(*) AS records, count(DISTINCT v) AS versions, min("timestamp") AS first_ts, max("timestamp") AS last_ts
+FROM valid GROUP BY kind, id HAVING count(*) >= 2
+"""
+
+# DuckDB: offsets, times, tombstones and invalid records per log partition.
+TOPIC_OFFSET_RANGES_SQL = f"""
+WITH {R.DECODED_COMMENTS_SQL_CTE},{R.DECODED_POSTS_SQL_CTE_P},
+    recs AS (
+      SELECT DISTINCT 'forum-comments' AS topic, "partition", "offset", "timestamp", reason IS NOT NULL AS invalid FROM chk
+      UNION ALL
+      SELECT DISTINCT 'forum-posts', "partition", "offset", "timestamp", reason IS NOT NULL FROM p_chk),
+    raw_all AS (SELECT 'forum-comments' AS topic, "partition", "offset", "value" IS NULL AS tomb FROM comment_topic
+                UNION ALL SELECT 'forum-posts', "partition", "offset", "value" IS NULL FROM post_topic),
+    tombs AS (SELECT topic, "partition", "offset", bool_or(tomb) AS tomb FROM raw_all GROUP BY ALL)
+SELECT r.topic, r."partition", count(*) AS records, min(r."offset") AS min_offset, max(r."offset") AS max_offset,
+       min(r."timestamp") AS first_ts, max(r."timestamp") AS last_ts,
+       count(t.tomb OR NULL) AS tombstones, count(r.invalid OR NULL) AS invalid
+FROM recs r JOIN tombs t USING (topic, "partition", "offset")
+GROUP BY r.topic, r."partition"
+"""

@@ -125,8 +125,8 @@ def latest_versions(decoded: DataFrame, kind: str) -> DataFrame:
     )
 
 
-def _decoded_records_sql(table: str, rules: dict[str, str]) -> str:
-    """DuckDB SQL (a CTE body) that decodes and classifies one log table."""
+def _decoded_records_sql(table: str, rules: dict[str, str], prefix: str = "") -> str:
+    """DuckDB SQL (CTE bodies ``{prefix}raw``, ``{prefix}dec``, ``{prefix}chk``) that decodes one log table."""
     json_types = {
         "string": "('NULL', 'VARCHAR')",
         "string!": "('VARCHAR')",
@@ -136,9 +136,9 @@ def _decoded_records_sql(table: str, rules: dict[str, str]) -> str:
     present = " AND ".join(f"json_exists(v, '$.{k}')" for k in rules)
     typed = " AND ".join(f"json_type(v, '$.{k}') IN {json_types[r]}" for k, r in rules.items())
     return f"""
-    raw AS (SELECT DISTINCT "partition", "offset", "timestamp", "value" FROM {table}),
-    dec AS (SELECT *, CASE WHEN "value" IS NOT NULL THEN try(decode("value")) END AS v FROM raw),
-    chk AS (
+    {prefix}raw AS (SELECT DISTINCT "partition", "offset", "timestamp", "value" FROM {table}),
+    {prefix}dec AS (SELECT *, CASE WHEN "value" IS NOT NULL THEN try(decode("value")) END AS v FROM {prefix}raw),
+    {prefix}chk AS (
       SELECT "partition", "offset", "timestamp", v,
         CASE
           WHEN v IS NULL THEN 'bad_json'
@@ -147,11 +147,12 @@ def _decoded_records_sql(table: str, rules: dict[str, str]) -> str:
           WHEN NOT ({present}) THEN 'missing_field'
           WHEN NOT ({typed}) THEN 'bad_type'
         END AS reason
-      FROM dec)"""
+      FROM {prefix}dec)"""
 
 
 DECODED_COMMENTS_SQL_CTE = _decoded_records_sql("comment_topic", COMMENT_RULES)
 DECODED_POSTS_SQL_CTE = _decoded_records_sql("post_topic", POST_RULES)
+DECODED_POSTS_SQL_CTE_P = _decoded_records_sql("post_topic", POST_RULES, prefix="p_")
 
 # Valid comment records, one per (partition, offset).
 VALID_COMMENT_RECORDS_SQL = f"""

@@ -119,3 +119,49 @@ def write_postings(postings_df: DataFrame, path: str, partitions: int | None = N
         .write.mode("overwrite")
         .parquet(path)
     )
+
+
+def _tokens_sql(col: str) -> str:
+    pattern = X.STANDARD_TOKEN_PATTERN.replace("'", "''")
+    return f"regexp_extract_all(lower({col}), '{pattern}')"
+
+
+def _comments_cte() -> str:
+    from threadsift.plans.comments import INDEXED_COMMENTS_SQL_CTE
+
+    return INDEXED_COMMENTS_SQL_CTE
+
+
+def _posts_cte() -> str:
+    from threadsift.plans.posts import INDEXED_POSTS_SQL_CTE
+
+    return INDEXED_POSTS_SQL_CTE
+
+
+# DuckDB: lower-case standard tokens of each indexed comment body, with positions.
+STANDARD_TOKENS_SQL = f"""
+WITH {_comments_cte()},
+    toks AS (SELECT id, {_tokens_sql('body')} AS t FROM docs)
+SELECT id, CAST(g.i - 1 AS INTEGER) AS position, t[g.i] AS token
+FROM toks, LATERAL (SELECT unnest(range(1, len(t) + 1)) AS i) g
+"""
+
+# DuckDB: the inverted index of comment bodies.
+COMMENT_POSTINGS_SQL = f"""
+WITH {_comments_cte()},
+    toks AS (SELECT id, {_tokens_sql('body')} AS t FROM docs),
+    flat AS (SELECT id, len(t) AS doc_len, unnest(t) AS term FROM toks)
+SELECT term, id, CAST(count(*) AS INTEGER) AS tf, CAST(doc_len AS INTEGER) AS doc_len FROM flat GROUP BY term, id, doc_len
+"""
+
+# DuckDB: the inverted index of posts over title, url and id.
+POST_POSTINGS_SQL = f"""
+WITH {_posts_cte()},
+    vals AS (SELECT id, 'title' AS field, title AS v FROM pdocs WHERE title IS NOT NULL
+             UNION ALL SELECT id, 'url', url FROM pdocs WHERE url IS NOT NULL
+             UNION ALL SELECT id, 'id', id FROM pdocs),
+    toks AS (SELECT id, field, {_tokens_sql('v')} AS t FROM vals),
+    flat AS (SELECT id, field, len(t) AS doc_len, unnest(t) AS term FROM toks)
+SELECT field, term, id, CAST(count(*) AS INTEGER) AS tf, CAST(doc_len AS INTEGER) AS doc_len
+FROM flat GROUP BY field, term, id, doc_len
+"""

@@ -116,3 +116,20 @@ def build_post_index(
 
 def read_post_index(spark: SparkSession, index_path: str) -> DataFrame:
     return sinks.read_table(spark, index_path, INDEX_SCHEMA).select(*INDEX_COLUMNS)
+
+
+# DuckDB CTE: the post index's rows (newest valid version per id), as ``pdocs``.
+INDEXED_POSTS_SQL_CTE = R.DECODED_POSTS_SQL_CTE_P + """,
+    pdocs AS (
+      SELECT v->>'id' AS id, CAST(json_extract(v, '$.created_utc') AS BIGINT) AS created_epoch,
+             v->>'title' AS title, v->>'url' AS url, v->>'subreddit' AS subreddit
+      FROM p_chk WHERE reason IS NULL
+      QUALIFY row_number() OVER (PARTITION BY v->>'id' ORDER BY "timestamp" DESC, "offset" DESC, "partition" DESC) = 1)"""
+
+# DuckDB: the post index (times as UTC instants and Europe/Rome wall clock).
+INDEX_POSTS_SQL = f"""
+WITH {INDEXED_POSTS_SQL_CTE}
+SELECT id, make_timestamp(created_epoch * 1000000) AS created_utc,
+       timezone('Europe/Rome', to_timestamp(created_epoch)) AS local_time, title, url, subreddit
+FROM pdocs
+"""
