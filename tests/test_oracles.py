@@ -7,7 +7,7 @@ import os
 import pytest
 
 from threadsift import jobs
-from threadsift.operators import analytics, feed, logs, model, records, textindex
+from threadsift.operators import analytics, feed, logs, model, records, search, textindex
 from threadsift.plans import posts as plan_posts
 
 from .conftest import duck, norm_rows
@@ -96,3 +96,20 @@ def test_feed_log_text_jobs_match_sql(spark, data_root, scale, name, sql):
     want = norm_rows(duck(base).sql(sql).fetchall())
     assert len(got) == len(want)
     assert got == want
+
+
+SEARCH_INGEST_CASES = [
+    ("ingest_feed", feed.INGESTED_RECORDS_SQL),
+    ("parse_request_dates", search.REQUEST_DATES_SQL),
+    ("search_text", search.SEARCH_HITS_SQL),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,sql", SEARCH_INGEST_CASES, ids=[c[0] for c in SEARCH_INGEST_CASES])
+def test_search_and_ingest_match_sql(spark, data_root, scale, name, sql):
+    base = os.path.join(data_root, scale)
+    got = norm_rows(getattr(jobs, name)(spark, base).collect())
+    want = norm_rows(duck(base).sql(sql).fetchall())
+    assert len(got) == len(want)
+    assert got == want

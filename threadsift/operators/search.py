@@ -123,3 +123,61 @@ def search(requests: DataFrame, comments: DataFrame, posts: DataFrame) -> DataFr
         .where(F.col("rank") <= F.col("top_k"))
         .select("request_id", "rank", "id", "score")
     )
+
+
+def _date_sql(col: str) -> str:
+    return (
+        f"coalesce(timezone('UTC', try_strptime(regexp_replace({col}, 'Z$', '+00:00'), '%Y-%m-%dT%H:%M:%S%z')), "
+        f"try_strptime({col}, '%Y-%m-%d %H:%M:%S'))"
+    )
+
+
+# DuckDB: request date bounds as UTC timestamps, with unreadable ones flagged.
+REQUEST_DATES_SQL = f"""
+WITH d AS (SELECT request_id, date_from, date_to, {_date_sql('date_from')} AS f, {_date_sql('date_to')} AS t
+           FROM search_requests)
+SELECT request_id, f AS date_from, t AS date_to,
+       date_from IS NOT NULL AND f IS NULL AS bad_from, date_to IS NOT NULL AND t IS NULL AS bad_to
+FROM d
+"""
+
+
+def _search_sql() -> str:
+    from threadsift.plans.comments import INDEXED_COMMENTS_SQL_CTE
+    from threadsift.plans.posts import INDEXED_POSTS_SQL_CTE
+
+    pat = X.STANDARD_TOKEN_PATTERN.replace("'", "''")
+    return f"""
+WITH {INDEXED_COMMENTS_SQL_CTE},{INDEXED_POSTS_SQL_CTE},
+    req AS (
+      SELECT request_id, lower(target) AS target, lower(field) AS field, coalesce(lower(match_mode), 'or') AS mode,
+             coalesce(top_k, {DEFAULT_TOP_K}) AS top_k, list_distinct(regexp_extract_all(lower(query), '{pat}')) AS terms,
+             date_from, date_to, {_date_sql('date_from')} AS f, {_date_sql('date_to')} AS t
+      FROM search_requests),
+    rq AS (SELECT request_id, target, field, mode, top_k, f, t, len(terms) AS n_terms, unnest(terms) AS term FROM req
+           WHERE NOT (date_from IS NOT NULL AND f IS NULL) AND NOT (date_to IS NOT NULL AND t IS NULL) AND len(terms) > 0),
+    fielddocs AS (
+      SELECT 'comments' AS target, 'body' AS field, id, created_epoch, body AS v FROM docs WHERE body IS NOT NULL
+      UNION ALL SELECT 'comments', 'author', id, created_epoch, author FROM docs WHERE author IS NOT NULL
+      UNION ALL SELECT 'posts', 'title', id, created_epoch, title FROM pdocs WHERE title IS NOT NULL
+      UNION ALL SELECT 'posts', 'url', id, created_epoch, url FROM pdocs WHERE url IS NOT NULL),
+    toks AS (SELECT target, field, id, make_timestamp(created_epoch * 1000000) AS created,
+                    regexp_extract_all(lower(v), '{pat}') AS tk FROM fielddocs),
+    stats AS (SELECT target, field, count(*) AS n, avg(len(tk)) AS avgdl FROM toks GROUP BY ALL),
+    flat AS (SELECT target, field, id, created, len(tk) AS dl, unnest(tk) AS term FROM toks),
+    tf AS (SELECT target, field, id, created, dl, term, count(*) AS tf FROM flat GROUP BY ALL),
+    df AS (SELECT target, field, term, count(*) AS df FROM tf GROUP BY ALL),
+    m AS (
+      SELECT rq.request_id, rq.mode, rq.n_terms, rq.top_k, tf.id,
+             ln(1 + (s.n - df.df + 0.5) / (df.df + 0.5)) * tf.tf / (tf.tf + {K1} * ({1 - B} + {B} * tf.dl / s.avgdl)) AS w
+      FROM rq JOIN tf USING (target, field, term) JOIN df USING (target, field, term) JOIN stats s USING (target, field)
+      WHERE (rq.f IS NULL OR tf.created >= rq.f) AND (rq.t IS NULL OR tf.created <= rq.t)),
+    agg AS (SELECT request_id, id, mode, n_terms, top_k, sum(w) AS score, count(*) AS matched FROM m GROUP BY ALL),
+    ranked AS (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY score DESC, id) AS rank
+               FROM agg WHERE mode <> 'and' OR matched = n_terms)
+SELECT request_id, CAST(rank AS INTEGER) AS rank, id, score FROM ranked WHERE rank <= top_k
+"""
+
+
+# DuckDB: top BM25 hits per search request.
+SEARCH_HITS_SQL = _search_sql()
