@@ -141,3 +141,13 @@ def test_hourly_stream_matches_sql(spark, data_root, scale):
     got = norm_rows(SJ.stream_hourly_activity(spark, base).collect())
     want = norm_rows(duck(base).sql(SJ.HOURLY_DISTINCT_COMMENTS_SQL).fetchall())
     assert got == want
+
+
+def test_comment_index_stream_equals_batch(spark, data_root):
+    from threadsift import jobs
+
+    base = os.path.join(data_root, "sf0.001")
+    streamed = norm_rows(SJ.stream_index_comments(spark, base).collect())
+    batch = norm_rows(jobs.index_comments(spark, base).collect())
+    assert streamed == batch
+    assert len(batch) > 0

@@ -9,6 +9,8 @@ one partition and a batch rewrites only the buckets its ids hash to.
 A batch is applied by merging its versions with the stored versions of the
 same ids, keeping the greater version per id; a replayed batch therefore
 changes nothing, and versions arriving out of order resolve the same way.
+Only the buckets the batch's ids hash to are read (partition pruning) and
+rewritten.
 The merged buckets are staged in the shared work folder (cutting lineage from
 the table being replaced) and then swapped in with a dynamic partition
 overwrite.
@@ -65,9 +67,12 @@ def apply_versions(
     non-deleted versions only.  ``on_change(old, new)`` receives the replaced
     stored rows and the new rows of changed ids before the swap.
     """
-    stored = sinks.read_table(spark, table_path, schema)
     incoming = versions.withColumn("bucket", bucket_of(F.col("id"), buckets))
-    touched = incoming.select("bucket").distinct()
+    # At most ``buckets`` small integers: the partitions this batch can change.
+    touched = sorted(r[0] for r in incoming.select("bucket").distinct().collect())
+    if not touched:
+        return 0
+    stored = sinks.read_table(spark, table_path, schema).where(F.col("bucket").isin(touched))
     ids = incoming.select("id").distinct()
     previous = stored.join(ids, on="id", how="left_semi")
     key = F.struct(*[F.col(c) for c in VERSION_COLUMNS])
@@ -93,7 +98,7 @@ def apply_versions(
     )
     if on_change is not None:
         on_change(previous.join(winners.select("id"), on="id", how="left_semi"), new_rows)
-    kept = stored.join(touched, on="bucket", how="left_semi").join(winners.select("id"), on="id", how="left_anti")
+    kept = stored.join(winners.select("id"), on="id", how="left_anti")
     merged = kept.unionByName(new_rows)
     merged.write.mode("overwrite").parquet(f"{run_dir}/merged")
     sinks.overwrite_partitions(spark.read.schema(schema).parquet(f"{run_dir}/merged"), table_path, ["bucket"])
