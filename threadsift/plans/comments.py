@@ -166,6 +166,18 @@ def read_comment_index(spark: SparkSession, index_path: str) -> DataFrame:
     return sinks.read_table(spark, index_path, INDEX_SCHEMA).select(*INDEX_COLUMNS)
 
 
+def read_comment_index_between(spark: SparkSession, index_path: str, lo: str, hi: str) -> DataFrame:
+    """Stored comments created in [lo, hi) (UTC 'yyyy-MM-dd HH:mm:ss').
+
+    The UTC-day bounds prune whole day folders before any file is opened;
+    the exact instant bounds then filter within the edge days.
+    """
+    lo_ts, hi_ts = T.parse_index_date(F.lit(lo)), T.parse_index_date(F.lit(hi))
+    stored = sinks.read_table(spark, index_path, INDEX_SCHEMA)
+    days = (F.col("day") >= F.to_date(F.lit(lo[:10]))) & (F.col("day") <= F.to_date(F.lit(hi[:10])))
+    return stored.where(days & (F.col("created_utc") >= lo_ts) & (F.col("created_utc") < hi_ts)).select(*INDEX_COLUMNS)
+
+
 # DuckDB CTEs: the comment index's rows (newest valid version, non-null body).
 INDEXED_COMMENTS_SQL_CTE = R.DECODED_COMMENTS_SQL_CTE + """,
     latest AS (

@@ -107,6 +107,21 @@ def append_new_records(spark: SparkSession, records: DataFrame, topic_root: str,
     return staged
 
 
+def write_topic_kafka(records: DataFrame, bootstrap_servers: str) -> None:
+    """Publish keyed records to their Kafka topics (needs the Kafka connector).
+
+    ``records`` carries topic, key and value as produced by the ingest
+    operators; Kafka's producer partitions by key, keeping each community's
+    records in order in one partition.
+    """
+    (
+        records.select("topic", F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
+        .write.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .save()
+    )
+
+
 def run_ingest(
     spark: SparkSession,
     feed: DataFrame,
