@@ -69,3 +69,67 @@ def model_entities(
             yield pdf
 
     return df.mapInPandas(tag, schema)
+
+
+# Marks the first capital letter of a sentence before extraction; spans keep
+# their exact text because the mark is removed again.
+_SENTENCE_MARK = "\u0001"
+_SENTENCE_START = r"(?m)(^[ \t]{0,8}|[.!?][\s\"”')]{1,8})(?=\p{Lu})"
+_CANDIDATE_PATTERN = (
+    r"(?<![\p{L}\p{M}\p{N}_'’])" + _SENTENCE_MARK + "?" + _LEAD_WORD + r"(?:[ ]" + _CAP_WORD + r")*"
+)
+# Words that start lower-case in running text: the lexicon's source.
+_LOWER_WORD_PATTERN = r"(?<![\p{L}\p{M}\p{N}_])\p{Ll}[\p{L}\p{M}]*"
+
+
+def lexicon_from_texts(texts: DataFrame, text_col: str = "text") -> DataFrame:
+    """Distinct words that occur lower-case in ``texts``: column ``word``.
+
+    A capitalised sentence opener whose lower-case form is in the lexicon is
+    an ordinary word; one that never occurs lower-case is taken as a name.
+    """
+    return (
+        texts.select(F.explode(F.regexp_extract_all(F.col(text_col), F.lit(_LOWER_WORD_PATTERN), F.lit(0))).alias("word"))
+        .select(F.lower(F.col("word")).alias("word"))
+        .distinct()
+    )
+
+
+def lexicon_entities(docs: DataFrame, lexicon: DataFrame, id_col: str = "id", text_col: str = "body") -> DataFrame:
+    """Add ``entities``: capitalised runs, with sentence openers kept only when they are names.
+
+    Candidates are extracted in text order with sentence starts marked; each
+    marked candidate's opener is looked up in ``lexicon`` (a join Spark
+    broadcasts when the lexicon is small and shuffles otherwise) and dropped
+    when it is an ordinary word.  Candidates are regrouped per id in their
+    original order; the regroup reuses the id partitioning of the input.
+    """
+    marked = F.regexp_replace(F.col(text_col), F.lit(_SENTENCE_START), F.lit("$1" + _SENTENCE_MARK))
+    cands = docs.select(
+        F.col(id_col).alias("_eid"),
+        F.posexplode(F.regexp_extract_all(marked, F.lit(_CANDIDATE_PATTERN), F.lit(0))).alias("_pos", "_cand"),
+    )
+    is_opening = F.col("_cand").startswith(_SENTENCE_MARK)
+    words = F.split(F.regexp_replace(F.col("_cand"), F.lit(_SENTENCE_MARK), F.lit("")), " ")
+    cands = cands.select(
+        "_eid", "_pos", is_opening.alias("_opening"), words.alias("_words"),
+        F.lower(words[0]).alias("_opener"),
+    )
+    looked_up = cands.join(
+        lexicon.select(F.col("word").alias("_opener"), F.lit(True).alias("_common")), on="_opener", how="left"
+    )
+    span = F.when(
+        F.col("_opening") & F.col("_common").isNotNull(),
+        F.array_join(F.slice(F.col("_words"), 2, F.greatest(F.size("_words") - 1, F.lit(1))), " "),
+    ).otherwise(F.array_join(F.col("_words"), " "))
+    spans = looked_up.select("_eid", "_pos", F.when(F.size("_words") == 1, F.when(
+        F.col("_opening") & F.col("_common").isNotNull(), F.lit("")).otherwise(F.col("_words")[0])
+    ).otherwise(span).alias("_span"))
+    grouped = spans.where(F.col("_span") != "").groupBy("_eid").agg(
+        F.array_sort(F.collect_list(F.struct("_pos", "_span"))).alias("_found")
+    )
+    out = docs.join(grouped, docs[id_col] == grouped["_eid"], "left")
+    return out.withColumn(
+        "entities",
+        F.coalesce(F.transform(F.col("_found"), lambda s: s["_span"]), F.array().cast(ArrayType(StringType()))),
+    ).drop("_eid", "_found")

@@ -90,6 +90,12 @@ def comment_model(spark: SparkSession, base_dir: str) -> M.CommentModel:
     return M.load_or_fit(path, lambda: training_pairs(spark, base_dir))
 
 
+def entity_lexicon(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words that occur lower-case in the training texts, saved once; guides entity tagging."""
+    path = _job_path(spark, base_dir, "entity-lexicon")
+    return PC.load_or_build_lexicon(spark, path, lambda: S.training_texts(spark, base_dir).where(F.col("text").isNotNull()))
+
+
 def train_comment_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fit (or load) and save the classifier; return its weights per (label, term)."""
     return comment_model(spark, base_dir).weights(spark)
@@ -112,7 +118,8 @@ def index_comments(spark: SparkSession, base_dir: str) -> DataFrame:
     index_path = _job_path(spark, base_dir, "index", "comments")
     quarantine_path = _job_path(spark, base_dir, "quarantine")
     PC.build_comment_index(
-        spark, S.comment_topic(spark, base_dir), comment_model(spark, base_dir), index_path, quarantine_path
+        spark, S.comment_topic(spark, base_dir), comment_model(spark, base_dir), index_path, quarantine_path,
+        lexicon=entity_lexicon(spark, base_dir),
     )
     return PC.read_comment_index(spark, index_path)
 
@@ -133,7 +140,8 @@ def post_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def comment_documents_json(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each indexed comment as its JSON document (times as UTC text, nulls kept)."""
     docs = comment_documents(spark, base_dir)
-    return PC.json_documents(PC.enrich_comments(docs, comment_model(spark, base_dir)))
+    enriched = PC.enrich_comments(docs, comment_model(spark, base_dir), lexicon=entity_lexicon(spark, base_dir))
+    return PC.json_documents(enriched)
 
 
 def score_comments(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -145,7 +153,7 @@ def score_comments(spark: SparkSession, base_dir: str) -> DataFrame:
 def extract_entities(spark: SparkSession, base_dir: str) -> DataFrame:
     """Entity spans of each indexed comment body and their rendering."""
     docs = comment_documents(spark, base_dir).select("id", "body")
-    return PC.add_entities(docs).select("id", "entities", "words")
+    return PC.add_entities(docs, lexicon=entity_lexicon(spark, base_dir)).select("id", "entities", "words")
 
 
 def _scored(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -168,7 +176,7 @@ def daily_prediction_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 def top_entities(spark: SparkSession, base_dir: str) -> DataFrame:
     """The most mentioned entities per community."""
     docs = comment_documents(spark, base_dir).select("id", "subreddit", "body")
-    return A.top_entities(PC.add_entities(docs))
+    return A.top_entities(PC.add_entities(docs, lexicon=entity_lexicon(spark, base_dir)))
 
 
 # ---------------------------------------------------------------- analytics

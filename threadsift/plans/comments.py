@@ -85,23 +85,39 @@ def comment_documents(log: DataFrame, zone: str = T.DISPLAY_ZONE) -> DataFrame:
     )
 
 
-def add_entities(docs: DataFrame, tagger=None) -> DataFrame:
-    """Add ``entities`` (spans in text order) and ``words`` (their rendering)."""
-    if tagger is None:
-        tagged = docs.withColumn("entities", E.rule_entities(F.col("body")))
-    else:
+def add_entities(docs: DataFrame, tagger=None, lexicon: DataFrame | None = None) -> DataFrame:
+    """Add ``entities`` (spans in text order) and ``words`` (their rendering).
+
+    With ``tagger`` a caller's model tags the bodies; with ``lexicon`` the
+    rule tagger keeps sentence openers that never occur lower-case; with
+    neither, sentence openers are always dropped.
+    """
+    if tagger is not None:
         tagged = E.model_entities(docs, "body", tagger)
+    elif lexicon is not None:
+        tagged = E.lexicon_entities(docs, lexicon)
+    else:
+        tagged = docs.withColumn("entities", E.rule_entities(F.col("body")))
     return tagged.withColumn("words", E.render_entities(F.col("entities")))
 
 
-def enrich_comments(docs: DataFrame, model: CommentModel, tagger=None) -> DataFrame:
+def enrich_comments(docs: DataFrame, model: CommentModel, tagger=None, lexicon: DataFrame | None = None) -> DataFrame:
     """Score and tag comment documents; keeps every input column."""
-    return add_entities(model.score(docs, "body"), tagger)
+    return add_entities(model.score(docs, "body"), tagger, lexicon)
 
 
-def comment_index(log: DataFrame, model: CommentModel, zone: str = T.DISPLAY_ZONE, tagger=None) -> DataFrame:
+def comment_index(
+    log: DataFrame, model: CommentModel, zone: str = T.DISPLAY_ZONE, tagger=None, lexicon: DataFrame | None = None
+) -> DataFrame:
     """The comment index rows (contract columns only)."""
-    return enrich_comments(comment_documents(log, zone), model, tagger).select(*INDEX_COLUMNS)
+    return enrich_comments(comment_documents(log, zone), model, tagger, lexicon).select(*INDEX_COLUMNS)
+
+
+def load_or_build_lexicon(spark: SparkSession, path: str, texts_factory) -> DataFrame:
+    """The saved entity lexicon at ``path``; built from training texts and saved first when absent."""
+    if not sinks.path_exists(spark, f"{path}/_SUCCESS"):
+        E.lexicon_from_texts(texts_factory()).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def index_rows(enriched: DataFrame) -> DataFrame:
@@ -128,6 +144,7 @@ def build_comment_index(
     strict: bool = False,
     zone: str = T.DISPLAY_ZONE,
     tagger=None,
+    lexicon: DataFrame | None = None,
 ) -> None:
     """Rebuild the comment index and its quarantine table from the whole log."""
     sinks.ensure_table(spark, index_path, INDEX_SCHEMA, ["day"])
@@ -136,7 +153,7 @@ def build_comment_index(
     if strict:
         R.ensure_no_rejects(rejected)
     sinks.overwrite_partitions(rejected, quarantine_path, ["kind"])
-    rows = index_rows(enrich_comments(comment_documents(log, zone), model, tagger))
+    rows = index_rows(enrich_comments(comment_documents(log, zone), model, tagger, lexicon))
     sinks.overwrite_table(rows, index_path, ["day"], cluster_by=["id"])
 
 

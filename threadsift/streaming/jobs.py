@@ -79,13 +79,14 @@ def comment_index_stream(
     buckets: int = U.DEFAULT_BUCKETS,
     available_now: bool = True,
     on_change=None,
+    lexicon: DataFrame | None = None,
 ):
     """Keep the comment index current from a comments-log stream (upsert by id)."""
     table = f"{state_root}/index"
     sinks.ensure_table(spark, table, COMMENT_TABLE, ["bucket"])
 
     def enrich(rows: DataFrame) -> DataFrame:
-        return PC.enrich_comments(rows, model)
+        return PC.enrich_comments(rows, model, lexicon=lexicon)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
@@ -287,7 +288,10 @@ def stream_index_comments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the comments log into the upserted comment index; return the index."""
     state = _state(spark, base_dir, "comments")
     model = batch_jobs.comment_model(spark, base_dir)
-    comment_index_stream(spark, SS.read_log_files(spark, base_dir, file_glob=f"{S.COMMENT_TOPIC}.parquet"), model, state)
+    lexicon = batch_jobs.entity_lexicon(spark, base_dir)
+    comment_index_stream(
+        spark, SS.read_log_files(spark, base_dir, file_glob=f"{S.COMMENT_TOPIC}.parquet"), model, state, lexicon=lexicon
+    )
     return read_stream_comment_index(spark, state)
 
 
