@@ -60,6 +60,9 @@ def model_entities(
     entity spans in text order.  It runs in ``mapInPandas``, so a model loaded
     at module import is loaded once per Python worker, not per row.
     """
+    from threadsift.workspace import ship_code
+
+    ship_code(df.sparkSession)
     schema = StructType(df.schema.fields + [StructField(out_col, ArrayType(StringType()))])
 
     def tag(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -192,4 +192,11 @@ def _stem_series(words: pd.Series) -> pd.Series:
 
 def stem_column(word: Column) -> Column:
     """Porter stem of each value of a string column (Arrow-batched)."""
+    from pyspark.sql import SparkSession
+
+    from threadsift.workspace import ship_code
+
+    spark = SparkSession.getActiveSession()
+    if spark is not None:
+        ship_code(spark)
     return F.pandas_udf(_stem_series, StringType())(word)

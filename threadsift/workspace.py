@@ -56,3 +56,28 @@ def local_path(path: str) -> str | None:
     if "://" in path:
         return None
     return os.path.abspath(path)
+
+
+def ship_code(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per Spark context).
+
+    Python UDFs are pickled by reference to their module, so every executor
+    must be able to import the package.  Where it is not installed there, the
+    package is zipped and shipped with ``addPyFile``; where it is, the shipped
+    copy is the same code.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    if getattr(sc, "_threadsift_code_shipped", False):
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="threadsift-code-"), "threadsift.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    sc._threadsift_code_shipped = True
