@@ -151,3 +151,28 @@ def test_comment_index_stream_equals_batch(spark, data_root):
     batch = norm_rows(jobs.index_comments(spark, base).collect())
     assert streamed == batch
     assert len(batch) > 0
+
+
+def test_community_terms_stream_follows_edits(spark):
+    from threadsift.plans import comments as PC
+
+    src = tempfile.mkdtemp(prefix="terms-src-")
+    state = tempfile.mkdtemp(prefix="terms-state2-")
+
+    def c(cid, body, sub="cats"):
+        return {"id": cid, "created_utc": 1711846799, "subreddit": sub, "author": "a", "body": body}
+
+    # Made-up comments: an edit that changes terms, a deletion by null body, an older
+    # version arriving late, a comment with no community and a replayed record.
+    files = [
+        [_rec(0, 0, 100, c("c1", "red fox red")), _rec(0, 1, 101, c("c2", "blue fox")), _rec(0, 2, 102, c("c3", "fox", None))],
+        [_rec(0, 3, 200, c("c1", "green owl")), _rec(0, 4, 201, c("c2", None))],
+        [_rec(1, 0, 150, c("c1", "stale old version")), _rec(0, 3, 200, c("c1", "green owl")), _rec(0, 5, 300, c("c4", "owl fox", "dogs"))],
+    ]
+    for i, rows in enumerate(files):
+        _write(src, f"part-{i}.parquet", [dict(r) for r in rows])
+    SJ.community_terms_stream(spark, SS.read_log_files(spark, src, max_files_per_trigger=1), state)
+    streamed = norm_rows(SJ.read_community_terms(spark, state).collect())
+    batch = norm_rows(A.top_terms(PC.comment_documents(spark.read.parquet(src)), "body", ["subreddit"], k=5).collect())
+    assert streamed == batch
+    assert ("cats", 1, "green", 1) in streamed and not any(r[2] == "red" for r in streamed)

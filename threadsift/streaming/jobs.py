@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from threadsift import jobs as batch_jobs
 from threadsift.functions import timefuncs as T
@@ -37,6 +37,7 @@ POST_TABLE = U.table_schema(POST_PAYLOAD)
 TERM_COUNTS_SCHEMA = StructType(
     [StructField("subreddit", StringType()), StructField("term", StringType()), StructField("documents", LongType())]
 )
+TERM_COUNTS_TABLE = StructType(TERM_COUNTS_SCHEMA.fields + [StructField("bucket", IntegerType())])
 
 
 def _batch_versions(batch: DataFrame, kind: str) -> DataFrame:
@@ -138,26 +139,34 @@ def community_terms_stream(
 
     The stream keeps the newest version of each comment (as the index does)
     and, for every changed id, retracts the terms of the replaced version and
-    adds those of the new one; the counts table is the state.  Ranking is done
-    when the counts are read.
+    adds those of the new one.  The counts table is the state, bucketed by a
+    hash of the term: a batch reads and rewrites only the buckets its changed
+    terms fall in.  Ranking is done when the counts are read.
     """
     table = f"{state_root}/documents"
     counts_path = f"{state_root}/term_counts"
     sinks.ensure_table(spark, table, COMMENT_TABLE, ["bucket"])
+    sinks.ensure_table(spark, counts_path, TERM_COUNTS_TABLE, ["bucket"])
 
     def term_delta(old: DataFrame, new: DataFrame) -> None:
         def terms(rows: DataFrame, sign: int) -> DataFrame:
             live = rows.where(~F.col("deleted"))
             return A.document_terms(live, "body", ["subreddit"]).withColumn("delta", F.lit(sign))
 
-        delta = terms(old, -1).unionByName(terms(new, 1)).groupBy("subreddit", "term").agg(
-            F.sum("delta").alias("delta")
-        )
-        current = (
-            spark.read.schema(TERM_COUNTS_SCHEMA).parquet(counts_path)
-            if sinks.path_exists(spark, f"{counts_path}/_SUCCESS")
-            else spark.createDataFrame([], TERM_COUNTS_SCHEMA)
+        delta = (
+            terms(old, -1).unionByName(terms(new, 1))
+            .groupBy("subreddit", "term")
+            .agg(F.sum("delta").alias("delta"))
+            .withColumn("bucket", U.bucket_of(F.col("term"), buckets))
         )
+        staged = f"{state_root}/staging-delta"
+        delta.write.mode("overwrite").parquet(staged)
+        delta = spark.read.parquet(staged)
+        # At most ``buckets`` small integers: the count partitions this batch changes.
+        touched = sorted(r[0] for r in delta.select("bucket").distinct().collect())
+        if not touched:
+            return
+        current = spark.read.schema(TERM_COUNTS_TABLE).parquet(counts_path).where(F.col("bucket").isin(touched))
         # Null communities are a group of their own: join on null-safe equality.
         merged = (
             current.alias("c")
@@ -172,12 +181,16 @@ def community_terms_stream(
                 (F.coalesce(F.col("c.documents"), F.lit(0)) + F.coalesce(F.col("d.delta"), F.lit(0)))
                 .cast("bigint")
                 .alias("documents"),
+                F.coalesce(F.col("c.bucket"), F.col("d.bucket")).alias("bucket"),
             )
-            .where(F.col("documents") > 0)
         )
-        staged = f"{state_root}/staging-counts"
-        merged.write.mode("overwrite").parquet(staged)
-        spark.read.schema(TERM_COUNTS_SCHEMA).parquet(staged).write.mode("overwrite").parquet(counts_path)
+        staged_counts = f"{state_root}/staging-counts"
+        merged.write.mode("overwrite").parquet(staged_counts)
+        rewritten = spark.read.schema(TERM_COUNTS_TABLE).parquet(staged_counts).where(F.col("documents") > 0)
+        # A bucket whose terms all dropped to zero keeps one placeholder row, so
+        # the dynamic overwrite still replaces its old files.
+        placeholders = spark.createDataFrame([(None, None, 0, b) for b in touched], TERM_COUNTS_TABLE)
+        sinks.overwrite_partitions(rewritten.unionByName(placeholders), counts_path, ["bucket"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
@@ -193,10 +206,7 @@ def community_terms_stream(
 def read_community_terms(spark: SparkSession, state_root: str, k: int = 5) -> DataFrame:
     """Top-k terms per community from the stream's counts."""
     path = f"{state_root}/term_counts"
-    if not sinks.path_exists(spark, f"{path}/_SUCCESS"):
-        counts = spark.createDataFrame([], TERM_COUNTS_SCHEMA)
-    else:
-        counts = spark.read.schema(TERM_COUNTS_SCHEMA).parquet(path)
+    counts = spark.read.schema(TERM_COUNTS_TABLE).parquet(path).where(F.col("documents") > 0)
     ranked = A.top_k_per_group(counts, ["subreddit"], [F.col("documents").desc(), F.col("term").asc()], k)
     return ranked.select("subreddit", "rank", "term", "documents")
 
