@@ -86,3 +86,13 @@ def test_scores_match_the_weights(spark, data_root):
         assert got[i][0] == float(labels[k])
         assert abs(got[i][1] - probs[k]) < 1e-9
         assert 1 / len(labels) - 1e-12 <= got[i][1] <= 1
+
+
+def test_top_entity_terms(spark, data_root):
+    base = os.path.join(data_root, "sf0.01")
+    counts = Counter()
+    for r in jobs.extract_entities(spark, base).collect():
+        counts.update({t for t in TOKEN.findall(r["words"].lower()) if t not in STOP})
+    want = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:10]
+    got = [(r["term"], r["documents"]) for r in jobs.top_entity_terms(spark, base).orderBy("rank").collect()]
+    assert got == want

@@ -179,6 +179,18 @@ def top_entities(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.top_entities(PC.add_entities(docs, lexicon=entity_lexicon(spark, base_dir)))
 
 
+def top_entity_terms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten most widespread terms of the index's words field, analysed as the index analyses it.
+
+    The field holds each comment's rendered entity list; like every text field
+    it is cut into standard tokens, so a term cloud over it counts "new" and
+    "york" for New York.
+    """
+    docs = comment_documents(spark, base_dir).select("id", "body")
+    tagged = PC.add_entities(docs, lexicon=entity_lexicon(spark, base_dir))
+    return A.top_terms(tagged, "words", [], k=10)
+
+
 # ---------------------------------------------------------------- analytics
 
 
