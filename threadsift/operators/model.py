@@ -156,22 +156,46 @@ class CommentModel:
         )
 
     def weights(self, spark: SparkSession) -> DataFrame:
-        """The fitted weights: one row per (label, term), intercepts under term ''."""
+        """The fitted weights: one row per (label, term), intercepts under term ''.
+
+        The model's arrays are broadcast once (the same data every scoring task
+        receives) and the rows are generated on the executors from a
+        distributed range of vocabulary positions, so the table is never
+        assembled in the driver.
+        """
         lr = self.regression
-        vocab = np.array(self.vocabulary, dtype=object)
         coef = lr.coefficientMatrix.toArray()
         intercepts = lr.interceptVector.toArray()
         labels = self.labels if coef.shape[0] == len(self.labels) else self.labels[-coef.shape[0]:]
-        import pandas as pd
-
-        parts = []
-        for row, label in enumerate(labels):
-            parts.append(pd.DataFrame({"label": label, "term": vocab, "weight": coef[row]}))
-            parts.append(pd.DataFrame({"label": [label], "term": [""], "weight": [float(intercepts[row])]}))
-        pdf = pd.concat(parts, ignore_index=True)
-        pdf["label"] = pdf["label"].astype("int32")
-        pdf["term"] = pdf["term"].astype(str)
-        return spark.createDataFrame(pdf, schema=_WEIGHTS_SCHEMA)
+        model_arrays = spark.sparkContext.broadcast(
+            {"vocab": np.array(self.vocabulary, dtype=object), "coef": coef, "intercepts": intercepts, "labels": labels}
+        )
+
+        def rows(batches):
+            import pandas as pd
+
+            m = model_arrays.value
+            for batch in batches:
+                pos = batch["id"].to_numpy()
+                for k, label in enumerate(m["labels"]):
+                    terms = m["vocab"][pos[pos >= 0]]
+                    out = pd.DataFrame(
+                        {"label": np.int32(label), "term": terms, "weight": m["coef"][k][pos[pos >= 0]]}
+                    )
+                    if (pos < 0).any():
+                        out = pd.concat(
+                            [out, pd.DataFrame({"label": [np.int32(label)], "term": [""],
+                                                "weight": [float(m["intercepts"][k])]})],
+                            ignore_index=True,
+                        )
+                    yield out
+
+        from threadsift.workspace import ship_code
+
+        ship_code(spark)
+        # Position -1 stands for the intercepts.
+        positions = spark.range(-1, len(self.vocabulary))
+        return positions.mapInPandas(rows, _WEIGHTS_SCHEMA)
 
 
 def fit_comment_model(
