@@ -134,3 +134,27 @@ def test_validation_matches_a_strict_parser(spark, data_root):
             log = spark.read.parquet(os.path.join(base, f"{table}.parquet"))
             got = {(r["partition"], r["offset"]): r["reason"] for r in R.decode_records(log, kind).collect()}
             assert got == want
+
+
+def test_strict_mode_fails_on_first_reject(spark, tmp_path):
+    import pytest
+
+    log = _log(spark, [BASE, {**BASE, "created_utc": "soon"}])
+    with pytest.raises(R.RejectedRecordError):
+        R.ensure_no_rejects(R.quarantine_records(log, R.COMMENT))
+    R.ensure_no_rejects(R.quarantine_records(_log(spark, [BASE]), R.COMMENT))
+
+
+def test_post_index_build_writes_day_partitions_and_quarantine(spark, tmp_path):
+    values = [{"id": "p1", "created_utc": 1711846799, "title": "a", "url": None, "subreddit": "s"},
+              {"id": "p2", "created_utc": None, "title": None, "url": "u", "subreddit": None},
+              b'{"id": "p3"']
+    index = str(tmp_path / "index")
+    quarantine = str(tmp_path / "quarantine")
+    for _ in range(2):  # a rerun replaces its own output
+        PP.build_post_index(spark, _log(spark, values), index, quarantine)
+    rows = PP.read_post_index(spark, index).collect()
+    assert sorted(r["id"] for r in rows) == ["p1", "p2"]
+    days = sorted(p.name for p in (tmp_path / "index").iterdir() if p.name.startswith("day="))
+    assert days == ["day=2024-03-31", "day=__HIVE_DEFAULT_PARTITION__"]
+    assert [r["reason"] for r in spark.read.parquet(quarantine).collect()] == ["bad_json"]

@@ -42,7 +42,7 @@ def test_record_numbering_has_no_gaps(spark):
 def test_index_range_read_prunes_days(spark, data_root):
     base = os.path.join(data_root, "sf0.001")
     jobs.index_comments(spark, base)
-    path = jobs._job_path(spark, base, "index", "comments")
+    path = jobs.job_path(spark, base, "index", "comments")
     ranged = PC.read_comment_index_between(spark, path, "2026-06-01 00:00:00", "2026-06-08 00:00:00")
     plan = ranged._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(day" in plan

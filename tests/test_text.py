@@ -102,3 +102,13 @@ def test_search_matches_brute_force(spark):
     assert got[1] == [(i + 1, k, round(s, 9)) for i, (k, s) in enumerate(want1)]
     assert got[2] == [(i + 1, k, round(s, 9)) for i, (k, s) in enumerate(want2)]
     assert 3 not in got and 4 not in got
+
+
+def test_caller_entity_model_runs_batchwise(spark):
+    def tagger(texts):
+        # A stand-in model: every word of four or more letters that starts upper-case.
+        return [[w for w in t.split() if w[:1].isupper() and len(w) >= 4] for t in texts]
+
+    df = spark.createDataFrame([("1", "Hello from Paris and Rome"), ("2", None)], "id string, body string")
+    out = {r["id"]: list(r["entities"]) for r in E.model_entities(df, "body", tagger).collect()}
+    assert out == {"1": ["Hello", "Paris", "Rome"], "2": []}

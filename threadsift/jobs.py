@@ -34,7 +34,8 @@ def _key(base_dir: str) -> str:
     return M.model_fingerprint(os.path.abspath(base_dir) if "://" not in base_dir else base_dir, __version__)
 
 
-def _job_path(spark: SparkSession, base_dir: str, *parts: str) -> str:
+def job_path(spark: SparkSession, base_dir: str, *parts: str) -> str:
+    """Where a job over ``base_dir`` keeps its output, under the session's work folder."""
     return workspace.job_dir(spark, "jobs", _key(base_dir), *parts)
 
 
@@ -86,13 +87,13 @@ def tfidf_weights(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def comment_model(spark: SparkSession, base_dir: str) -> M.CommentModel:
     """The saved comment classifier for these training files, fitted once if absent."""
-    path = _job_path(spark, base_dir, "comment-model")
+    path = job_path(spark, base_dir, "comment-model")
     return M.load_or_fit(path, lambda: training_pairs(spark, base_dir))
 
 
 def entity_lexicon(spark: SparkSession, base_dir: str) -> DataFrame:
     """Words that occur lower-case in the training texts, saved once; guides entity tagging."""
-    path = _job_path(spark, base_dir, "entity-lexicon")
+    path = job_path(spark, base_dir, "entity-lexicon")
     return PC.load_or_build_lexicon(spark, path, lambda: S.training_texts(spark, base_dir).where(F.col("text").isNotNull()))
 
 
@@ -115,8 +116,8 @@ def post_documents_frame(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def index_comments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build the comment index (and quarantine) under the work folder; return it."""
-    index_path = _job_path(spark, base_dir, "index", "comments")
-    quarantine_path = _job_path(spark, base_dir, "quarantine")
+    index_path = job_path(spark, base_dir, "index", "comments")
+    quarantine_path = job_path(spark, base_dir, "quarantine")
     PC.build_comment_index(
         spark, S.comment_topic(spark, base_dir), comment_model(spark, base_dir), index_path, quarantine_path,
         lexicon=entity_lexicon(spark, base_dir),
@@ -126,8 +127,8 @@ def index_comments(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def index_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build the post index (and quarantine) under the work folder; return it."""
-    index_path = _job_path(spark, base_dir, "index", "posts")
-    quarantine_path = _job_path(spark, base_dir, "quarantine")
+    index_path = job_path(spark, base_dir, "index", "posts")
+    quarantine_path = job_path(spark, base_dir, "quarantine")
     PP.build_post_index(spark, S.post_topic(spark, base_dir), index_path, quarantine_path)
     return PP.read_post_index(spark, index_path)
 
@@ -340,7 +341,7 @@ def feed_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ingest_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the ingest job into the work folder; return the topic records it holds."""
-    state = _job_path(spark, base_dir, "ingest")
+    state = job_path(spark, base_dir, "ingest")
     out = PI.run_ingest(
         spark,
         S.feed_items(spark, base_dir),
@@ -414,7 +415,7 @@ def top_stems_per_community(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def comment_postings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Inverted index of comment bodies, stored sorted by term; returned read back."""
-    path = _job_path(spark, base_dir, "postings", "comments")
+    path = job_path(spark, base_dir, "postings", "comments")
     TI.write_postings(TI.postings(comment_documents(spark, base_dir), "body"), path)
     return spark.read.parquet(path).select("term", "id", "tf", "doc_len")
 

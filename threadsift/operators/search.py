@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from threadsift.functions import text as X
 from threadsift.functions import timefuncs as T
-from threadsift.operators.textindex import postings
 
 K1 = 1.2
 B = 0.75
@@ -65,39 +64,41 @@ def request_terms(requests: DataFrame) -> DataFrame:
     )
 
 
-def _field_postings(docs: DataFrame, target: str, field: str) -> DataFrame:
-    rows = docs.where(F.col(field).isNotNull()).select("id", "created_utc", F.col(field).alias("_text"))
-    return postings(rows, "_text", extra=["created_utc"]).withColumn("target", F.lit(target)).withColumn(
-        "field", F.lit(field)
-    )
-
-
-def _field_stats(docs: DataFrame, target: str, field: str) -> DataFrame:
-    return docs.where(F.col(field).isNotNull()).select(
-        F.lit(target).alias("target"),
-        F.lit(field).alias("field"),
-        F.size(X.standard_tokens(F.col(field))).alias("dl"),
-    ).groupBy("target", "field").agg(F.count(F.lit(1)).alias("n_docs"), F.avg("dl").alias("avgdl"))
+def field_documents(comments: DataFrame, posts: DataFrame) -> DataFrame:
+    """Every searchable field value: target, field, id, created_utc, text (non-null)."""
+    indexes = {"comments": comments, "posts": posts}
+    parts = [
+        indexes[target].select(
+            F.lit(target).alias("target"), F.lit(field).alias("field"), "id", "created_utc", F.col(field).alias("text")
+        ).where(F.col("text").isNotNull())
+        for target, fields in SEARCH_FIELDS.items()
+        for field in fields
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def search(requests: DataFrame, comments: DataFrame, posts: DataFrame) -> DataFrame:
     """Top-k BM25 hits per request: request_id, rank, id, score."""
     wanted = request_terms(requests)
-    indexes = {"comments": comments, "posts": posts}
-    post_parts, stat_parts = [], []
-    for target, fields in SEARCH_FIELDS.items():
-        for field in fields:
-            post_parts.append(_field_postings(indexes[target], target, field))
-            stat_parts.append(_field_stats(indexes[target], target, field))
-    all_postings = post_parts[0]
-    for p in post_parts[1:]:
-        all_postings = all_postings.unionByName(p)
-    stats = stat_parts[0]
-    for s in stat_parts[1:]:
-        stats = stats.unionByName(s)
-
+    fields = field_documents(comments, posts)
+    tokens = fields.select(
+        "target", "field", "id", "created_utc", X.standard_tokens(F.col("text")).alias("_tokens")
+    )
+    stats = tokens.groupBy("target", "field").agg(
+        F.count(F.lit(1)).alias("n_docs"), F.avg(F.size("_tokens")).alias("avgdl")
+    )
     needed = wanted.select("target", "field", "term").distinct()
-    hits = all_postings.join(needed, on=["target", "field", "term"], how="left_semi")
+    # Cut to the requested terms right after the explode, before anything is counted.
+    hits = (
+        tokens.select("target", "field", "id", "created_utc", F.size("_tokens").alias("doc_len"),
+                      F.explode("_tokens").alias("term"))
+        .join(needed, on=["target", "field", "term"], how="left_semi")
+        .groupBy("target", "field", "term", "id", "created_utc", "doc_len")
+        .agg(F.count(F.lit(1)).alias("tf"))
+    )
     df = hits.groupBy("target", "field", "term").agg(F.count(F.lit(1)).alias("df"))
     scored_terms = (
         hits.join(df, on=["target", "field", "term"])

@@ -291,7 +291,7 @@ def ingest_stream(
 
 
 def _state(spark: SparkSession, base_dir: str, name: str) -> str:
-    return batch_jobs._job_path(spark, base_dir, "streams", name)
+    return batch_jobs.job_path(spark, base_dir, "streams", name)
 
 
 def stream_index_comments(spark: SparkSession, base_dir: str) -> DataFrame:
