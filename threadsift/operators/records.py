@@ -59,21 +59,26 @@ def decode_records(log: DataFrame, kind: str) -> DataFrame:
     rules = RULES[kind]
     names = list(rules)
     topic = [F.col("topic")] if "topic" in log.columns else [F.lit(None).cast("string").alias("topic")]
+    text = J.bytes_as_text(F.col("value"))
     parsed = log.select(
         *topic,
         "partition",
         "offset",
         "timestamp",
-        J.bytes_as_text(F.col("value")).alias("value"),
+        text.alias("value"),
         F.col("value").isNull().alias("tombstone"),
-    ).withColumn("_doc", J.parse_variant(F.col("value")))
+        J.parse_variant(text).alias("_doc"),
+    )
     fields = J.extract_fields(parsed, "value", "_doc", names)
-    judged = fields.withColumn("reason", J.reason_from_fields(rules))
+    keep = ["topic", "partition", "offset", "timestamp", "value", "tombstone"]
+    judged = fields.select(
+        *keep, *[f"_f_{n}" for n in names], *[f"_k_{n}" for n in names], J.reason_from_fields(rules).alias("reason")
+    )
     cols = []
     for name in FIELDS[kind]:
         read = J.long_field(name) if rules[name] in (J.INTEGER, J.INTEGER_NOT_NULL) else J.string_field(name)
         cols.append(F.when(F.col("reason").isNull(), read).alias(name))
-    return J.fence(judged.select("topic", "partition", "offset", "timestamp", "value", "tombstone", "reason", *cols))
+    return J.fence(judged.select(*keep, "reason", *cols))
 
 
 def _distinct_records(log: DataFrame) -> DataFrame:

@@ -9,37 +9,11 @@ the record schema declared up front.  Micro-batch size is bounded by
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import (
-    BinaryType,
-    IntegerType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampType,
-)
 
-LOG_SCHEMA = StructType(
-    [
-        StructField("key", BinaryType()),
-        StructField("value", BinaryType()),
-        StructField("topic", StringType()),
-        StructField("partition", IntegerType()),
-        StructField("offset", LongType()),
-        StructField("timestamp", TimestampType()),
-    ]
-)
+from threadsift.sources import tables
 
-FEED_SCHEMA = StructType(
-    [
-        StructField("poll_id", LongType()),
-        StructField("listing", StringType()),
-        StructField("kind", StringType()),
-        StructField("polled_at", TimestampType()),
-        StructField("position", IntegerType()),
-        StructField("line", StringType()),
-    ]
-)
+LOG_SCHEMA = tables.LOG_SCHEMA
+FEED_SCHEMA = tables.FEED_SCHEMA
 
 
 def read_log_files(
