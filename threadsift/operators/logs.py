@@ -70,7 +70,7 @@ def offset_ranges(log: DataFrame, kind: str) -> DataFrame:
 
 def valid_records(log: DataFrame, kind: str) -> DataFrame:
     """Valid records with log metadata: kind, partition, offset, timestamp, value and fields."""
-    decoded = R.decode_records(log.dropDuplicates(["partition", "offset"]), kind)
+    decoded = R.decode_records(R.distinct_records(log), kind)
     return decoded.where(F.col("reason").isNull()).withColumn("kind", F.lit(kind))
 
 

@@ -81,20 +81,21 @@ def decode_records(log: DataFrame, kind: str) -> DataFrame:
     return J.fence(judged.select(*keep, "reason", *cols))
 
 
-def _distinct_records(log: DataFrame) -> DataFrame:
-    # Rows equal in (partition, offset) are copies of one record.
-    return log.dropDuplicates(["partition", "offset"])
+def distinct_records(log: DataFrame) -> DataFrame:
+    """One row per log record: rows equal in (topic, partition, offset) are copies."""
+    key = ["topic", "partition", "offset"] if "topic" in log.columns else ["partition", "offset"]
+    return log.dropDuplicates(key)
 
 
 def parse_records(log: DataFrame, kind: str) -> DataFrame:
     """Valid records, one row per distinct (partition, offset), projected."""
-    decoded = decode_records(_distinct_records(log), kind)
+    decoded = decode_records(distinct_records(log), kind)
     return decoded.where(F.col("reason").isNull()).select("partition", "offset", *FIELDS[kind])
 
 
 def quarantine_records(log: DataFrame, kind: str) -> DataFrame:
     """Rejected records, one row per distinct (partition, offset), with the reason."""
-    decoded = decode_records(_distinct_records(log), kind)
+    decoded = decode_records(distinct_records(log), kind)
     return decoded.where(F.col("reason").isNotNull()).select("partition", "offset", "value", "reason")
 
 
