@@ -104,6 +104,28 @@ def test_search_matches_brute_force(spark):
     assert 3 not in got and 4 not in got
 
 
+def test_search_top_k_is_exact_for_a_request_matching_most_documents(spark):
+    # Many documents share one term and tie in score, so the top k spans every
+    # salt bucket and is decided by the lower id; a few score higher.
+    texts = {f"d{i:04d}": "common word" for i in range(600)}
+    texts.update({f"x{i}": "common common rare" for i in range(5)})
+    texts["empty"] = ""
+    comments = spark.createDataFrame(
+        [(k, v, None, None) for k, v in texts.items()], "id string, body string, author string, created_utc timestamp"
+    )
+    posts = spark.createDataFrame([], "id string, title string, url string, created_utc timestamp")
+    requests = spark.createDataFrame(
+        [(1, "comments", "body", "common", "or", 150, None, None), (2, "comments", "body", "common rare", "or", 3, None, None)],
+        "request_id bigint, target string, field string, query string, match_mode string, top_k int, date_from string, date_to string",
+    )
+    got = {}
+    for r in SE.search(requests, comments, posts).orderBy("request_id", "rank").collect():
+        got.setdefault(r["request_id"], []).append((r["rank"], r["id"], round(r["score"], 9)))
+    for rid, query, k in ((1, "common", 150), (2, "common rare", 3)):
+        want = _bm25(texts, query)[:k]
+        assert got[rid] == [(i + 1, d, round(s, 9)) for i, (d, s) in enumerate(want)]
+
+
 def test_caller_entity_model_runs_batchwise(spark):
     def tagger(texts):
         # A stand-in model: every word of four or more letters that starts upper-case.

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from threadsift.functions import json_fields as J
 from threadsift.functions import text as X
 from threadsift.functions import timefuncs as T
 
@@ -65,40 +66,100 @@ def request_terms(requests: DataFrame) -> DataFrame:
 
 
 def field_documents(comments: DataFrame, posts: DataFrame) -> DataFrame:
-    """Every searchable field value: target, field, id, created_utc, text (non-null)."""
+    """Every searchable field value: target, field, id, created_utc, text (non-null).
+
+    Each index is read once: its searchable fields are exploded into
+    (field, text) rows in one projection rather than one scan per field.
+    """
     indexes = {"comments": comments, "posts": posts}
-    parts = [
-        indexes[target].select(
-            F.lit(target).alias("target"), F.lit(field).alias("field"), "id", "created_utc", F.col(field).alias("text")
-        ).where(F.col("text").isNotNull())
-        for target, fields in SEARCH_FIELDS.items()
-        for field in fields
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    parts = []
+    for target, fields in SEARCH_FIELDS.items():
+        pairs = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("text")) for f in fields])
+        parts.append(
+            indexes[target]
+            .select(F.lit(target).alias("target"), "id", "created_utc", F.explode(pairs).alias("_fv"))
+            .select("target", "_fv.field", "id", "created_utc", "_fv.text")
+            .where(F.col("text").isNotNull())
+        )
+    return parts[0].unionByName(parts[1])
+
+
+# Standard tokens are never empty, so the empty string can mark a document's own row.
+_DOC_MARK = ""
+
+# Salt buckets for the first step of the per-request top-k.
+TOP_K_SALTS = 64
+
+
+def _postings_and_lengths(fields: DataFrame, needed: DataFrame) -> DataFrame:
+    """Term frequencies of the requested terms, and document-length counts, in one pass.
+
+    Each field value is tokenised once and exploded together with one marker
+    row.  Marker rows drop the id, so the map-side partial aggregation folds
+    them into one count per (target, field, doc_len) before the shuffle; the
+    rest are (term, id) postings, cut to the requested terms by a semi-join
+    against the small term set right after the explode.  Columns: target,
+    field, term, id, created_utc, doc_len, tf (for a marker row: the number
+    of documents of that length), is_doc.
+    """
+    keep = needed.unionByName(needed.select("target", "field", F.lit(_DOC_MARK).alias("term")))
+    tokens = fields.select("target", "field", "id", "created_utc", X.standard_tokens(F.col("text")).alias("_tokens"))
+    exploded = tokens.select(
+        "target", "field", "id", "created_utc", F.size("_tokens").alias("doc_len"),
+        F.explode(F.concat(F.array(F.lit(_DOC_MARK)), F.col("_tokens"))).alias("term"),
+    ).join(keep, on=["target", "field", "term"], how="left_semi")
+    is_doc = F.col("term") == _DOC_MARK
+    counted = (
+        exploded.select(
+            "target", "field", "term",
+            F.when(~is_doc, F.col("id")).alias("id"),
+            F.when(~is_doc, F.col("created_utc")).alias("created_utc"),
+            "doc_len",
+        )
+        .groupBy("target", "field", "term", "id", "created_utc", "doc_len")
+        .agg(F.count(F.lit(1)).alias("tf"))
+        .withColumn("is_doc", is_doc)
+    )
+    # Three consumers read this; the fence keeps their filters above the
+    # aggregation so they share its shuffle instead of re-tokenising.
+    return J.fence(counted)
+
+
+def _top_k(candidates: DataFrame) -> DataFrame:
+    """The top_k rows per request by score desc, id asc, ranked from 1.
+
+    Exact in two steps, so one request matching a large share of the
+    documents is never sorted whole in one task: first the top_k within each
+    (request, salt) bucket, then the top_k of those per request.
+    """
+    first = Window.partitionBy("request_id", "_salt").orderBy(F.col("score").desc(), F.col("id").asc())
+    local = (
+        candidates.withColumn("_salt", F.pmod(F.xxhash64("id"), F.lit(TOP_K_SALTS)))
+        .withColumn("_r", F.row_number().over(first))
+        .where(F.col("_r") <= F.col("top_k"))
+    )
+    final = Window.partitionBy("request_id").orderBy(F.col("score").desc(), F.col("id").asc())
+    return (
+        local.withColumn("rank", F.row_number().over(final).cast("int"))
+        .where(F.col("rank") <= F.col("top_k"))
+        .select("request_id", "rank", "id", "score")
+    )
 
 
 def search(requests: DataFrame, comments: DataFrame, posts: DataFrame) -> DataFrame:
     """Top-k BM25 hits per request: request_id, rank, id, score."""
     wanted = request_terms(requests)
-    fields = field_documents(comments, posts)
-    tokens = fields.select(
-        "target", "field", "id", "created_utc", X.standard_tokens(F.col("text")).alias("_tokens")
-    )
-    stats = tokens.groupBy("target", "field").agg(
-        F.count(F.lit(1)).alias("n_docs"), F.avg(F.size("_tokens")).alias("avgdl")
-    )
     needed = wanted.select("target", "field", "term").distinct()
-    # Cut to the requested terms right after the explode, before anything is counted.
-    hits = (
-        tokens.select("target", "field", "id", "created_utc", F.size("_tokens").alias("doc_len"),
-                      F.explode("_tokens").alias("term"))
-        .join(needed, on=["target", "field", "term"], how="left_semi")
-        .groupBy("target", "field", "term", "id", "created_utc", "doc_len")
-        .agg(F.count(F.lit(1)).alias("tf"))
+    counted = _postings_and_lengths(field_documents(comments, posts), needed)
+    stats = (
+        counted.where(F.col("is_doc"))
+        .groupBy("target", "field")
+        .agg(
+            F.sum("tf").alias("n_docs"),
+            (F.sum(F.col("tf") * F.col("doc_len")) / F.sum("tf")).alias("avgdl"),
+        )
     )
+    hits = counted.where(~F.col("is_doc")).drop("is_doc")
     df = hits.groupBy("target", "field", "term").agg(F.count(F.lit(1)).alias("df"))
     scored_terms = (
         hits.join(df, on=["target", "field", "term"])
@@ -118,12 +179,7 @@ def search(requests: DataFrame, comments: DataFrame, posts: DataFrame) -> DataFr
         F.sum("w").alias("score"), F.count(F.lit(1)).alias("matched")
     )
     qualified = per_doc.where((F.col("mode") != "and") | (F.col("matched") == F.col("n_terms")))
-    w = Window.partitionBy("request_id").orderBy(F.col("score").desc(), F.col("id").asc())
-    return (
-        qualified.withColumn("rank", F.row_number().over(w).cast("int"))
-        .where(F.col("rank") <= F.col("top_k"))
-        .select("request_id", "rank", "id", "score")
-    )
+    return _top_k(qualified)
 
 
 def _date_sql(col: str) -> str:
