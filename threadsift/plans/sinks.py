@@ -51,13 +51,15 @@ def overwrite_table(
 ) -> None:
     """Replace the whole table at ``path`` with ``df`` (a rerun replaces, never appends).
 
-    With ``cluster_by``, rows are range-partitioned on the partition columns
-    then ``cluster_by`` first: each task holds a contiguous key range, so it
-    writes files for few partitions, and a busy partition value is still
-    spread over several tasks instead of one.
+    With ``cluster_by``, rows are first rebalanced on the partition columns:
+    hashed on them, so each task writes files for few partition values, with
+    adaptive execution splitting a busy value over several tasks and merging
+    small ones.  Unlike range partitioning this needs no sampling pass, which
+    would run the whole upstream plan twice.  Within each task rows are sorted
+    by ``cluster_by``, so each file's row groups cover narrow key ranges.
     """
     if cluster_by:
-        df = df.repartitionByRange(*partition_by, *cluster_by)
+        df = df.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *cluster_by)
     df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
 
 
