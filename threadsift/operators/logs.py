@@ -69,9 +69,12 @@ def offset_ranges(log: DataFrame, kind: str) -> DataFrame:
 
 
 def valid_records(log: DataFrame, kind: str) -> DataFrame:
-    """Valid records with log metadata: kind, partition, offset, timestamp, value and fields."""
-    decoded = R.decode_records(R.distinct_records(log), kind)
-    return decoded.where(F.col("reason").isNull()).withColumn("kind", F.lit(kind))
+    """Valid records with log metadata: kind, partition, offset, timestamp, value and fields.
+
+    Decoding is narrow, so copies are dropped after it and only valid records are shuffled.
+    """
+    valid = R.decode_records(log, kind).where(F.col("reason").isNull())
+    return R.distinct_records(valid).withColumn("kind", F.lit(kind))
 
 
 def duplicate_ids(comment_log: DataFrame, post_log: DataFrame) -> DataFrame:

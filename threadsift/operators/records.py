@@ -88,15 +88,25 @@ def distinct_records(log: DataFrame) -> DataFrame:
 
 
 def parse_records(log: DataFrame, kind: str) -> DataFrame:
-    """Valid records, one row per distinct (partition, offset), projected."""
-    decoded = decode_records(distinct_records(log), kind)
-    return decoded.where(F.col("reason").isNull()).select("partition", "offset", *FIELDS[kind])
+    """Valid records, one row per distinct (partition, offset), projected.
+
+    Copies are identical rows, so decoding (a narrow step) comes first and
+    copies are dropped after projection: the shuffle carries the typed
+    fields, not the raw log.
+    """
+    valid = decode_records(log, kind).where(F.col("reason").isNull())
+    projected = valid.select("topic", "partition", "offset", *FIELDS[kind])
+    return distinct_records(projected).select("partition", "offset", *FIELDS[kind])
 
 
 def quarantine_records(log: DataFrame, kind: str) -> DataFrame:
-    """Rejected records, one row per distinct (partition, offset), with the reason."""
-    decoded = decode_records(distinct_records(log), kind)
-    return decoded.where(F.col("reason").isNotNull()).select("partition", "offset", "value", "reason")
+    """Rejected records, one row per distinct (partition, offset), with the reason.
+
+    Copies are dropped after the filter, so only rejected records are shuffled.
+    """
+    rejected = decode_records(log, kind).where(F.col("reason").isNotNull())
+    projected = rejected.select("topic", "partition", "offset", "value", "reason")
+    return distinct_records(projected).select("partition", "offset", "value", "reason")
 
 
 def ensure_no_rejects(quarantined: DataFrame) -> None:
