@@ -80,15 +80,24 @@ def valid_records(log: DataFrame, kind: str) -> DataFrame:
 def duplicate_ids(comment_log: DataFrame, post_log: DataFrame) -> DataFrame:
     """Items held by two or more records: records, distinct values, first and last time.
 
-    Values are compared by their SHA-256 digest rather than shipped whole.
-    Rows are clustered once by (kind, id); both aggregation steps reuse that
-    partitioning, so the records shuffle once.
+    Values are compared by their SHA-256 digest rather than shipped whole,
+    and only valid records are shuffled.  No step clusters rows by id alone
+    before aggregating: copies fold map-side in the copy drop, and the
+    per-id counts pre-aggregate per (id, digest), so an item with a very
+    large number of copies or versions never lands whole in one task.
     """
-    cols = ["kind", "id", "partition", "offset", "timestamp", F.sha2(F.col("value"), 256).alias("digest")]
-    records = valid_records(comment_log, R.COMMENT).select(*cols).unionByName(
-        valid_records(post_log, R.POST).select(*cols)
+    def decoded(log: DataFrame, kind: str) -> DataFrame:
+        valid = R.decode_records(log, kind).where(F.col("reason").isNull())
+        return valid.select(
+            F.lit(kind).alias("kind"), "id", "topic", "partition", "offset", "timestamp",
+            F.sha2(F.col("value"), 256).alias("digest"),
+        )
+
+    records = (
+        decoded(comment_log, R.COMMENT).unionByName(decoded(post_log, R.POST))
+        .dropDuplicates(["kind", "id", "topic", "partition", "offset"])
     )
-    per_id = records.repartition("kind", "id").groupBy("kind", "id").agg(
+    per_id = records.groupBy("kind", "id").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_distinct("digest").alias("versions"),
         F.min("timestamp").alias("first_ts"),
