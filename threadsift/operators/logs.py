@@ -111,6 +111,8 @@ def ingest_lag(comment_log: DataFrame, post_log: DataFrame, late_seconds: int =
 
     The median is exact: lags are counted per distinct value (small per day)
     and the first value whose running count reaches half the day is taken.
+    Every figure comes from that per-value histogram, so the decoded records
+    are read once and shuffled once, pre-aggregated.
     """
     cols = ["kind", "created_utc", (T.timestamp_to_epoch(F.col("timestamp")) - F.col("created_utc")).alias("lag")]
     lags = (
@@ -118,23 +120,18 @@ def ingest_lag(comment_log: DataFrame, post_log: DataFrame, late_seconds: int =
         .unionByName(valid_records(post_log, R.POST).where(F.col("created_utc").isNotNull()).select(*cols))
         .withColumn("day", T.utc_day(F.col("created_utc")))
     )
-    summary = lags.groupBy("kind", "day").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.sum(F.when(F.col("lag") > late_seconds, 1).otherwise(0)).cast("bigint").alias("late"),
-        F.max("lag").alias("max_lag"),
-    )
     histogram = lags.groupBy("kind", "day", "lag").agg(F.count(F.lit(1)).alias("n"))
-    running = histogram.withColumn(
-        "cum", F.sum("n").over(Window.partitionBy("kind", "day").orderBy("lag").rowsBetween(Window.unboundedPreceding, 0))
+    per_day = Window.partitionBy("kind", "day")
+    running = histogram.select(
+        "kind", "day", "lag", "n",
+        F.sum("n").over(per_day.orderBy("lag").rowsBetween(Window.unboundedPreceding, 0)).alias("cum"),
+        F.sum("n").over(per_day).alias("day_records"),
     )
-    medians = (
-        running.join(summary.select("kind", "day", "records"), on=["kind", "day"])
-        .where(F.col("cum") * 2 >= F.col("records"))
-        .groupBy("kind", "day")
-        .agg(F.min("lag").alias("p50_lag"))
-    )
-    return summary.join(medians, on=["kind", "day"]).select(
-        "kind", "day", "records", "late", "max_lag", "p50_lag"
+    return running.groupBy("kind", "day").agg(
+        F.max("day_records").cast("bigint").alias("records"),
+        F.sum(F.when(F.col("lag") > late_seconds, F.col("n")).otherwise(0)).cast("bigint").alias("late"),
+        F.max("lag").alias("max_lag"),
+        F.min(F.when(F.col("cum") * 2 >= F.col("day_records"), F.col("lag"))).alias("p50_lag"),
     )
 
 
