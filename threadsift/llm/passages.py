@@ -194,16 +194,18 @@ def _ask_texts(documents: pa.Table, answered: pa.Table, shards: int, length: int
             rows["names"].append(names[at].tobytes())
             rows["owners"].append(owners[begin:end][s.document[part]].tobytes())
             rows["sizes"].append(sizes.astype(np.uint32).tobytes())
-            rows["texts"].append(_gather(data, s.first[part], sizes).tobytes())
+            rows["texts"].append(pa.compress(_gather(data, s.first[part], sizes).tobytes(), "zstd", asbytes=True))
     return _record(rows, _ASKED_TEXTS)
 
 
 def _answer_texts(asked: pa.Table, length: int) -> pa.Table:
     """For every text a chunk asked about: stretches of windows and who owned them first."""
     names, bounds = unpacked(asked["names"], "u8")
-    anchors, owners, sizes, texts = (
-        unpacked(asked[c], t)[0] for c, t in (("anchors", "u8"), ("owners", "i8"), ("sizes", "u4"), ("texts", "u1"))
-    )
+    anchors, owners, sizes = (unpacked(asked[c], t)[0] for c, t in (("anchors", "u8"), ("owners", "i8"), ("sizes", "u4")))
+    sums = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])[bounds]
+    texts = np.empty(int(sums[-1]), dtype=np.uint8)
+    for cell, a, b in zip(asked["texts"], sums.tolist(), sums[1:].tolist()):
+        texts[a:b] = np.frombuffer(pa.decompress(cell.as_py(), b - a, "zstd"), dtype=np.uint8)
     distinct, first, inverse = np.unique(names, return_index=True, return_inverse=True)
     owner = np.full(len(distinct), _NOBODY)
     np.minimum.at(owner, inverse, owners)
