@@ -28,7 +28,7 @@ END = b"\n"
 #: What each seen symbol gives up of its count, to estimate the escape.
 DISCOUNT = 0.5
 #: Trie nodes that a model may have; beyond it the rarest are folded into shorter contexts.
-MAX_NODES = 3_000_000
+MAX_NODES = 1_500_000
 
 
 def normal_form(text: str) -> bytes:
@@ -127,6 +127,10 @@ class ContextTrie:
             self.log_count.append(np.log10(n - DISCOUNT)[table.order])
             self.direct.append(direct[table.order].astype(np.float32))
             shorter = (table, holders, n, total, kinds)
+        for table in self.symbols + self.contexts:
+            del table.order  # needed to build only
+        for logs in (self.log_count, self.total, self.escape, self.total_below, self.escape_below):
+            logs[:] = [values.astype(np.float32) for values in logs]
         self.kinds = int(shorter is not None and len(self.symbols[0].keys) - 1)
 
     def log_probabilities(self, codes: np.ndarray) -> np.ndarray:
@@ -207,21 +211,30 @@ def train_trie(docs: DataFrame, text_col: str = "text", order: int = ORDER, max_
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts: list[bytes] = []
-        size = 0
+        size = held = 0
+        parts: list[tuple[np.ndarray, np.ndarray]] = []  # counts of a few texts each
 
-        def counted() -> pa.RecordBatch:
-            codes, n = count_grams(texts, order)
-            return pa.record_batch([pa.array(codes.astype(np.int64)), pa.array(n)], names=["code", "n"])
+        def merged() -> pa.RecordBatch:
+            codes, n = (np.concatenate(p) for p in zip(*parts))
+            codes, inverse = np.unique(codes, return_inverse=True)
+            n = np.bincount(inverse, weights=n).astype(np.int64)
+            return pa.record_batch([pa.array(codes.view(np.int64)), pa.array(n)], names=["code", "n"])
 
         for batch in batches:
             for text in batch.column(0):
                 texts.append(normal_form(text.as_py()))
                 size += len(texts[-1])
-                if size > 8_000_000:
-                    yield counted()
+                if size > 1_000_000:
+                    parts.append(count_grams(texts, order))
+                    held += len(parts[-1][0])
                     texts, size = [], 0
+                if held > 1_500_000:
+                    yield merged()
+                    parts, held = [], 0
         if texts:
-            yield counted()
+            parts.append(count_grams(texts, order))
+        if parts:
+            yield merged()
 
     texts = docs.select(F.coalesce(docs[text_col], F.lit("")).alias("text"))
     grams = texts.mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
