@@ -84,9 +84,7 @@ def test_post_stream_equals_batch_across_restart_and_replay(spark):
     stream = SS.read_log_files(spark, replay_src)
     SJ._run(
         stream,
-        lambda df, bid: SJ.U.apply_versions(
-            spark, SJ._batch_versions(df, "post"), f"{state}/index", f"{state}/staging", SJ.POST_TABLE
-        ),
+        lambda df, bid: SJ.U.append_versions(SJ._batch_versions(df, "post"), f"{state}/index", 100 + bid, SJ.POST_TABLE),
         state_copy_checkpoint,
     )
     assert norm_rows(SJ.read_stream_post_index(spark, state).collect()) == batch
@@ -104,8 +102,7 @@ def test_hourly_stream_counts_distinct_ids(spark):
     _write(src, "b.parquet", [_rec(0, 2, 3600 * 101, c("c1", 3600 * 100, "hi, edited")), _rec(0, 3, 3600 * 101 + 1, c("c3", 3600 * 101))])
     _write(src, "c.parquet", [_rec(0, 4, 3600 * 101 + 8 * 86400, c("c4", 3600 * 101))])
     SJ.hourly_activity_stream(spark, SS.read_log_files(spark, src, max_files_per_trigger=1), state)
-    got = {r["hour_start"].timestamp() if r["hour_start"].tzinfo else None: r["comments"] for r in []}
-    rows = spark.read.parquet(f"{state}/hourly").select(F.unix_seconds("hour_start").alias("h"), "comments").collect()
+    rows = SJ.read_hourly_activity(spark, state).select(F.unix_seconds("hour_start").alias("h"), "comments").collect()
     got = {r["h"]: r["comments"] for r in rows}
     assert got == {3600 * 100: 2, 3600 * 101: 1}
 
@@ -176,3 +173,78 @@ def test_community_terms_stream_follows_edits(spark):
     batch = norm_rows(A.top_terms(PC.comment_documents(spark.read.parquet(src)), "body", ["subreddit"], k=5).collect())
     assert streamed == batch
     assert ("cats", 1, "green", 1) in streamed and not any(r[2] == "red" for r in streamed)
+
+
+def _as_folders(spark, base, names, folder, parts, by=None):
+    """Rewrite tables as folders of part files; with ``by``, each file holds the next rows in that order."""
+    for name in names:
+        rows = pq.read_table(f"{base}/{name}.parquet")
+        if by:
+            rows = rows.sort_by([(c, "ascending") for c in by])
+        os.makedirs(f"{folder}/{name}.parquet")
+        step = -(-rows.num_rows // parts)
+        for i in range(parts):
+            pq.write_table(rows.slice(i * step, step), f"{folder}/{name}.parquet/part-{i:05d}.parquet")
+
+
+def test_streams_read_tables_stored_as_folders(spark, data_root):
+    from threadsift import jobs
+
+    base = os.path.join(data_root, "sf0.001")
+    folder = tempfile.mkdtemp(prefix="folders-")
+    _as_folders(spark, base, ["post_topic", "comment_topic", "feed_items", "subscriptions", "connector_offsets"], folder, 3)
+    assert norm_rows(SJ.stream_index_posts(spark, folder).collect()) == norm_rows(jobs.index_posts(spark, base).collect())
+    terms = norm_rows(jobs.top_terms_per_community(spark, base).collect())
+    assert norm_rows(SJ.stream_community_terms(spark, folder).collect()) == terms
+    ingested = norm_rows(jobs.ingest_feed(spark, base).collect())
+    assert norm_rows(SJ.stream_ingest_feed(spark, folder).collect()) == ingested
+
+
+@pytest.mark.parametrize("parts", [1, 6])
+def test_hourly_counts_do_not_depend_on_batches(spark, data_root, parts):
+    base = os.path.join(data_root, "sf0.001")
+    folder, state = tempfile.mkdtemp(prefix="hours-"), tempfile.mkdtemp(prefix="hours-state-")
+    _as_folders(spark, base, ["comment_topic"], folder, parts, by=["offset"])
+    SJ.hourly_activity_stream(spark, SS.read_log_table(spark, folder, "comment_topic", max_files_per_trigger=1), state)
+    whole = norm_rows(SJ.stream_hourly_activity(spark, base).collect())
+    assert norm_rows(SJ.read_hourly_activity(spark, state).collect()) == whole and whole
+
+
+def test_term_counts_survive_a_crash_between_writes(spark, monkeypatch):
+    src, state = tempfile.mkdtemp(prefix="crash-src-"), tempfile.mkdtemp(prefix="crash-state-")
+    comment = {"id": "c1", "created_utc": 1711846799, "subreddit": "cats", "author": "a", "body": "red fox"}  # made up
+    _write(src, "part-0.parquet", [_rec(0, 0, 100, comment)])
+    _write(src, "part-1.parquet", [_rec(0, 1, 200, comment | {"body": "green fox"})])
+    write, calls = SJ.U.write_batch, []
+
+    def failing(df, path, batch_id, partition_by):
+        calls.append(path)
+        if len(calls) in (2, 5):  # after the documents of a batch, before its counts
+            raise RuntimeError("stopped between two writes")
+        write(df, path, batch_id, partition_by)
+
+    monkeypatch.setattr(SJ.U, "write_batch", failing)
+    for _ in range(3):
+        try:
+            SJ.community_terms_stream(spark, SS.read_log_files(spark, src, max_files_per_trigger=1), state)
+        except Exception as e:
+            assert "stopped between two writes" in str(e)
+    assert len(calls) > 5
+    assert norm_rows(SJ.read_community_terms(spark, state).collect()) == [("cats", 1, "fox", 1), ("cats", 2, "green", 1)]
+
+
+def test_offsets_advance_after_a_crash_before_they_are_stored(spark, data_root, monkeypatch):
+    from threadsift.plans import ingest as PI
+    from threadsift.sources import tables as S
+
+    base = os.path.join(data_root, "sf0.001")
+    inputs = (S.feed_items(spark, base), S.subscriptions(spark, base), S.connector_offsets(spark, base))
+    whole, broken = tempfile.mkdtemp(prefix="ingest-a-"), tempfile.mkdtemp(prefix="ingest-b-")
+    PI.run_ingest(spark, *inputs, whole)
+    with monkeypatch.context() as patched:
+        patched.setattr(PI, "write_offsets", lambda *a: (_ for _ in ()).throw(RuntimeError("stopped")))
+        with pytest.raises(RuntimeError, match="stopped"):
+            PI.run_ingest(spark, *inputs, broken)
+    PI.run_ingest(spark, *inputs, broken)
+    stored = [norm_rows(PI.read_offsets(spark, f"{d}/offsets").collect()) for d in (whole, broken)]
+    assert stored[0] == stored[1] and stored[0] != norm_rows(PI.read_offsets(spark, "/none", inputs[2]).collect())

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from threadsift.operators import feed as FD
-from threadsift.plans import sinks
+from threadsift.plans import sinks, versions
 
 OFFSETS_SCHEMA = StructType(
     [
@@ -52,38 +52,19 @@ FEED_QUARANTINE_SCHEMA = StructType(
 )
 
 
-def _versions(spark: SparkSession, offsets_root: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(offsets_root)
-    fs = root.getFileSystem(conf)
-    if not fs.exists(root):
-        return []
-    names = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            names.append(name)
-    return sorted(names, key=lambda n: int(n[2:]))
-
-
 def read_offsets(spark: SparkSession, offsets_root: str, initial: DataFrame | None = None) -> DataFrame:
-    """The newest complete version of the stored offsets, or ``initial`` when none exists."""
-    versions = _versions(spark, offsets_root)
-    if not versions:
-        if initial is None:
-            return spark.createDataFrame([], OFFSETS_SCHEMA)
-        return initial.select("partition_field", "subreddit", F.col("created").cast("bigint").alias("created"))
-    return spark.read.schema(OFFSETS_SCHEMA).parquet(f"{offsets_root}/{versions[-1]}")
+    """The newest version of the stored offsets, or ``initial`` when none exists."""
+    stored = versions.read(spark, offsets_root, OFFSETS_SCHEMA)
+    if stored is not None:
+        return stored
+    if initial is None:
+        return spark.createDataFrame([], OFFSETS_SCHEMA)
+    return initial.select("partition_field", "subreddit", F.col("created").cast("bigint").alias("created"))
 
 
 def write_offsets(spark: SparkSession, offsets_root: str, offsets: DataFrame) -> None:
-    """Write a complete new version of the offsets table."""
-    versions = _versions(spark, offsets_root)
-    nxt = int(versions[-1][2:]) + 1 if versions else 1
-    offsets.select("partition_field", "subreddit", "created").write.mode("overwrite").parquet(
-        f"{offsets_root}/v={nxt}"
-    )
+    """Replace the stored offsets as a whole, by a new version."""
+    versions.write(spark, offsets_root, offsets.select("partition_field", "subreddit", "created"))
 
 
 def snapshot(spark: SparkSession, offsets: DataFrame, run_dir: str) -> DataFrame:
@@ -145,6 +126,7 @@ def run_ingest(
     )
     rejected.write.mode("overwrite").parquet(f"{state_root}/quarantine")
     records = FD.ingest_records(parsed, subscriptions, pinned, inclusive)
-    appended = append_new_records(spark, records, topic_root, f"{state_root}/runs/{run_id}/records")
-    write_offsets(spark, offsets_root, FD.advance_offsets(pinned, appended))
+    append_new_records(spark, records, topic_root, f"{state_root}/runs/{run_id}/records")
+    # All of the run's records count, also those that an interrupted run had appended before.
+    write_offsets(spark, offsets_root, FD.advance_offsets(pinned, records))
     return spark.read.schema(TOPIC_SCHEMA).parquet(topic_root)

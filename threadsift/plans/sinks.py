@@ -9,6 +9,7 @@ partitions they touch.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -28,22 +29,31 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return _exists(spark, path)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder on its file system."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def ensure_table(spark: SparkSession, path: str, schema: StructType, partition_by: list[str]) -> None:
     """Create an empty Parquet table at ``path`` with ``schema`` unless one exists.
 
     An existing table must carry the same columns and types.
     """
-    if _exists(spark, path) and _exists(spark, f"{path}/_SUCCESS"):
+    if _exists(spark, path):
         try:
             found = spark.read.parquet(path).schema
-        except Exception:
+        except AnalysisException as e:
+            if e.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
             return  # created empty: no data files to read a schema from yet
         want = {f.name: f.dataType.simpleString() for f in schema.fields}
         have = {f.name: f.dataType.simpleString() for f in found.fields}
         if want != have:
             raise ValueError(f"table at {path} has schema {have}, expected {want}")
         return
-    spark.createDataFrame([], schema).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    spark.createDataFrame([], schema).write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
 def overwrite_table(

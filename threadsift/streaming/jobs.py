@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from threadsift import jobs as batch_jobs
 from threadsift.functions import timefuncs as T
@@ -22,7 +22,7 @@ from threadsift.operators.model import CommentModel
 from threadsift.plans import comments as PC
 from threadsift.plans import ingest as PI
 from threadsift.plans import posts as PP
-from threadsift.plans import sinks
+from threadsift.plans import versions
 from threadsift.sources import tables as S
 from threadsift.streaming import sources as SS
 from threadsift.streaming import upsert as U
@@ -37,7 +37,19 @@ POST_TABLE = U.table_schema(POST_PAYLOAD)
 TERM_COUNTS_SCHEMA = StructType(
     [StructField("subreddit", StringType()), StructField("term", StringType()), StructField("documents", LongType())]
 )
-TERM_COUNTS_TABLE = StructType(TERM_COUNTS_SCHEMA.fields + [StructField("bucket", IntegerType())])
+TERM_CHANGES_TABLE = StructType(TERM_COUNTS_SCHEMA.fields + [StructField("bucket", IntegerType())])
+
+#: State of the hourly counts: comments of open hours by id, sums of settled
+#: hours (null id), and how far each log partition has come (null hour).
+HOURS_STATE = StructType(
+    [
+        StructField("hour_start", TimestampType()),
+        StructField("id", StringType()),
+        StructField("comments", LongType()),
+        StructField("partition", IntegerType()),
+        StructField("reached", TimestampType()),
+    ]
+)
 
 
 def _batch_versions(batch: DataFrame, kind: str) -> DataFrame:
@@ -79,12 +91,10 @@ def comment_index_stream(
     state_root: str,
     buckets: int = U.DEFAULT_BUCKETS,
     available_now: bool = True,
-    on_change=None,
     lexicon: DataFrame | None = None,
 ):
     """Keep the comment index current from a comments-log stream (upsert by id)."""
     table = f"{state_root}/index"
-    sinks.ensure_table(spark, table, COMMENT_TABLE, ["bucket"])
 
     def enrich(rows: DataFrame) -> DataFrame:
         return PC.enrich_comments(rows, model, lexicon=lexicon)
@@ -93,9 +103,8 @@ def comment_index_stream(
         if batch.isEmpty():
             return
         _quarantine(batch, R.COMMENT, f"{state_root}/quarantine", batch_id)
-        U.apply_versions(
-            spark, _batch_versions(batch, R.COMMENT), table, f"{state_root}/staging", COMMENT_TABLE,
-            enrich=enrich, buckets=buckets, on_change=on_change,
+        U.append_versions(
+            _batch_versions(batch, R.COMMENT), table, batch_id, COMMENT_TABLE, enrich=enrich, buckets=buckets
         )
 
     return _run(log_stream, handle, f"{state_root}/checkpoint", available_now)
@@ -103,7 +112,7 @@ def comment_index_stream(
 
 def read_stream_comment_index(spark: SparkSession, state_root: str) -> DataFrame:
     """The live comment index: stored rows that are not deletions."""
-    stored = sinks.read_table(spark, f"{state_root}/index", COMMENT_TABLE)
+    stored = U.read_latest(spark, f"{state_root}/index", COMMENT_TABLE)
     return stored.where(~F.col("deleted")).select(*PC.INDEX_COLUMNS)
 
 
@@ -113,21 +122,18 @@ def post_index_stream(
 ):
     """Keep the post index current from a posts-log stream (upsert by id)."""
     table = f"{state_root}/index"
-    sinks.ensure_table(spark, table, POST_TABLE, ["bucket"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
         _quarantine(batch, R.POST, f"{state_root}/quarantine", batch_id)
-        U.apply_versions(
-            spark, _batch_versions(batch, R.POST), table, f"{state_root}/staging", POST_TABLE, buckets=buckets
-        )
+        U.append_versions(_batch_versions(batch, R.POST), table, batch_id, POST_TABLE, buckets=buckets)
 
     return _run(log_stream, handle, f"{state_root}/checkpoint", available_now)
 
 
 def read_stream_post_index(spark: SparkSession, state_root: str) -> DataFrame:
-    stored = sinks.read_table(spark, f"{state_root}/index", POST_TABLE)
+    stored = U.read_latest(spark, f"{state_root}/index", POST_TABLE)
     return stored.where(~F.col("deleted")).select(*PP.INDEX_COLUMNS)
 
 
@@ -137,77 +143,47 @@ def community_terms_stream(
 ):
     """Keep per-community document counts of content terms current.
 
-    The stream keeps the newest version of each comment (as the index does)
-    and, for every changed id, retracts the terms of the replaced version and
-    adds those of the new one.  The counts table is the state, bucketed by a
-    hash of the term: a batch reads and rewrites only the buckets its changed
-    terms fall in.  Ranking is done when the counts are read.
+    Each batch stores its newest version of every comment, and how they change
+    the counts: minus the terms of the version that was newest before the batch,
+    plus those of the new one.  Both depend only on earlier batches and the
+    batch itself, so a replay after a crash at any point writes the same again.
+    Counts are summed and ranked when read.
     """
-    table = f"{state_root}/documents"
-    counts_path = f"{state_root}/term_counts"
-    sinks.ensure_table(spark, table, COMMENT_TABLE, ["bucket"])
-    sinks.ensure_table(spark, counts_path, TERM_COUNTS_TABLE, ["bucket"])
-
-    def term_delta(old: DataFrame, new: DataFrame) -> None:
-        def terms(rows: DataFrame, sign: int) -> DataFrame:
-            live = rows.where(~F.col("deleted"))
-            return A.document_terms(live, "body", ["subreddit"]).withColumn("delta", F.lit(sign))
-
-        delta = (
-            terms(old, -1).unionByName(terms(new, 1))
-            .groupBy("subreddit", "term")
-            .agg(F.sum("delta").alias("delta"))
-            .withColumn("bucket", U.bucket_of(F.col("term"), buckets))
-        )
-        staged = f"{state_root}/staging-delta"
-        delta.write.mode("overwrite").parquet(staged)
-        delta = spark.read.parquet(staged)
-        # At most ``buckets`` small integers: the count partitions this batch changes.
-        touched = sorted(r[0] for r in delta.select("bucket").distinct().collect())
-        if not touched:
-            return
-        current = spark.read.schema(TERM_COUNTS_TABLE).parquet(counts_path).where(F.col("bucket").isin(touched))
-        # Null communities are a group of their own: join on null-safe equality.
-        merged = (
-            current.alias("c")
-            .join(
-                delta.alias("d"),
-                on=(F.col("c.subreddit").eqNullSafe(F.col("d.subreddit"))) & (F.col("c.term") == F.col("d.term")),
-                how="full",
-            )
-            .select(
-                F.coalesce(F.col("c.subreddit"), F.col("d.subreddit")).alias("subreddit"),
-                F.coalesce(F.col("c.term"), F.col("d.term")).alias("term"),
-                (F.coalesce(F.col("c.documents"), F.lit(0)) + F.coalesce(F.col("d.delta"), F.lit(0)))
-                .cast("bigint")
-                .alias("documents"),
-                F.coalesce(F.col("c.bucket"), F.col("d.bucket")).alias("bucket"),
-            )
-        )
-        staged_counts = f"{state_root}/staging-counts"
-        merged.write.mode("overwrite").parquet(staged_counts)
-        rewritten = spark.read.schema(TERM_COUNTS_TABLE).parquet(staged_counts).where(F.col("documents") > 0)
-        # A bucket whose terms all dropped to zero keeps one placeholder row, so
-        # the dynamic overwrite still replaces its old files.
-        placeholders = spark.createDataFrame([(None, None, 0, b) for b in touched], TERM_COUNTS_TABLE)
-        sinks.overwrite_partitions(rewritten.unionByName(placeholders), counts_path, ["bucket"])
+    table, changes = f"{state_root}/documents", f"{state_root}/term_changes"
+
+    def terms(rows: DataFrame, sign: int) -> DataFrame:
+        live = rows.where(~F.col("deleted"))
+        return A.document_terms(live, "body", ["subreddit"]).withColumn("documents", F.lit(sign))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        U.apply_versions(
-            spark, _batch_versions(batch, R.COMMENT), table, f"{state_root}/staging", COMMENT_TABLE,
-            buckets=buckets, on_change=term_delta,
+        U.append_versions(_batch_versions(batch, R.COMMENT), table, batch_id, COMMENT_TABLE, buckets=buckets)
+        fresh = U.read_batches(spark, table, COMMENT_TABLE).where(F.col("batch_id") == batch_id)
+        old = U.read_latest(spark, table, COMMENT_TABLE, before=batch_id, ids=fresh)
+        version = F.struct(*U.VERSION_COLUMNS)
+        before = old.select("id", version.alias("_before"))
+        newer = fresh.join(before, "id", "left").where(F.col("_before").isNull() | (version > F.col("_before")))
+        replaced = old.join(newer.select("id"), "id", "left_semi")
+        change = (
+            terms(replaced, -1).unionByName(terms(newer, 1))
+            .groupBy("subreddit", "term")
+            .agg(F.sum("documents").alias("documents"))
+            .where(F.col("documents") != 0)
+            .withColumn("bucket", U.bucket_of(F.col("term"), buckets))
         )
+        U.write_batch(change.hint("rebalance", "bucket"), changes, batch_id, ["bucket"])
 
     return _run(log_stream, handle, f"{state_root}/checkpoint", available_now)
 
 
 def read_community_terms(spark: SparkSession, state_root: str, k: int = 5) -> DataFrame:
     """Top-k terms per community from the stream's counts."""
-    path = f"{state_root}/term_counts"
-    counts = spark.read.schema(TERM_COUNTS_TABLE).parquet(path).where(F.col("documents") > 0)
-    ranked = A.top_k_per_group(counts, ["subreddit"], [F.col("documents").desc(), F.col("term").asc()], k)
+    changes = U.read_batches(spark, f"{state_root}/term_changes", TERM_CHANGES_TABLE)
+    counts = changes.groupBy("subreddit", "term").agg(F.sum("documents").alias("documents"))
+    ranked = A.top_k_per_group(
+        counts.where(F.col("documents") > 0), ["subreddit"], [F.col("documents").desc(), F.col("term").asc()], k
+    )
     return ranked.select("subreddit", "rank", "term", "documents")
 
 
@@ -217,38 +193,53 @@ def hourly_activity_stream(
 ):
     """Running distinct-comment counts per UTC hour of creation.
 
-    Records that landed more than ``max_late_seconds`` after creation are
-    left out.  Copies and edits of an id within an hour bucket are dropped
-    within a watermark of the same delay on the landing time, which bounds the
-    deduplication state; the
-    per-hour counts are the aggregation state and are rewritten whole after
-    every batch (complete mode), so a restart never double counts.
+    Records that landed more than ``max_late_seconds`` after creation are left
+    out.  Within a log partition records land in time order, so an hour is
+    settled once every partition has come further than its end plus that delay:
+    from then on only its count is kept, not its ids.  Partitions may be read at
+    different speeds; the slowest one decides.  Each batch writes a complete new
+    version of this state from the version before it, so a replay counts nothing
+    twice.
     """
-    decoded = R.decode_records(log_stream, R.COMMENT)
-    counted = decoded.where(
-        F.col("reason").isNull()
-        & F.col("created_utc").isNotNull()
-        & ((T.timestamp_to_epoch(F.col("timestamp")) - F.col("created_utc")) <= max_late_seconds)
-    ).select("id", "timestamp", T.utc_hour_start(F.col("created_utc")).alias("hour_start"))
-    distinct = counted.withWatermark("timestamp", f"{max_late_seconds} seconds").dropDuplicatesWithinWatermark(
-        ["id", "hour_start"]
-    )
-    hourly = distinct.groupBy("hour_start").agg(F.count(F.lit(1)).alias("comments"))
-    out = f"{state_root}/hourly"
+    root = f"{state_root}/hours"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
+        valid = R.decode_records(batch, R.COMMENT).where(F.col("reason").isNull() & F.col("created_utc").isNotNull())
+        delay = T.timestamp_to_epoch(F.col("timestamp")) - F.col("created_utc")
+        counted = valid.where(delay <= max_late_seconds).select(T.utc_hour_start(F.col("created_utc")).alias("hour_start"), "id")
+        state = versions.read(spark, root, HOURS_STATE, before=batch_id)
+        state = state if state is not None else spark.createDataFrame([], HOURS_STATE)
+        reached = (
+            batch.select("partition", F.col("timestamp").alias("reached"))
+            .union(state.where(F.col("hour_start").isNull()).select("partition", "reached"))
+            .groupBy("partition")
+            .agg(F.max("reached").alias("reached"))
+        )
+        slowest = reached.agg(F.min("reached")).first()[0]  # one value
+        known = state.where(F.col("id").isNotNull()).select("hour_start", "id")
+        # A settled hour can only gain comments of a partition not read before, whose ids are new.
+        ids = known.union(counted).distinct()
+        settled = T.timestamp_to_epoch(F.col("hour_start")) + 3600 + max_late_seconds < T.timestamp_to_epoch(F.lit(slowest))
+        sums = (
+            state.where(F.col("hour_start").isNotNull() & F.col("id").isNull()).select("hour_start", "comments")
+            .union(ids.where(settled).groupBy("hour_start").agg(F.count("*").alias("comments")))
+            .groupBy("hour_start")
+            .agg(F.sum("comments").alias("comments"))
+        )
+        parts = [sums, ids.where(~settled).withColumn("comments", F.lit(1)), reached]
+        table = spark.createDataFrame([], HOURS_STATE)
+        for part in parts:
+            table = table.unionByName(part, allowMissingColumns=True)
+        versions.write(spark, root, table, batch_id)
 
-    writer = (
-        hourly.writeStream.outputMode("complete")
-        .foreachBatch(handle)
-        .option("checkpointLocation", f"{state_root}/checkpoint")
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="3 seconds")
-    q = writer.start()
-    if available_now:
-        q.awaitTermination()
-    return q
+    return _run(log_stream, handle, f"{state_root}/checkpoint", available_now)
+
+
+def read_hourly_activity(spark: SparkSession, state_root: str) -> DataFrame:
+    """Distinct comments per hour from the stream's newest state."""
+    state = versions.read(spark, f"{state_root}/hours", HOURS_STATE)
+    state = state if state is not None else spark.createDataFrame([], HOURS_STATE)
+    return state.where(F.col("hour_start").isNotNull()).groupBy("hour_start").agg(F.sum("comments").alias("comments"))
 
 
 def ingest_stream(
@@ -266,10 +257,9 @@ def ingest_stream(
     records whose (kind, id) the topic folder lacks, then writes a new
     version of the stored offsets.
     """
-    snapshot_dir = f"{state_root}/offsets-snapshot"
-    if not sinks.path_exists(spark, f"{snapshot_dir}/_SUCCESS"):
-        PI.snapshot(spark, PI.read_offsets(spark, f"{state_root}/offsets", initial_offsets), snapshot_dir)
-    pinned = spark.read.schema(PI.OFFSETS_SCHEMA).parquet(snapshot_dir)
+    snapshot = f"{state_root}/offsets-snapshot"
+    versions.write(spark, snapshot, PI.read_offsets(spark, f"{state_root}/offsets", initial_offsets), 1)
+    pinned = versions.read(spark, snapshot, PI.OFFSETS_SCHEMA)
     topic_root = f"{state_root}/topics"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -280,9 +270,10 @@ def ingest_stream(
             "poll_id", F.col("position").cast("bigint").alias("position"), "kind", "line", "reason"
         ).write.mode("overwrite").parquet(f"{state_root}/quarantine/batch_id={batch_id}")
         records = FD.ingest_records(parsed, subscriptions, pinned)
-        appended = PI.append_new_records(spark, records, topic_root, f"{state_root}/runs/batch-{batch_id}")
+        PI.append_new_records(spark, records, topic_root, f"{state_root}/runs/batch-{batch_id}")
         stored = PI.read_offsets(spark, f"{state_root}/offsets", pinned)
-        PI.write_offsets(spark, f"{state_root}/offsets", FD.advance_offsets(stored, appended))
+        # All of the batch's records count, also those that an interrupted run had appended before.
+        PI.write_offsets(spark, f"{state_root}/offsets", FD.advance_offsets(stored, records))
 
     return _run(feed_stream, handle, f"{state_root}/checkpoint", available_now)
 
@@ -300,7 +291,7 @@ def stream_index_comments(spark: SparkSession, base_dir: str) -> DataFrame:
     model = batch_jobs.comment_model(spark, base_dir)
     lexicon = batch_jobs.entity_lexicon(spark, base_dir)
     comment_index_stream(
-        spark, SS.read_log_files(spark, base_dir, file_glob=f"{S.COMMENT_TOPIC}.parquet"), model, state, lexicon=lexicon
+        spark, SS.read_log_table(spark, base_dir, S.COMMENT_TOPIC), model, state, lexicon=lexicon
     )
     return read_stream_comment_index(spark, state)
 
@@ -308,22 +299,22 @@ def stream_index_comments(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_index_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the posts log into the upserted post index; return the index."""
     state = _state(spark, base_dir, "posts")
-    post_index_stream(spark, SS.read_log_files(spark, base_dir, file_glob=f"{S.POST_TOPIC}.parquet"), state)
+    post_index_stream(spark, SS.read_log_table(spark, base_dir, S.POST_TOPIC), state)
     return read_stream_post_index(spark, state)
 
 
 def stream_community_terms(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the comments log into per-community term counts; return the top five per community."""
     state = _state(spark, base_dir, "community-terms")
-    community_terms_stream(spark, SS.read_log_files(spark, base_dir, file_glob=f"{S.COMMENT_TOPIC}.parquet"), state)
+    community_terms_stream(spark, SS.read_log_table(spark, base_dir, S.COMMENT_TOPIC), state)
     return read_community_terms(spark, state)
 
 
 def stream_hourly_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the comments log into hourly distinct-comment counts; return them."""
     state = _state(spark, base_dir, "hourly")
-    hourly_activity_stream(spark, SS.read_log_files(spark, base_dir, file_glob=f"{S.COMMENT_TOPIC}.parquet"), state)
-    return spark.read.parquet(f"{state}/hourly").select("hour_start", "comments")
+    hourly_activity_stream(spark, SS.read_log_table(spark, base_dir, S.COMMENT_TOPIC), state)
+    return read_hourly_activity(spark, state)
 
 
 def stream_ingest_feed(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -331,7 +322,7 @@ def stream_ingest_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     state = _state(spark, base_dir, "ingest")
     ingest_stream(
         spark,
-        SS.read_feed_files(spark, base_dir, file_glob=f"{S.FEED_ITEMS}.parquet"),
+        SS.read_feed_table(spark, base_dir, S.FEED_ITEMS),
         S.subscriptions(spark, base_dir),
         S.connector_offsets(spark, base_dir),
         state,

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from threadsift.plans.sinks import is_folder
 from threadsift.sources import tables
 
 LOG_SCHEMA = tables.LOG_SCHEMA
@@ -31,6 +32,25 @@ def read_log_files(
     return reader.parquet(path)
 
 
+def _landed(spark: SparkSession, base_dir: str, name: str) -> dict[str, str | None]:
+    """Where a table's files lie: a folder of part files, or one file beside other tables."""
+    path = tables.table_path(base_dir, name)
+    if is_folder(spark, path):
+        return {"path": path, "file_glob": None}
+    folder, _, file = path.rpartition("/")
+    return {"path": folder, "file_glob": file}
+
+
+def read_log_table(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A landed log table of ``base_dir`` as a stream, in all its files."""
+    return read_log_files(spark, max_files_per_trigger=max_files_per_trigger, **_landed(spark, base_dir, name))
+
+
+def read_feed_table(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The landed feed table of ``base_dir`` as a stream, in all its files."""
+    return read_feed_files(spark, max_files_per_trigger=max_files_per_trigger, **_landed(spark, base_dir, name))
+
+
 def read_log_kafka(
     spark: SparkSession, servers: str, topic: str, max_offsets_per_trigger: int | None = None
 ) -> DataFrame:

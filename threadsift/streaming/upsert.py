@@ -1,29 +1,21 @@
-"""An id-keyed upsert table maintained from micro-batches.
-
-Each stored row is the newest version of one document: its version key
-(log timestamp, offset, partition), a ``deleted`` flag for versions that
-remove the document (a null comment body), and the payload.  Rows live in
-``bucket = pmod(xxhash64(id), buckets)`` partitions, so an id always stays in
-one partition and a batch rewrites only the buckets its ids hash to.
-
-A batch is applied by merging its versions with the stored versions of the
-same ids, keeping the greater version per id; a replayed batch therefore
-changes nothing, and versions arriving out of order resolve the same way.
-Only the buckets the batch's ids hash to are read (partition pruning) and
-rewritten.
-The merged buckets are staged in the shared work folder (cutting lineage from
-the table being replaced) and then swapped in with a dynamic partition
-overwrite.
+"""An id-keyed table maintained from micro-batches.
+
+Each stored row is one version of a document: its version key (log timestamp,
+offset, partition), a ``deleted`` flag for versions that remove the document (a
+null comment body), and the payload.  A batch writes its newest version per id
+to a folder of its own, ``batch_id=<n>/bucket=<hash of id>``, and touches nothing
+else; the newest version of each id is chosen when the table is read.  Its cost
+follows the batch, not the history, and a replayed batch replaces only what it
+wrote before.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, StructType
 
 from threadsift.plans import sinks
 
@@ -43,64 +35,59 @@ def bucket_of(id_col: F.Column, buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(id_col), F.lit(buckets)).cast("int")
 
 
-def _delete_own_dir(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(conf).delete(p, True)
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str]) -> None:
+    """Store what one batch adds to a table; a replay replaces it."""
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{path}/batch_id={batch_id}")
 
 
-def apply_versions(
-    spark: SparkSession,
+def read_batches(spark: SparkSession, path: str, schema: StructType, before: int | None = None) -> DataFrame:
+    """What all batches (those numbered below ``before``, if given) have stored."""
+    full = StructType(schema.fields + [StructField("batch_id", LongType())])
+    if not sinks.path_exists(spark, path):
+        return spark.createDataFrame([], full)
+    stored = spark.read.schema(full).parquet(path)
+    return stored if before is None else stored.where(F.col("batch_id") < before)
+
+
+def append_versions(
     versions: DataFrame,
     table_path: str,
-    staging_root: str,
+    batch_id: int,
     schema: StructType,
     enrich: Callable[[DataFrame], DataFrame] | None = None,
     buckets: int = DEFAULT_BUCKETS,
-    on_change: Callable[[DataFrame, DataFrame], None] | None = None,
-) -> int:
-    """Merge one batch's newest versions per id into the table; return ids changed.
+) -> None:
+    """Store one batch's newest versions per id.
 
     ``versions`` has the payload's raw columns, the version columns and
-    ``deleted``.  ``enrich`` adds derived payload columns to winning,
-    non-deleted versions only.  ``on_change(old, new)`` receives the replaced
-    stored rows and the new rows of changed ids before the swap.
+    ``deleted``.  ``enrich`` adds derived payload columns to versions that are
+    not deletions.
     """
     incoming = versions.withColumn("bucket", bucket_of(F.col("id"), buckets))
-    # At most ``buckets`` small integers: the partitions this batch can change.
-    touched = sorted(r[0] for r in incoming.select("bucket").distinct().collect())
-    if not touched:
-        return 0
-    stored = sinks.read_table(spark, table_path, schema).where(F.col("bucket").isin(touched))
-    ids = incoming.select("id").distinct()
-    previous = stored.join(ids, on="id", how="left_semi")
-    key = F.struct(*[F.col(c) for c in VERSION_COLUMNS])
-    best_previous = previous.select("id", key.alias("_old"))
-    winners = incoming.join(best_previous, on="id", how="left").where(
-        F.col("_old").isNull() | (key > F.col("_old"))
-    ).drop("_old")
-
-    run_dir = f"{staging_root}/{uuid.uuid4().hex[:12]}"
-    winners.write.mode("overwrite").parquet(f"{run_dir}/winners")
-    winners = spark.read.parquet(f"{run_dir}/winners")
-    changed = winners.count()
-    if changed == 0:
-        _delete_own_dir(spark, run_dir)
-        return 0
-
-    live = winners.where(~F.col("deleted"))
-    gone = winners.where(F.col("deleted"))
-    new_rows = (enrich(live) if enrich is not None else live).unionByName(gone, allowMissingColumns=True)
-    have = set(new_rows.columns)
-    new_rows = new_rows.select(
+    if enrich is None:
+        rows = incoming
+    else:
+        live, gone = incoming.where(~F.col("deleted")), incoming.where("deleted")
+        rows = enrich(live).unionByName(gone, allowMissingColumns=True)
+    have = set(rows.columns)
+    rows = rows.select(
         *[(F.col(f.name) if f.name in have else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema.fields]
     )
-    if on_change is not None:
-        on_change(previous.join(winners.select("id"), on="id", how="left_semi"), new_rows)
-    kept = stored.join(winners.select("id"), on="id", how="left_anti")
-    merged = kept.unionByName(new_rows)
-    merged.write.mode("overwrite").parquet(f"{run_dir}/merged")
-    sinks.overwrite_partitions(spark.read.schema(schema).parquet(f"{run_dir}/merged"), table_path, ["bucket"])
-    _delete_own_dir(spark, run_dir)
-    return changed
+    write_batch(rows.hint("rebalance", "bucket"), table_path, batch_id, ["bucket"])
+
+
+def read_latest(
+    spark: SparkSession, table_path: str, schema: StructType, before: int | None = None, ids: DataFrame | None = None
+) -> DataFrame:
+    """The newest stored version of each id (deletions included), or of the given ``ids`` only.
+
+    Given ids restrict the read to the buckets that hold them.
+    """
+    stored = read_batches(spark, table_path, schema, before)
+    if ids is not None:
+        # At most one small integer per bucket.
+        held = [r[0] for r in ids.select("bucket").distinct().collect()]
+        stored = stored.where(F.col("bucket").isin(held)).join(ids.select("id").distinct(), "id", "left_semi")
+    version = F.struct(*[F.col(c) for c in VERSION_COLUMNS])
+    rest = F.struct(*[F.col(f.name) for f in schema.fields if f.name != "id"])
+    return stored.groupBy("id").agg(F.max_by(rest, version).alias("_row")).select("id", "_row.*")
