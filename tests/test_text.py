@@ -134,3 +134,35 @@ def test_caller_entity_model_runs_batchwise(spark):
     df = spark.createDataFrame([("1", "Hello from Paris and Rome"), ("2", None)], "id string, body string")
     out = {r["id"]: list(r["entities"]) for r in E.model_entities(df, "body", tagger).collect()}
     assert out == {"1": ["Hello", "Paris", "Rome"], "2": []}
+
+
+def test_one_extreme_comment_does_not_end_a_job(spark):
+    """Made-up comments: a very long dotted token, a very long word of y, and a creation time in microseconds."""
+    import json
+
+    from threadsift.functions import porter
+    from threadsift.operators import textindex
+    from threadsift.plans import comments as PC
+
+    def value(cid, body, created=1704067200):
+        return json.dumps({"id": cid, "created_utc": created, "subreddit": "s", "author": "a", "body": body}).encode()
+
+    bodies = [("c1", "a." * 50_000 + "a", 1704067200), ("c2", "y" * 5_000, 1704067200), ("c3", "late", 1704067200000000)]
+    rows = [(b"{}", value(*b), "forum-comments", 0, i, None) for i, b in enumerate(bodies)]
+    log = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long, timestamp timestamp")
+    docs = PC.comment_documents(log)
+    assert docs.count() == 3
+    assert docs.where("id = 'c3'").first()["created_utc"] is None
+    assert textindex.standard_tokens(docs).count() == 3
+    assert porter.porter_stem("y" * 5_000).startswith("yyyy")
+
+
+def test_lower_case_is_by_character(spark):
+    row = spark.range(1).select(X.standard_tokens(F.lit("İstanbul ΟΔΟΣ")).alias("t")).first()
+    assert row["t"] == ["istanbul", "οδοσ"]
+
+
+def test_pronoun_and_spaced_openers_are_no_entities(spark):
+    docs = spark.createDataFrame([("1", "When I moved to Rome. " + " " * 12 + "The Tiber was high")], "id string, body string")
+    lexicon = spark.createDataFrame([("when",), ("the",)], "word string")
+    assert E.lexicon_entities(docs, lexicon).first()["entities"] == ["Rome", "Tiber"]

@@ -24,17 +24,22 @@ _LEAD_WORD = r"\p{Lu}[\p{L}\p{M}]+"
 
 # A run of capitalised words joined by single spaces, not starting inside a
 # word and not at the start of a line or right after . ! or ? (a sentence start).
+# Sentence starts are marked first, however much white space comes before them.
+_SENTENCE_MARK = "\x01"
+_SENTENCE_START = r"(?m)(^[ \t]*+|[.!?][\s\"”')]++)(?=\p{Lu})"
 ENTITY_PATTERN = (
-    r"(?m)(?<![\p{L}\p{M}\p{N}_'’])(?<!^)(?<!^[ \t]{1,8})(?<![.!?][\s\"”')]{1,8})"
-    + _LEAD_WORD
-    + r"(?:[ ]" + _CAP_WORD + r")*"
+    r"(?<![\p{L}\p{M}\p{N}_'’" + _SENTENCE_MARK + "])" + _LEAD_WORD + r"(?:[ ]" + _CAP_WORD + r")*+"
 )
 
 
+def _mark_sentences(text: Column) -> Column:
+    return F.regexp_replace(text, F.lit(_SENTENCE_START), F.lit("$1" + _SENTENCE_MARK))
+
+
 def rule_entities(text: Column) -> Column:
     """Entity spans of ``text`` in text order, repeats kept (empty for null)."""
     return F.coalesce(
-        F.regexp_extract_all(text, F.lit(ENTITY_PATTERN), F.lit(0)),
+        F.regexp_extract_all(_mark_sentences(text), F.lit(ENTITY_PATTERN), F.lit(0)),
         F.array().cast(ArrayType(StringType())),
     )
 
@@ -74,12 +79,10 @@ def model_entities(
     return df.mapInPandas(tag, schema)
 
 
-# Marks the first capital letter of a sentence before extraction; spans keep
-# their exact text because the mark is removed again.
-_SENTENCE_MARK = "\u0001"
-_SENTENCE_START = r"(?m)(^[ \t]{0,8}|[.!?][\s\"”')]{1,8})(?=\p{Lu})"
+# A run of capitalised words with the mark of a sentence start, if it has one; the
+# mark is removed again, so spans keep their exact text.
 _CANDIDATE_PATTERN = (
-    r"(?<![\p{L}\p{M}\p{N}_'’])" + _SENTENCE_MARK + "?" + _LEAD_WORD + r"(?:[ ]" + _CAP_WORD + r")*"
+    r"(?<![\p{L}\p{M}\p{N}_'’])" + _SENTENCE_MARK + "?" + _LEAD_WORD + r"(?:[ ]" + _CAP_WORD + r")*+"
 )
 # Words that start lower-case in running text: the lexicon's source.
 _LOWER_WORD_PATTERN = r"(?<![\p{L}\p{M}\p{N}_])\p{Ll}[\p{L}\p{M}]*"
@@ -107,7 +110,7 @@ def lexicon_entities(docs: DataFrame, lexicon: DataFrame, id_col: str = "id", te
     when it is an ordinary word.  Candidates are regrouped per id in their
     original order; the regroup reuses the id partitioning of the input.
     """
-    marked = F.regexp_replace(F.col(text_col), F.lit(_SENTENCE_START), F.lit("$1" + _SENTENCE_MARK))
+    marked = _mark_sentences(F.col(text_col))
     cands = docs.select(
         F.col(id_col).alias("_eid"),
         F.posexplode(F.regexp_extract_all(marked, F.lit(_CANDIDATE_PATTERN), F.lit(0))).alias("_pos", "_cand"),
@@ -128,7 +131,7 @@ def lexicon_entities(docs: DataFrame, lexicon: DataFrame, id_col: str = "id", te
     spans = looked_up.select("_eid", "_pos", F.when(F.size("_words") == 1, F.when(
         F.col("_opening") & F.col("_common").isNotNull(), F.lit("")).otherwise(F.col("_words")[0])
     ).otherwise(span).alias("_span"))
-    grouped = spans.where(F.col("_span") != "").groupBy("_eid").agg(
+    grouped = spans.where(~F.col("_span").isin("", "I")).groupBy("_eid").agg(
         F.array_sort(F.collect_list(F.struct("_pos", "_span"))).alias("_found")
     )
     out = docs.join(grouped, docs[id_col] == grouped["_eid"], "left")

@@ -23,50 +23,31 @@ from pyspark.sql.types import StringType
 _VOWELS = frozenset("aeiou")
 
 
-def _is_consonant(word: str, i: int) -> bool:
-    ch = word[i]
-    if ch in _VOWELS:
-        return False
-    if ch == "y":
-        return i == 0 or not _is_consonant(word, i - 1)
-    return True
+def _consonants(word: str) -> list[bool]:
+    """For every letter, whether it is a consonant."""
+    flags: list[bool] = []
+    for letter in word:
+        flags.append(letter not in _VOWELS and (letter != "y" or not flags or not flags[-1]))
+    return flags
 
 
 def _measure(stem: str) -> int:
-    """m in [C](VC)^m[V]."""
-    m = 0
-    i, n = 0, len(stem)
-    while i < n and _is_consonant(stem, i):
-        i += 1
-    while i < n:
-        while i < n and not _is_consonant(stem, i):
-            i += 1
-        if i >= n:
-            break
-        while i < n and _is_consonant(stem, i):
-            i += 1
-        m += 1
-    return m
+    """m in [C](VC)^m[V]: how often a consonant follows a vowel."""
+    flags = _consonants(stem)
+    return sum(after and not before for before, after in zip(flags, flags[1:]))
 
 
 def _has_vowel(stem: str) -> bool:
-    return any(not _is_consonant(stem, i) for i in range(len(stem)))
+    return not all(_consonants(stem))
 
 
 def _ends_double_consonant(stem: str) -> bool:
-    return len(stem) >= 2 and stem[-1] == stem[-2] and _is_consonant(stem, len(stem) - 1)
+    return len(stem) >= 2 and stem[-1] == stem[-2] and _consonants(stem)[-1]
 
 
 def _ends_cvc(stem: str) -> bool:
     """*o: consonant-vowel-consonant, the last not w, x or y."""
-    n = len(stem)
-    return (
-        n >= 3
-        and _is_consonant(stem, n - 3)
-        and not _is_consonant(stem, n - 2)
-        and _is_consonant(stem, n - 1)
-        and stem[-1] not in "wxy"
-    )
+    return _consonants(stem)[-3:] == [True, False, True] and stem[-1] not in "wxy"
 
 
 def _apply_rules(word: str, rules, min_measure: int) -> str:

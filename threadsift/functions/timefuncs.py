@@ -19,14 +19,23 @@ ISO_WITH_OFFSET_FORMATS = ("yyyy-MM-dd'T'HH:mm:ssXX", "yyyy-MM-dd'T'HH:mm:ssXXX"
 PLAIN_UTC_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
+#: Epoch seconds of the years 1 to 9999, which every time type can hold.
+FIRST_SECOND, LAST_SECOND = -62_135_596_800, 253_402_300_799
+
+
+def _representable(seconds: Column) -> Column:
+    """The seconds, or null for an instant outside the years 1 to 9999."""
+    return F.when(seconds.between(FIRST_SECOND, LAST_SECOND), seconds)
+
+
 def epoch_to_timestamp(seconds: Column) -> Column:
-    """Epoch seconds (64-bit) to a TIMESTAMP instant; null stays null."""
-    return F.timestamp_seconds(seconds)
+    """Epoch seconds (64-bit) to a TIMESTAMP instant; null, and what no instant can hold, gives null."""
+    return F.timestamp_seconds(_representable(seconds))
 
 
 def utc_wall_clock(seconds: Column) -> Column:
     """Epoch seconds to the UTC wall-clock time as TIMESTAMP_NTZ."""
-    return F.timestamp_add("SECOND", seconds, F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))
+    return F.timestamp_add("SECOND", _representable(seconds), F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))
 
 
 def local_wall_clock(seconds: Column, zone: str = DISPLAY_ZONE) -> Column:
@@ -36,12 +45,12 @@ def local_wall_clock(seconds: Column, zone: str = DISPLAY_ZONE) -> Column:
 
 def utc_day(seconds: Column) -> Column:
     """UTC calendar date of epoch seconds."""
-    return F.date_from_unix_date(F.floor(seconds / F.lit(86400)).cast("int"))
+    return F.date_from_unix_date(F.floor(_representable(seconds) / F.lit(86400)).cast("int"))
 
 
 def utc_hour_start(seconds: Column) -> Column:
     """Start of the UTC hour holding epoch seconds, as an instant."""
-    return F.timestamp_seconds(F.floor(seconds / F.lit(3600)) * F.lit(3600))
+    return F.timestamp_seconds(F.floor(_representable(seconds) / F.lit(3600)) * F.lit(3600))
 
 
 def timestamp_to_epoch(ts: Column) -> Column:

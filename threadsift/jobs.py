@@ -27,6 +27,7 @@ from threadsift.operators import textindex as TI
 from threadsift.plans import comments as PC
 from threadsift.plans import ingest as PI
 from threadsift.plans import posts as PP
+from threadsift.plans import versions
 from threadsift.sources import tables as S
 
 
@@ -52,14 +53,22 @@ def parse_post_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.parse_records(S.post_topic(spark, base_dir), R.POST)
 
 
+def _quarantined(spark: SparkSession, base_dir: str, log: DataFrame, kind: str) -> DataFrame:
+    """Write a log's rejected records as the newest version of its quarantine table, and return them."""
+    rejected = R.quarantine_records(log, kind)
+    root = job_path(spark, base_dir, "quarantine", kind)
+    versions.write(spark, root, rejected)
+    return versions.read(spark, root, rejected.schema)
+
+
 def quarantine_comment_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Comment log records that cannot be indexed, with the reason."""
-    return R.quarantine_records(S.comment_topic(spark, base_dir), R.COMMENT)
+    """Comment log records that cannot be indexed, with the reason; also written to the quarantine table."""
+    return _quarantined(spark, base_dir, S.comment_topic(spark, base_dir), R.COMMENT)
 
 
 def quarantine_post_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Post log records that cannot be indexed, with the reason."""
-    return R.quarantine_records(S.post_topic(spark, base_dir), R.POST)
+    """Post log records that cannot be indexed, with the reason; also written to the quarantine table."""
+    return _quarantined(spark, base_dir, S.post_topic(spark, base_dir), R.POST)
 
 
 # ---------------------------------------------------------------- model
@@ -383,10 +392,13 @@ def merge_feeds(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def source_offsets(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Resume offsets per kind and community from both logs and the stored offsets."""
-    return L.source_offsets(
+    """Resume offsets per kind and community from both logs and the stored offsets, which they replace."""
+    offsets = L.source_offsets(
         S.comment_topic(spark, base_dir), S.post_topic(spark, base_dir), S.connector_offsets(spark, base_dir)
     )
+    root = job_path(spark, base_dir, "source-offsets")
+    versions.write(spark, root, offsets)
+    return versions.read(spark, root, offsets.schema)
 
 
 # ---------------------------------------------------------------- text and search

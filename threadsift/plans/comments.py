@@ -191,7 +191,8 @@ def read_comment_index_between(spark: SparkSession, index_path: str, lo: str, hi
     """
     lo_ts, hi_ts = T.parse_index_date(F.lit(lo)), T.parse_index_date(F.lit(hi))
     stored = sinks.read_table(spark, index_path, INDEX_SCHEMA)
-    days = (F.col("day") >= F.to_date(F.lit(lo[:10]))) & (F.col("day") <= F.to_date(F.lit(hi[:10])))
+    first, last = T.utc_day(T.timestamp_to_epoch(lo_ts)), T.utc_day(T.timestamp_to_epoch(hi_ts))
+    days = F.col("day").between(first, last)
     return stored.where(days & (F.col("created_utc") >= lo_ts) & (F.col("created_utc") < hi_ts)).select(*INDEX_COLUMNS)
 
 
