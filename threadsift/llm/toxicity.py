@@ -26,6 +26,8 @@ from threadsift.workspace import ship_code
 SHORTEST, LONGEST = 4, 16
 #: Words before and after a hit that count as its context.
 CONTEXT = 8
+#: How unlikely (as a negative natural logarithm) a term's documents have to be all toxic by chance.
+MIN_EVIDENCE = 12.0
 _OPENING, _CLOSING = "\"“„«‹‘'", "\"”“»›’'"
 _MARKS = ".,;:!?…()[]{}<>-–—*_~|/\\" + _OPENING + _CLOSING
 FEATURES = ("any", "abuse", "quoted", "density", "clustered")
@@ -199,12 +201,14 @@ def _learn_terms(labelled: DataFrame, max_terms: int, min_share: float, min_odds
 
     sizes = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
     n_toxic, n_clean = sizes.get(1, 0), sizes.get(0, 0)
+    # Among so many beginnings, some are found in a few toxic documents only by chance.
+    by_chance = MIN_EVIDENCE / math.log((n_toxic + n_clean + 1) / (n_toxic + 0.5))
     counts = labelled.select("text", "label").mapInPandas(count, "term string, toxic long, clean long")
     odds = F.log((F.col("toxic") + 0.5) / (n_toxic + 1)) - F.log((F.col("clean") + 0.5) / (n_clean + 1))
     found = (
         counts.groupBy("term")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .where(F.col("toxic") >= max(3, min_share * n_toxic))
+        .where(F.col("toxic") >= max(by_chance, min_share * n_toxic))
         .withColumn("odds", odds)
         .where(F.col("odds") >= min_odds)
         .orderBy(F.desc("toxic"), F.desc("odds"), "term")
@@ -251,7 +255,8 @@ def train_toxicity(
     """Learn lexicon and weights from at most ``max_documents`` labelled documents, drawn by hash.
 
     Copies of a text count once, or their rare words would pass for terms.  A
-    term has to occur in ``min_share`` of the toxic documents (and in three).
+    term has to occur in ``min_share`` of the toxic documents, and in more than
+    would do by chance.
     Labels other than 0 and 1 are ignored.  Without labels of both kinds the
     lexicon is empty and every text gets the share of toxic labels as its score.
     """
