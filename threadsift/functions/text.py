@@ -17,8 +17,9 @@ _WORD = r"[\p{L}\p{N}_]"
 
 # Standard tokens: word runs joined by single inner apostrophes (' or ’) or dots,
 # so john's, u.s.a and 3.14 stay whole and 1,000 gives 1 and 000.
-# Possessive repeats, so that a long token needs no more stack than a short one.
-STANDARD_TOKEN_PATTERN = _WORD + r"++(?:['’.]" + _WORD + r"++)*+"
+STANDARD_TOKEN_PATTERN = _WORD + r"+(?:['’.]" + _WORD + r"+)*"
+# The same with possessive repeats, so that a long token needs no more stack than a short one.
+_STACKLESS_TOKEN_PATTERN = _WORD + r"++(?:['’.]" + _WORD + r"++)*+"
 
 # Classifier terms: maximal runs of two or more word characters.
 MODEL_TERM_PATTERN = _WORD + "{2,}"
@@ -43,7 +44,7 @@ def lower(text: Column) -> Column:
 
 def standard_tokens(text: Column) -> Column:
     """Lower-cased standard tokens of ``text``, in order (null text gives null)."""
-    return F.regexp_extract_all(lower(text), F.lit(STANDARD_TOKEN_PATTERN), F.lit(0))
+    return F.regexp_extract_all(lower(text), F.lit(_STACKLESS_TOKEN_PATTERN), F.lit(0))
 
 
 def model_terms(text: Column) -> Column:

@@ -56,7 +56,7 @@ def parse_post_records(spark: SparkSession, base_dir: str) -> DataFrame:
 def _quarantined(spark: SparkSession, base_dir: str, log: DataFrame, kind: str) -> DataFrame:
     """Write a log's rejected records as the newest version of its quarantine table, and return them."""
     rejected = R.quarantine_records(log, kind)
-    root = job_path(spark, base_dir, "quarantine", kind)
+    root = job_path(spark, base_dir, "rejected-records", kind)
     versions.write(spark, root, rejected)
     return versions.read(spark, root, rejected.schema)
 
