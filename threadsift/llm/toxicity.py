@@ -195,9 +195,9 @@ def _learn_terms(labelled: DataFrame, max_terms: int, min_share: float, min_odds
         for frame in frames:
             for text, label in zip(frame["text"], frame["label"]):
                 (toxic if label else clean).update(_beginnings(text))
-        yield pd.DataFrame({"term": list(toxic), "toxic": list(toxic.values()), "clean": [clean[t] for t in toxic]})
-        rest = [t for t in clean if t not in toxic]
-        yield pd.DataFrame({"term": rest, "toxic": 0, "clean": [clean[t] for t in rest]})
+        terms = list(toxic | clean)
+        if terms:
+            yield pd.DataFrame({"term": terms, "toxic": [toxic[t] for t in terms], "clean": [clean[t] for t in terms]})
 
     sizes = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
     n_toxic, n_clean = sizes.get(1, 0), sizes.get(0, 0)
