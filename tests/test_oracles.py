@@ -7,7 +7,7 @@ import os
 import pytest
 
 from threadsift import jobs
-from threadsift.operators import analytics, feed, logs, model, records, search, textindex
+from threadsift.operators import analytics, communities, feed, logs, model, records, search, textindex
 from threadsift.plans import posts as plan_posts
 
 from .conftest import duck, norm_rows
@@ -102,6 +102,10 @@ SEARCH_INGEST_CASES = [
     ("ingest_feed", feed.INGESTED_RECORDS_SQL),
     ("parse_request_dates", search.REQUEST_DATES_SQL),
     ("search_text", search.SEARCH_HITS_SQL),
+    ("search_stored_postings", search.SEARCH_HITS_SQL),
+    ("text_field_terms", textindex.FIELD_TERMS_SQL),
+    ("related_communities", communities.RELATED_COMMUNITIES_SQL),
+    ("thread_activity", communities.THREAD_ACTIVITY_SQL),
 ]
 
 

@@ -155,6 +155,6 @@ def test_post_index_build_writes_day_partitions_and_quarantine(spark, tmp_path):
         PP.build_post_index(spark, _log(spark, values), index, quarantine)
     rows = PP.read_post_index(spark, index).collect()
     assert sorted(r["id"] for r in rows) == ["p1", "p2"]
-    days = sorted(p.name for p in (tmp_path / "index").iterdir() if p.name.startswith("day="))
+    days = sorted(p.name for p in (tmp_path / "index" / "v=2").iterdir() if p.name.startswith("day="))
     assert days == ["day=2024-03-31", "day=__HIVE_DEFAULT_PARTITION__"]
     assert [r["reason"] for r in spark.read.parquet(quarantine).collect()] == ["bad_json"]

@@ -139,3 +139,36 @@ def lexicon_entities(docs: DataFrame, lexicon: DataFrame, id_col: str = "id", te
         "entities",
         F.coalesce(F.transform(F.col("_found"), lambda s: s["_span"]), F.array().cast(ArrayType(StringType()))),
     ).drop("_eid", "_found")
+
+
+def tagging_quality(labels: DataFrame, tagged: DataFrame) -> DataFrame:
+    """How well found entities agree with marked ones, in one row.
+
+    ``labels`` has comment_id, body and entities (marked by hand; null: not
+    yet), ``tagged`` has id, body and entities (found).  Only bodies that are
+    still as they were labelled count.  A text marked a times and found b times
+    gives min(a, b) matches.  Columns: comments, marked, found, matched,
+    precision, recall.
+    """
+    marked = labels.where(F.col("entities").isNotNull()).select(
+        F.col("comment_id").alias("id"), "body", F.array_compact("entities").alias("_marked")
+    )
+    pairs = marked.join(tagged.select("id", "body", F.col("entities").alias("_found")), on=["id", "body"])
+
+    def times(texts: str, text: Column) -> Column:
+        return F.size(F.filter(F.col(texts), lambda other: other == text))
+
+    matches = F.aggregate(
+        F.array_distinct("_marked"), F.lit(0),
+        lambda total, text: total + F.least(times("_marked", text), times("_found", text)),
+    )
+    zero = F.lit(0).cast("bigint")
+    sums = pairs.agg(
+        F.count(F.lit(1)).alias("comments"),
+        F.coalesce(F.sum(F.size("_marked")), zero).alias("marked"),
+        F.coalesce(F.sum(F.size("_found")), zero).alias("found"),
+        F.coalesce(F.sum(matches), zero).alias("matched"),
+    )
+    return sums.select(
+        "*", F.try_divide("matched", "found").alias("precision"), F.try_divide("matched", "marked").alias("recall")
+    )

@@ -10,14 +10,17 @@ shared work folder and return what they wrote, read back.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadsift import __version__, workspace
+from threadsift.functions import entities as E
 from threadsift.functions import timefuncs as T
 from threadsift.operators import analytics as A
 from threadsift.operators import approx as AP
+from threadsift.operators import communities as CO
 from threadsift.operators import feed as FD
 from threadsift.operators import logs as L
 from threadsift.operators import model as M
@@ -25,6 +28,7 @@ from threadsift.operators import records as R
 from threadsift.operators import search as SE
 from threadsift.operators import textindex as TI
 from threadsift.plans import comments as PC
+from threadsift.plans import delivery as PD
 from threadsift.plans import ingest as PI
 from threadsift.plans import posts as PP
 from threadsift.plans import versions
@@ -111,16 +115,26 @@ def train_comment_model(spark: SparkSession, base_dir: str) -> DataFrame:
     return comment_model(spark, base_dir).weights(spark)
 
 
+def model_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Held-out accuracy of the classifier for three regularisation settings; the saved model stays as it is."""
+    return M.holdout_accuracy(training_pairs(spark, base_dir))
+
+
 # ---------------------------------------------------------------- indexes
 
 
-def comment_documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The comment index's rows before enrichment (no model needed)."""
-    return PC.comment_documents(S.comment_topic(spark, base_dir))
+def comment_documents(
+    spark: SparkSession, base_dir: str, fields: Sequence[str] = ("subreddit", "author", "body")
+) -> DataFrame:
+    """The comment index's rows before enrichment (no model needed), with the text columns in ``fields``."""
+    return PC.comment_documents(S.comment_topic(spark, base_dir), fields=fields)
 
 
-def post_documents_frame(spark: SparkSession, base_dir: str) -> DataFrame:
-    return PP.post_documents(S.post_topic(spark, base_dir))
+def post_documents_frame(
+    spark: SparkSession, base_dir: str, fields: Sequence[str] = ("title", "url", "subreddit")
+) -> DataFrame:
+    """The post index's rows, with the text columns in ``fields``."""
+    return PP.post_documents(S.post_topic(spark, base_dir), fields=fields)
 
 
 def index_comments(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -142,6 +156,18 @@ def index_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     return PP.read_post_index(spark, index_path)
 
 
+def stored_comments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored comment index; built first if it is absent."""
+    stored = PC.read_comment_index(spark, job_path(spark, base_dir, "index", "comments"))
+    return index_comments(spark, base_dir) if stored is None else stored
+
+
+def stored_posts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored post index; built first if it is absent."""
+    stored = PP.read_post_index(spark, job_path(spark, base_dir, "index", "posts"))
+    return index_posts(spark, base_dir) if stored is None else stored
+
+
 def post_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each indexed post as its JSON document."""
     return PP.json_documents(post_documents_frame(spark, base_dir))
@@ -156,18 +182,27 @@ def comment_documents_json(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def score_comments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Predicted class and its probability for each indexed comment."""
-    docs = comment_documents(spark, base_dir).select("id", "body")
+    docs = comment_documents(spark, base_dir, ["body"]).select("id", "body")
     return comment_model(spark, base_dir).score(docs).select("id", "prediction", "probability")
 
 
 def extract_entities(spark: SparkSession, base_dir: str) -> DataFrame:
     """Entity spans of each indexed comment body and their rendering."""
-    docs = comment_documents(spark, base_dir).select("id", "body")
+    docs = comment_documents(spark, base_dir, ["body"]).select("id", "body")
     return PC.add_entities(docs, lexicon=entity_lexicon(spark, base_dir)).select("id", "entities", "words")
 
 
+def entity_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Precision and recall of the entity tagger against labelled comment bodies."""
+    labels = S.entity_labels(spark, base_dir)
+    labelled = comment_documents(spark, base_dir, ["body"]).join(
+        labels.select(F.col("comment_id").alias("id")), on="id", how="left_semi"
+    )
+    return E.tagging_quality(labels, PC.add_entities(labelled, lexicon=entity_lexicon(spark, base_dir)))
+
+
 def _scored(spark: SparkSession, base_dir: str) -> DataFrame:
-    docs = comment_documents(spark, base_dir).select("id", "subreddit", "created_epoch", "body")
+    docs = comment_documents(spark, base_dir, ["subreddit", "body"]).select("id", "subreddit", "created_epoch", "body")
     return comment_model(spark, base_dir).score(docs)
 
 
@@ -179,13 +214,13 @@ def prediction_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 def daily_prediction_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Predicted-class metrics per community and UTC day."""
     model = comment_model(spark, base_dir)
-    docs = comment_documents(spark, base_dir).select("id", "subreddit", "created_epoch", "body")
+    docs = comment_documents(spark, base_dir, ["subreddit", "body"]).select("id", "subreddit", "created_epoch", "body")
     return A.daily_prediction_stats(model.score(docs), float(max(model.labels)))
 
 
 def top_entities(spark: SparkSession, base_dir: str) -> DataFrame:
     """The most mentioned entities per community."""
-    docs = comment_documents(spark, base_dir).select("id", "subreddit", "body")
+    docs = comment_documents(spark, base_dir, ["subreddit", "body"]).select("id", "subreddit", "body")
     return A.top_entities(PC.add_entities(docs, lexicon=entity_lexicon(spark, base_dir)))
 
 
@@ -196,7 +231,7 @@ def top_entity_terms(spark: SparkSession, base_dir: str) -> DataFrame:
     it is cut into standard tokens, so a term cloud over it counts "new" and
     "york" for New York.
     """
-    docs = comment_documents(spark, base_dir).select("id", "body")
+    docs = comment_documents(spark, base_dir, ["body"]).select("id", "body")
     tagged = PC.add_entities(docs, lexicon=entity_lexicon(spark, base_dir))
     return A.top_terms(tagged, "words", [], k=10)
 
@@ -206,30 +241,30 @@ def top_entity_terms(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def top_terms_per_community(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each community's five most widespread content terms in comment bodies."""
-    docs = comment_documents(spark, base_dir)
+    docs = comment_documents(spark, base_dir, ["subreddit", "body"])
     return A.top_terms(docs, "body", ["subreddit"], k=5)
 
 
 def top_terms_overall(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten most widespread content terms across all comment bodies."""
-    return A.top_terms(comment_documents(spark, base_dir), "body", [], k=10)
+    return A.top_terms(comment_documents(spark, base_dir, ["body"]), "body", [], k=10)
 
 
 def top_title_terms(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each community's ten most widespread content terms in post titles."""
-    posts = post_documents_frame(spark, base_dir).where(F.col("title").isNotNull())
+    posts = post_documents_frame(spark, base_dir, ["title", "subreddit"]).where(F.col("title").isNotNull())
     return A.top_terms(posts, "title", ["subreddit"], k=10)
 
 
 def top_authors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten most active comment authors per community."""
-    docs = comment_documents(spark, base_dir).where(F.col("author").isNotNull())
+    docs = comment_documents(spark, base_dir, ["subreddit", "author"]).where(F.col("author").isNotNull())
     return A.top_values(docs, "author", ["subreddit"], k=10, count_col="comments")
 
 
 def _items(spark: SparkSession, base_dir: str) -> DataFrame:
     cols = ["id", "created_epoch", "created_utc", "subreddit"]
-    return A.kinded(comment_documents(spark, base_dir), post_documents_frame(spark, base_dir), cols)
+    return A.kinded(comment_documents(spark, base_dir, ["subreddit"]), post_documents_frame(spark, base_dir, ["subreddit"]), cols)
 
 
 def top_communities(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -250,28 +285,28 @@ def daily_local_activity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def local_hour_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Indexed comments per community by Europe/Rome hour of day."""
-    return A.local_hour_profile(comment_documents(spark, base_dir))
+    return A.local_hour_profile(comment_documents(spark, base_dir, ["subreddit"]))
 
 
 def trending_terms_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per UTC day, the comment terms that rose most against the day before."""
-    return A.trending_terms(comment_documents(spark, base_dir), "body")
+    return A.trending_terms(comment_documents(spark, base_dir, ["body"]), "body")
 
 
 def trending_title_terms_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per UTC day, the post-title terms that rose most against the day before."""
-    posts = post_documents_frame(spark, base_dir).where(F.col("title").isNotNull())
+    posts = post_documents_frame(spark, base_dir, ["title"]).where(F.col("title").isNotNull())
     return A.trending_terms(posts, "title")
 
 
 def trending_communities_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per UTC day, the communities whose comment count rose most."""
-    return A.trending_communities(comment_documents(spark, base_dir))
+    return A.trending_communities(comment_documents(spark, base_dir, ["subreddit"]))
 
 
 def community_overview(spark: SparkSession, base_dir: str) -> DataFrame:
     """One summary row per community."""
-    return A.community_overview(comment_documents(spark, base_dir), post_documents_frame(spark, base_dir))
+    return A.community_overview(comment_documents(spark, base_dir, ["subreddit", "author"]), post_documents_frame(spark, base_dir, ["subreddit"]))
 
 
 def comments_in_window(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -284,7 +319,7 @@ def comments_in_window(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sequence_within_community(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each indexed comment's 1-based place in its community's creation order."""
-    docs = comment_documents(spark, base_dir).where(
+    docs = comment_documents(spark, base_dir, ["subreddit"]).where(
         F.col("subreddit").isNotNull() & F.col("created_epoch").isNotNull()
     )
     return A.sequence_within_group(docs, "subreddit", "created_epoch", "id").select(
@@ -299,6 +334,22 @@ def preview_newest_comments(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def weekly_digest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each community's week, from the stored indexes: activity, its change, authors, topics, importance."""
+    return CO.weekly_digest(stored_comments(spark, base_dir), stored_posts(spark, base_dir))
+
+
+def thread_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One summary row per thread: comments, authors, first and last comment."""
+    comments = comment_documents(spark, base_dir, ["link_id", "parent_id", "author"])
+    return CO.thread_activity(comments, post_documents_frame(spark, base_dir, ["title", "subreddit"]))
+
+
+def related_communities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten communities that share most comment authors with each community."""
+    return CO.related_communities(comment_documents(spark, base_dir, ["subreddit", "author"]))
+
+
 # ---------------------------------------------------------------- feed and ingest
 
 
@@ -361,6 +412,45 @@ def ingest_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.select("topic", "kind", "id", "subreddit", "created_utc", "key", "value")
 
 
+def feed_to_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Take landed polls to searchable documents: ingest, publish to the logs, index both kinds.
+
+    Logs, indexes, quarantine and offsets are this job's own; a rerun completes
+    what an interrupted run left and adds nothing twice.
+    """
+    state = job_path(spark, base_dir, "feed-to-index")
+    published = PI.run_ingest(
+        spark, S.feed_items(spark, base_dir), S.subscriptions(spark, base_dir), S.connector_offsets(spark, base_dir), state
+    )
+    quarantine = f"{state}/rejected-records"
+    PC.build_comment_index(
+        spark, PI.published_log(published, R.TOPIC_NAMES[R.COMMENT]), comment_model(spark, base_dir),
+        f"{state}/index/comments", quarantine, lexicon=entity_lexicon(spark, base_dir),
+    )
+    PP.build_post_index(spark, PI.published_log(published, R.TOPIC_NAMES[R.POST]), f"{state}/index/posts", quarantine)
+    comments = PC.read_comment_index(spark, f"{state}/index/comments").withColumn("kind", F.lit(R.COMMENT))
+    posts = PP.read_post_index(spark, f"{state}/index/posts").withColumn("kind", F.lit(R.POST))
+    return comments.unionByName(posts, allowMissingColumns=True).select(
+        "kind", "id", "created_utc", "local_time", "subreddit", "author", "body", "title", "url", "prediction", "words"
+    )
+
+
+def export_documents(
+    spark: SparkSession, base_dir: str, place: str | None = None, file_format: str = "json", **options: str
+) -> DataFrame:
+    """Deliver both stored indexes as documents, JSON lines unless told otherwise; return what was delivered."""
+    place = place or job_path(spark, base_dir, "delivered", file_format)
+    PD.deliver(spark, stored_comments(spark, base_dir), "comments", place, file_format, **options)
+    PD.deliver(spark, stored_posts(spark, base_dir), "posts", place, file_format, **options)
+    comments, posts = (
+        PD.delivered(spark, target, place, file_format, **options).withColumn("target", F.lit(target))
+        for target in ("comments", "posts")
+    )
+    return comments.unionByName(posts, allowMissingColumns=True).select(
+        "target", "id", "created_utc", "subreddit", "author", "body", "title", "url", "prediction", "words"
+    )
+
+
 # ---------------------------------------------------------------- logs
 
 
@@ -406,29 +496,29 @@ def source_offsets(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def standard_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lower-case standard tokens of each indexed comment body."""
-    return TI.standard_tokens(comment_documents(spark, base_dir))
+    return TI.standard_tokens(comment_documents(spark, base_dir, ["body"]))
 
 
 def english_terms(spark: SparkSession, base_dir: str) -> DataFrame:
     """English-analysed terms of each indexed comment body."""
-    return TI.english_terms(TI.standard_tokens(comment_documents(spark, base_dir)))
+    return TI.english_terms(TI.standard_tokens(comment_documents(spark, base_dir, ["body"])))
 
 
 def stem_vocabulary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each distinct analysed word of the comment index and its stem."""
-    return TI.stem_vocabulary(TI.standard_tokens(comment_documents(spark, base_dir)))
+    return TI.stem_vocabulary(TI.standard_tokens(comment_documents(spark, base_dir, ["body"])))
 
 
 def top_stems_per_community(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each community's ten most widespread stemmed terms."""
-    docs = comment_documents(spark, base_dir).select("id", "subreddit", "body")
+    docs = comment_documents(spark, base_dir, ["subreddit", "body"]).select("id", "subreddit", "body")
     return TI.top_stems(TI.english_terms(TI.standard_tokens(docs)), docs)
 
 
 def comment_postings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Inverted index of comment bodies, stored sorted by term; returned read back."""
     path = job_path(spark, base_dir, "postings", "comments")
-    TI.write_postings(TI.postings(comment_documents(spark, base_dir), "body"), path)
+    TI.write_postings(TI.postings(comment_documents(spark, base_dir, ["body"]), "body"), path)
     return spark.read.parquet(path).select("term", "id", "tf", "doc_len")
 
 
@@ -445,23 +535,48 @@ def parse_request_dates(spark: SparkSession, base_dir: str) -> DataFrame:
 def search_text(spark: SparkSession, base_dir: str) -> DataFrame:
     """Top BM25 hits for each search request."""
     return SE.search(
-        S.search_requests(spark, base_dir), comment_documents(spark, base_dir), post_documents_frame(spark, base_dir)
+        S.search_requests(spark, base_dir), comment_documents(spark, base_dir, ["body", "author"]), post_documents_frame(spark, base_dir, ["title", "url"])
     )
 
 
+def search_stored_postings(spark: SparkSession, base_dir: str, rebuild: bool = False) -> DataFrame:
+    """Answer the search requests from stored postings, which are built if absent or if ``rebuild`` is set."""
+    store = job_path(spark, base_dir, "search-postings")
+    requests = S.search_requests(spark, base_dir)
+    hits = None if rebuild else SE.search_stored(spark, requests, store)
+    if hits is None:
+        comments = comment_documents(spark, base_dir, ["body", "author"])
+        SE.store_postings(spark, comments, post_documents_frame(spark, base_dir, ["title", "url"]), store)
+        hits = SE.search_stored(spark, requests, store)
+    return hits
+
+
+def search_all_fields(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Top hits for each request over every text field of both indexes, in one ranked list."""
+    comments = PC.add_entities(comment_documents(spark, base_dir), lexicon=entity_lexicon(spark, base_dir))
+    return SE.search_all_fields(S.search_requests(spark, base_dir), comments, post_documents_frame(spark, base_dir))
+
+
+def text_field_terms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents and occurrences of every term in the fields that views count terms on."""
+    fields = {"comments": ("body", "author", "subreddit"), "posts": ("title", "subreddit")}
+    posts = post_documents_frame(spark, base_dir, ["title", "subreddit"])
+    return TI.field_terms(SE.field_documents(comment_documents(spark, base_dir), posts, fields))
+
+
 # ---------------------------------------------------------------- approximate views
 
 
 def approx_unique_authors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated distinct comment authors per community per UTC day."""
-    return AP.unique_authors(comment_documents(spark, base_dir))
+    return AP.unique_authors(comment_documents(spark, base_dir, ["subreddit", "author"]))
 
 
 def approx_body_length_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate median, p90 and p99 of comment body length per community."""
-    return AP.body_length_quantiles(comment_documents(spark, base_dir))
+    return AP.body_length_quantiles(comment_documents(spark, base_dir, ["subreddit", "body"]))
 
 
 def approx_top_terms(spark: SparkSession, base_dir: str) -> DataFrame:
     """Heavy content terms of all comment bodies with exact counts, in bounded memory."""
-    return AP.heavy_terms(comment_documents(spark, base_dir))
+    return AP.heavy_terms(comment_documents(spark, base_dir, ["body"]))

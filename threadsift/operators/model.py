@@ -21,6 +21,8 @@ from __future__ import annotations
 
 import hashlib
 import threading
+from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
@@ -249,6 +251,30 @@ def fit_comment_model(
         train.unpersist()
 
 
+def holdout_accuracy(pairs: DataFrame, settings: Sequence[float] = (0.1, 1.0, 10.0), every: int = 5) -> DataFrame:
+    """Accuracy of each regularisation setting on pairs held out from fitting.
+
+    Pairs whose line_no is divisible by ``every`` are held out.  Nothing is
+    saved.  Columns: c, fit_rows, test_rows, correct, accuracy.
+    """
+    held_out = F.pmod("line_no", F.lit(every)) == 0
+    fitting, testing = pairs.where(~held_out), pairs.where(held_out)
+    n = fitting.count()
+    results = []
+    for c in settings:
+        if n:
+            # Labels, unlike saved weights, do not need the optimum to the last digit.
+            scored = fit_comment_model(fitting, c, tol=1e-7).score(testing, "text")
+        else:
+            scored = testing.withColumn("prediction", F.lit(None).cast("float"))
+        results.append(
+            scored.agg(F.count(F.lit(1)).alias("test_rows"), F.count_if(F.col("prediction") == F.col("score")).alias("correct"))
+            .select(F.lit(float(c)).alias("c"), F.lit(n).cast("bigint").alias("fit_rows"), "test_rows", "correct")
+        )
+    table = reduce(DataFrame.unionByName, results)
+    return table.withColumn("accuracy", F.try_divide("correct", "test_rows"))
+
+
 _cache: dict[str, CommentModel] = {}
 _lock = threading.Lock()
 

@@ -11,6 +11,8 @@ store.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,16 +50,17 @@ class RejectedRecordError(ValueError):
     """Raised in strict mode when a log record cannot be indexed."""
 
 
-def decode_records(log: DataFrame, kind: str) -> DataFrame:
+def decode_records(log: DataFrame, kind: str, extra: Sequence[str] = ()) -> DataFrame:
     """Every log row with its text value, reject reason and projected fields.
 
     Columns: topic, partition, offset, timestamp, value (text), tombstone (the raw
     value is null), reason, then the
-    kind's fields (null when the record is rejected).  Rows are not
+    kind's fields (null when the record is rejected) and the ``extra`` keys (null
+    unless they hold a string; they never reject a record).  Rows are not
     deduplicated here; callers decide how copies collapse.
     """
     rules = RULES[kind]
-    names = list(rules)
+    names = [*rules, *extra]
     topic = [F.col("topic")] if "topic" in log.columns else [F.lit(None).cast("string").alias("topic")]
     text = J.bytes_as_text(F.col("value"))
     parsed = log.select(
@@ -78,6 +81,7 @@ def decode_records(log: DataFrame, kind: str) -> DataFrame:
     for name in FIELDS[kind]:
         read = J.long_field(name) if rules[name] in (J.INTEGER, J.INTEGER_NOT_NULL) else J.string_field(name)
         cols.append(F.when(F.col("reason").isNull(), read).alias(name))
+    cols += [F.when(F.col("reason").isNull(), J.string_field(name)).alias(name) for name in extra]
     return J.fence(judged.select(*keep, "reason", *cols))
 
 
@@ -119,14 +123,16 @@ def ensure_no_rejects(quarantined: DataFrame) -> None:
         )
 
 
-def latest_versions(decoded: DataFrame, kind: str) -> DataFrame:
+def latest_versions(decoded: DataFrame, kind: str, payload: Sequence[str] | None = None) -> DataFrame:
     """Each id's newest valid record: greatest timestamp, then offset, then partition.
 
     A single hash-partitioned aggregation on ``id`` with a map-side partial
     step; copies of one record collapse for free, so no separate distinct pass
-    is needed.  Columns: id, timestamp, offset, partition and the kind's fields.
+    is needed.  Columns: id, timestamp, offset, partition and ``payload``, by
+    default the kind's fields; a view that names only the columns it needs
+    shuffles only those.
     """
-    payload = [c for c in FIELDS[kind] if c != "id"]
+    payload = [c for c in FIELDS[kind] if c != "id"] if payload is None else payload
     version = F.struct(
         F.col("timestamp").alias("timestamp"),
         F.col("offset").alias("offset"),

@@ -1,11 +1,12 @@
-"""Batch full-text search over the comment and post indexes, ranked by BM25.
+"""Full-text search over the comment and post indexes, ranked by BM25.
 
 A request names a target index, a field, free-text query, a match mode (or /
 and), how many hits it wants and optional creation-time bounds.  Query and
-field values share the standard analysis.  The postings of each field are
-built once per batch and cut down to the requested terms by a join against
-the (small) set of query terms before any scoring, so the work is one pass
-over the documents plus shuffles of matching postings only.
+field values share the standard analysis.  Requests are answered from postings
+with document lengths, which are either made on the fly, cut down to the
+requested terms right after tokenising, or read from a store built beforehand
+(:func:`store_postings`), of which only the folders of the requested terms are
+opened.
 
 score = sum over matched terms of
         ln(1 + (N - df + 0.5) / (df + 0.5)) * tf / (tf + k1 * (1 - b + b * dl / avgdl))
@@ -14,19 +15,25 @@ with k1 = 1.2 and b = 0.75; N, df and avgdl over all documents with the field.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from threadsift.functions import json_fields as J
 from threadsift.functions import text as X
 from threadsift.functions import timefuncs as T
+from threadsift.plans import sinks, versions
 
 K1 = 1.2
 B = 0.75
 DEFAULT_TOP_K = 10
 
-# Searchable fields per target index.
+# Fields a request can name, per target index.
 SEARCH_FIELDS = {"comments": ("body", "author"), "posts": ("title", "url")}
+# Every text field, in the order that decides between equal scores.
+ALL_FIELDS = {"comments": ("body", "author", "subreddit", "words"), "posts": ("title", "url", "subreddit", "id")}
 
 
 def parse_request_dates(requests: DataFrame) -> DataFrame:
@@ -48,8 +55,11 @@ def parse_request_dates(requests: DataFrame) -> DataFrame:
 
 
 def request_terms(requests: DataFrame) -> DataFrame:
-    """Distinct analysed query terms per request, with what the request needs."""
-    dates = parse_request_dates(requests)
+    """Distinct analysed query terms per request, with what the request needs.
+
+    Requests with an unreadable date bound or without a term have no rows.
+    """
+    bounds = {side: T.parse_index_date(F.col(f"date_{side}")) for side in ("from", "to")}
     base = requests.select(
         "request_id",
         F.lower(F.col("target")).alias("target"),
@@ -57,7 +67,9 @@ def request_terms(requests: DataFrame) -> DataFrame:
         F.coalesce(F.lower(F.col("match_mode")), F.lit("or")).alias("mode"),
         F.coalesce(F.col("top_k"), F.lit(DEFAULT_TOP_K)).cast("int").alias("top_k"),
         F.array_distinct(X.standard_tokens(F.col("query"))).alias("terms"),
-    ).join(dates, on="request_id")
+        *[parsed.alias(f"date_{side}") for side, parsed in bounds.items()],
+        *[(F.col(f"date_{side}").isNotNull() & parsed.isNull()).alias(f"bad_{side}") for side, parsed in bounds.items()],
+    )
     usable = base.where(~F.col("bad_from") & ~F.col("bad_to") & (F.size("terms") > 0))
     return usable.select(
         "request_id", "target", "field", "mode", "top_k", "date_from", "date_to",
@@ -65,7 +77,9 @@ def request_terms(requests: DataFrame) -> DataFrame:
     )
 
 
-def field_documents(comments: DataFrame, posts: DataFrame) -> DataFrame:
+def field_documents(
+    comments: DataFrame, posts: DataFrame, fields: Mapping[str, Sequence[str]] = SEARCH_FIELDS
+) -> DataFrame:
     """Every searchable field value: target, field, id, created_utc, text (non-null).
 
     Each index is read once: its searchable fields are exploded into
@@ -73,8 +87,8 @@ def field_documents(comments: DataFrame, posts: DataFrame) -> DataFrame:
     """
     indexes = {"comments": comments, "posts": posts}
     parts = []
-    for target, fields in SEARCH_FIELDS.items():
-        pairs = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("text")) for f in fields])
+    for target, names in fields.items():
+        pairs = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("text")) for f in names])
         parts.append(
             indexes[target]
             .select(F.lit(target).alias("target"), "id", "created_utc", F.explode(pairs).alias("_fv"))
@@ -91,25 +105,32 @@ _DOC_MARK = ""
 TOP_K_SALTS = 64
 
 
-def _postings_and_lengths(fields: DataFrame, needed: DataFrame) -> DataFrame:
-    """Term frequencies of the requested terms, and document-length counts, in one pass.
+def _needed_terms(wanted: DataFrame) -> DataFrame:
+    """The distinct (target, field, term) of the requests, with each field's length rows."""
+    terms = wanted.select("target", "field", "term")
+    return terms.unionByName(terms.withColumn("term", F.lit(_DOC_MARK))).distinct()
+
+
+def postings_with_lengths(fields: DataFrame, needed: DataFrame | None = None) -> DataFrame:
+    """Term frequencies and document-length counts of field values, in one pass.
 
     Each field value is tokenised once and exploded together with one marker
     row.  Marker rows drop the id, so the map-side partial aggregation folds
     them into one count per (target, field, doc_len) before the shuffle; the
-    rest are (term, id) postings, cut to the requested terms by a semi-join
-    against the small term set right after the explode.  Columns: target,
-    field, term, id, created_utc, doc_len, tf (for a marker row: the number
-    of documents of that length), is_doc.
+    rest are (term, id) postings, cut to the ``needed`` terms (if given) by a
+    semi-join right after the explode.  Columns: target, field, term, id,
+    created_utc, doc_len, tf (for a marker row: the number of documents of
+    that length), is_doc.
     """
-    keep = needed.unionByName(needed.select("target", "field", F.lit(_DOC_MARK).alias("term")))
     tokens = fields.select("target", "field", "id", "created_utc", X.standard_tokens(F.col("text")).alias("_tokens"))
     exploded = tokens.select(
         "target", "field", "id", "created_utc", F.size("_tokens").alias("doc_len"),
         F.explode(F.concat(F.array(F.lit(_DOC_MARK)), F.col("_tokens"))).alias("term"),
-    ).join(keep, on=["target", "field", "term"], how="left_semi")
+    )
+    if needed is not None:
+        exploded = exploded.join(needed, on=["target", "field", "term"], how="left_semi")
     is_doc = F.col("term") == _DOC_MARK
-    counted = (
+    return (
         exploded.select(
             "target", "field", "term",
             F.when(~is_doc, F.col("id")).alias("id"),
@@ -120,37 +141,14 @@ def _postings_and_lengths(fields: DataFrame, needed: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("tf"))
         .withColumn("is_doc", is_doc)
     )
-    # Three consumers read this; the fence keeps their filters above the
-    # aggregation so they share its shuffle instead of re-tokenising.
-    return J.fence(counted)
 
 
-def _top_k(candidates: DataFrame) -> DataFrame:
-    """The top_k rows per request by score desc, id asc, ranked from 1.
+def _document_scores(wanted: DataFrame, counted: DataFrame) -> DataFrame:
+    """BM25 score of each matching document per request and field.
 
-    Exact in two steps, so one request matching a large share of the
-    documents is never sorted whole in one task: first the top_k within each
-    (request, salt) bucket, then the top_k of those per request.
+    Columns: request_id, top_k, target, field, id, score.  A document's term
+    weights are added in ascending order, so equal documents score equally.
     """
-    first = Window.partitionBy("request_id", "_salt").orderBy(F.col("score").desc(), F.col("id").asc())
-    local = (
-        candidates.withColumn("_salt", F.pmod(F.xxhash64("id"), F.lit(TOP_K_SALTS)))
-        .withColumn("_r", F.row_number().over(first))
-        .where(F.col("_r") <= F.col("top_k"))
-    )
-    final = Window.partitionBy("request_id").orderBy(F.col("score").desc(), F.col("id").asc())
-    return (
-        local.withColumn("rank", F.row_number().over(final).cast("int"))
-        .where(F.col("rank") <= F.col("top_k"))
-        .select("request_id", "rank", "id", "score")
-    )
-
-
-def search(requests: DataFrame, comments: DataFrame, posts: DataFrame) -> DataFrame:
-    """Top-k BM25 hits per request: request_id, rank, id, score."""
-    wanted = request_terms(requests)
-    needed = wanted.select("target", "field", "term").distinct()
-    counted = _postings_and_lengths(field_documents(comments, posts), needed)
     stats = (
         counted.where(F.col("is_doc"))
         .groupBy("target", "field")
@@ -175,11 +173,116 @@ def search(requests: DataFrame, comments: DataFrame, posts: DataFrame) -> DataFr
         (F.col("date_from").isNull() | (F.col("created_utc") >= F.col("date_from")))
         & (F.col("date_to").isNull() | (F.col("created_utc") <= F.col("date_to")))
     )
-    per_doc = matched.groupBy("request_id", "id", "mode", "n_terms", "top_k").agg(
-        F.sum("w").alias("score"), F.count(F.lit(1)).alias("matched")
+    per_doc = matched.groupBy("request_id", "top_k", "target", "field", "id", "mode", "n_terms").agg(
+        F.array_sort(F.collect_list("w")).alias("_weights")
+    )
+    return per_doc.where((F.col("mode") != "and") | (F.size("_weights") == F.col("n_terms"))).select(
+        "request_id", "top_k", "target", "field", "id",
+        F.aggregate("_weights", F.lit(0.0), lambda total, w: total + w).alias("score"),
+    )
+
+
+def _top_k(candidates: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """The top_k rows per request under ``order``, with their rank from 1.
+
+    Exact in two steps, so one request matching a large share of the
+    documents is never sorted whole in one task: first the top_k within each
+    (request, salt) bucket, then the top_k of those per request.
+    """
+    first = Window.partitionBy("request_id", "_salt").orderBy(*order)
+    local = (
+        candidates.withColumn("_salt", F.pmod(F.xxhash64("id"), F.lit(TOP_K_SALTS)))
+        .withColumn("_r", F.row_number().over(first))
+        .where(F.col("_r") <= F.col("top_k"))
+    )
+    final = Window.partitionBy("request_id").orderBy(*order)
+    return local.withColumn("rank", F.row_number().over(final).cast("int")).where(F.col("rank") <= F.col("top_k"))
+
+
+def _best_hits(wanted: DataFrame, counted: DataFrame) -> DataFrame:
+    order = [F.col("score").desc(), F.col("id").asc()]
+    return _top_k(_document_scores(wanted, counted), order).select("request_id", "rank", "id", "score")
+
+
+def search(requests: DataFrame, comments: DataFrame, posts: DataFrame) -> DataFrame:
+    """Top-k BM25 hits per request: request_id, rank, id, score."""
+    wanted = request_terms(requests)
+    # Three consumers read the postings; the fence keeps their filters above the
+    # aggregation so they share its shuffle instead of re-tokenising.
+    counted = J.fence(postings_with_lengths(field_documents(comments, posts), _needed_terms(wanted)))
+    return _best_hits(wanted, counted)
+
+
+def search_all_fields(requests: DataFrame, comments: DataFrame, posts: DataFrame) -> DataFrame:
+    """Top-k hits per request over every text field of both indexes, in one list.
+
+    Each field is matched and scored alone; a document counts with its best
+    field.  ``comments`` needs the ``words`` column.  Columns: request_id,
+    rank, target, id, field, score.
+    """
+    places = F.array(*[
+        F.struct(F.lit(target).alias("target"), F.lit(field).alias("field"))
+        for target, names in ALL_FIELDS.items() for field in names
+    ])
+    wanted = request_terms(requests.drop("target", "field").select("*", F.inline(places)))
+    counted = J.fence(postings_with_lengths(field_documents(comments, posts, ALL_FIELDS), _needed_terms(wanted)))
+    # One order of names that agrees with both indexes' field orders.
+    names = F.array(*[F.lit(name) for name in ("body", "author", "title", "url", "subreddit", "words", "id")])
+    best = (
+        _document_scores(wanted, counted)
+        .groupBy("request_id", "top_k", "target", "id")
+        .agg(F.max(F.struct("score", (-F.array_position(names, F.col("field"))).alias("_place"), "field")).alias("_best"))
+        .select("request_id", "top_k", "target", "id", "_best.score", "_best.field")
     )
-    qualified = per_doc.where((F.col("mode") != "and") | (F.col("matched") == F.col("n_terms")))
-    return _top_k(qualified)
+    order = [F.col("score").desc(), F.col("target").asc(), F.col("id").asc()]
+    return _top_k(best, order).select("request_id", "rank", "target", "id", "field", "score")
+
+
+# ---------------------------------------------------------------- stored postings
+
+POSTINGS_SCHEMA = StructType(
+    [
+        StructField("target", StringType()),
+        StructField("field", StringType()),
+        StructField("term", StringType()),
+        StructField("id", StringType()),
+        StructField("created_utc", TimestampType()),
+        StructField("doc_len", IntegerType()),
+        StructField("tf", LongType()),
+        StructField("is_doc", BooleanType()),
+        StructField("term_bucket", IntegerType()),
+    ]
+)
+
+
+def _term_bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("term"), F.lit(buckets)).cast("int")
+
+
+def store_postings(spark: SparkSession, comments: DataFrame, posts: DataFrame, root: str, buckets: int = 64) -> None:
+    """Store the postings and document lengths of every field a request can name.
+
+    Terms are dealt over ``buckets`` folders and sorted within them; choose so
+    many that one folder is quick to read.  A new complete version replaces
+    the store, so searches go on while it is rebuilt.
+    """
+    table = postings_with_lengths(field_documents(comments, posts)).withColumn("term_bucket", _term_bucket(buckets))
+    laid_out = sinks.clustered(table, ["term_bucket"], ["target", "field", "term", "id"])
+    versions.write(spark, f"{root}/buckets={buckets}", laid_out, partition_by=["term_bucket"])
+
+
+def search_stored(spark: SparkSession, requests: DataFrame, root: str, buckets: int = 64) -> DataFrame | None:
+    """Answer requests from the store alone, as :func:`search` would; None if there is no store.
+
+    The requested terms prune the store's folders while the query runs.
+    """
+    store = versions.read(spark, f"{root}/buckets={buckets}", POSTINGS_SCHEMA)
+    if store is None:
+        return None
+    wanted = request_terms(requests)
+    needed = _needed_terms(wanted).withColumn("term_bucket", _term_bucket(buckets))
+    found = store.join(needed, on=["term_bucket", "target", "field", "term"], how="left_semi").drop("term_bucket")
+    return _best_hits(wanted, found)
 
 
 def _date_sql(col: str) -> str:

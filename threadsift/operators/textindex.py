@@ -105,6 +105,25 @@ def post_postings(posts: DataFrame) -> DataFrame:
     return postings(values, "value", extra=["field"]).select("field", "term", "id", "tf", "doc_len")
 
 
+def field_terms(fields: DataFrame) -> DataFrame:
+    """Documents and occurrences per term of each field: target, field, term, documents, occurrences.
+
+    ``fields`` has one row per document and field (target, field, text).  Sorting
+    a value's tokens puts repeats side by side, so a document's first occurrence
+    of a term is known in its own row and one aggregation gives both counts.
+    """
+    tokens = fields.select("target", "field", F.array_sort(X.standard_tokens(F.col("text"))).alias("_tokens"))
+    marked = F.transform(
+        F.col("_tokens"),
+        lambda t, i: F.struct(t.alias("term"), (~t.eqNullSafe(F.get(F.col("_tokens"), i - 1))).alias("first")),
+    )
+    return (
+        tokens.select("target", "field", F.inline(marked))
+        .groupBy("target", "field", "term")
+        .agg(F.count_if("first").alias("documents"), F.count(F.lit(1)).alias("occurrences"))
+    )
+
+
 def write_postings(postings_df: DataFrame, path: str, partitions: int | None = None) -> None:
     """Store postings range-partitioned and sorted by (term, id).
 
@@ -165,3 +184,15 @@ WITH {_posts_cte()},
 SELECT field, term, id, CAST(count(*) AS INTEGER) AS tf, CAST(doc_len AS INTEGER) AS doc_len
 FROM flat GROUP BY field, term, id, doc_len
 """
+
+# DuckDB: documents and occurrences per term of the fields that views count terms on.
+FIELD_TERMS_SQL = f"""
+WITH {_comments_cte()},{_posts_cte()},
+    vals AS (SELECT 'comments' AS target, 'body' AS field, id, body AS v FROM docs
+             UNION ALL SELECT 'comments', 'author', id, author FROM docs
+             UNION ALL SELECT 'comments', 'subreddit', id, subreddit FROM docs
+             UNION ALL SELECT 'posts', 'title', id, title FROM pdocs
+             UNION ALL SELECT 'posts', 'subreddit', id, subreddit FROM pdocs),
+    flat AS (SELECT target, field, id, unnest({_tokens_sql('v')}) AS term FROM vals WHERE v IS NOT NULL)
+SELECT target, field, term, count(DISTINCT id) AS documents, count(*) AS occurrences FROM flat GROUP BY ALL
+"""

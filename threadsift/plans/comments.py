@@ -9,6 +9,8 @@ day.  Rejected records go to a quarantine table with their reason.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -28,7 +30,7 @@ from threadsift.functions import entities as E
 from threadsift.functions import timefuncs as T
 from threadsift.operators import records as R
 from threadsift.operators.model import CommentModel
-from threadsift.plans import sinks
+from threadsift.plans import sinks, versions
 
 INDEX_COLUMNS = (
     "id", "created_utc", "local_time", "subreddit", "author", "body", "prediction", "probability", "words",
@@ -63,22 +65,26 @@ QUARANTINE_SCHEMA = StructType(
 )
 
 
-def comment_documents(log: DataFrame, zone: str = T.DISPLAY_ZONE) -> DataFrame:
+def comment_documents(
+    log: DataFrame, zone: str = T.DISPLAY_ZONE, fields: Sequence[str] = ("subreddit", "author", "body")
+) -> DataFrame:
     """Newest valid version of each comment with a non-null body, with times.
 
-    Columns: id, created_epoch (seconds), created_utc, local_time, subreddit,
-    author, body, version_ts, version_offset, version_partition.  These are
-    exactly the comment index's rows; analytics that need no model read this.
+    Columns: id, created_epoch (seconds), created_utc, local_time, ``fields``,
+    version_ts, version_offset, version_partition.  These are exactly the
+    comment index's rows; analytics that need no model read this.  Only the
+    text columns in ``fields`` are shuffled; any string key of the comment may
+    be named.
     """
-    latest = R.latest_versions(R.decode_records(log, R.COMMENT), R.COMMENT)
-    return latest.where(F.col("body").isNotNull()).select(
+    decoded = R.decode_records(log, R.COMMENT, [f for f in fields if f not in R.COMMENT_FIELDS])
+    judged = decoded.withColumn("_has_body", F.col("body").isNotNull())
+    latest = R.latest_versions(judged, R.COMMENT, ["created_utc", "_has_body", *fields])
+    return latest.where("_has_body").select(
         "id",
         F.col("created_utc").alias("created_epoch"),
         T.epoch_to_timestamp(F.col("created_utc")).alias("created_utc"),
         T.local_wall_clock(F.col("created_utc"), zone).alias("local_time"),
-        "subreddit",
-        "author",
-        "body",
+        *fields,
         F.col("timestamp").alias("version_ts"),
         F.col("offset").alias("version_offset"),
         F.col("partition").alias("version_partition"),
@@ -146,15 +152,17 @@ def build_comment_index(
     tagger=None,
     lexicon: DataFrame | None = None,
 ) -> None:
-    """Rebuild the comment index and its quarantine table from the whole log."""
-    sinks.ensure_table(spark, index_path, INDEX_SCHEMA, ["day"])
+    """Rebuild the comment index and its quarantine table from the whole log.
+
+    The index is a new complete version, so readers keep the one before until it is stored.
+    """
     sinks.ensure_table(spark, quarantine_path, QUARANTINE_SCHEMA, ["kind"])
     rejected = quarantine_rows(log, R.COMMENT)
     if strict:
         R.ensure_no_rejects(rejected)
     sinks.overwrite_partitions(rejected, quarantine_path, ["kind"])
     rows = index_rows(enrich_comments(comment_documents(log, zone), model, tagger, lexicon))
-    sinks.overwrite_table(rows, index_path, ["day"], cluster_by=["id"])
+    versions.write(spark, index_path, sinks.clustered(rows, ["day"], ["id"]), partition_by=["day"])
 
 
 def json_documents(enriched: DataFrame) -> DataFrame:
@@ -178,9 +186,10 @@ def json_documents(enriched: DataFrame) -> DataFrame:
     )
 
 
-def read_comment_index(spark: SparkSession, index_path: str) -> DataFrame:
-    """The stored comment index, contract columns only."""
-    return sinks.read_table(spark, index_path, INDEX_SCHEMA).select(*INDEX_COLUMNS)
+def read_comment_index(spark: SparkSession, index_path: str) -> DataFrame | None:
+    """The stored comment index without its version columns; None if it was never built."""
+    stored = versions.read(spark, index_path, INDEX_SCHEMA)
+    return None if stored is None else stored.select(*INDEX_COLUMNS)
 
 
 def read_comment_index_between(spark: SparkSession, index_path: str, lo: str, hi: str) -> DataFrame:
@@ -190,7 +199,7 @@ def read_comment_index_between(spark: SparkSession, index_path: str, lo: str, hi
     the exact instant bounds then filter within the edge days.
     """
     lo_ts, hi_ts = T.parse_index_date(F.lit(lo)), T.parse_index_date(F.lit(hi))
-    stored = sinks.read_table(spark, index_path, INDEX_SCHEMA)
+    stored = versions.read(spark, index_path, INDEX_SCHEMA)
     first, last = T.utc_day(T.timestamp_to_epoch(lo_ts)), T.utc_day(T.timestamp_to_epoch(hi_ts))
     days = F.col("day").between(first, last)
     return stored.where(days & (F.col("created_utc") >= lo_ts) & (F.col("created_utc") < hi_ts)).select(*INDEX_COLUMNS)

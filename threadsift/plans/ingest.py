@@ -130,3 +130,18 @@ def run_ingest(
     # All of the run's records count, also those that an interrupted run had appended before.
     write_offsets(spark, offsets_root, FD.advance_offsets(pinned, records))
     return spark.read.schema(TOPIC_SCHEMA).parquet(topic_root)
+
+
+def published_log(records: DataFrame, topic: str) -> DataFrame:
+    """One topic's published records with the columns of a log, for the index builds.
+
+    The topic folder keeps each item once, so any numbering serves as offsets.
+    """
+    return records.where(F.col("topic") == topic).select(
+        F.col("key").cast("binary").alias("key"),
+        F.col("value").cast("binary").alias("value"),
+        "topic",
+        F.lit(0).alias("partition"),
+        F.monotonically_increasing_id().alias("offset"),
+        F.lit(None).cast("timestamp").alias("timestamp"),
+    )

@@ -8,6 +8,8 @@ url.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -23,7 +25,7 @@ from pyspark.sql.types import (
 
 from threadsift.functions import timefuncs as T
 from threadsift.operators import records as R
-from threadsift.plans import sinks
+from threadsift.plans import sinks, versions
 from threadsift.plans.comments import QUARANTINE_SCHEMA, quarantine_rows
 
 INDEX_COLUMNS = ("id", "created_utc", "local_time", "title", "url", "subreddit")
@@ -44,21 +46,21 @@ INDEX_SCHEMA = StructType(
 )
 
 
-def post_documents(log: DataFrame, zone: str = T.DISPLAY_ZONE) -> DataFrame:
+def post_documents(
+    log: DataFrame, zone: str = T.DISPLAY_ZONE, fields: Sequence[str] = ("title", "url", "subreddit")
+) -> DataFrame:
     """Newest valid version of each post, with times.
 
-    Columns: id, created_epoch, created_utc, local_time, title, url, subreddit,
-    version_ts, version_offset, version_partition.
+    Columns: id, created_epoch, created_utc, local_time, ``fields`` (only these
+    text columns are shuffled), version_ts, version_offset, version_partition.
     """
-    latest = R.latest_versions(R.decode_records(log, R.POST), R.POST)
+    latest = R.latest_versions(R.decode_records(log, R.POST), R.POST, ["created_utc", *fields])
     return latest.select(
         "id",
         F.col("created_utc").alias("created_epoch"),
         T.epoch_to_timestamp(F.col("created_utc")).alias("created_utc"),
         T.local_wall_clock(F.col("created_utc"), zone).alias("local_time"),
-        "title",
-        "url",
-        "subreddit",
+        *fields,
         F.col("timestamp").alias("version_ts"),
         F.col("offset").alias("version_offset"),
         F.col("partition").alias("version_partition"),
@@ -105,17 +107,19 @@ def build_post_index(
     zone: str = T.DISPLAY_ZONE,
 ) -> None:
     """Rebuild the post index and its quarantine table from the whole log."""
-    sinks.ensure_table(spark, index_path, INDEX_SCHEMA, ["day"])
     sinks.ensure_table(spark, quarantine_path, QUARANTINE_SCHEMA, ["kind"])
     rejected = quarantine_rows(log, R.POST)
     if strict:
         R.ensure_no_rejects(rejected)
     sinks.overwrite_partitions(rejected, quarantine_path, ["kind"])
-    sinks.overwrite_table(index_rows(post_documents(log, zone)), index_path, ["day"], cluster_by=["id"])
+    rows = sinks.clustered(index_rows(post_documents(log, zone)), ["day"], ["id"])
+    versions.write(spark, index_path, rows, partition_by=["day"])
 
 
-def read_post_index(spark: SparkSession, index_path: str) -> DataFrame:
-    return sinks.read_table(spark, index_path, INDEX_SCHEMA).select(*INDEX_COLUMNS)
+def read_post_index(spark: SparkSession, index_path: str) -> DataFrame | None:
+    """The stored post index without its version columns; None if it was never built."""
+    stored = versions.read(spark, index_path, INDEX_SCHEMA)
+    return None if stored is None else stored.select(*INDEX_COLUMNS)
 
 
 # DuckDB CTE: the post index's rows (newest valid version per id), as ``pdocs``.

@@ -2,9 +2,9 @@
 
 Index tables are Parquet, partitioned by UTC day so date-range reads prune
 whole folders.  A table is created with its declared schema when absent and
-refused when an existing one disagrees.  A batch rebuild overwrites the table,
-so a rerun replaces its own output; incremental writers overwrite only the
-partitions they touch.
+refused when an existing one disagrees.  A batch rebuild stores a new complete
+version (:mod:`threadsift.plans.versions`); incremental writers overwrite only
+the partitions they touch.
 """
 
 from __future__ import annotations
@@ -56,21 +56,17 @@ def ensure_table(spark: SparkSession, path: str, schema: StructType, partition_b
     spark.createDataFrame([], schema).write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
-def overwrite_table(
-    df: DataFrame, path: str, partition_by: list[str], cluster_by: list[str] | None = None
-) -> None:
-    """Replace the whole table at ``path`` with ``df`` (a rerun replaces, never appends).
+def clustered(df: DataFrame, partition_by: list[str], sort_by: list[str]) -> DataFrame:
+    """``df`` laid out for a partitioned write.
 
-    With ``cluster_by``, rows are first rebalanced on the partition columns:
-    hashed on them, so each task writes files for few partition values, with
-    adaptive execution splitting a busy value over several tasks and merging
-    small ones.  Unlike range partitioning this needs no sampling pass, which
-    would run the whole upstream plan twice.  Within each task rows are sorted
-    by ``cluster_by``, so each file's row groups cover narrow key ranges.
+    Rows are rebalanced on the partition columns: hashed on them, so each task
+    writes files for few partition values, with adaptive execution splitting a
+    busy value over several tasks and merging small ones.  Unlike range
+    partitioning this needs no sampling pass, which would run the whole
+    upstream plan twice.  Within each task rows are sorted by ``sort_by``, so
+    each file's row groups cover narrow key ranges.
     """
-    if cluster_by:
-        df = df.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *cluster_by)
-    df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    return df.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *sort_by)
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
@@ -83,13 +79,6 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
     )
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
-
-
 def json_document(columns: dict[str, Column]) -> Column:
     """A JSON object of ``columns`` that writes nulls as JSON null."""
     return F.to_json(F.struct(*[c.alias(k) for k, c in columns.items()]), {"ignoreNullFields": "false"})

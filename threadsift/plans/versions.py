@@ -7,6 +7,7 @@ so readers either see all of it or none, and a crash leaves the version before.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -27,20 +28,28 @@ def numbers(spark: SparkSession, root: str) -> list[int]:
     return sorted(int(name[2:]) for name in names if name.startswith("v="))
 
 
-def read(spark: SparkSession, root: str, schema: StructType, before: int | None = None) -> DataFrame | None:
+def read(
+    spark: SparkSession, root: str, schema: StructType, before: int | None = None, file_format: str = "parquet",
+    **options: str,
+) -> DataFrame | None:
     """The newest version (numbered below ``before``, if given), or None."""
     known = [n for n in numbers(spark, root) if before is None or n < before]
-    return spark.read.schema(schema).parquet(f"{root}/v={known[-1]}") if known else None
+    if not known:
+        return None
+    return spark.read.schema(schema).format(file_format).options(**options).load(f"{root}/v={known[-1]}")
 
 
-def write(spark: SparkSession, root: str, table: DataFrame, number: int | None = None) -> None:
+def write(
+    spark: SparkSession, root: str, table: DataFrame, number: int | None = None, partition_by: Sequence[str] = (),
+    file_format: str = "parquet", **options: str,
+) -> None:
     """Store ``table`` as version ``number`` (the next one by default); a version that exists is kept."""
     known = numbers(spark, root)
     number = number if number is not None else (known[-1] + 1 if known else 1)
     if number in known:
         return
     written = f"{root}/_writing-{uuid.uuid4().hex[:12]}"
-    table.write.parquet(written)
+    table.write.partitionBy(*partition_by).format(file_format).options(**options).save(written)
     fs, source, path = _folder(spark, written)
     if not fs.rename(source, path(f"{root}/v={number}")):
         raise OSError(f"could not store version {number} under {root}")

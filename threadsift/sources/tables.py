@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
+    ArrayType,
     BinaryType,
     IntegerType,
     LongType,
@@ -27,6 +28,7 @@ TRAINING_SCORES = "training_scores"
 SUBSCRIPTIONS = "subscriptions"
 CONNECTOR_OFFSETS = "connector_offsets"
 SEARCH_REQUESTS = "search_requests"
+ENTITY_LABELS = "entity_labels"
 
 
 def _schema(*fields: tuple[str, object]) -> StructType:
@@ -54,6 +56,10 @@ SCHEMAS = {
         ("request_id", LongType()), ("target", StringType()), ("field", StringType()), ("query", StringType()),
         ("match_mode", StringType()), ("top_k", IntegerType()), ("date_from", StringType()), ("date_to", StringType()),
     ),
+    ENTITY_LABELS: _schema(
+        ("label_id", LongType()), ("comment_id", StringType()), ("body", StringType()),
+        ("entities", ArrayType(StringType())),
+    ),
 }
 
 
@@ -99,3 +105,7 @@ def connector_offsets(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def search_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, SEARCH_REQUESTS)
+
+
+def entity_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, ENTITY_LABELS)

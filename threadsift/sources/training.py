@@ -1,45 +1,49 @@
 """Reading the classifier's training files: two headered CSVs paired by record.
 
 Record i of the texts file pairs with record i of the scores file, so each
-record must be numbered in file order *before* anything is dropped.  A
-multi-line CSV cannot be split, so each file scans as one partition per file
-in file order.  Records are numbered with a distributed zip-with-index in
-DataFrame form: ``monotonically_increasing_id`` is contiguous inside a
-partition, and per-partition start offsets come from a small table of
-partition sizes (one row per partition), so no task ever sees the whole file.
+record must be numbered in file order *before* anything is dropped.  Either CSV
+may be a folder of part files, which follow each other by name.  A multi-line
+CSV file cannot be split, so one task reads it whole; records are numbered
+within each file, and the files' start numbers come from a table of their sizes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def number_records(df: DataFrame, col_name: str = "line_no") -> DataFrame:
-    """Add a 0-based record number in scan order, without gaps."""
-    tagged = df.withColumn("_part", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
-    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    starts = sizes.withColumn(
-        "_start",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ),
-    ).select("_part", "_start")
-    # One row per input partition: a bounded side, broadcast.
-    numbered = tagged.join(F.broadcast(starts), on="_part")
-    local = F.col("_mid") - F.shiftleft(F.col("_part").cast("bigint"), 33)
-    return numbered.withColumn(col_name, (F.col("_start") + local).cast("bigint")).drop("_part", "_mid", "_start")
+def number_records(df: DataFrame, col_name: str = "line_no", piece: Column | None = None) -> DataFrame:
+    """Add a 0-based record number without gaps, in scan order within each ``piece``.
+
+    Pieces (by default the scan's partitions) must each be read in one stretch
+    by one task; they follow each other in their own order.
+    """
+    tagged = df.withColumn("_piece", F.spark_partition_id() if piece is None else piece).withColumn(
+        "_mid", F.monotonically_increasing_id()
+    )
+    sizes = tagged.groupBy("_piece").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
+    earlier = Window.orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("_piece", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"))
+    # One row per file or partition, which the driver lists anyway: a bounded side, broadcast.
+    numbered = tagged.join(F.broadcast(starts), on="_piece")
+    place = F.col("_start") + F.col("_mid") - F.col("_first")
+    return numbered.withColumn(col_name, place.cast("bigint")).drop("_piece", "_mid", "_first", "_start")
 
 
 def read_training_csv(spark: SparkSession, path: str, column: str) -> DataFrame:
-    """One training CSV (header row, quoted fields, multi-line records) as (line_no, column)."""
+    """One training CSV (header row, quoted fields, multi-line records) as (column, line_no).
+
+    ``path`` is a file or a folder of files, each with the header.
+    """
     raw = (
-        spark.read.option("header", True)
+        spark.read.schema(f"`{column}` string")
+        .option("header", True)
         .option("multiLine", True)
         .option("quote", '"')
         .option("escape", '"')
-        .option("mode", "PERMISSIVE")
+        # Counting records must parse them as reading them does.
+        .option("columnPruning", False)
         .csv(path)
-        .select(F.col(column).cast("string").alias(column))
     )
-    return number_records(raw)
+    return number_records(raw.select(column, F.col("_metadata.file_path").alias("_file")), piece=F.col("_file")).drop("_file")
