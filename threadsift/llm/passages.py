@@ -123,6 +123,19 @@ _OWNED = pa.schema([("chunk", pa.int64())] + [(name, pa.binary()) for name in ("
 _FLAG = np.uint64(1)
 
 
+def _packed(keys: np.ndarray) -> bytes:
+    """Ascending keys in few bytes: their count, then their differences, compressed byte position by byte position."""
+    steps = np.diff(keys, prepend=np.uint64(0))
+    planes = steps.view("u1").reshape(-1, 8).T.tobytes()
+    return len(keys).to_bytes(4, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def _unpacked_keys(cell: bytes) -> np.ndarray:
+    n = int.from_bytes(cell[:4], "little")
+    planes = np.frombuffer(pa.decompress(cell[4:], 8 * n, "zstd"), dtype="u1").reshape(8, n)
+    return np.cumsum(np.ascontiguousarray(planes.T).view("u8").ravel(), dtype="u8")
+
+
 def _ask_anchors(batches: Iterator[pa.RecordBatch], shards: int, length: int) -> Iterator[pa.RecordBatch]:
     """Each chunk's distinct anchors; the lowest bit tells that two of its documents hold one."""
     for batch in batches:
@@ -146,13 +159,14 @@ def _ask_anchors(batches: Iterator[pa.RecordBatch], shards: int, length: int) ->
             for shard, at in by_shard(keys, shards):
                 rows["shard"].append(shard)
                 rows["chunk"].append(int(chunks[begin]))
-                rows["anchors"].append(keys[at].tobytes())
+                rows["anchors"].append(_packed(keys[at]))
             yield from _record(rows, _ASKED_ANCHORS).to_batches()
 
 
 def _answer_anchors(asked: pa.Table) -> pa.Table:
     """To each chunk, those of its anchors that several documents hold."""
-    keys, bounds = unpacked(asked["anchors"], "u8")
+    cells = [_unpacked_keys(cell.as_py()) for cell in asked["anchors"]]
+    keys, bounds = np.concatenate(cells), np.cumsum([0, *map(len, cells)])
     anchors = np.sort(keys & ~_FLAG)
     twice = anchors[1:][anchors[1:] == anchors[:-1]]
     shared = np.unique(np.concatenate([twice, keys[keys & _FLAG > 0] & ~_FLAG]))
