@@ -219,6 +219,20 @@ def test_language_model_scores(odd_documents, no_documents, spark):
     assert lm_scoring.score_documents(odd_documents, train=F.lit(False)).count() == len(scored)
 
 
+def test_language_model_keeps_rare_contexts(spark, tmp_path):
+    # Random letters: nearly every context is new, two million of them.
+    letters = np.random.default_rng(4).integers(97, 123, (20, 110_000), dtype=np.uint8)
+    texts = [row.tobytes().decode() for row in letters]
+    rows = [*enumerate(texts), (100, texts[3][500:900]), (101, made_up_text(1))]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "d"))
+    scored = lm_scoring.score_documents(spark.read.parquet(str(tmp_path / "d")), train=F.col("doc_id") < 100).collect()
+    codes, counts = ppm.count_grams([ppm.normal_form(t) for t in texts])
+    whole = ppm.ContextTrie(codes, np.full(len(codes), ppm.ORDER), counts)
+    wanted = ppm.text_scores(whole, [ppm.normal_form(t) for _, t in rows])
+    assert len(codes) > 2_000_000
+    assert {r["doc_id"]: r["score"] for r in scored} == pytest.approx(dict(zip([i for i, _ in rows], wanted)), rel=1e-4)
+
+
 def test_nearest_neighbours(spark, tmp_path):
     draw = np.random.default_rng(3)
     vectors = draw.normal(size=(900, 8)).round(3)

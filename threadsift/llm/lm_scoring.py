@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -67,9 +68,40 @@ def _answer_counts(asked: pa.Table) -> pa.Table:
     )
 
 
-def score_documents(
-    docs: DataFrame, train: Column, text_col: str = "text", id_col: str = "doc_id", max_nodes: int = ppm.MAX_NODES
-) -> DataFrame:
+def _ask_scores(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
+    """Every distinct byte with its context in a chunk, in ascending order for each shard."""
+    chunk, codes = None, np.empty(0, dtype=np.uint64)
+
+    def asked() -> pa.RecordBatch:
+        shard, keys = zip(*[(shard, codes[at].tobytes()) for shard, at in ppm.grams_by_shard(codes, shards)])
+        return pa.record_batch(
+            [pa.array(shard, pa.int32()), pa.array([chunk] * len(shard), pa.int64()), pa.array(keys)], names=["shard", "chunk", "codes"]
+        )
+
+    for batch in batches:
+        for begin, end in runs(batch.column(0).to_numpy()):
+            here = batch.column(0)[begin].as_py()
+            if here != chunk:  # a chunk may go on in the next batch
+                if chunk is not None:
+                    yield asked()
+                chunk, codes = here, codes[:0]
+            texts = [ppm.normal_form(t.as_py()) for t in batch.column(1)[begin:end]]
+            codes = ppm.distinct(np.concatenate([codes, ppm.distinct_grams(texts)]))
+    if chunk is not None:
+        yield asked()
+
+
+def _answer_scores(contexts: pa.Table, asked: pa.Table, shared: tuple[np.ndarray, np.ndarray], block: int = 1 << 19) -> pa.Table:
+    """log10 probabilities of what each chunk asked for, in the same order."""
+    codes, bounds = unpacked(asked["codes"], "u8")
+    if len(codes):
+        trie = ppm.shard_trie(unpacked(contexts["codes"], "u8")[0], unpacked(contexts["n"], "i8")[0], shared)
+        logs = np.concatenate([trie.log_probabilities(codes[i : i + block]).astype("f4") for i in range(0, len(codes), block)])
+    answers = [logs[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
+    return pa.table({"chunk": asked["chunk"], "shard": asked["shard"], "logs": pa.array(answers, pa.binary())})
+
+
+def score_documents(docs: DataFrame, train: Column, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
     """Score every document under models trained on the rows where ``train`` is true.
 
     Texts are lower-cased (A-Z) and split at ASCII white space; one end token
@@ -99,12 +131,24 @@ def score_documents(
     sums = answers.agg(F.sum("tokens"), F.sum("kinds")).first()
     ends = docs.where(flag).count()
     tokens, kinds = (sums[0] or 0) + ends, (sums[1] or 0) + (ends > 0)
-    trie = spark.sparkContext.broadcast(ppm.train_trie(docs.where(flag), text_col, max_nodes=max_nodes))
+
+    contexts = ppm.count_contexts(docs.where(flag), shards, text_col)
+    shared = spark.sparkContext.broadcast(ppm.shared_contexts(contexts))
+
+    def ask_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _ask_scores(batches, shards)
+
+    def answer_scores(contexts: pa.Table, asked: pa.Table) -> pa.Table:
+        return _answer_scores(contexts, asked, shared.value)
+
+    asked = chunked.select("chunk", "text").mapInArrow(ask_scores, "shard int, chunk long, codes binary")
+    logs = contexts.groupBy("shard").cogroup(asked.groupBy("shard")).applyInArrow(answer_scores, "chunk long, shard int, logs binary")
     id_type = chunked.schema["id"].dataType.simpleString()
 
     def score(documents: pa.Table, answered: pa.Table) -> pa.Table:
-        keys, _ = unpacked(answered["keys"], "u8")
-        found, _ = unpacked(answered["n"], "i8")
+        counted = answered.filter(pc.is_valid(answered["keys"]))
+        keys, _ = unpacked(counted["keys"], "u8")
+        found, _ = unpacked(counted["n"], "i8")
         order = np.argsort(keys)
         keys, found = keys[order], found[order]
         texts = [t.as_py().encode().lower().split() for t in documents["text"]]
@@ -118,6 +162,12 @@ def score_documents(
             n_known.append(int(np.count_nonzero(c)) + (ends > 0))
             base.append(float(np.log10(c + 0.5).sum() + np.log10(ends + 0.5) - (len(words) + 1) * scale))
         coded = [b" ".join(words) + ppm.END for words in texts]
+        codes = ppm.distinct_grams(coded)
+        logs = np.empty(len(codes))
+        known = answered.filter(pc.is_valid(answered["logs"]))
+        of_shard = dict(zip(known["shard"].to_pylist(), known["logs"]))
+        for shard, at in ppm.grams_by_shard(codes, shards):
+            logs[at] = np.frombuffer(of_shard[shard].as_py(), dtype="f4")
         return pa.table(
             {
                 "id": documents["id"],
@@ -126,13 +176,13 @@ def score_documents(
                 "n_known": pa.array(n_known, pa.int64()),
                 "train_tokens": pa.array([tokens] * len(texts), pa.int64()),
                 "base_score": pa.array(base, pa.float64()),
-                "score": pa.array(trie.value.scores(coded), pa.float64()),
+                "score": pa.array(ppm.text_scores(ppm.KnownCodes(codes, logs), coded), pa.float64()),
             }
         )
 
     scored = meet(
         chunked,
-        answers.select("chunk", "keys", "n"),
+        answers.select("chunk", "keys", "n").unionByName(logs, allowMissingColumns=True),
         score,
         f"id {id_type}, trained boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",
     )

@@ -8,6 +8,10 @@ document's score is the sum of these code lengths.
 
 A text is coded as its lower-cased words with single spaces between them and an
 end symbol, so scores are comparable with those of a model over words.
+
+The trie of a large corpus is held in shards.  A shard owns all contexts that
+end in the same few bytes, so it predicts on its own whatever follows them; only
+the shortest contexts, of which there are few, are known to every shard.
 """
 
 from __future__ import annotations
@@ -19,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadsift.llm.chunks import by_shard, unpacked
 from threadsift.llm.common import stored
 from threadsift.workspace import ship_code
 
@@ -27,8 +32,8 @@ ORDER = 5
 END = b"\n"
 #: What each seen symbol gives up of its count, to estimate the escape.
 DISCOUNT = 0.5
-#: Trie nodes that a model may have; beyond it the rarest are folded into shorter contexts.
-MAX_NODES = 1_500_000
+#: Contexts of up to this many bytes are known to every shard; a longer one is owned by its last bytes, one more.
+SHARED = 2
 
 
 def normal_form(text: str) -> bytes:
@@ -165,28 +170,37 @@ class ContextTrie:
             result[rest] = value - np.log10(max(1, 256 - self.kinds))
         return result
 
-    def scores(self, texts: list[bytes], block: int = 1 << 19) -> np.ndarray:
-        """log10 probability of each coded text."""
-        out = np.zeros(len(texts))
-        begin = 0
-        while begin < len(texts):  # several short texts at a time, long ones in blocks
-            end, size = begin, 0
-            while end < len(texts) and (end == begin or size + len(texts[end]) <= block):
-                size += len(texts[end])
-                end += 1
-            joined = END * self.order + (END * self.order).join(texts[begin:end])
-            logs = np.concatenate(
-                [
-                    self.log_probabilities(_codes(joined[i : i + block + self.order], self.order))
-                    for i in range(0, len(joined) - self.order, block)
-                ]
-            )
-            lengths = np.array([len(t) for t in texts[begin:end]])
-            starts = np.concatenate([[0], np.cumsum(lengths[:-1] + self.order)])
-            sums = np.concatenate([[0.0], np.cumsum(logs)])
-            out[begin:end] = sums[starts + lengths] - sums[starts]
-            begin = end
-        return out
+
+class KnownCodes:
+    """Log probabilities of a fixed set of codes."""
+
+    def __init__(self, codes: np.ndarray, logs: np.ndarray):
+        self.table = _Table(codes)
+        self.logs = np.append(logs[self.table.order], 0.0)  # the last is for codes between texts
+
+    def log_probabilities(self, codes: np.ndarray) -> np.ndarray:
+        return self.logs[self.table.find(codes)]
+
+
+def text_scores(model: ContextTrie | KnownCodes, texts: list[bytes], order: int = ORDER, block: int = 1 << 19) -> np.ndarray:
+    """log10 probability of each coded text."""
+    out = np.zeros(len(texts))
+    begin = 0
+    while begin < len(texts):  # several short texts at a time, long ones in blocks
+        end, size = begin, 0
+        while end < len(texts) and (end == begin or size + len(texts[end]) <= block):
+            size += len(texts[end])
+            end += 1
+        joined = END * order + (END * order).join(texts[begin:end])
+        logs = np.concatenate(
+            [model.log_probabilities(_codes(joined[i : i + block + order], order)) for i in range(0, len(joined) - order, block)]
+        )
+        lengths = np.array([len(t) for t in texts[begin:end]])
+        starts = np.concatenate([[0], np.cumsum(lengths[:-1] + order)])
+        sums = np.concatenate([[0.0], np.cumsum(logs)])
+        out[begin:end] = sums[starts + lengths] - sums[starts]
+        begin = end
+    return out
 
 
 def count_grams(texts: list[bytes], order: int = ORDER) -> tuple[np.ndarray, np.ndarray]:
@@ -200,13 +214,42 @@ def count_grams(texts: list[bytes], order: int = ORDER) -> tuple[np.ndarray, np.
     return np.unique(codes[inner], return_counts=True)
 
 
-def train_trie(docs: DataFrame, text_col: str = "text", order: int = ORDER, max_nodes: int = MAX_NODES) -> ContextTrie:
-    """Count the contexts of all texts and build the model.
+def distinct(codes: np.ndarray) -> np.ndarray:
+    """The distinct codes in ascending order; for these, sorting is much faster than ``np.unique`` alone."""
+    codes = np.sort(codes)
+    return codes[np.concatenate([[True], codes[1:] != codes[:-1]])] if len(codes) else codes
 
-    The trie has at most ``max_nodes`` longest contexts with their symbols.  If
-    the corpus has more, the rarest give up their oldest context byte and count
-    for the shorter context only.
-    """
+
+def distinct_grams(texts: list[bytes], order: int = ORDER, block: int = 1 << 20) -> np.ndarray:
+    """All distinct codes in some coded texts, in ascending order."""
+    found = []
+    begin = size = 0
+    for end, text in enumerate(texts, 1):
+        size += len(text)
+        if size > block or end == len(texts):
+            found.append(count_grams(texts[begin:end], order)[0])
+            begin, size = end, 0
+    return distinct(np.concatenate(found)) if found else np.empty(0, dtype=np.uint64)
+
+
+def grams_by_shard(codes: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Positions of the codes whose contexts each shard owns."""
+    ending = (codes >> np.uint64(8 * (ORDER - SHARED - 1))) & np.uint64((1 << 8 * (SHARED + 1)) - 1)
+    return by_shard(ending * _Table.MIX, shards)
+
+
+def _summed(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    codes, inverse = np.unique(codes, return_inverse=True)
+    return codes, np.bincount(inverse, weights=counts, minlength=len(codes)).astype(np.int64)
+
+
+def _follows(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of the longest shared contexts, and in how many contexts one byte longer each occurs."""
+    return np.unique(distinct(grams >> np.uint64(8 * (ORDER - SHARED - 1))) >> np.uint64(8), return_counts=True)
+
+
+def count_contexts(docs: DataFrame, shards: int, text_col: str = "text") -> DataFrame:
+    """Count the contexts of all texts: one row per shard, with its codes and their counts packed."""
     ship_code(docs.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -214,42 +257,58 @@ def train_trie(docs: DataFrame, text_col: str = "text", order: int = ORDER, max_
         size = held = 0
         parts: list[tuple[np.ndarray, np.ndarray]] = []  # counts of a few texts each
 
-        def merged() -> pa.RecordBatch:
-            codes, n = (np.concatenate(p) for p in zip(*parts))
-            codes, inverse = np.unique(codes, return_inverse=True)
-            n = np.bincount(inverse, weights=n).astype(np.int64)
-            return pa.record_batch([pa.array(codes.view(np.int64)), pa.array(n)], names=["code", "n"])
+        def dealt() -> pa.RecordBatch:
+            codes, n = _summed(*map(np.concatenate, zip(*parts)))
+            rows = [(shard, codes[at].tobytes(), n[at].tobytes()) for shard, at in grams_by_shard(codes, shards)]
+            shard, codes, n = zip(*rows)
+            return pa.record_batch([pa.array(shard, pa.int32()), pa.array(codes), pa.array(n)], names=["shard", "codes", "n"])
 
         for batch in batches:
             for text in batch.column(0):
                 texts.append(normal_form(text.as_py()))
                 size += len(texts[-1])
                 if size > 1_000_000:
-                    parts.append(count_grams(texts, order))
+                    parts.append(count_grams(texts))
                     held += len(parts[-1][0])
                     texts, size = [], 0
-                if held > 1_500_000:
-                    yield merged()
-                    parts, held = [], 0
+                if held > 2_000_000:
+                    parts = [_summed(*map(np.concatenate, zip(*parts)))]
+                    held = len(parts[0][0])
+                    if held > 1_000_000:
+                        yield dealt()
+                        parts, held = [], 0
         if texts:
-            parts.append(count_grams(texts, order))
+            parts.append(count_grams(texts))
         if parts:
-            yield merged()
+            yield dealt()
+
+    def total(counted: pa.Table) -> pa.Table:
+        codes, n = _summed(unpacked(counted["codes"], "u8")[0], unpacked(counted["n"], "i8")[0])
+        return pa.table({"shard": counted["shard"][:1], "codes": [codes.tobytes()], "n": [n.tobytes()]})
 
     texts = docs.select(F.coalesce(docs[text_col], F.lit("")).alias("text"))
-    grams = texts.mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
-    grams = stored(grams.withColumn("length", F.lit(order)), "contexts")
-    rare = 2
-    while grams.count() > max_nodes:
-        folds = (F.col("n") < rare) & (F.col("length") > 0)
-        grams = grams.select(
-            F.when(folds, F.shiftright("code", 8)).otherwise(F.col("code")).alias("code"),
-            "n",
-            (F.col("length") - folds.cast("int")).alias("length"),
-        )
-        grams = stored(grams.groupBy("code", "length").agg(F.sum("n").alias("n")).select("code", "n", "length"), "contexts")
-        rare *= 2
-    table = grams.toArrow()
-    return ContextTrie(
-        table["code"].to_numpy().astype(np.uint64), table["length"].to_numpy().astype(np.int64), table["n"].to_numpy(), order
-    )
+    row = "shard int, codes binary, n binary"
+    return stored(texts.mapInArrow(count, row).groupBy("shard").applyInArrow(total, row), "contexts")
+
+
+def shared_contexts(contexts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """What every shard has to know of the others: codes of the longest shared contexts, and their counts."""
+
+    def follows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for cell in batch.column(0):
+                codes, n = _follows(np.frombuffer(cell.as_py(), dtype="u8"))
+                yield pa.record_batch([pa.array(codes.view(np.int64)), pa.array(n)], names=["code", "n"])
+
+    counted = contexts.select("codes").mapInArrow(follows, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
+    table = counted.toArrow().sort_by("code")
+    return table["code"].to_numpy().astype(np.uint64), table["n"].to_numpy().astype(np.int64)
+
+
+def shard_trie(grams: np.ndarray, counts: np.ndarray, shared: tuple[np.ndarray, np.ndarray]) -> ContextTrie:
+    """The model for the contexts of one shard; it predicts as the trie of the whole corpus does."""
+    codes, elsewhere = shared[0], shared[1].copy()
+    own, here = _follows(grams)
+    elsewhere[np.searchsorted(codes, own)] -= here  # the trie counts the shard's own again
+    lengths = np.repeat([ORDER, SHARED], [len(grams), len(codes)])
+    return ContextTrie(np.concatenate([grams, codes]), lengths, np.concatenate([counts, elsewhere]))
