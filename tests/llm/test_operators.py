@@ -75,6 +75,15 @@ def test_mix_meets_capped_targets(spark):
     assert max(r["repeats"] for r in first) <= 3
 
 
+def test_mix_passes_over_documents_that_do_not_fit(spark):
+    rows = [(i, "w " * (100 + i % 90), "a") for i in range(700)] + [(9000, "w " * 60_000, "a"), (9001, "w " * 30_000, "a")]
+    docs = spark.createDataFrame([*rows, (9999, "w", "b")], "doc_id long, text string, source string")
+    for seed in range(6):  # in some of these draws a long document comes early
+        mixed = mixing.mix_sources(docs, mixing.cyclic_weights(1), total=40_000, seed=seed).where("doc.source = 'a'")
+        taken, target = mixed.agg(F.sum(F.col("size") * F.col("repeats")), F.first("target")).first()
+        assert abs(taken - target) <= 0.002 * target, seed
+
+
 def test_mix_of_odd_and_empty_tables(odd_documents, no_documents):
     assert mixing.mix_sources(odd_documents, mixing.cyclic_weights(5, 2, 1)).count() == odd_documents.count()
     assert mixing.sample_mix(odd_documents, mixing.cyclic_weights(5, 2, 1)).columns == odd_documents.columns

@@ -74,55 +74,105 @@ def water_fill(sources: DataFrame, max_epochs: float, total: float | None = None
     )
 
 
-def _draws(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """Per source: whole repetitions, and which hash values join the fractional one.
+def _in_span(span: Column) -> Column:
+    """Whether a document is taken in one pass over its source (see ``_draws``)."""
+    later = (F.col("draw") > span["after"]) & (F.col("size") > 0) & (F.col("size") <= span["room"])
+    return (span["after"].isNull() | later) & (span["cut"].isNull() | (F.col("draw") < span["cut"]))
 
-    ``docs`` has (source, size, draw).  Documents are taken in the order of their
-    draw while they fit in the fractional part; then the one document whose size
-    comes nearest to what is still missing is added, if that helps.
+
+def _pass(docs: DataFrame, state: DataFrame) -> DataFrame:
+    """Take documents in the order of their draw up to the first that does not fit.
+
+    ``state`` has (s, part, room, after, spans): the source, the size of its
+    fractional repetition, what is missing of it, the draw that the last pass
+    ended at, and all passes so far.  ``after`` is null once everything that
+    fits is taken.
     """
-    epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    plan = plan.withColumn("whole", epochs.cast("long")).withColumn(
-        "part", F.col("target") - F.col("whole") * F.col("source_size")
-    )
     cell = F.shiftright("draw", 64 - CELL_BITS)
+    span = F.struct("after", F.lit(None).cast("long").alias("cut"), "room")
+    going = state.where(F.col("after").isNotNull() | (F.size("spans") == 0)).select("s", "room", "after")
+    left = docs.join(going, F.col("source").eqNullSafe(F.col("s"))).where(_in_span(span))
     by_cell = Window.partitionBy("source").orderBy("cell").rowsBetween(Window.unboundedPreceding, 0)
-    cells = docs.groupBy("source", cell.alias("cell")).agg(F.sum("size").alias("size"))
     #: The first cell that no longer fits whole, and what is taken in the cells before it.
     edge = (
-        cells.withColumn("upto", F.sum("size").over(by_cell))
-        .join(plan.select(F.col("source").alias("s"), "part"), F.col("source").eqNullSafe(F.col("s")))
-        .where(F.col("upto") > F.col("part"))
-        .groupBy("source", "part")
-        .agg(F.min(F.struct("cell", (F.col("upto") - F.col("size")).alias("before"))).alias("edge"))
-        .select(F.col("source").alias("s"), "part", "edge.cell", "edge.before")
+        left.groupBy("source", "room", cell.alias("cell"))
+        .agg(F.sum("size").alias("size"))
+        .withColumn("upto", F.sum("size").over(by_cell))
+        .groupBy("source")
+        .agg(
+            F.min(F.when(F.col("upto") > F.col("room"), F.struct("cell", (F.col("upto") - F.col("size")).alias("before")))).alias("edge"),
+            F.max("upto").alias("all"),
+        )
+        .select(F.col("source").alias("e"), "edge.cell", "edge.before", "all")
     )
     edge = stored(edge, "mix-edge-cells")
     by_draw = Window.partitionBy("source").orderBy("draw").rowsBetween(Window.unboundedPreceding, 0)
     cut = (
-        docs.join(edge, F.col("source").eqNullSafe(F.col("s")) & (cell == F.col("cell")))
-        .groupBy("source", "part", "before", "draw")
+        left.join(edge, F.col("source").eqNullSafe(F.col("e")) & (cell == F.col("cell")))
+        .groupBy("source", "room", "before", "draw")
         .agg(F.sum("size").alias("size"))
         .withColumn("upto", F.col("before") + F.sum("size").over(by_draw))
-        .where(F.col("upto") > F.col("part"))
-        .groupBy("source", "part")
+        .where(F.col("upto") > F.col("room"))
+        .groupBy("source")
         .agg(F.min(F.struct("draw", (F.col("upto") - F.col("size")).alias("taken"))).alias("cut"))
-        .select(F.col("source").alias("s"), F.col("cut.draw").alias("cut"), (F.col("part") - F.col("cut.taken")).alias("missing"))
+        .select(F.col("source").alias("c"), F.col("cut.draw").alias("cut"), "cut.taken")
+    )
+    passed = (
+        state.join(edge, F.col("s").eqNullSafe(F.col("e")), "left")
+        .join(cut, F.col("s").eqNullSafe(F.col("c")), "left")
+        .select(
+            "s",
+            "part",
+            (F.col("room") - F.coalesce("taken", "all", F.lit(0))).alias("room"),
+            F.col("cut").alias("after"),
+            F.when(F.col("all").isNull(), F.col("spans"))  # nothing was left to take
+            .otherwise(F.concat("spans", F.array(F.struct("after", "cut", "room"))))
+            .alias("spans"),
+        )
+    )
+    return stored(passed, "mix-passes")
+
+
+def _draws(docs: DataFrame, plan: DataFrame) -> DataFrame:
+    """Per source: whole repetitions, and which documents join the fractional one.
+
+    ``docs`` has (source, size, draw).  Documents are taken in the order of their
+    draw while they fit in the fractional part.  One that is longer than what is
+    missing is passed over, and the later ones that are not are taken in the same
+    way, until under a thousandth of the part is missing or nothing fits.  Then
+    the one document whose size comes nearest to what is still missing is added,
+    if that helps.
+    """
+    epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
+    plan = plan.withColumn("whole", epochs.cast("long")).withColumn(
+        "part", F.col("target") - F.col("whole") * F.col("source_size")
+    )
+    state = plan.where(F.col("part") > 0).select(
+        F.col("source").alias("s"),
+        "part",
+        F.col("part").alias("room"),
+        F.lit(None).cast("long").alias("after"),
+        F.array().cast("array<struct<after:long,cut:long,room:double>>").alias("spans"),
     )
-    cut = stored(cut, "mix-cuts")
+    while True:
+        state = _pass(docs, state)
+        if state.where(F.col("after").isNotNull() & (F.col("room") > F.col("part") / 1000)).isEmpty():
+            break
+    missing = F.col("room")
     filler = (
-        docs.join(cut, F.col("source").eqNullSafe(F.col("s")) & (F.col("draw") >= F.col("cut")))
-        .groupBy("source", "cut", "missing", "draw")
+        docs.join(state, F.col("source").eqNullSafe(F.col("s")))
+        .where((F.col("size") > 0) & (F.col("size") < 2 * missing) & ~F.exists("spans", _in_span))
+        .groupBy("source", "room", "draw")
         .agg(F.sum("size").alias("size"))
-        .where(F.abs(F.col("missing") - F.col("size")) < F.col("missing"))
+        .where(F.abs(missing - F.col("size")) < missing)
         .groupBy("source")
-        .agg(F.min(F.struct(F.abs(F.col("missing") - F.col("size")).alias("off"), "draw"))["draw"].alias("filler"))
+        .agg(F.min(F.struct(F.abs(missing - F.col("size")).alias("off"), "draw"))["draw"].alias("filler"))
         .select(F.col("source").alias("f"), "filler")
     )
     return (
-        plan.join(cut, F.col("source").eqNullSafe(F.col("s")), "left")
+        plan.join(state.select("s", "spans"), F.col("source").eqNullSafe(F.col("s")), "left")
         .join(filler, F.col("source").eqNullSafe(F.col("f")), "left")
-        .select(F.col("source").alias("plan_source"), "source_size", "target", "whole", "cut", "filler")
+        .select(F.col("source").alias("plan_source"), "source_size", "target", "whole", "spans", "filler")
     )
 
 
@@ -163,7 +213,7 @@ def mix_sources(
     )
     plan = stored(water_fill(sources, max_epochs, total), "mix-targets")
     draws = stored(_draws(slim, plan), "mix-draws")
-    extra = F.coalesce((F.col("draw") < F.col("cut")) | (F.col("draw") == F.col("filler")), F.lit(False))
+    extra = F.coalesce(F.exists("spans", _in_span), F.lit(False)) | F.coalesce(F.col("draw") == F.col("filler"), F.lit(False))
     return rows.join(draws, F.col("source").eqNullSafe(F.col("plan_source"))).select(
         "doc", "size", "source_size", "target", (F.col("whole") + extra.cast("long")).alias("repeats")
     )
