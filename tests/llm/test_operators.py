@@ -280,6 +280,17 @@ def test_main_text(spark):
     assert got == {1: article, 2: "", 3: "", 4: "", 5: "plain text", 6: "a\nb\n<"}
 
 
+def test_main_text_of_nested_layouts():
+    long = "This sentence is a part of the long text. " * 12
+    inner = f"<div class='entry-content'><p>{long}</p><p>{long}</p></div>"
+    text = "\n".join(["Heading", "An intro.", long.strip(), long.strip()])
+    for tag in ("article", "main"):
+        page = f"<body><div>Imprint</div><{tag}><h1>Heading</h1><p>An intro.</p>{inner}</{tag}></body>"
+        assert html_text.main_text(page) == text
+    quoted = f"<div><p>Before it.</p><blockquote><p>{long * 9}</p></blockquote><p>After it.</p></div>"
+    assert html_text.main_text(quoted) == f"Before it.\n{(long * 9).strip()}\nAfter it."
+
+
 def edit_distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):

@@ -3,9 +3,9 @@
 Parser events are read as a stream and cut into lines, one per block element.
 Each line's ratio of text to tags is smoothed with a Gaussian over its
 neighbours and the lines are split in two clusters; the high one marks the
-content.  The page's main text is what the smallest element around that content
-holds, without the parts whose markup names them as menus, adverts, comments
-and the like.
+content.  The page's main text is what the article around that content holds,
+or else the smallest element around all of it, without the parts whose markup
+names them as menus, adverts, comments and the like.
 """
 
 from __future__ import annotations
@@ -39,6 +39,8 @@ INLINE = frozenset(
     "span strike strong sub sup time tt u var wbr".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Parts of a running text, which never hold all of it.
+PARTS = frozenset("blockquote ul ol dl table thead tbody tfoot figure figcaption details summary".split())
 #: Elements that hold lines without grouping them.
 LINE_LEVEL = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr td th pre".split())
 
@@ -66,6 +68,7 @@ class _Page(HTMLParser):
         self.open: list[_Element] = []
         self.parts: list[str] = []
         self.tags = self.elements = 0
+        self.articles: dict[int, str] = {}  # article and main elements, by number
 
     def updatepos(self, i: int, j: int) -> int:
         return j  # line and column of events are not needed
@@ -76,7 +79,7 @@ class _Page(HTMLParser):
             return
         text = " ".join("".join(self.parts).split())
         if text:
-            path = tuple(e.number for e in self.open if e.tag not in INLINE and e.tag not in LINE_LEVEL)
+            path = tuple(e.number for e in self.open if e.tag not in INLINE | LINE_LEVEL | PARTS)
             self.lines.append(Line(text, max(1, self.tags), path))
         self.parts, self.tags = [], 0
 
@@ -102,6 +105,8 @@ class _Page(HTMLParser):
             hidden = any(k == "hidden" or (k == "aria-hidden" and v == "true") for k, v in attrs)
             hidden = hidden or (tag not in ("html", "body", "article", "main") and bool(BOILERPLATE.search(named)))
         self.elements += 1
+        if tag in ("article", "main"):
+            self.articles[self.elements] = tag
         self.open.append(_Element(tag, self.elements, hidden))
 
     def handle_endtag(self, tag: str) -> None:
@@ -141,6 +146,23 @@ def content_lines(ratios: np.ndarray, sigma: float = 1.0) -> np.ndarray:
     return smooth >= threshold
 
 
+def _region(lines: list[Line], sizes: np.ndarray, chosen: np.ndarray, articles: dict[int, str]) -> int | None:
+    """The element whose lines are the main text; None for the whole page."""
+    held: dict[int, float] = {}  # chosen text by element around it
+    for line, size, on in zip(lines, sizes, chosen):
+        if on:
+            for element in line.path:
+                held[element] = held.get(element, 0.0) + size
+    total = sizes[chosen].sum()
+    core = max((e for e, size in held.items() if size >= 0.9 * total), default=None)
+    around = next((line.path[: line.path.index(core) + 1] for line in lines if core in line.path), ())
+    for tag in ("article", "main"):
+        for element in around:
+            if articles.get(element) == tag:
+                return element
+    return max((e for e, size in held.items() if size >= total), default=None)
+
+
 def main_text(html: str, sigma: float = 1.0) -> str:
     """The page's main text, one line per block; empty if it has none."""
     page = _Page()
@@ -152,13 +174,7 @@ def main_text(html: str, sigma: float = 1.0) -> str:
         return ""
     sizes = np.array([len(line.text) for line in lines], dtype=np.float64)
     chosen = content_lines(sizes / [line.tags for line in lines], sigma)
-    held: dict[int, float] = {}  # chosen text by element around it
-    for line, size, on in zip(lines, sizes, chosen):
-        if on:
-            for element in line.path:
-                held[element] = held.get(element, 0.0) + size
-    most = 0.9 * sizes[chosen].sum()
-    region = max((e for e, size in held.items() if size >= most), default=None)
+    region = _region(lines, sizes, chosen, page.articles)
     return "\n".join(line.text for line in lines if region is None or region in line.path)
 
 
