@@ -291,6 +291,15 @@ def test_main_text_of_nested_layouts():
     assert html_text.main_text(quoted) == f"Before it.\n{(long * 9).strip()}\nAfter it."
 
 
+def test_main_text_inside_named_wrappers():
+    long = "This sentence is a part of the long text. " * 12
+    side = "<div class='sidebar'><p>Other pages of this site.</p></div>"
+    replies = f"<div id='comments'><article><p>{long * 3}</p></article></div>"
+    for name in ("layout has-sidebar", "no-sidebar", "search"):
+        assert html_text.main_text(f"<div class='{name}'><div><p>{long}</p></div>{side}</div>") == long.strip()
+        assert html_text.main_text(f"<div class='{name}'><article><p>{long}</p></article>{side}{replies}</div>") == long.strip()
+
+
 def edit_distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):

@@ -50,6 +50,7 @@ class Line:
     text: str
     tags: int
     path: tuple[int, ...]  # the elements around it, outermost first
+    named: tuple[int, ...]  # those around it that are named as boilerplate
 
 
 @dataclass(slots=True)
@@ -57,6 +58,7 @@ class _Element:
     tag: str
     number: int
     hidden: bool
+    named: bool
 
 
 @dataclass
@@ -69,6 +71,7 @@ class _Page(HTMLParser):
         self.parts: list[str] = []
         self.tags = self.elements = 0
         self.articles: dict[int, str] = {}  # article and main elements, by number
+        self.wrappers: set[int] = set()  # elements around the first of them
 
     def updatepos(self, i: int, j: int) -> int:
         return j  # line and column of events are not needed
@@ -80,7 +83,7 @@ class _Page(HTMLParser):
         text = " ".join("".join(self.parts).split())
         if text:
             path = tuple(e.number for e in self.open if e.tag not in INLINE | LINE_LEVEL | PARTS)
-            self.lines.append(Line(text, max(1, self.tags), path))
+            self.lines.append(Line(text, max(1, self.tags), path, tuple(e.number for e in self.open if e.named)))
         self.parts, self.tags = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -100,14 +103,18 @@ class _Page(HTMLParser):
         hidden = tag in SKIPPED or bool(self.open and self.open[-1].hidden)
         if tag == "header" and not hidden:
             hidden = not any(e.tag in ("article", "main") for e in self.open)
+        boilerplate = False
         if attrs and not hidden:
             named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
             hidden = any(k == "hidden" or (k == "aria-hidden" and v == "true") for k, v in attrs)
-            hidden = hidden or (tag not in ("html", "body", "article", "main") and bool(BOILERPLATE.search(named)))
+            boilerplate = tag not in ("html", "body", "article", "main") and bool(BOILERPLATE.search(named))
+            hidden = hidden or (boilerplate and tag in INLINE)
         self.elements += 1
         if tag in ("article", "main"):
+            if not self.articles and not hidden:
+                self.wrappers.update(e.number for e in self.open)
             self.articles[self.elements] = tag
-        self.open.append(_Element(tag, self.elements, hidden))
+        self.open.append(_Element(tag, self.elements, hidden, boilerplate))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
@@ -146,6 +153,25 @@ def content_lines(ratios: np.ndarray, sigma: float = 1.0) -> np.ndarray:
     return smooth >= threshold
 
 
+def _without_boilerplate(page: _Page, sigma: float) -> list[Line]:
+    """The lines outside elements that are named as boilerplate.
+
+    A name may also describe the layout around the text ("has-sidebar").  Such an
+    element holds the page's first article or, on a page without articles, nearly
+    all lines with a high ratio, and is no boilerplate.
+    """
+    lines, wrappers = page.lines, page.wrappers
+    if not page.articles and any(line.named for line in lines):
+        sizes = np.array([len(line.text) for line in lines], dtype=np.float64)
+        sizes *= content_lines(sizes / [line.tags for line in lines], sigma)
+        held: dict[int, float] = {}
+        for line, size in zip(lines, sizes):
+            for element in line.named:
+                held[element] = held.get(element, 0.0) + size
+        wrappers = {e for e, size in held.items() if size >= 0.9 * sizes.sum()}
+    return [line for line in lines if wrappers.issuperset(line.named)]
+
+
 def _region(lines: list[Line], sizes: np.ndarray, chosen: np.ndarray, articles: dict[int, str]) -> int | None:
     """The element whose lines are the main text; None for the whole page."""
     held: dict[int, float] = {}  # chosen text by element around it
@@ -169,7 +195,7 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     page.feed(html)
     page.close()
     page.end_line()
-    lines = page.lines
+    lines = _without_boilerplate(page, sigma)
     if not lines:
         return ""
     sizes = np.array([len(line.text) for line in lines], dtype=np.float64)
