@@ -114,6 +114,15 @@ def test_packing_round_trip(odd_documents, no_documents):
         assert end <= 256
 
 
+def test_packing_joins_documents_stored_far_apart(spark, tmp_path):
+    # Stored by length: first those of 600 tokens, then those of 400.
+    rows = [(i, " a" * (599 if i < 400 else 399)) for i in range(800)]
+    spark.createDataFrame(rows, "doc_id long, text string").repartitionByRange(4, "doc_id").write.parquet(str(tmp_path / "d"))
+    packed = packing.pack_documents(spark.read.parquet(str(tmp_path / "d")), vocabulary("byte_bpe_50k.json"), end_id=2)
+    assert packed.agg(F.sum("length")).first()[0] == 400 * 1000
+    assert packed.select("sequence_id").distinct().count() <= 420
+
+
 @pytest.mark.parametrize("score", ["norm", "dot"])
 def test_packing_keeps_every_capacity(score):
     lengths = np.random.default_rng(5).integers(1, 200, 600)

@@ -3,21 +3,20 @@
 A sequence has three capacities: tokens, documents, and attention cost (the sum
 of squared piece lengths, which is what attention within documents costs).  Each
 piece goes to an open sequence that can take it under every capacity; among
-those, the one with the best weighted score is chosen.  Pieces are packed where
-their documents are read, window by window, so packing needs no shuffle and a
-task holds one window of token ids at most.  Each window leaves at most a few
-sequences part-filled.
+those, the one with the best weighted score is chosen.  Documents are dealt at
+random to windows that are packed alone, so every window holds the corpus's own
+mix of lengths however the documents are stored, and a task holds one window of
+token ids at most.  Each window leaves at most a few sequences part-filled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 
 from threadsift.llm.tokenize import tokenizer
@@ -78,38 +77,24 @@ def best_fit(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.nd
     return sequence, offset
 
 
-def _pack_batches(
-    batches: Iterator[pa.RecordBatch], vocabulary: str, end_id: int, capacity: Capacity, window_tokens: int, schema: pa.Schema
-) -> Iterator[pa.RecordBatch]:
+def _pack_window(window: pa.Table, vocabulary: str, end_id: int, capacity: Capacity, schema: pa.Schema) -> pa.Table:
     encode = tokenizer(vocabulary)
     end = int(end_id).to_bytes(4, "little")
     size = 4 * capacity.tokens
-    base = TaskContext.get().partitionId() << 33
+    window = window.sort_by("position")  # so that reruns agree
     rows: list[tuple] = []
-    held = 0
-
-    def flush() -> Iterator[pa.RecordBatch]:
-        nonlocal rows, held, base
-        if rows:
-            ids, pieces, starts, parts = zip(*rows)
-            lengths = np.fromiter((len(p) // 4 for p in parts), dtype=np.int64, count=len(parts))
-            sequence, offset = best_fit(lengths, capacity)
-            columns = [ids, pieces, starts, lengths, parts, base + sequence, offset]
-            yield pa.record_batch([pa.array(c, type=f.type) for c, f in zip(columns, schema)], schema=schema)
-            base += int(sequence.max()) + 1
-            rows, held = [], 0
-
-    for batch in batches:
-        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            tokens = encode.ids(text.as_py() or "") + end
-            cut = len(tokens) % size or min(size, len(tokens))  # only the first piece may be short
-            bounds = [0, *range(cut, len(tokens) + 1, size)]
-            for piece, (a, b) in enumerate(zip(bounds, bounds[1:])):
-                rows.append((doc_id, piece, a // 4, tokens[a:b]))
-            held += len(tokens) // 4
-            if held >= window_tokens:
-                yield from flush()
-    yield from flush()
+    for doc_id, text in zip(window["doc_id"].to_pylist(), window["text"]):
+        tokens = encode.ids(text.as_py() or "") + end
+        cut = len(tokens) % size or min(size, len(tokens))  # only the first piece may be short
+        bounds = [0, *range(cut, len(tokens) + 1, size)]
+        for piece, (a, b) in enumerate(zip(bounds, bounds[1:])):
+            rows.append((doc_id, piece, a // 4, tokens[a:b]))
+    ids, pieces, starts, parts = zip(*rows)
+    lengths = np.fromiter((len(p) // 4 for p in parts), dtype=np.int64, count=len(parts))
+    sequence, offset = best_fit(lengths, capacity)
+    base = window["window"][0].as_py() << 33
+    columns = [ids, pieces, starts, lengths, parts, base + sequence, offset]
+    return pa.table([pa.array(c, type=f.type) for c, f in zip(columns, schema)], schema=schema)
 
 
 def pack_documents(
@@ -128,9 +113,18 @@ def pack_documents(
     unsigned 32-bit token ids), ``sequence_id`` and ``offset`` in the sequence.
     Only documents longer than a sequence are cut.  A null or empty text is one
     end token; repeated rows are packed as often as they occur.
+
+    The windows follow the rows' positions, so the documents have to come from
+    storage (or a checkpoint), where every read gives the same order.
     """
     ship_code(docs.sparkSession)
     picked = docs.select(docs[id_col].alias("doc_id"), docs[text_col].cast("string").alias("text"))
+    # A text has no more tokens than bytes, and its end token.
+    most = picked.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + F.lit(1).cast("long"))).first()[0] or 0
+    windows = -(-most // window_tokens) or 1
+    dealt = picked.withColumn("position", F.monotonically_increasing_id()).withColumn(
+        "window", F.pmod(F.xxhash64("position"), F.lit(windows))
+    )
     out = StructType(
         [
             StructField("doc_id", picked.schema["doc_id"].dataType),
@@ -146,7 +140,7 @@ def pack_documents(
 
     arrow = to_arrow_schema(out)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _pack_batches(batches, vocabulary, end_id, capacity, window_tokens, arrow)
+    def run(window: pa.Table) -> pa.Table:
+        return _pack_window(window, vocabulary, end_id, capacity, arrow)
 
-    return picked.mapInArrow(run, out).withColumnRenamed("doc_id", id_col)
+    return dealt.groupBy("window").applyInArrow(run, out).withColumnRenamed("doc_id", id_col)
