@@ -19,24 +19,18 @@ _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder for this session's job files, set up on first use."""
-    root = spark.conf.get(_CHECKPOINT_KEY, None)
-    if not root:
-        sc = spark.sparkContext
-        current = sc.getCheckpointDir()
-        if current:
-            root = current
-        elif sc.master.startswith("local"):
-            root = tempfile.mkdtemp(prefix="threadsift-")
-        else:
-            raise RuntimeError(
-                f"set {_CHECKPOINT_KEY} to a shared folder before running threadsift jobs on a cluster"
-            )
-        spark.conf.set(_CHECKPOINT_KEY, root)
+    """The shared folder for this session's job files, set up on first use.
+
+    Without the setting, the checkpoint folder that Spark's context already has
+    (or, in local mode, a new private one) serves for the whole session.
+    """
     sc = spark.sparkContext
+    root = spark.conf.get(_CHECKPOINT_KEY, None)
     if not sc.getCheckpointDir():
-        sc.setCheckpointDir(root)
-    return root.rstrip("/")
+        if not root and not sc.master.startswith("local"):
+            raise RuntimeError(f"set {_CHECKPOINT_KEY} to a shared folder before running threadsift jobs on a cluster")
+        sc.setCheckpointDir(root or tempfile.mkdtemp(prefix="threadsift-"))
+    return (root or sc.getCheckpointDir()).rstrip("/")
 
 
 def job_dir(spark: SparkSession, *parts: str) -> str:
