@@ -23,8 +23,12 @@ from threadsift.llm import (
     simhash,
     token_counts,
     toxicity,
+    url_filter,
+    vector_codes,
 )
 
+from threadsift.llm.common import stored
+
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/{name}.parquet")
@@ -125,3 +129,30 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
         "n_spans",
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def embedding_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A code of 16 parts for every embedding, its error and that of its whole label."""
+    vectors = _table(spark, base_dir, "embeddings").select("vec_id", "label", "embedding")
+    codes, books = vector_codes.compress_vectors(vectors, "embedding", order_by=F.col("vec_id"))
+    codes = stored(codes.select("item.*", "code", "error"), "vector-codes")
+    by_label = codes.groupBy(F.col("label").alias("of_label")).agg(F.try_sum("error").alias("label_error"))
+    return codes.join(by_label, codes["label"].eqNullSafe(by_label["of_label"]), "left").select(
+        "vec_id", "code", "error", "label_error", F.lit(vector_codes.codebooks_digest(books)).alias("codebooks_sha256")
+    )
+
+
+#: Parts of the web that are known to be wanted or unwanted.
+URL_RULES = {
+    "org/": url_filter.ALLOW,
+    "example.org/es/": url_filter.BLOCK,
+    "example.org/en/1": url_filter.BLOCK,
+    "com/fr/": url_filter.ALLOW,
+    "com/de/": url_filter.BLOCK,
+}
+
+
+def page_url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each web page's address is allowed, by rule or by its host's path templates."""
+    judged = url_filter.judge_urls(_table(spark, base_dir, "pages").select("page_id", "url"), "url", URL_RULES)
+    return judged.select("page.page_id", "host", "path", "rule", "verdict", "template", "purity")
