@@ -34,6 +34,16 @@ def test_resume_filter_cases(spark):
     assert inclusive == ["b", "c", "d", "e", "f"]
 
 
+def test_extreme_creation_times_do_not_end_ingest(spark):
+    # Made-up item whose creation time is in nanoseconds.
+    items = _items(spark, [("comment", "cats", 1_767_225_600_000_000_000, "a"), ("comment", "cats", 5, "b"), ("post", "new", 2**63 - 1, "c")])
+    offsets = spark.createDataFrame([("comments-subreddit", "cats", 9000)], "partition_field string, subreddit string, created bigint")
+    kept = FD.resume_filter(items, offsets)
+    assert sorted(r["id"] for r in kept.collect()) == ["a", "c"]
+    advanced = {(r["partition_field"], r["subreddit"]): r["created"] for r in FD.advance_offsets(offsets, items).collect()}
+    assert advanced == {("comments-subreddit", "cats"): 9000, ("posts-subreddit", "new"): None}
+
+
 def test_select_subscribed_cases(spark):
     items = _items(spark, [("comment", "Cats", 1, "a"), ("comment", "dogs", 1, "b"), ("post", "dogs", 1, "c"),
                            ("post", "birds", 1, "d"), ("comment", "fish", 1, "e")])

@@ -49,6 +49,13 @@ def test_record_cases(spark):
         ({**BASE, "created_utc": "1704067200"}, "bad_type"),
         ({**BASE, "body": 7}, "bad_type"),
         ({**BASE, "id": None}, "bad_type"),
+        (b"\n\t " + json.dumps(BASE).encode() + b"\r\n", None),
+        (b'{"x": 1, "x": 2, ' + json.dumps(BASE).encode()[1:], None),
+        (json.dumps(BASE).encode() + b" trailing", "bad_json"),
+        (json.dumps(BASE).encode() + b"]", "bad_json"),
+        (json.dumps(BASE).encode() + b'], "}', "bad_json"),
+        (json.dumps(BASE).encode() + b", 1", "bad_json"),
+        (b" ", "bad_json"),
     ]
     decoded = R.decode_records(_log(spark, [c[0] for c in cases]), R.COMMENT).orderBy("offset").collect()
     assert [r["reason"] for r in decoded] == [c[1] for c in cases]

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # What a field may hold.
@@ -32,22 +32,32 @@ def bytes_as_text(value: Column) -> Column:
     return F.when(F.call_function("is_valid_utf8", value), value.cast("string"))
 
 
-def parse_variant(text: Column) -> Column:
-    """The parsed JSON document, or null for text that is not JSON."""
-    return F.call_function("try_parse_json", text)
+def with_document(df: DataFrame, text_col: str, doc_col: str) -> DataFrame:
+    """Add ``doc_col``: the parsed text as first item of an array, null where it is not JSON.
+
+    Spark's parser stops at the end of the first value.  The text's own hash behind
+    it shows whether the text was one value and nothing else.  Of repeated keys the
+    last one counts, which Spark allows per session.
+    """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    text = F.col(text_col)
+    wrapped = F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]"))
+    return df.withColumn(doc_col, F.call_function("try_parse_json", wrapped))
 
 
 def field(doc: Column, name: str) -> Column:
     """The raw VARIANT of a top-level key; SQL null when the key is absent."""
-    return F.call_function("variant_get", doc, F.lit(f"$.{name}"))
+    return F.call_function("variant_get", doc, F.lit(f"$[0].{name}"))
 
 
-def starts_object(text: Column) -> Column:
-    """Cheap test that JSON text is an object: its first non-blank character is '{'."""
-    return F.ltrim(text).startswith("{")
+def is_object(text: Column, doc: Column) -> Column:
+    """Whether the text that ``doc`` was parsed from is one JSON object."""
+    behind = F.call_function("try_variant_get", doc, F.lit("$[1]"), F.lit("bigint"))
+    whole = F.coalesce(behind == F.xxhash64(text), F.lit(False))
+    return whole & F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
 
 
-def extract_fields(df, text_col: str, doc_col: str, names) -> "DataFrame":
+def extract_fields(df, text_col: str, doc_col: str, names) -> DataFrame:
     """Add, per name, the field's raw VARIANT (``_f_<name>``) and JSON type (``_k_<name>``).
 
     Each is computed once, in its own projection, so the later checks and
@@ -57,7 +67,7 @@ def extract_fields(df, text_col: str, doc_col: str, names) -> "DataFrame":
     doc = F.col(doc_col)
     with_fields = df.select(
         "*",
-        (doc.isNotNull() & starts_object(F.col(text_col))).alias("_is_object"),
+        is_object(F.col(text_col), doc).alias("_is_object"),
         *[field(doc, n).alias(f"_f_{n}") for n in names],
     )
     return with_fields.select(
@@ -106,7 +116,7 @@ def long_field(name: str) -> Column:
     )
 
 
-def drop_extracted(df, names) -> "DataFrame":
+def drop_extracted(df, names) -> DataFrame:
     return df.drop("_is_object", *[f"_f_{n}" for n in names], *[f"_k_{n}" for n in names])
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from threadsift.functions import json_fields as J
 from threadsift.functions import timefuncs as T
 from threadsift.operators import records as R
-from threadsift.operators.feed import ITEM_KINDS, merge_offsets
+from threadsift.operators.feed import ITEM_KINDS, merge_offsets, newest_milliseconds
 
 LATE_SECONDS = 3600
 
@@ -160,7 +160,7 @@ def source_offsets(comment_log: DataFrame, post_log: DataFrame, stored: DataFram
     seen = (
         parts[0].unionByName(parts[1])
         .groupBy("partition_field", "subreddit")
-        .agg((F.max("created_utc") * F.lit(1000)).alias("seen"))
+        .agg(newest_milliseconds(F.col("created_utc")).alias("seen"))
     )
     return merge_offsets(stored, seen)
 

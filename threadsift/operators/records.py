@@ -70,9 +70,8 @@ def decode_records(log: DataFrame, kind: str, extra: Sequence[str] = ()) -> Data
         "timestamp",
         text.alias("value"),
         F.col("value").isNull().alias("tombstone"),
-        J.parse_variant(text).alias("_doc"),
     )
-    fields = J.extract_fields(parsed, "value", "_doc", names)
+    fields = J.extract_fields(J.with_document(parsed, "value", "_doc"), "value", "_doc", names)
     keep = ["topic", "partition", "offset", "timestamp", "value", "tombstone"]
     judged = fields.select(
         *keep, *[f"_f_{n}" for n in names], *[f"_k_{n}" for n in names], J.reason_from_fields(rules).alias("reason")
