@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
+import random
 import tempfile
 
 import pyarrow as pa
@@ -107,6 +109,71 @@ def test_hourly_stream_counts_distinct_ids(spark):
     assert got == {3600 * 100: 2, 3600 * 101: 1}
 
 
+def test_hourly_stream_knows_ids_of_partitions_read_last(spark):
+    src, state = tempfile.mkdtemp(prefix="hours-src-"), tempfile.mkdtemp(prefix="hours-state-")
+    day = 86400
+
+    def c(cid, created):
+        return {"id": cid, "created_utc": created, "subreddit": "s", "author": "a", "body": "hi"}  # made up
+
+    # Partition 0 is read a month ahead before partition 1 brings the same comment.
+    for i, d in enumerate([100, 101, 120, 130]):
+        _write(src, f"{i}.parquet", [_rec(0, i, d * day, c(f"c{i}", d * day))])
+    _write(src, "7.parquet", [_rec(1, 0, 102 * day, c("c0", 100 * day)), _rec(1, 1, 103 * day, c("new", 100 * day))])
+    _write(src, "8.parquet", [_rec(2, 0, 104 * day, c("c1", 101 * day))])
+    SJ.hourly_activity_stream(spark, SS.read_log_files(spark, src, max_files_per_trigger=1), state)
+    got = {r["h"]: r["comments"] for r in SJ.read_hourly_activity(spark, state).select((F.unix_seconds("hour_start") / day).alias("h"), "comments").collect()}
+    assert got == {100: 2, 101: 1, 120: 1, 130: 1}
+
+
+def _polls(draw, n):
+    """Made-up polls of a few items that come and go, in time order."""
+    rows, now = [], 0
+    for poll in range(n):
+        now += draw.choice([3600, 7 * 86400 - 1, 7 * 86400, 7 * 86400 + 1, 86400, 0])
+        for position, item in enumerate(draw.sample("abcdef", draw.randint(1, 3))):
+            kind = draw.choice(["comment", "post"])
+            line = {"id": item, "subreddit": "s", "created_utc": 5, "score": draw.choice([None, 2**60 + poll]), "body": "x", "title": None}
+            broken = draw.random() < 0.1
+            rows.append((poll, "all", kind, dt.datetime.fromtimestamp(1_700_000_000 + now, dt.timezone.utc), position, "{" if broken else json.dumps(line)))
+    return rows
+
+
+def test_feed_items_pass_once(spark):
+    rows = _polls(random.Random(4), 60)
+    wanted, last = [], {}
+    for poll, _, kind, at, position, line in rows:
+        if line != "{":
+            key = kind, json.loads(line)["id"]
+            if key not in last or (at - last[key]).total_seconds() > 7 * 86400:
+                wanted.append((poll, position, *key, json.loads(line)["score"]))
+            last[key] = at
+    src, state = tempfile.mkdtemp(prefix="feed-src-"), tempfile.mkdtemp(prefix="feed-state-")
+    names = [f.name for f in SS.FEED_SCHEMA.fields]
+    cuts = [0, 1, 2, 30, 31, 70, len(rows)]
+    for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
+        table = pa.Table.from_pylist([dict(zip(names, r)) for r in rows[a:b]])
+        table = table.set_column(4, "position", table["position"].cast(pa.int32()))
+        path = f"{src}/part-{i}.parquet"
+        pq.write_table(table, path)
+        os.utime(path, (1000 + i, 1000 + i))
+        if i in (2, 5):  # the job stops and starts again
+            SJ.dedup_feed_stream(spark, SS.read_feed_files(spark, src, max_files_per_trigger=1), state)
+    got = spark.read.schema(SJ.PASSED_ITEMS).parquet(f"{state}/items")
+    assert sorted((r["poll_id"], r["position"], r["kind"], r["id"], r["score"]) for r in got.collect()) == sorted(wanted)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_feed_stream_keeps_the_copies_that_the_batch_job_keeps(spark, data_root, scale):
+    from threadsift import jobs
+
+    base, keys = os.path.join(data_root, scale), ["kind", "id", "poll_id", "position"]
+    streamed = SJ.stream_dedup_feed(spark, base).select(*keys)
+    again = {tuple(r) for r in streamed.dropDuplicates(["kind", "id"]).select("kind", "id").collect()}
+    batch = {tuple(r) for r in jobs.dedup_feed(spark, base).select(*keys).collect()}
+    assert batch <= {tuple(r) for r in streamed.collect()} and again == {r[:2] for r in batch}
+
+
 def test_community_terms_stream_matches_batch(spark, data_root):
     base = os.path.join(data_root, "sf0.001")
     state = tempfile.mkdtemp(prefix="terms-state-")

@@ -24,10 +24,12 @@ from threadsift.plans import ingest as PI
 from threadsift.plans import posts as PP
 from threadsift.plans import versions
 from threadsift.sources import tables as S
+from threadsift.streaming import dedup as D
 from threadsift.streaming import sources as SS
 from threadsift.streaming import upsert as U
 
-MAX_LATE_SECONDS = 7 * 24 * 3600
+#: How often a running stream takes a batch, unless its caller says otherwise.
+COMMENT_INTERVAL, POST_INTERVAL = "3 seconds", "5 seconds"
 
 COMMENT_PAYLOAD = StructType([f for f in PC.INDEX_SCHEMA.fields if f.name != "day"])
 POST_PAYLOAD = StructType([f for f in PP.INDEX_SCHEMA.fields if f.name != "day"])
@@ -39,17 +41,12 @@ TERM_COUNTS_SCHEMA = StructType(
 )
 TERM_CHANGES_TABLE = StructType(TERM_COUNTS_SCHEMA.fields + [StructField("bucket", IntegerType())])
 
-#: State of the hourly counts: comments of open hours by id, sums of settled
-#: hours (null id), and how far each log partition has come (null hour).
-HOURS_STATE = StructType(
-    [
-        StructField("hour_start", TimestampType()),
-        StructField("id", StringType()),
-        StructField("comments", LongType()),
-        StructField("partition", IntegerType()),
-        StructField("reached", TimestampType()),
-    ]
-)
+HOUR_COUNTS = StructType([StructField("hour_start", TimestampType()), StructField("comments", LongType())])
+PASSED_ITEMS = StructType([
+    StructField("poll_id", LongType()), StructField("position", IntegerType()), StructField("kind", StringType()),
+    StructField("polled_at", TimestampType()), StructField("id", StringType()), StructField("subreddit", StringType()),
+    StructField("created_utc", LongType()), StructField("score", LongType()),
+])
 
 
 def _batch_versions(batch: DataFrame, kind: str) -> DataFrame:
@@ -75,13 +72,17 @@ def _quarantine(batch: DataFrame, kind: str, path: str, batch_id: int) -> None:
     rejected.write.mode("overwrite").parquet(f"{path}/kind={kind}/batch_id={batch_id}")
 
 
-def _run(query_df: DataFrame, handler, checkpoint: str, available_now: bool = True):
-    writer = query_df.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="3 seconds")
-    q = writer.start()
+def _start(writer, checkpoint: str, available_now: bool, interval: str):
+    """Run a stream over what has landed, or go on with a batch every ``interval``."""
+    writer = writer.option("checkpointLocation", checkpoint)
+    query = (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)).start()
     if available_now:
-        q.awaitTermination()
-    return q
+        query.awaitTermination()
+    return query
+
+
+def _run(query_df: DataFrame, handler, checkpoint: str, available_now: bool = True, interval: str = COMMENT_INTERVAL):
+    return _start(query_df.writeStream.foreachBatch(handler), checkpoint, available_now, interval)
 
 
 def comment_index_stream(
@@ -92,6 +93,7 @@ def comment_index_stream(
     buckets: int = U.DEFAULT_BUCKETS,
     available_now: bool = True,
     lexicon: DataFrame | None = None,
+    interval: str = COMMENT_INTERVAL,
 ):
     """Keep the comment index current from a comments-log stream (upsert by id)."""
     table = f"{state_root}/index"
@@ -107,7 +109,7 @@ def comment_index_stream(
             _batch_versions(batch, R.COMMENT), table, batch_id, COMMENT_TABLE, enrich=enrich, buckets=buckets
         )
 
-    return _run(log_stream, handle, f"{state_root}/checkpoint", available_now)
+    return _run(log_stream, handle, f"{state_root}/checkpoint", available_now, interval)
 
 
 def read_stream_comment_index(spark: SparkSession, state_root: str) -> DataFrame:
@@ -118,7 +120,7 @@ def read_stream_comment_index(spark: SparkSession, state_root: str) -> DataFrame
 
 def post_index_stream(
     spark: SparkSession, log_stream: DataFrame, state_root: str, buckets: int = U.DEFAULT_BUCKETS,
-    available_now: bool = True,
+    available_now: bool = True, interval: str = POST_INTERVAL,
 ):
     """Keep the post index current from a posts-log stream (upsert by id)."""
     table = f"{state_root}/index"
@@ -129,7 +131,7 @@ def post_index_stream(
         _quarantine(batch, R.POST, f"{state_root}/quarantine", batch_id)
         U.append_versions(_batch_versions(batch, R.POST), table, batch_id, POST_TABLE, buckets=buckets)
 
-    return _run(log_stream, handle, f"{state_root}/checkpoint", available_now)
+    return _run(log_stream, handle, f"{state_root}/checkpoint", available_now, interval)
 
 
 def read_stream_post_index(spark: SparkSession, state_root: str) -> DataFrame:
@@ -188,58 +190,36 @@ def read_community_terms(spark: SparkSession, state_root: str, k: int = 5) -> Da
 
 
 def hourly_activity_stream(
-    spark: SparkSession, log_stream: DataFrame, state_root: str, max_late_seconds: int = MAX_LATE_SECONDS,
-    available_now: bool = True,
+    spark: SparkSession, log_stream: DataFrame, state_root: str, max_late_seconds: int = D.WEEK_SECONDS,
+    available_now: bool = True, log_partitions: int = D.LOG_PARTITIONS,
 ):
     """Running distinct-comment counts per UTC hour of creation.
 
-    Records that landed more than ``max_late_seconds`` after creation are left
-    out.  Within a log partition records land in time order, so an hour is
-    settled once every partition has come further than its end plus that delay:
-    from then on only its count is kept, not its ids.  Partitions may be read at
-    different speeds; the slowest one decides.  Each batch writes a complete new
-    version of this state from the version before it, so a replay counts nothing
-    twice.
+    Each batch stores how many comments it adds to each hour; a replay replaces that.
     """
-    root = f"{state_root}/hours"
+    counts = f"{state_root}/hour-counts"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        valid = R.decode_records(batch, R.COMMENT).where(F.col("reason").isNull() & F.col("created_utc").isNotNull())
-        delay = T.timestamp_to_epoch(F.col("timestamp")) - F.col("created_utc")
-        counted = valid.where(delay <= max_late_seconds).select(T.utc_hour_start(F.col("created_utc")).alias("hour_start"), "id")
-        state = versions.read(spark, root, HOURS_STATE, before=batch_id)
-        state = state if state is not None else spark.createDataFrame([], HOURS_STATE)
-        reached = (
-            batch.select("partition", F.col("timestamp").alias("reached"))
-            .union(state.where(F.col("hour_start").isNull()).select("partition", "reached"))
-            .groupBy("partition")
-            .agg(F.max("reached").alias("reached"))
-        )
-        slowest = reached.agg(F.min("reached")).first()[0]  # one value
-        known = state.where(F.col("id").isNotNull()).select("hour_start", "id")
-        # A settled hour can only gain comments of a partition not read before, whose ids are new.
-        ids = known.union(counted).distinct()
-        settled = T.timestamp_to_epoch(F.col("hour_start")) + 3600 + max_late_seconds < T.timestamp_to_epoch(F.lit(slowest))
-        sums = (
-            state.where(F.col("hour_start").isNotNull() & F.col("id").isNull()).select("hour_start", "comments")
-            .union(ids.where(settled).groupBy("hour_start").agg(F.count("*").alias("comments")))
-            .groupBy("hour_start")
-            .agg(F.sum("comments").alias("comments"))
-        )
-        parts = [sums, ids.where(~settled).withColumn("comments", F.lit(1)), reached]
-        table = spark.createDataFrame([], HOURS_STATE)
-        for part in parts:
-            table = table.unionByName(part, allowMissingColumns=True)
-        versions.write(spark, root, table, batch_id)
+        U.write_batch(batch.groupBy("hour_start").agg(F.count("*").alias("comments")).coalesce(1), counts, batch_id, [])
 
-    return _run(log_stream, handle, f"{state_root}/checkpoint", available_now)
+    found = D.new_comments_by_hour(log_stream, max_late_seconds, log_partitions)
+    return _run(found, handle, f"{state_root}/checkpoint", available_now)
 
 
 def read_hourly_activity(spark: SparkSession, state_root: str) -> DataFrame:
-    """Distinct comments per hour from the stream's newest state."""
-    state = versions.read(spark, f"{state_root}/hours", HOURS_STATE)
-    state = state if state is not None else spark.createDataFrame([], HOURS_STATE)
-    return state.where(F.col("hour_start").isNotNull()).groupBy("hour_start").agg(F.sum("comments").alias("comments"))
+    """Distinct comments per hour from all batches of the stream."""
+    added = U.read_batches(spark, f"{state_root}/hour-counts", HOUR_COUNTS)
+    return added.groupBy("hour_start").agg(F.sum("comments").alias("comments"))
+
+
+def dedup_feed_stream(
+    spark: SparkSession, feed_stream: DataFrame, state_root: str, forget_seconds: int = D.WEEK_SECONDS,
+    available_now: bool = True, interval: str = COMMENT_INTERVAL,
+):
+    """Pass each polled item on once, into the folder ``items``."""
+    items = D.new_feed_items(feed_stream, forget_seconds)
+    writer = items.writeStream.format("parquet").outputMode("append").option("path", f"{state_root}/items")
+    return _start(writer, f"{state_root}/checkpoint", available_now, interval)
 
 
 def ingest_stream(
@@ -317,6 +297,13 @@ def stream_hourly_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_hourly_activity(spark, state)
 
 
+def stream_dedup_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the landed feed and pass on each item once; return the copies passed on."""
+    state = _state(spark, base_dir, "dedup-feed")
+    dedup_feed_stream(spark, SS.read_feed_table(spark, base_dir, S.FEED_ITEMS), state)
+    return spark.read.schema(PASSED_ITEMS).parquet(f"{state}/items")
+
+
 def stream_ingest_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the landed feed through ingest; return the topic records."""
     state = _state(spark, base_dir, "ingest")
@@ -341,6 +328,6 @@ WITH {R.DECODED_COMMENTS_SQL_CTE},
 SELECT make_timestamp(CAST(floor(created / 3600) * 3600 AS BIGINT) * 1000000) AS hour_start,
        count(DISTINCT id) AS comments
 FROM counted
-WHERE created IS NOT NULL AND epoch("timestamp") - created <= {MAX_LATE_SECONDS}
+WHERE created IS NOT NULL AND epoch("timestamp") - created <= {D.WEEK_SECONDS}
 GROUP BY 1
 """
