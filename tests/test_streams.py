@@ -174,6 +174,58 @@ def test_feed_stream_keeps_the_copies_that_the_batch_job_keeps(spark, data_root,
     assert batch <= {tuple(r) for r in streamed.collect()} and again == {r[:2] for r in batch}
 
 
+def test_merging_goes_unnoticed(spark, monkeypatch):
+    src, state = tempfile.mkdtemp(prefix="merge-src-"), tempfile.mkdtemp(prefix="merge-state-")
+    table, batches = f"{state}/index", _post_batches()
+
+    def land(i):
+        _write(src, f"part-{i}.parquet", [dict(r) for r in batches[i]])
+        SJ.post_index_stream(spark, SS.read_log_files(spark, src, max_files_per_trigger=1), state, buckets=4)
+
+    def rows():
+        return norm_rows(SJ.read_stream_post_index(spark, state).collect())
+
+    for i in range(3):
+        land(i)
+    before = rows()
+    # A merge that is stopped before its table is in place changes nothing.
+    with monkeypatch.context() as stopped:
+        stopped.setattr(SJ.U.stored_versions, "write", lambda *a, **k: (_ for _ in ()).throw(RuntimeError("stopped")))
+        with pytest.raises(RuntimeError):
+            SJ.compact_index(spark, state, "post")
+    assert rows() == before
+    with SJ.U.reading(spark, table):
+        early = SJ.read_stream_post_index(spark, state)  # planned over the separate batches
+        SJ.compact_index(spark, state, "post")
+        assert SJ.U.batch_numbers(spark, table) == [0, 1, 2]
+        assert norm_rows(early.collect()) == rows() == before
+    SJ.compact_index(spark, state, "post")
+    assert SJ.U.batch_numbers(spark, table) == [] and rows() == before
+    files = [f for _, _, names in os.walk(f"{table}-merged") for f in names if f.endswith(".parquet")]
+    assert len(files) == 1
+    land(3)  # the stream goes on from its checkpoint
+    assert rows() == norm_rows(PP.post_index(spark.read.parquet(src)).collect())
+    SJ.compact_index(spark, state, "post")
+    assert rows() == norm_rows(PP.post_index(spark.read.parquet(src)).collect())
+    assert len(SJ.U.stored_versions.numbers(spark, f"{table}-merged")) == 1
+
+
+def test_forgotten_items_leave_the_state(spark):
+    src, state = tempfile.mkdtemp(prefix="old-src-"), tempfile.mkdtemp(prefix="old-state-")
+    names = [f.name for f in SS.FEED_SCHEMA.fields]
+    for i in range(6):  # made-up polls, ten days apart, of a new item each
+        line = json.dumps({"id": f"i{i}", "subreddit": "s", "created_utc": 5, "body": "x"})
+        row = (i, "all", "comment", dt.datetime.fromtimestamp(1_700_000_000 + i * 864_000, dt.timezone.utc), 0, line)
+        table = pa.Table.from_pylist([dict(zip(names, row))])
+        path = f"{src}/part-{i}.parquet"
+        pq.write_table(table.set_column(4, "position", table["position"].cast(pa.int32())), path)
+        os.utime(path, (1000 + i, 1000 + i))
+    query = SJ.dedup_feed_stream(spark, SS.read_feed_files(spark, src, max_files_per_trigger=1), state)
+    held = [p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]]
+    assert held and max(held) <= 3
+    assert spark.read.schema(SJ.PASSED_ITEMS).parquet(f"{state}/items").count() == 6
+
+
 def test_community_terms_stream_matches_batch(spark, data_root):
     base = os.path.join(data_root, "sf0.001")
     state = tempfile.mkdtemp(prefix="terms-state-")

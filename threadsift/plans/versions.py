@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from threadsift import workspace
+
 
 def _folder(spark: SparkSession, path: str):
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
@@ -53,3 +55,14 @@ def write(
     fs, source, path = _folder(spark, written)
     if not fs.rename(source, path(f"{root}/v={number}")):
         raise OSError(f"could not store version {number} under {root}")
+    workspace.note_written(f"{root}/v={number}")
+
+
+def retire(spark: SparkSession, root: str, keep: int = 1) -> list[int]:
+    """Remove all but the newest ``keep`` versions, as far as this process wrote them; return what is left.
+
+    Call it once nothing reads the older ones any more.
+    """
+    for number in numbers(spark, root)[:-keep]:
+        workspace.remove_written(spark, f"{root}/v={number}")
+    return numbers(spark, root)

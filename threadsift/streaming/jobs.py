@@ -139,6 +139,22 @@ def read_stream_post_index(spark: SparkSession, state_root: str) -> DataFrame:
     return stored.where(~F.col("deleted")).select(*PP.INDEX_COLUMNS)
 
 
+def compact_index(spark: SparkSession, state_root: str, kind: str) -> None:
+    """Merge the batches that an index stream has written into one, while it and its readers go on."""
+    U.merge_batches(spark, f"{state_root}/index", {R.COMMENT: COMMENT_TABLE, R.POST: POST_TABLE}[kind])
+    U.remove_merged_batches(spark, f"{state_root}/index")
+
+
+def read_both_indexes(spark: SparkSession, comments_root: str, posts_root: str) -> DataFrame:
+    """The documents of both live indexes, with their kind; fields that a kind lacks are null."""
+    comments = read_stream_comment_index(spark, comments_root).select(F.lit(R.COMMENT).alias("kind"), "*")
+    posts = read_stream_post_index(spark, posts_root).select(F.lit(R.POST).alias("kind"), "*")
+    return comments.unionByName(posts, allowMissingColumns=True).select(
+        "kind", "id", "created_utc", "local_time", "subreddit", "author", "body", "title", "url", "prediction",
+        "probability", "words",
+    )
+
+
 def community_terms_stream(
     spark: SparkSession, log_stream: DataFrame, state_root: str, buckets: int = U.DEFAULT_BUCKETS,
     available_now: bool = True,

@@ -43,6 +43,25 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return job_dir(spark, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+#: Files and folders that this process has written and may therefore remove.
+_written: set[str] = set()
+
+
+def note_written(path: str) -> None:
+    """Remember ``path`` as written by this process."""
+    _written.add(path)
+
+
+def remove_written(spark: SparkSession, path: str) -> bool:
+    """Remove ``path`` if this process wrote it; anything older is left to its owner."""
+    if path not in _written:
+        return False
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    _written.discard(path)
+    return True
+
+
 def local_path(path: str) -> str | None:
     """The local file-system path of ``path``, or None for remote stores."""
     if path.startswith("file:"):
