@@ -162,7 +162,27 @@ def test_lower_case_is_by_character(spark):
     assert row["t"] == ["istanbul", "οδοσ"]
 
 
-def test_pronoun_and_spaced_openers_are_no_entities(spark):
-    docs = spark.createDataFrame([("1", "When I moved to Rome. " + " " * 12 + "The Tiber was high")], "id string, body string")
-    lexicon = spark.createDataFrame([("when",), ("the",)], "word string")
-    assert E.lexicon_entities(docs, lexicon).first()["entities"] == ["Rome", "Tiber"]
+def test_lexicon_tags_names_within_runs():
+    lexicon = E.Lexicon(
+        {"Rome": 5, "Ankel Council": 90, "Ankel": 4, "Council": 5, "Jor Valley": 90, "Jor Valley Ankel Council": 3, "The": 9}, ["when", "the", "very", "bay", "council"]
+    )
+    cases = {
+        "When I moved to Rome. " + " " * 12 + "The Tiber was high": ["Rome", "Tiber"],
+        "we saw Jor Valley Ankel Council": ["Jor Valley", "Ankel Council"],
+        "it is VERY nice in Fen Bay VERY": ["Fen Bay"],
+        "&gt; Rome's walls\nRareword then. Rare Name too": ["Rome", "Rare Name"],
+        "I said I": [],
+        "": [],
+    }
+    assert {text: lexicon.entities(text) for text in cases} == cases
+
+
+def test_lexicon_learns_from_comments(spark):
+    texts = ["they saw Rome", "we like Rome", "the old Rome", "so they VERY saw", "it is very old", "very old", "very", "the", "the", None]
+    docs = spark.createDataFrame([(t,) for t in texts], "body string")
+    entries = {(r["entry"], r["is_name"]) for r in E.learn_lexicon(docs).collect()}
+    assert entries == {("Rome", True), ("very", False), ("old", False), ("the", False)}
+    tagged = docs.select(E.lexicon_from(E.learn_lexicon(docs)).tag(F.col("body")).alias("e"))
+    assert [r["e"] for r in tagged.collect()] == [["Rome"]] * 3 + [[]] * 7
+    plan = tagged._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Exchange" not in plan

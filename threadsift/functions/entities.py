@@ -1,21 +1,21 @@
 """Named-entity tagging and the index's rendering of entity lists.
 
-The default tagger is a rule-based substitute for a pretrained statistical
-model, declared as such: an entity is a run of capitalised words on one line,
-except that a run's first word is ignored when it opens a sentence (sentence
-openers are capitalised anyway), and the lone pronoun "I" never counts.  A
-single capitalised word elsewhere in a sentence counts.  A trailing possessive
-stays outside the span.  It is one JVM regular expression, so it runs inside
-whole-stage code generation; callers with a real model plug it in through
+The default tagger is a substitute for a pretrained statistical model, declared as
+such.  An entity is a run of capitalised words on one line.  A :class:`Lexicon`
+learned from the comments decides what capitals alone do not: it knows names, which it
+finds within longer runs (the longest name wins), and ordinary words, which are no
+names when they open a sentence or are written in capitals for emphasis.  A trailing
+possessive stays outside the span.  Callers with a real model plug it in through
 :func:`model_entities` instead.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+import re
+from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
@@ -79,66 +79,134 @@ def model_entities(
     return df.mapInPandas(tag, schema)
 
 
-# A run of capitalised words with the mark of a sentence start, if it has one; the
-# mark is removed again, so spans keep their exact text.
-_CANDIDATE_PATTERN = (
-    r"(?<![\p{L}\p{M}\p{N}_'’])" + _SENTENCE_MARK + "?" + _LEAD_WORD + r"(?:[ ]" + _CAP_WORD + r")*+"
-)
-# Words that start lower-case in running text: the lexicon's source.
+# Words that start lower-case in running text.
 _LOWER_WORD_PATTERN = r"(?<![\p{L}\p{M}\p{N}_])\p{Ll}[\p{L}\p{M}]*"
 
-
-def lexicon_from_texts(texts: DataFrame, text_col: str = "text") -> DataFrame:
-    """Distinct words that occur lower-case in ``texts``: column ``word``.
-
-    A capitalised sentence opener whose lower-case form is in the lexicon is
-    an ordinary word; one that never occurs lower-case is taken as a name.
+#: A word is ordinary, a run is a name, if this share of all comments has it in lower
+#: case, or within a sentence.  As a comment holds a limited number of words, so does
+#: the lexicon, however many comments there are.
+ORDINARY_SHARE, NAME_SHARE = 1e-4, 1e-5
+MIN_MENTIONS = 3
+#: A run of known names is a name if it has this share of its rarest part's mentions.
+CHANCE_SHARE = 0.1
+
+_UPPER = "".join(c for c in map(chr, range(0x10000)) if c.isupper())
+_LETTER = "(?:[^\\W\\d_]|[\u0300-\u036f])"
+_RUN = re.compile(f"(?<![\\w'’])[{re.escape(_UPPER)}]{_LETTER}*(?: [{re.escape(_UPPER)}]{_LETTER}*)*")
+#: What may stand between a sentence's start and its first word: quotation marks, list signs, entities.
+_OPENS = re.compile(r"(?:^|[.!?\n])(?:&\w+;|[^\w\n])*\Z")
+_LOOK_BACK = 40
+
+
+class Lexicon:
+    """Known names and ordinary words, and the tagger that goes by them."""
+
+    def __init__(self, names: Mapping[str, int], ordinary: Iterable[str]):
+        """``names`` gives the number of comments that mention each name."""
+        self.ordinary = frozenset(ordinary)
+        #: Known names by first word, each as its list of words, longest first.
+        self.names: dict[str, list[list[str]]] = {}
+        for name in sorted(names, key=lambda n: (-n.count(" "), n)):
+            words = name.split(" ")
+            if not all(w.lower() in self.ordinary for w in words):
+                self.names.setdefault(words[0], []).append(words)
+        # Two names that happen to stand side by side are no name of their own.
+        for known in self.names.values():
+            known[:] = [words for words in known if not self._by_chance(words, names)]
+
+    def _by_chance(self, words: list[str], mentions: Mapping[str, int]) -> bool:
+        """Whether known names make up a run that is rare compared with each of them."""
+        parts = self._cut(words, len(words) - 1) if len(words) > 1 else []
+        return bool(parts) and CHANCE_SHARE * min(mentions[" ".join(p)] for p in parts) > mentions[" ".join(words)]
+
+    def _name_at(self, words: list[str], at: int, longest: int) -> int:
+        """Length of the longest known name that starts at a word; 0 if none does."""
+        for name in self.names.get(words[at], ()):
+            if len(name) <= longest and words[at : at + len(name)] == name:
+                return len(name)
+        return 0
+
+    def _cut(self, words: list[str], longest: int) -> list[list[str]]:
+        """Known names in a run of words; empty unless they make up all of it."""
+        found, at = [], 0
+        while at < len(words):
+            size = self._name_at(words, at, longest)
+            if not size:
+                return []
+            found.append(words[at : at + size])
+            at += size
+        return found
+
+    def entities(self, text: str) -> list[str]:
+        """Entity spans of a text in order, repeats kept."""
+        found = []
+        for run in _RUN.finditer(text):
+            words, at, rest = run[0].split(" "), 0, []
+            opens = _OPENS.search(text, max(0, run.start() - _LOOK_BACK), run.start()) is not None
+            while at < len(words):
+                size = self._name_at(words, at, len(words))
+                if not size:
+                    rest.append((at, words[at]))
+                    at += 1
+                    continue
+                found += self._unknown(rest, opens)
+                found.append(" ".join(words[at : at + size]))
+                at, rest = at + size, []
+            found += self._unknown(rest, opens)
+        return found
+
+    def _unknown(self, words: list[tuple[int, str]], opens: bool) -> list[str]:
+        """What is left of a run between known names, without ordinary words at its ends."""
+
+        def stressed(place: int, word: str) -> bool:
+            return word == "I" or word.lower() in self.ordinary and (place == 0 or len(word) > 1 and word.isupper())
+
+        while words and stressed(*words[0]):
+            words = words[1:]
+        while words and stressed(*words[-1]):
+            words = words[:-1]
+        # A lone unknown word that opens a sentence is more often a rare word than a new name.
+        if not words or opens and len(words) == 1 and words[0][0] == 0:
+            return []
+        return [" ".join(w for _, w in words)]
+
+    def tag(self, text: Column) -> Column:
+        """Entity spans of a text column, in text order (empty for null)."""
+        from threadsift.workspace import ship_code
+
+        spark = SparkSession.active()
+        ship_code(spark)
+        shared = spark.sparkContext.broadcast(self)
+
+        @F.pandas_udf(ArrayType(StringType()))
+        def tagged(texts: pd.Series) -> pd.Series:
+            lexicon = shared.value
+            return texts.map(lambda t: lexicon.entities(t) if t else [])
+
+        return tagged(text)
+
+
+def learn_lexicon(texts: DataFrame, text_col: str = "body") -> DataFrame:
+    """The lexicon's entries as learned from ``texts``: entry, is_name, n (texts with it).
+
+    Each text counts once for a word or run, so a text that repeats itself adds no weight.
     """
-    return (
-        texts.select(F.explode(F.regexp_extract_all(F.col(text_col), F.lit(_LOWER_WORD_PATTERN), F.lit(0))).alias("word"))
-        .select(F.lower(F.col("word")).alias("word"))
-        .distinct()
-    )
+    text = F.col(text_col)
+    total = F.lit(texts.count())
 
+    def frequent(found: Column, share: float) -> DataFrame:
+        each = texts.select(F.explode(F.array_distinct(found)).alias("entry")).groupBy("entry").agg(F.count("*").alias("n"))
+        return each.where((F.col("n") >= MIN_MENTIONS) & (F.col("n") >= share * total))
 
-def lexicon_entities(docs: DataFrame, lexicon: DataFrame, id_col: str = "id", text_col: str = "body") -> DataFrame:
-    """Add ``entities``: capitalised runs, with sentence openers kept only when they are names.
+    ordinary = frequent(F.regexp_extract_all(text, F.lit(_LOWER_WORD_PATTERN), F.lit(0)), ORDINARY_SHARE)
+    names = frequent(rule_entities(text), NAME_SHARE)
+    return ordinary.withColumn("is_name", F.lit(False)).union(names.withColumn("is_name", F.lit(True)))
 
-    Candidates are extracted in text order with sentence starts marked; each
-    marked candidate's opener is looked up in ``lexicon`` (a join Spark
-    broadcasts when the lexicon is small and shuffles otherwise) and dropped
-    when it is an ordinary word.  Candidates are regrouped per id in their
-    original order; the regroup reuses the id partitioning of the input.
-    """
-    marked = _mark_sentences(F.col(text_col))
-    cands = docs.select(
-        F.col(id_col).alias("_eid"),
-        F.posexplode(F.regexp_extract_all(marked, F.lit(_CANDIDATE_PATTERN), F.lit(0))).alias("_pos", "_cand"),
-    )
-    is_opening = F.col("_cand").startswith(_SENTENCE_MARK)
-    words = F.split(F.regexp_replace(F.col("_cand"), F.lit(_SENTENCE_MARK), F.lit("")), " ")
-    cands = cands.select(
-        "_eid", "_pos", is_opening.alias("_opening"), words.alias("_words"),
-        F.lower(words[0]).alias("_opener"),
-    )
-    looked_up = cands.join(
-        lexicon.select(F.col("word").alias("_opener"), F.lit(True).alias("_common")), on="_opener", how="left"
-    )
-    span = F.when(
-        F.col("_opening") & F.col("_common").isNotNull(),
-        F.array_join(F.slice(F.col("_words"), 2, F.greatest(F.size("_words") - 1, F.lit(1))), " "),
-    ).otherwise(F.array_join(F.col("_words"), " "))
-    spans = looked_up.select("_eid", "_pos", F.when(F.size("_words") == 1, F.when(
-        F.col("_opening") & F.col("_common").isNotNull(), F.lit("")).otherwise(F.col("_words")[0])
-    ).otherwise(span).alias("_span"))
-    grouped = spans.where(~F.col("_span").isin("", "I")).groupBy("_eid").agg(
-        F.array_sort(F.collect_list(F.struct("_pos", "_span"))).alias("_found")
-    )
-    out = docs.join(grouped, docs[id_col] == grouped["_eid"], "left")
-    return out.withColumn(
-        "entities",
-        F.coalesce(F.transform(F.col("_found"), lambda s: s["_span"]), F.array().cast(ArrayType(StringType()))),
-    ).drop("_eid", "_found")
+
+def lexicon_from(entries: DataFrame) -> Lexicon:
+    """The tagger for learned entries, whose number does not grow with the comments."""
+    rows = entries.collect()
+    return Lexicon({r["entry"]: r["n"] for r in rows if r["is_name"]}, (r["entry"] for r in rows if not r["is_name"]))
 
 
 def tagging_quality(labels: DataFrame, tagged: DataFrame) -> DataFrame:

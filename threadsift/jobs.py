@@ -31,6 +31,8 @@ from threadsift.plans import comments as PC
 from threadsift.plans import delivery as PD
 from threadsift.plans import ingest as PI
 from threadsift.plans import posts as PP
+from threadsift.plans import publish as PB
+from threadsift.plans import sinks
 from threadsift.plans import versions
 from threadsift.sources import tables as S
 
@@ -98,16 +100,22 @@ def tfidf_weights(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.tfidf_weights(training_pairs(spark, base_dir))
 
 
+def _follows(spark: SparkSession, base_dir: str, name: str, *tables: str) -> str:
+    """Where a stored result of whole tables lies; tables that have changed lead to a new place."""
+    mark = workspace.content_mark(spark, *(S.table_path(base_dir, t) for t in tables))
+    return job_path(spark, base_dir, name, mark)
+
+
 def comment_model(spark: SparkSession, base_dir: str) -> M.CommentModel:
     """The saved comment classifier for these training files, fitted once if absent."""
-    path = job_path(spark, base_dir, "comment-model")
-    return M.load_or_fit(path, lambda: training_pairs(spark, base_dir))
+    path = _follows(spark, base_dir, "comment-model", S.TRAINING_TEXTS, S.TRAINING_SCORES)
+    return M.load_or_fit(spark, path, lambda: training_pairs(spark, base_dir))
 
 
-def entity_lexicon(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Words that occur lower-case in the training texts, saved once; guides entity tagging."""
-    path = job_path(spark, base_dir, "entity-lexicon")
-    return PC.load_or_build_lexicon(spark, path, lambda: S.training_texts(spark, base_dir).where(F.col("text").isNotNull()))
+def entity_lexicon(spark: SparkSession, base_dir: str) -> E.Lexicon:
+    """Names and ordinary words of the comments, learned once; guides entity tagging."""
+    path = _follows(spark, base_dir, "entity-lexicon", S.COMMENT_TOPIC)
+    return PC.load_or_build_lexicon(spark, path, S.comment_topic(spark, base_dir))
 
 
 def train_comment_model(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -157,15 +165,21 @@ def index_posts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stored_comments(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The stored comment index; built first if it is absent."""
-    stored = PC.read_comment_index(spark, job_path(spark, base_dir, "index", "comments"))
-    return index_comments(spark, base_dir) if stored is None else stored
+    """The stored comment index; built first if it is absent or what it was built from has changed."""
+    built = _follows(spark, base_dir, "comments-indexed", S.COMMENT_TOPIC, S.TRAINING_TEXTS, S.TRAINING_SCORES)
+    if not sinks.path_exists(spark, built):
+        index_comments(spark, base_dir)
+        sinks.mark_done(spark, built)
+    return PC.read_comment_index(spark, job_path(spark, base_dir, "index", "comments"))
 
 
 def stored_posts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The stored post index; built first if it is absent."""
-    stored = PP.read_post_index(spark, job_path(spark, base_dir, "index", "posts"))
-    return index_posts(spark, base_dir) if stored is None else stored
+    """The stored post index; built first if it is absent or its log has changed."""
+    built = _follows(spark, base_dir, "posts-indexed", S.POST_TOPIC)
+    if not sinks.path_exists(spark, built):
+        index_posts(spark, base_dir)
+        sinks.mark_done(spark, built)
+    return PP.read_post_index(spark, job_path(spark, base_dir, "index", "posts"))
 
 
 def post_documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -412,6 +426,16 @@ def ingest_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.select("topic", "kind", "id", "subreddit", "created_utc", "key", "value")
 
 
+def publish_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Append newly polled items to both logs; return what was appended, with its partition and offset."""
+    logs = {R.TOPIC_NAMES[R.COMMENT]: S.comment_topic(spark, base_dir), R.TOPIC_NAMES[R.POST]: S.post_topic(spark, base_dir)}
+    appended = PI.run_ingest(
+        spark, S.feed_items(spark, base_dir), S.subscriptions(spark, base_dir), S.connector_offsets(spark, base_dir),
+        job_path(spark, base_dir, "publish"), logs=logs,
+    )
+    return appended.select(*PB.RECORD_FIELDS, "partition", "offset")
+
+
 def feed_to_index(spark: SparkSession, base_dir: str) -> DataFrame:
     """Take landed polls to searchable documents: ingest, publish to the logs, index both kinds.
 
@@ -423,11 +447,12 @@ def feed_to_index(spark: SparkSession, base_dir: str) -> DataFrame:
         spark, S.feed_items(spark, base_dir), S.subscriptions(spark, base_dir), S.connector_offsets(spark, base_dir), state
     )
     quarantine = f"{state}/rejected-records"
+    comment_log = PB.as_log(published.where(F.col("kind") == R.COMMENT))
+    lexicon = PC.load_or_build_lexicon(spark, f"{state}/entity-lexicon", comment_log)
     PC.build_comment_index(
-        spark, PI.published_log(published, R.TOPIC_NAMES[R.COMMENT]), comment_model(spark, base_dir),
-        f"{state}/index/comments", quarantine, lexicon=entity_lexicon(spark, base_dir),
+        spark, comment_log, comment_model(spark, base_dir), f"{state}/index/comments", quarantine, lexicon=lexicon
     )
-    PP.build_post_index(spark, PI.published_log(published, R.TOPIC_NAMES[R.POST]), f"{state}/index/posts", quarantine)
+    PP.build_post_index(spark, PB.as_log(published.where(F.col("kind") == R.POST)), f"{state}/index/posts", quarantine)
     comments = PC.read_comment_index(spark, f"{state}/index/comments").withColumn("kind", F.lit(R.COMMENT))
     posts = PP.read_post_index(spark, f"{state}/index/posts").withColumn("kind", F.lit(R.POST))
     return comments.unionByName(posts, allowMissingColumns=True).select(

@@ -43,6 +43,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
 from threadsift.functions.text import MODEL_TERM_PATTERN, model_terms
+from threadsift.plans import sinks
 
 # Text a CSV reader takes as a missing value (case-sensitive, untrimmed).
 MISSING_VALUE_TOKENS = (
@@ -279,19 +280,19 @@ _cache: dict[str, CommentModel] = {}
 _lock = threading.Lock()
 
 
-def load_or_fit(path: str, pairs_factory) -> CommentModel:
-    """Load the saved model at ``path``; fit and save it first when absent."""
+def load_or_fit(spark: SparkSession, path: str, pairs_factory) -> CommentModel:
+    """Load the saved model at ``path``; fit and save it first when absent.
+
+    A model is marked once all of it is written, so one that a stopped run left half
+    written is fitted again, while any other trouble with reading it is reported.
+    """
     with _lock:
-        if path in _cache:
-            return _cache[path]
-        try:
-            model = CommentModel.load(path)
-        except Exception:
-            model = fit_comment_model(pairs_factory())
-            model.save(path)
-            model = CommentModel.load(path)
-        _cache[path] = model
-        return model
+        if path not in _cache:
+            if not sinks.path_exists(spark, f"{path}-complete"):
+                fit_comment_model(pairs_factory()).save(path)
+                sinks.mark_done(spark, f"{path}-complete")
+            _cache[path] = CommentModel.load(path)
+        return _cache[path]
 
 
 def model_fingerprint(*parts: str) -> str:

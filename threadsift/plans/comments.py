@@ -91,39 +91,40 @@ def comment_documents(
     )
 
 
-def add_entities(docs: DataFrame, tagger=None, lexicon: DataFrame | None = None) -> DataFrame:
+def add_entities(docs: DataFrame, tagger=None, lexicon: E.Lexicon | None = None) -> DataFrame:
     """Add ``entities`` (spans in text order) and ``words`` (their rendering).
 
-    With ``tagger`` a caller's model tags the bodies; with ``lexicon`` the
-    rule tagger keeps sentence openers that never occur lower-case; with
-    neither, sentence openers are always dropped.
+    With ``tagger`` a caller's model tags the bodies; with ``lexicon`` its
+    names and ordinary words guide the rules; with neither, capitals alone do, and
+    sentence openers are always dropped.
     """
     if tagger is not None:
         tagged = E.model_entities(docs, "body", tagger)
     elif lexicon is not None:
-        tagged = E.lexicon_entities(docs, lexicon)
+        tagged = docs.withColumn("entities", lexicon.tag(F.col("body")))
     else:
         tagged = docs.withColumn("entities", E.rule_entities(F.col("body")))
     return tagged.withColumn("words", E.render_entities(F.col("entities")))
 
 
-def enrich_comments(docs: DataFrame, model: CommentModel, tagger=None, lexicon: DataFrame | None = None) -> DataFrame:
+def enrich_comments(docs: DataFrame, model: CommentModel, tagger=None, lexicon: E.Lexicon | None = None) -> DataFrame:
     """Score and tag comment documents; keeps every input column."""
     return add_entities(model.score(docs, "body"), tagger, lexicon)
 
 
 def comment_index(
-    log: DataFrame, model: CommentModel, zone: str = T.DISPLAY_ZONE, tagger=None, lexicon: DataFrame | None = None
+    log: DataFrame, model: CommentModel, zone: str = T.DISPLAY_ZONE, tagger=None, lexicon: E.Lexicon | None = None
 ) -> DataFrame:
     """The comment index rows (contract columns only)."""
     return enrich_comments(comment_documents(log, zone), model, tagger, lexicon).select(*INDEX_COLUMNS)
 
 
-def load_or_build_lexicon(spark: SparkSession, path: str, texts_factory) -> DataFrame:
-    """The saved entity lexicon at ``path``; built from training texts and saved first when absent."""
+def load_or_build_lexicon(spark: SparkSession, path: str, log: DataFrame) -> E.Lexicon:
+    """The saved entity lexicon at ``path``; learned from a log's comments and saved first when absent."""
     if not sinks.path_exists(spark, f"{path}/_SUCCESS"):
-        E.lexicon_from_texts(texts_factory()).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+        bodies = comment_documents(log, fields=["body"]).select("body")
+        E.learn_lexicon(bodies).write.mode("overwrite").parquet(path)
+    return E.lexicon_from(spark.read.parquet(path))
 
 
 def index_rows(enriched: DataFrame) -> DataFrame:
@@ -150,7 +151,7 @@ def build_comment_index(
     strict: bool = False,
     zone: str = T.DISPLAY_ZONE,
     tagger=None,
-    lexicon: DataFrame | None = None,
+    lexicon: E.Lexicon | None = None,
 ) -> None:
     """Rebuild the comment index and its quarantine table from the whole log.
 

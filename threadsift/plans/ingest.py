@@ -2,9 +2,9 @@
 
 Offsets are read once, when the job starts, and pinned; every batch is judged
 against that snapshot, never against offsets this run has written (as a
-restarted connector does).  Records are appended to one folder per topic
-after removing any (kind, id) the topic already holds, so a rerun or a retry
-after a crash adds nothing twice.  Only once records are committed are the
+restarted connector does).  Records are appended to their topic's log
+(:mod:`threadsift.plans.publish`) unless it holds their id already, so a rerun or a
+retry after a crash adds nothing twice.  Only once records are committed are the
 stored offsets advanced, by writing a complete new version of the offsets
 table; readers take the newest complete version, so they never see a
 half-written table.
@@ -13,13 +13,15 @@ half-written table.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from threadsift.operators import feed as FD
-from threadsift.plans import sinks, versions
+from threadsift.operators import records as R
+from threadsift.plans import publish, versions
 
 OFFSETS_SCHEMA = StructType(
     [
@@ -29,18 +31,6 @@ OFFSETS_SCHEMA = StructType(
     ]
 )
 
-TOPIC_SCHEMA = StructType(
-    [
-        StructField("topic", StringType()),
-        StructField("kind", StringType()),
-        StructField("id", StringType()),
-        StructField("subreddit", StringType()),
-        StructField("created_utc", LongType()),
-        StructField("key", StringType()),
-        StructField("value", StringType()),
-    ]
-)
-
 FEED_QUARANTINE_SCHEMA = StructType(
     [
         StructField("poll_id", LongType()),
@@ -73,19 +63,18 @@ def snapshot(spark: SparkSession, offsets: DataFrame, run_dir: str) -> DataFrame
     return spark.read.schema(OFFSETS_SCHEMA).parquet(run_dir)
 
 
-def append_new_records(spark: SparkSession, records: DataFrame, topic_root: str, staged_dir: str) -> DataFrame:
-    """Append records whose (kind, id) the topic folder lacks; return what was appended.
+def publish_all(
+    spark: SparkSession, records: DataFrame, state_root: str, logs: Mapping[str, DataFrame] | None = None
+) -> None:
+    """Append records to their topics' logs; ``logs`` are what the topics held before the first run."""
+    for topic in R.TOPIC_NAMES.values():
+        publish.publish(spark, records, f"{state_root}/topics", topic, (logs or {}).get(topic))
 
-    The new records are first materialised in ``staged_dir`` so the topic
-    folder is never read and written by the same plan.
-    """
-    sinks.ensure_table(spark, topic_root, TOPIC_SCHEMA, ["topic"])
-    existing = spark.read.schema(TOPIC_SCHEMA).parquet(topic_root).select("kind", "id")
-    new = records.join(existing, on=["kind", "id"], how="left_anti")
-    new.select(*[f.name for f in TOPIC_SCHEMA.fields]).write.mode("overwrite").parquet(staged_dir)
-    staged = spark.read.schema(TOPIC_SCHEMA).parquet(staged_dir)
-    staged.write.mode("append").partitionBy("topic").parquet(topic_root)
-    return staged
+
+def published_records(spark: SparkSession, state_root: str) -> DataFrame:
+    """Everything published to both topics, with its place in the log."""
+    comments, posts = (publish.published(spark, f"{state_root}/topics", topic) for topic in R.TOPIC_NAMES.values())
+    return comments.unionByName(posts)
 
 
 def write_topic_kafka(records: DataFrame, bootstrap_servers: str) -> None:
@@ -110,13 +99,13 @@ def run_ingest(
     initial_offsets: DataFrame,
     state_root: str,
     inclusive: bool = False,
+    logs: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
-    """One ingest run over a landed feed; returns the topic folder's records.
+    """One ingest run over a landed feed; returns all published records with their places.
 
     ``state_root`` holds ``topics/`` (one folder per topic), ``offsets/``
     (versioned stored offsets), ``quarantine/`` and run snapshots.
     """
-    topic_root = f"{state_root}/topics"
     offsets_root = f"{state_root}/offsets"
     run_id = uuid.uuid4().hex[:12]
     pinned = snapshot(spark, read_offsets(spark, offsets_root, initial_offsets), f"{state_root}/runs/{run_id}/offsets")
@@ -126,22 +115,7 @@ def run_ingest(
     )
     rejected.write.mode("overwrite").parquet(f"{state_root}/quarantine")
     records = FD.ingest_records(parsed, subscriptions, pinned, inclusive)
-    append_new_records(spark, records, topic_root, f"{state_root}/runs/{run_id}/records")
+    publish_all(spark, records, state_root, logs)
     # All of the run's records count, also those that an interrupted run had appended before.
     write_offsets(spark, offsets_root, FD.advance_offsets(pinned, records))
-    return spark.read.schema(TOPIC_SCHEMA).parquet(topic_root)
-
-
-def published_log(records: DataFrame, topic: str) -> DataFrame:
-    """One topic's published records with the columns of a log, for the index builds.
-
-    The topic folder keeps each item once, so any numbering serves as offsets.
-    """
-    return records.where(F.col("topic") == topic).select(
-        F.col("key").cast("binary").alias("key"),
-        F.col("value").cast("binary").alias("value"),
-        "topic",
-        F.lit(0).alias("partition"),
-        F.monotonically_increasing_id().alias("offset"),
-        F.lit(None).cast("timestamp").alias("timestamp"),
-    )
+    return published_records(spark, state_root)

@@ -29,6 +29,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return _exists(spark, path)
 
 
+def mark_done(spark: SparkSession, path: str) -> None:
+    """Leave an empty file at ``path``."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(p).close()
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder on its file system."""
     p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

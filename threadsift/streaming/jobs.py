@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from threadsift import jobs as batch_jobs
+from threadsift.functions import entities as E
 from threadsift.functions import timefuncs as T
 from threadsift.operators import analytics as A
 from threadsift.operators import feed as FD
@@ -92,7 +93,7 @@ def comment_index_stream(
     state_root: str,
     buckets: int = U.DEFAULT_BUCKETS,
     available_now: bool = True,
-    lexicon: DataFrame | None = None,
+    lexicon: E.Lexicon | None = None,
     interval: str = COMMENT_INTERVAL,
 ):
     """Keep the comment index current from a comments-log stream (upsert by id)."""
@@ -250,13 +251,12 @@ def ingest_stream(
 
     The offsets snapshot is taken once, when the stream first starts, and
     kept in the state folder; restarts reuse it.  Each batch appends only
-    records whose (kind, id) the topic folder lacks, then writes a new
+    records whose id their topic lacks, then writes a new
     version of the stored offsets.
     """
     snapshot = f"{state_root}/offsets-snapshot"
     versions.write(spark, snapshot, PI.read_offsets(spark, f"{state_root}/offsets", initial_offsets), 1)
     pinned = versions.read(spark, snapshot, PI.OFFSETS_SCHEMA)
-    topic_root = f"{state_root}/topics"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
@@ -266,7 +266,7 @@ def ingest_stream(
             "poll_id", F.col("position").cast("bigint").alias("position"), "kind", "line", "reason"
         ).write.mode("overwrite").parquet(f"{state_root}/quarantine/batch_id={batch_id}")
         records = FD.ingest_records(parsed, subscriptions, pinned)
-        PI.append_new_records(spark, records, topic_root, f"{state_root}/runs/batch-{batch_id}")
+        PI.publish_all(spark, records, state_root)
         stored = PI.read_offsets(spark, f"{state_root}/offsets", pinned)
         # All of the batch's records count, also those that an interrupted run had appended before.
         PI.write_offsets(spark, f"{state_root}/offsets", FD.advance_offsets(stored, records))
@@ -330,7 +330,7 @@ def stream_ingest_feed(spark: SparkSession, base_dir: str) -> DataFrame:
         S.connector_offsets(spark, base_dir),
         state,
     )
-    return spark.read.schema(PI.TOPIC_SCHEMA).parquet(f"{state}/topics").select(
+    return PI.published_records(spark, state).select(
         "topic", "kind", "id", "subreddit", "created_utc", "key", "value"
     )
 

@@ -116,12 +116,37 @@ def read_latest(
     """
     stored = _all_versions(spark, table_path, schema, before)
     if ids is not None:
-        # At most one small integer per bucket.
-        held = [r[0] for r in ids.select("bucket").distinct().collect()]
-        stored = stored.where(F.col("bucket").isin(held)).join(ids.select("id").distinct(), "id", "left_semi")
+        stored = _in_buckets_of(stored, ids).join(ids.select("id").distinct(), "id", "left_semi")
     return _newest(stored, schema)
 
 
+def _in_buckets_of(stored: DataFrame, ids: DataFrame) -> DataFrame:
+    """The part of a table that can hold the given ids; other buckets are not read."""
+    held = [r[0] for r in ids.select("bucket").distinct().collect()]  # at most one small integer per bucket
+    return stored.where(F.col("bucket").isin(held))
+
+
+def read_all(spark: SparkSession, table_path: str, schema: StructType) -> DataFrame:
+    """All rows of a table whose ids are written once only, so no versions need comparing."""
+    return _all_versions(spark, table_path, schema)
+
+
+def known_ids(spark: SparkSession, table_path: str, schema: StructType, ids: DataFrame) -> DataFrame:
+    """Ids in the buckets of the given ones, for a table whose ids are written once only."""
+    return _in_buckets_of(_all_versions(spark, table_path, schema), ids).select("id")
+
+
+def last_merged(spark: SparkSession, table_path: str) -> int | None:
+    """The last batch that the merged table holds; None before the first merge."""
+    known = stored_versions.numbers(spark, _merged(table_path))
+    return known[-1] if known else None
+
+
+def next_batch(spark: SparkSession, table_path: str) -> int:
+    """The number after all batches that were ever written."""
+    return max([-1, *stored_versions.numbers(spark, _merged(table_path)), *batch_numbers(spark, table_path)]) + 1
+
+
 # ---------------------------------------------------------------- merging
 
 

@@ -9,6 +9,7 @@ to every executor.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -43,6 +44,19 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return job_dir(spark, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def content_mark(spark: SparkSession, *paths: str) -> str:
+    """A short mark of the files under ``paths``: it changes when one is added, replaced or removed."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    found = []
+    for path in paths:
+        place = jvm.org.apache.hadoop.fs.Path(path)
+        files = place.getFileSystem(conf).listFiles(place, True)
+        while files.hasNext():
+            status = files.next()
+            found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()[:16]
+
+
 #: Files and folders that this process has written and may therefore remove.
 _written: set[str] = set()
 
