@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import heapq
 import math
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -154,7 +155,7 @@ def usable(vector: Column) -> Column:
 def _search_shards(batches: Iterator[pa.RecordBatch], k: int, breadth: int) -> Iterator[pa.RecordBatch]:
     """Rows arrive by shard, its vectors before the queries; only one shard is held at a time."""
     schema = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
-    current, graph = None, None
+    current, graph, held = None, None, Counter()
     ids: list[np.ndarray] = []
     vectors: list[np.ndarray] = []
     for batch in batches:
@@ -176,9 +177,11 @@ def _search_shards(batches: Iterator[pa.RecordBatch], k: int, breadth: int) -> I
                 continue
             if graph is None:
                 graph = SmallWorldGraph(np.concatenate(ids), np.concatenate(vectors))
+                held = Counter(np.concatenate(ids).tolist())
             hits = []
             for query_id, query in zip(names[begin:end], values):
-                near, distance = graph.search(query, k + 1, breadth)
+                own_rows = held[int(query_id)]
+                near, distance = graph.search(query, k + own_rows, max(breadth, k + own_rows))
                 own = near == query_id
                 near, distance = near[~own][:k], distance[~own][:k]
                 hits.append((np.full(len(near), query_id), near, distance))

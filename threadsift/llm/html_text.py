@@ -23,9 +23,10 @@ from threadsift.workspace import ship_code
 
 #: Elements that never hold main text.
 SKIPPED = frozenset(
-    "head title script style noscript template nav footer aside form button select textarea "
-    "iframe object svg canvas audio video menu dialog".split()
+    "head title script style noscript template button select textarea iframe object svg canvas audio video menu dialog".split()
 )
+#: Elements beside the main text; if never closed, they may hold it by mistake.
+BESIDE = frozenset("nav footer aside".split())
 #: Words in a class, id or role that name boilerplate.
 BOILERPLATE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|sidebar|complementary|"
@@ -59,6 +60,7 @@ class _Element:
     number: int
     hidden: bool
     named: bool
+    quiet: bool = False  # a named part of a line: alone it makes no line of text
 
 
 @dataclass
@@ -70,6 +72,8 @@ class _Page(HTMLParser):
         self.open: list[_Element] = []
         self.parts: list[str] = []
         self.tags = self.elements = 0
+        self.beside: set[int] = set()  # closed elements that hold no main text
+        self.speaks = False  # whether the line has text outside quiet parts
         self.articles: dict[int, str] = {}  # article and main elements, by number
         self.wrappers: set[int] = set()  # elements around the first of them
 
@@ -81,10 +85,10 @@ class _Page(HTMLParser):
             self.tags = 0
             return
         text = " ".join("".join(self.parts).split())
-        if text:
+        if text and self.speaks:
             path = tuple(e.number for e in self.open if e.tag not in INLINE | LINE_LEVEL | PARTS)
             self.lines.append(Line(text, max(1, self.tags), path, tuple(e.number for e in self.open if e.named)))
-        self.parts, self.tags = [], 0
+        self.parts, self.tags, self.speaks = [], 0, False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
@@ -103,18 +107,21 @@ class _Page(HTMLParser):
         hidden = tag in SKIPPED or bool(self.open and self.open[-1].hidden)
         if tag == "header" and not hidden:
             hidden = not any(e.tag in ("article", "main") for e in self.open)
-        boilerplate = False
+        boilerplate = tag == "form" or tag in BESIDE
+        quiet = tag in INLINE and bool(self.open and self.open[-1].quiet)
         if attrs and not hidden:
             named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
             hidden = any(k == "hidden" or (k == "aria-hidden" and v == "true") for k, v in attrs)
-            boilerplate = tag not in ("html", "body", "article", "main") and bool(BOILERPLATE.search(named))
-            hidden = hidden or (boilerplate and tag in INLINE)
+            if tag in INLINE:
+                quiet = quiet or bool(BOILERPLATE.search(named))
+            elif tag not in ("html", "body", "article", "main"):
+                boilerplate = boilerplate or bool(BOILERPLATE.search(named))
         self.elements += 1
         if tag in ("article", "main"):
             if not self.articles and not hidden:
                 self.wrappers.update(e.number for e in self.open)
             self.articles[self.elements] = tag
-        self.open.append(_Element(tag, self.elements, hidden, boilerplate))
+        self.open.append(_Element(tag, self.elements, hidden, boilerplate, quiet))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
@@ -125,6 +132,8 @@ class _Page(HTMLParser):
     def _close(self, tag: str) -> None:
         for at in range(len(self.open) - 1, -1, -1):
             if self.open[at].tag == tag:
+                if tag in BESIDE:
+                    self.beside.add(self.open[at].number)
                 del self.open[at:]
                 return
             if tag in INLINE and self.open[at].tag not in INLINE:
@@ -133,6 +142,7 @@ class _Page(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not (self.open and self.open[-1].hidden):
             self.parts.append(data)
+            self.speaks = self.speaks or not (self.open and self.open[-1].quiet or data.isspace())
 
 
 def content_lines(ratios: np.ndarray, sigma: float = 1.0) -> np.ndarray:
@@ -156,8 +166,8 @@ def content_lines(ratios: np.ndarray, sigma: float = 1.0) -> np.ndarray:
 def _without_boilerplate(page: _Page, sigma: float) -> list[Line]:
     """The lines outside elements that are named as boilerplate.
 
-    A name may also describe the layout around the text ("has-sidebar").  Such an
-    element holds the page's first article or, on a page without articles, nearly
+    A name may also describe the layout around the text ("has-sidebar"), and a form or
+    an unclosed menu may be wrapped around it.  Such an element holds the page's first article or, on a page without articles, nearly
     all lines with a high ratio, and is no boilerplate.
     """
     lines, wrappers = page.lines, page.wrappers
@@ -168,25 +178,34 @@ def _without_boilerplate(page: _Page, sigma: float) -> list[Line]:
         for line, size in zip(lines, sizes):
             for element in line.named:
                 held[element] = held.get(element, 0.0) + size
-        wrappers = {e for e, size in held.items() if size >= 0.9 * sizes.sum()}
+        wrappers = {e for e, size in held.items() if size >= 0.9 * sizes.sum()} - page.beside
     return [line for line in lines if wrappers.issuperset(line.named)]
 
 
-def _region(lines: list[Line], sizes: np.ndarray, chosen: np.ndarray, articles: dict[int, str]) -> int | None:
-    """The element whose lines are the main text; None for the whole page."""
+def _region(lines: list[Line], sizes: np.ndarray, chosen: np.ndarray, articles: dict[int, str]) -> set[int]:
+    """The elements whose lines are the main text; none for the whole page."""
     held: dict[int, float] = {}  # chosen text by element around it
+    outermost: dict[int, float] = {}  # and by outermost article
     for line, size, on in zip(lines, sizes, chosen):
         if on:
             for element in line.path:
                 held[element] = held.get(element, 0.0) + size
+            article = next((e for e in line.path if articles.get(e) == "article"), None)
+            if article is not None:
+                outermost[article] = outermost.get(article, 0.0) + size
     total = sizes[chosen].sum()
     core = max((e for e, size in held.items() if size >= 0.9 * total), default=None)
     around = next((line.path[: line.path.index(core) + 1] for line in lines if core in line.path), ())
-    for tag in ("article", "main"):
-        for element in around:
-            if articles.get(element) == tag:
-                return element
-    return max((e for e, size in held.items() if size >= total), default=None)
+    for element in around:
+        if articles.get(element) == "article":
+            return {element}
+    if sum(outermost.values()) >= 0.9 * total:  # several articles of like weight
+        return {e for e, size in outermost.items() if 2 * size >= max(outermost.values())}
+    for element in around:
+        if articles.get(element) == "main":
+            return {element}
+    whole = max((e for e, size in held.items() if size >= total), default=None)
+    return set() if whole is None else {whole}
 
 
 def main_text(html: str, sigma: float = 1.0) -> str:
@@ -201,13 +220,15 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     sizes = np.array([len(line.text) for line in lines], dtype=np.float64)
     chosen = content_lines(sizes / [line.tags for line in lines], sigma)
     region = _region(lines, sizes, chosen, page.articles)
-    return "\n".join(line.text for line in lines if region is None or region in line.path)
+    return "\n".join(line.text for line in lines if not region or region.intersection(line.path))
 
 
 def extract_text(pages: DataFrame, html_col: str = "html", sigma: float = 1.0) -> DataFrame:
     """One row per page: ``page`` (the input row) and ``text``.
 
-    A null or empty page, and one without main text, gives the empty string.
+    A null or empty page, and one without main text, gives the empty string.  Pages of
+    any length are read whole, repeated rows are all kept, and the input's columns stay
+    inside ``page``, so no name can clash.
     """
     ship_code(pages.sparkSession)
 

@@ -358,11 +358,13 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, text_col: str = "text"
 def drop_repeats(docs: DataFrame, length: int = LENGTH, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
     """The documents with repeated passages taken out of their text, columns unchanged.
 
-    Characters of which only some bytes remain are dropped, as are replacement
-    characters.  A null text stays null.
+    Characters of which only some bytes remain are dropped.  A null text stays null.
     """
     marked = docs.withColumn("_null_text", docs[text_col].isNull())
     cleaned = remove_repeats(marked, length, text_col, id_col)
-    whole = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\N{REPLACEMENT CHARACTER}"))
-    text = F.when(~F.col("doc._null_text"), whole)
+    # Bytes of cut characters become replacement characters and go; those of the text itself are kept aside.
+    broken, aside = F.lit("\N{REPLACEMENT CHARACTER}"), F.lit("\uffff\ufffe\uffff")
+    bytes_left = F.col("kept").cast("string")
+    mended = F.replace(F.replace(F.make_valid_utf8(F.replace(bytes_left, broken, aside)), broken), aside, broken)
+    text = F.when(~F.col("doc._null_text"), F.when(F.col("n_removed") == 0, bytes_left).otherwise(mended))
     return cleaned.select(*[(text.alias(c) if c == text_col else F.col(f"doc.`{c}`")) for c in docs.columns])

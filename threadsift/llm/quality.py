@@ -37,14 +37,18 @@ class Rule:
     per: str
     low: float | None = None
     high: float | None = None
+    languages: frozenset[str] | None = None  # None: texts of every language
 
 
+#: The languages of the stop words.
+LISTED = frozenset(("en", "de", "fr", "es"))
+
 RULES: tuple[Rule, ...] = (
     Rule("n_words", "1", low=20),
     Rule("n_repeat_words", "n_words", high=0.3),
     Rule("word_chars", "n_words", low=2.5, high=14),
     Rule("n_symbols", "n_words", high=0.1),
-    Rule("n_stop_words", "n_words", low=0.04),
+    Rule("n_stop_words", "n_words", low=0.04, languages=LISTED),
     Rule("n_dup_lines", "n_lines", high=0.5),
 )
 
@@ -109,19 +113,26 @@ def measures(text: Column, window: int = REPEAT_WINDOW) -> Column:
     )
 
 
-def verdict(counts: Column, rules: Sequence[Rule] = RULES) -> Column:
-    """True where every rule holds for a ``measures`` struct."""
+def verdict(counts: Column, rules: Sequence[Rule] = RULES, language: Column | None = None) -> Column:
+    """True where every rule holds for a ``measures`` struct.
+
+    A rule for certain languages passes texts whose ``language`` is known to be another.
+    """
     kept = F.lit(True)
     for r in rules:
         per = F.lit(1) if r.per == "1" else counts[r.per]
+        holds = F.lit(True)
         if r.low is not None:
-            kept = kept & (counts[r.measure] >= F.lit(r.low) * per)
+            holds = holds & (counts[r.measure] >= F.lit(r.low) * per)
         if r.high is not None:
-            kept = kept & (counts[r.measure] <= F.lit(r.high) * per)
+            holds = holds & (counts[r.measure] <= F.lit(r.high) * per)
+        if r.languages is not None and language is not None:
+            holds = holds | F.coalesce(~F.lower(language).isin(*r.languages), F.lit(False))
+        kept = kept & holds
     return kept
 
 
-def measure_quality(docs: DataFrame, text_col: str = "text", rules: Sequence[Rule] = RULES) -> DataFrame:
+def measure_quality(docs: DataFrame, text_col: str = "text", rules: Sequence[Rule] = RULES, lang_col: str = "lang") -> DataFrame:
     """One row per document: ``doc`` (the whole input row), ``counts`` and ``kept``.
 
     A null or empty text has zero words and is not kept under the default rules.
@@ -129,9 +140,11 @@ def measure_quality(docs: DataFrame, text_col: str = "text", rules: Sequence[Rul
     so no column name can clash.
     """
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), measures(docs[text_col]).alias("counts"))
-    return rows.withColumn("kept", verdict(F.col("counts"), rules))
+    language = F.col(f"doc.`{lang_col}`") if lang_col in docs.columns else None
+    return rows.withColumn("kept", verdict(F.col("counts"), rules, language))
 
 
-def filter_quality(docs: DataFrame, text_col: str = "text", rules: Sequence[Rule] = RULES) -> DataFrame:
+def filter_quality(docs: DataFrame, text_col: str = "text", rules: Sequence[Rule] = RULES, lang_col: str = "lang") -> DataFrame:
     """The documents that pass every rule, with their columns unchanged."""
-    return docs.where(let(measures(docs[text_col]), lambda counts: verdict(counts, rules)))
+    language = docs[lang_col] if lang_col in docs.columns else None
+    return docs.where(let(measures(docs[text_col]), lambda counts: verdict(counts, rules, language)))

@@ -39,8 +39,8 @@ def sort_suffixes(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray
     the suffixes equal in them begin, by position.
     """
     n, step = len(text), 4
-    padded = np.concatenate([text, np.zeros(step, dtype=np.uint8)]).astype(np.int64)
-    order, new = _order((padded[:n] << 8) | padded[1 : n + 1], (padded[2 : n + 2] << 8) | padded[3 : n + 3])
+    padded = np.concatenate([text, np.zeros(step, dtype=text.dtype)]).astype(np.int64)
+    order, new = _order((padded[:n] << 9) | padded[1 : n + 1], (padded[2 : n + 2] << 9) | padded[3 : n + 3])
     rows = np.arange(n)
     start = np.maximum.accumulate(np.where(new, rows, 0))
     rank = np.empty(n, dtype=np.int64)  # the first row of the suffixes not yet told apart
@@ -65,22 +65,42 @@ def sort_suffixes(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray
         step *= 2
 
 
+class _Stretches:
+    """Rows cut into stretches: one bit a row, and the number of stretches begun before every 64 rows."""
+
+    def __init__(self, starts: np.ndarray, n: int):
+        marks = np.zeros(n // 64 * 64 + 64, dtype=np.uint8)
+        marks[starts] = 1
+        self.bits = np.packbits(marks, bitorder="little").view("<u8")
+        self.before = np.concatenate([[0], np.cumsum(np.bitwise_count(self.bits), dtype=np.int64)[:-1]])
+
+    def of(self, rows: np.ndarray) -> np.ndarray:
+        """The number of the stretch that each row is in."""
+        word = rows >> 6
+        upto = self.bits[word] << (63 - (rows & 63)).astype(np.uint64)
+        return self.before[word] + np.bitwise_count(upto) - 1
+
+
 class RunIndex:
-    """``text`` holds the strings, each closed by a zero byte; ``ends`` are the places of those zeros."""
+    """``text`` holds the strings, each closed by one more byte; ``ends`` are the places of those."""
 
     def __init__(self, text: np.ndarray, ends: np.ndarray, owners: np.ndarray, length: int):
         if length < 4:
             raise ValueError("windows have at least 4 bytes")
         n = len(text)
         self.length, self.ends = length, ends
+        text = text.astype(np.int16) + 2  # one marks ends alone, whatever bytes the strings hold
+        text[ends] = 1
         order, row, width, shared = sort_suffixes(text, length)
         before = text[order - 1]
         edge = np.concatenate([[0], np.flatnonzero(before[1:] != before[:-1]) + 1])
-        self.run_start = edge
+        self.runs = _Stretches(edge, n)
         heads, sizes = before[edge], np.diff(np.append(edge, n))
         by_byte = np.argsort(heads, kind="stable")
-        self.run_to = np.empty(len(edge), dtype=np.int64)  # where the suffixes one byte longer begin
-        self.run_to[by_byte] = np.concatenate([[0], np.cumsum(sizes[by_byte])[:-1]])
+        # How far a run's rows are from those of the suffixes that are one byte longer.
+        self.step = np.empty(len(edge), dtype=np.int64)
+        self.step[by_byte] = np.concatenate([[0], np.cumsum(sizes[by_byte])[:-1]])
+        self.step -= edge
         self.end_rows = row[ends]
 
         # Neighbours share ``length`` bytes if their first and their last ``width`` of these are equal.
@@ -88,23 +108,21 @@ class RunIndex:
         whole = order + length <= ends[string]
         early, late = shared[order], shared[np.minimum(order + length - width, n - 1)]
         same = (early[1:] == early[:-1]) & (late[1:] == late[:-1]) & whole[1:] & whole[:-1]
-        self.sample_start = np.concatenate([[0], np.flatnonzero(~same) + 1])
-        self.sample_owner = np.minimum.reduceat(owners[string], self.sample_start)
+        sampled = np.concatenate([[0], np.flatnonzero(~same) + 1])
+        self.samples = _Stretches(sampled, n)
+        self.sample_owner = np.minimum.reduceat(owners[string], sampled)
 
     def first_owners(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(string, window start, first owner) of every window, by streaming all strings backwards."""
-        n = int(self.ends[-1]) + 1 if len(self.ends) else 0
-        # The runs are spread out over the rows once, as every row is about to be visited.
-        longer = np.repeat(self.run_to - self.run_start, np.diff(np.append(self.run_start, n))) + np.arange(n)
-        owner = np.repeat(self.sample_owner, np.diff(np.append(self.sample_start, n)))
         sizes = np.diff(np.concatenate([[-1], self.ends])) - 1
         strings, rows = np.arange(len(sizes)), self.end_rows
         found = []
         for back in range(1, int(sizes.max(initial=0)) + 1):
             live = sizes[strings] >= back
-            strings, rows = strings[live], longer[rows[live]]
+            strings, rows = strings[live], rows[live]
+            rows = rows + self.step[self.runs.of(rows)]
             if back >= self.length:
-                found.append((strings, sizes[strings] - back, owner[rows]))
+                found.append((strings, sizes[strings] - back, self.sample_owner[self.samples.of(rows)]))
         if not found:
             return tuple(np.empty(0, dtype=np.int64) for _ in range(3))
         return tuple(np.concatenate(part) for part in zip(*found))

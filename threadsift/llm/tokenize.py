@@ -57,21 +57,22 @@ class ByteTokenizer(dict):
             bytes(byte_of[c] for c in piece): i for piece, i in model["vocab"].items() if piece not in special
         }
         self._encoding = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
-        self._marks = tuple(special)
+        self._special = {mark: array("I", [i]).tobytes() for mark, i in special.items()}
+        marks = "|".join(map(re.escape, sorted(special, key=len, reverse=True)))
+        self._marks = re.compile(f"({marks})" if marks else "(?!)")
 
     def __missing__(self, unit: str) -> bytes:
-        if any(mark in unit for mark in self._marks):
-            ids = self._encoding.encode(unit, allowed_special="all")
-        else:
-            ids = self._encoding.encode_ordinary(unit)
-        packed = array("I", ids).tobytes()
+        packed = array("I", self._encoding.encode_ordinary(unit)).tobytes()
         if len(self) < REMEMBERED:
             self[unit] = packed
         return packed
 
     def ids(self, text: str) -> bytes:
-        """The text's token ids, four bytes each."""
-        return b"".join(map(self.__getitem__, UNITS.findall(text)))
+        """The text's token ids, four bytes each.  Special strings are cut out first, as the library does."""
+        if not self._marks.search(text):
+            return b"".join(map(self.__getitem__, UNITS.findall(text)))
+        parts = self._marks.split(text)
+        return b"".join(self._special[part] if i % 2 else self.ids(part) for i, part in enumerate(parts) if part)
 
 
 @lru_cache(maxsize=2)

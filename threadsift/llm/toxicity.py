@@ -187,7 +187,7 @@ def _beginnings(text: str) -> set[str]:
     return {w[:n] for w in words for n in range(SHORTEST, min(LONGEST, len(w)) + 1)}
 
 
-def _learn_terms(labelled: DataFrame, max_terms: int, min_share: float, min_odds: float) -> list[str]:
+def _learn_terms(labelled: DataFrame, max_terms: int, min_odds: float) -> list[str]:
     """Word beginnings that mark toxic documents, as long as they can be without losing documents."""
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -208,7 +208,7 @@ def _learn_terms(labelled: DataFrame, max_terms: int, min_share: float, min_odds
     found = (
         counts.groupBy("term")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .where(F.col("toxic") >= max(by_chance, min_share * n_toxic))
+        .where(F.col("toxic") >= by_chance)
         .withColumn("odds", odds)
         .where(F.col("odds") >= min_odds)
         .orderBy(F.desc("toxic"), F.desc("odds"), "term")
@@ -249,14 +249,12 @@ def train_toxicity(
     label_col: str = "toxic",
     max_documents: int = 20_000,
     max_terms: int = 500,
-    min_share: float = 0.01,
     min_odds: float = 3.0,
 ) -> ToxicityModel:
     """Learn lexicon and weights from at most ``max_documents`` labelled documents, drawn by hash.
 
     Copies of a text count once, or their rare words would pass for terms.  A
-    term has to occur in ``min_share`` of the toxic documents, and in more than
-    would do by chance.
+    term has to occur in more toxic documents than would hold it by chance.
     Labels other than 0 and 1 are ignored.  Without labels of both kinds the
     lexicon is empty and every text gets the share of toxic labels as its score.
     """
@@ -272,7 +270,7 @@ def train_toxicity(
     once = drawn_texts.groupBy("signature").agg(F.min(F.struct("_id", "label", "text")).alias("one"))
     labelled = once.select("one.text", "one.label").persist()
     try:
-        terms = _learn_terms(labelled, max_terms, min_share, min_odds)
+        terms = _learn_terms(labelled, max_terms, min_odds)
         blank = ToxicityModel(terms, [0.0] * (len(FEATURES) + 1))
 
         def measure(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
