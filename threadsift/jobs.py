@@ -25,6 +25,7 @@ from threadsift.operators import feed as FD
 from threadsift.operators import logs as L
 from threadsift.operators import model as M
 from threadsift.operators import records as R
+from threadsift.operators import replies as RT
 from threadsift.operators import search as SE
 from threadsift.operators import textindex as TI
 from threadsift.plans import comments as PC
@@ -359,6 +360,11 @@ def thread_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     return CO.thread_activity(comments, post_documents_frame(spark, base_dir, ["title", "subreddit"]))
 
 
+def reply_trees(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every comment's place in its tree of replies: parent, root, depth, and the comments below it."""
+    return RT.reply_trees(comment_documents(spark, base_dir, ["parent_id"]))
+
+
 def related_communities(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten communities that share most comment authors with each community."""
     return CO.related_communities(comment_documents(spark, base_dir, ["subreddit", "author"]))

@@ -15,7 +15,27 @@ from threadsift.plans.posts import INDEXED_POSTS_SQL_CTE
 REMOVED_AUTHOR = "[deleted]"
 
 
-def related_communities(comments: DataFrame, k: int = 10) -> DataFrame:
+#: An author's communities are paired in blocks of about this many.
+PAIR_BLOCK = 200
+
+
+def _pairs_by_author(active: DataFrame, block: int) -> DataFrame:
+    """one, other (one < other) for every two communities of an author.
+
+    An author of many communities would make all pairs in one task.  Such an author's
+    communities are dealt over blocks, and every two blocks meet under a key of their own.
+    """
+    spread = active.groupBy("author").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(
+        "author", F.ceil(F.col("_n") / block).cast("int").alias("_blocks")
+    )
+    dealt = active.join(spread, on="author").withColumn("_own", F.pmod(F.xxhash64("subreddit"), F.col("_blocks")).cast("int"))
+    each = dealt.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
+    one = each.select("author", F.col("_own").alias("_a"), F.col("_other").alias("_b"), F.col("subreddit").alias("one"))
+    other = each.select("author", F.col("_other").alias("_a"), F.col("_own").alias("_b"), F.col("subreddit").alias("other"))
+    return one.join(other, on=["author", "_a", "_b"]).where(F.col("one") < F.col("other")).select("one", "other")
+
+
+def related_communities(comments: DataFrame, k: int = 10, block: int = PAIR_BLOCK) -> DataFrame:
     """The ``k`` communities most like each community, by the comment authors they share.
 
     Similarity is the authors active in both over those active in either.
@@ -28,15 +48,7 @@ def related_communities(comments: DataFrame, k: int = 10) -> DataFrame:
         (F.col("author") != REMOVED_AUTHOR) & F.col("subreddit").isNotNull()
     ).distinct()
     sizes = active.groupBy("subreddit").agg(F.count(F.lit(1)).alias("authors"))
-    roaming = active.groupBy("author").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("author")
-    edges = active.join(roaming, on="author", how="left_semi")
-    pairs = (
-        edges.alias("a")
-        .join(edges.alias("b"), on="author")
-        .where(F.col("a.subreddit") < F.col("b.subreddit"))
-        .groupBy(F.col("a.subreddit").alias("one"), F.col("b.subreddit").alias("other"))
-        .agg(F.count(F.lit(1)).alias("shared"))
-    )
+    pairs = _pairs_by_author(active, block).groupBy("one", "other").agg(F.count(F.lit(1)).alias("shared"))
     both_ways = pairs.select(
         "shared", F.inline(F.array(
             F.struct(F.col("one").alias("subreddit"), F.col("other").alias("related")),

@@ -96,12 +96,12 @@ def publish(
     """
     table = f"{root}/{topic}"
     incoming = records.where(F.col("topic") == topic).withColumn("bucket", U.bucket_of(F.col("id"), buckets))
-    incoming = _staged(spark, incoming)
+    incoming = workspace.kept(incoming, "publish")
     known = U.known_ids(spark, table, TABLE, incoming)
-    new = _staged(spark, incoming.join(known, "id", "left_anti"))
+    new = workspace.kept(incoming.join(known, "id", "left_anti"), "publish")
     if new.isEmpty():
         return
-    places = _staged(spark, _known_places(spark, table, log))
+    places = workspace.kept(_known_places(spark, table, log), "places")
     homes = places.where(F.col("subreddit").isNotNull()).select("subreddit", F.col("partition").alias("home"))
     ends = places.where(F.col("subreddit").isNull()).select(F.col("partition").alias("version_partition"), "last_offset")
     fallback = F.pmod(F.xxhash64("subreddit"), F.lit(partitions)).cast("int")
@@ -120,13 +120,6 @@ def publish(
     versions.write(spark, f"{table}-places", _join_places(places, written), number=number + 1)
 
 
-def _staged(spark: SparkSession, rows: DataFrame) -> DataFrame:
-    """Rows kept in the shared folder, so that later steps see exactly these."""
-    path = workspace.fresh_dir(spark, "publish")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
 def published(spark: SparkSession, root: str, topic: str) -> DataFrame:
     """A topic's published records: their fields, partition, offset and time of publishing."""
     return U.read_all(spark, f"{root}/{topic}", TABLE).select(

@@ -9,9 +9,11 @@ landed tables with an ``availableNow`` trigger and return what it left behind.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import FloatType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from threadsift import jobs as batch_jobs
 from threadsift.functions import entities as E
@@ -50,6 +52,17 @@ PASSED_ITEMS = StructType([
 ])
 
 
+#: Documents shown of each interval.
+SHOWN = 20
+PREVIEW_TABLE = StructType([
+    StructField("batch_start", TimestampType()), StructField("timestamp", TimestampType()),
+    StructField("partition", IntegerType()), StructField("offset", LongType()), StructField("id", StringType()),
+    StructField("created_utc", TimestampType()),
+    *[StructField(name, StringType()) for name in ("subreddit", "author", "body", "title", "url")],
+    StructField("prediction", FloatType()), StructField("words", StringType()),
+])
+
+
 def _batch_versions(batch: DataFrame, kind: str) -> DataFrame:
     """A batch's newest valid version per id, as stored-row columns plus deleted."""
     latest = R.latest_versions(R.decode_records(batch, kind), kind)
@@ -156,6 +169,48 @@ def read_both_indexes(spark: SparkSession, comments_root: str, posts_root: str)
     )
 
 
+def preview_stream(
+    spark: SparkSession, log_stream: DataFrame, kind: str, state_root: str, interval_seconds: int,
+    enrich: Callable[[DataFrame], DataFrame] | None = None, available_now: bool = True,
+):
+    """Keep the first documents of every interval of log time, at most twenty.
+
+    ``interval_seconds`` is also how often a running stream takes a batch.  How it is cut
+    changes nothing: what two batches bring for one interval is put together when read.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        valid = R.decode_records(batch, kind).where(F.col("reason").isNull())
+        if kind == R.COMMENT:
+            valid = valid.where(F.col("body").isNotNull())
+        start = F.floor(F.unix_seconds("timestamp") / interval_seconds) * interval_seconds
+        documents = valid.withColumn("batch_start", F.timestamp_seconds(start))
+        # Copies of a record share their rank, so they take no other record's place.
+        rank = F.dense_rank().over(Window.partitionBy("batch_start").orderBy("timestamp", "partition", "offset"))
+        first = documents.withColumn("rank", rank).where(F.col("rank") <= SHOWN).dropDuplicates(["partition", "offset"])
+        shown = first.select(
+            "batch_start", "timestamp", "partition", "offset", *[c for c in R.FIELDS[kind] if c != "created_utc"],
+            T.epoch_to_timestamp(F.col("created_utc")).alias("created_utc"),
+        )
+        shown = enrich(shown) if enrich else shown
+        have = set(shown.columns)
+        U.write_batch(shown.select(
+            *[(F.col(f.name) if f.name in have else F.lit(None)).cast(f.dataType).alias(f.name) for f in PREVIEW_TABLE.fields]
+        ), f"{state_root}/previews", batch_id, [])
+
+    return _run(log_stream, handle, f"{state_root}/checkpoint", available_now, f"{interval_seconds} seconds")
+
+
+def read_previews(spark: SparkSession, state_root: str, kind: str) -> DataFrame:
+    """The documents shown of each interval, by rank."""
+    stored = U.read_batches(spark, f"{state_root}/previews", PREVIEW_TABLE).dropDuplicates(["partition", "offset"])
+    rank = F.row_number().over(Window.partitionBy("batch_start").orderBy("timestamp", "partition", "offset"))
+    return stored.withColumn("rank", rank).where(F.col("rank") <= SHOWN).select(
+        F.lit(kind).alias("kind"), "batch_start", "rank", "id", "created_utc", "subreddit", "author", "body", "title",
+        "url", "prediction", "words",
+    )
+
+
 def community_terms_stream(
     spark: SparkSession, log_stream: DataFrame, state_root: str, buckets: int = U.DEFAULT_BUCKETS,
     available_now: bool = True,
@@ -313,6 +368,22 @@ def stream_hourly_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_hourly_activity(spark, state)
 
 
+def stream_batch_previews(
+    spark: SparkSession, base_dir: str, comment_seconds: int = 3, post_seconds: int = 5
+) -> DataFrame:
+    """Stream both logs and show the first twenty documents of each interval."""
+    model, lexicon = batch_jobs.comment_model(spark, base_dir), batch_jobs.entity_lexicon(spark, base_dir)
+
+    def enrich(rows: DataFrame) -> DataFrame:
+        return PC.enrich_comments(rows, model, lexicon=lexicon)
+
+    comments = _state(spark, base_dir, f"comment-previews-{comment_seconds}")
+    posts = _state(spark, base_dir, f"post-previews-{post_seconds}")
+    preview_stream(spark, SS.read_log_table(spark, base_dir, S.COMMENT_TOPIC), R.COMMENT, comments, comment_seconds, enrich)
+    preview_stream(spark, SS.read_log_table(spark, base_dir, S.POST_TOPIC), R.POST, posts, post_seconds)
+    return read_previews(spark, comments, R.COMMENT).unionByName(read_previews(spark, posts, R.POST))
+
+
 def stream_dedup_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the landed feed and pass on each item once; return the copies passed on."""
     state = _state(spark, base_dir, "dedup-feed")

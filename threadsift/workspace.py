@@ -14,7 +14,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -44,6 +44,13 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return job_dir(spark, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def kept(table: DataFrame, name: str) -> DataFrame:
+    """``table`` written to the shared folder and read back: later steps see exactly these rows."""
+    path = fresh_dir(table.sparkSession, name)
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 def content_mark(spark: SparkSession, *paths: str) -> str:
     """A short mark of the files under ``paths``: it changes when one is added, replaced or removed."""
     jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
