@@ -181,7 +181,8 @@ def test_lexicon_learns_from_comments(spark):
     texts = ["they saw Rome", "we like Rome", "the old Rome", "so they VERY saw", "it is very old", "very old", "very", "the", "the", None]
     docs = spark.createDataFrame([(t,) for t in texts], "body string")
     entries = {(r["entry"], r["is_name"]) for r in E.learn_lexicon(docs).collect()}
-    assert entries == {("Rome", True), ("very", False), ("old", False), ("the", False)}
+    lower = "they saw we like the old so it is very".split()
+    assert entries == {("Rome", True)} | {(word, False) for word in lower}
     tagged = docs.select(E.lexicon_from(E.learn_lexicon(docs)).tag(F.col("body")).alias("e"))
     assert [r["e"] for r in tagged.collect()] == [["Rome"]] * 3 + [[]] * 7
     plan = tagged._jdf.queryExecution().executedPlan().toString()

@@ -10,4 +10,4 @@ Every operator is a ``DataFrame -> DataFrame`` function built on Spark SQL,
 MLlib and Structured Streaming, so the same code serves batch and stream jobs.
 """
 
-__version__ = "0.2.0"
+__version__ = "0.2.1"

@@ -86,6 +86,7 @@ _LOWER_WORD_PATTERN = r"(?<![\p{L}\p{M}\p{N}_])\p{Ll}[\p{L}\p{M}]*"
 #: case, or within a sentence.  As a comment holds a limited number of words, so does
 #: the lexicon, however many comments there are.
 ORDINARY_SHARE, NAME_SHARE = 1e-4, 1e-5
+#: Among few comments, a name needs this many mentions as well.
 MIN_MENTIONS = 3
 #: A run of known names is a name if it has this share of its rarest part's mentions.
 CHANCE_SHARE = 0.1
@@ -194,12 +195,12 @@ def learn_lexicon(texts: DataFrame, text_col: str = "body") -> DataFrame:
     text = F.col(text_col)
     total = F.lit(texts.count())
 
-    def frequent(found: Column, share: float) -> DataFrame:
+    def frequent(found: Column, share: float, least: int) -> DataFrame:
         each = texts.select(F.explode(F.array_distinct(found)).alias("entry")).groupBy("entry").agg(F.count("*").alias("n"))
-        return each.where((F.col("n") >= MIN_MENTIONS) & (F.col("n") >= share * total))
+        return each.where((F.col("n") >= least) & (F.col("n") >= share * total))
 
-    ordinary = frequent(F.regexp_extract_all(text, F.lit(_LOWER_WORD_PATTERN), F.lit(0)), ORDINARY_SHARE)
-    names = frequent(rule_entities(text), NAME_SHARE)
+    ordinary = frequent(F.regexp_extract_all(text, F.lit(_LOWER_WORD_PATTERN), F.lit(0)), ORDINARY_SHARE, 1)
+    names = frequent(rule_entities(text), NAME_SHARE, MIN_MENTIONS)
     return ordinary.withColumn("is_name", F.lit(False)).union(names.withColumn("is_name", F.lit(True)))
 
 

@@ -34,6 +34,7 @@ from threadsift.plans import ingest as PI
 from threadsift.plans import posts as PP
 from threadsift.plans import publish as PB
 from threadsift.plans import sinks
+from threadsift.plans import training_files as PT
 from threadsift.plans import versions
 from threadsift.sources import tables as S
 
@@ -124,6 +125,12 @@ def train_comment_model(spark: SparkSession, base_dir: str) -> DataFrame:
     return comment_model(spark, base_dir).weights(spark)
 
 
+def make_training_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write new training files from the log's comments and their vote scores; return the pairs as read back."""
+    folder = PT.write_training_files(spark, S.comment_topic(spark, base_dir), job_path(spark, base_dir, "training-files"))
+    return PT.read_training_files(spark, folder)
+
+
 def model_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
     """Held-out accuracy of the classifier for three regularisation settings; the saved model stays as it is."""
     return M.holdout_accuracy(training_pairs(spark, base_dir))

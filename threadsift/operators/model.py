@@ -38,7 +38,7 @@ from pyspark.ml.feature import (
 )
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
@@ -62,7 +62,8 @@ _WEIGHTS_SCHEMA = StructType(
 )
 
 
-def _is_missing(c):
+def is_missing(c: Column) -> Column:
+    """Whether reading a training file gives no value for this text."""
     return c.isNull() | c.isin(*MISSING_VALUE_TOKENS)
 
 
@@ -75,7 +76,7 @@ def training_pairs(texts: DataFrame, scores: DataFrame) -> DataFrame:
         scores.select("line_no", F.col("score").alias("_score")), on="line_no", how="left"
     )
     return (
-        paired.where(~_is_missing(F.col("text")) & ~_is_missing(F.col("_score")))
+        paired.where(~is_missing(F.col("text")) & ~is_missing(F.col("_score")))
         .select(
             F.col("line_no").cast("bigint").alias("line_no"),
             "text",

@@ -50,17 +50,18 @@ class RejectedRecordError(ValueError):
     """Raised in strict mode when a log record cannot be indexed."""
 
 
-def decode_records(log: DataFrame, kind: str, extra: Sequence[str] = ()) -> DataFrame:
+def decode_records(log: DataFrame, kind: str, extra: Sequence[str] = (), numbers: Sequence[str] = ()) -> DataFrame:
     """Every log row with its text value, reject reason and projected fields.
 
     Columns: topic, partition, offset, timestamp, value (text), tombstone (the raw
     value is null), reason, then the
     kind's fields (null when the record is rejected) and the ``extra`` keys (null
-    unless they hold a string; they never reject a record).  Rows are not
+    unless they hold a string) and ``numbers`` (null unless an integer); neither
+    rejects a record.  Rows are not
     deduplicated here; callers decide how copies collapse.
     """
     rules = RULES[kind]
-    names = [*rules, *extra]
+    names = [*rules, *extra, *numbers]
     topic = [F.col("topic")] if "topic" in log.columns else [F.lit(None).cast("string").alias("topic")]
     text = J.bytes_as_text(F.col("value"))
     parsed = log.select(
@@ -81,6 +82,7 @@ def decode_records(log: DataFrame, kind: str, extra: Sequence[str] = ()) -> Data
         read = J.long_field(name) if rules[name] in (J.INTEGER, J.INTEGER_NOT_NULL) else J.string_field(name)
         cols.append(F.when(F.col("reason").isNull(), read).alias(name))
     cols += [F.when(F.col("reason").isNull(), J.string_field(name)).alias(name) for name in extra]
+    cols += [F.when(F.col("reason").isNull(), J.long_field(name)).alias(name) for name in numbers]
     return J.fence(judged.select(*keep, "reason", *cols))
 
 

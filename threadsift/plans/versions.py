@@ -52,10 +52,18 @@ def write(
         return
     written = f"{root}/_writing-{uuid.uuid4().hex[:12]}"
     table.write.partitionBy(*partition_by).format(file_format).options(**options).save(written)
+    adopt(spark, root, written, number)
+
+
+def adopt(spark: SparkSession, root: str, written: str, number: int | None = None) -> str:
+    """Make a completely written folder version ``number`` (the next one by default); return its place."""
+    known = numbers(spark, root)
+    number = number if number is not None else (known[-1] + 1 if known else 1)
     fs, source, path = _folder(spark, written)
     if not fs.rename(source, path(f"{root}/v={number}")):
         raise OSError(f"could not store version {number} under {root}")
     workspace.note_written(f"{root}/v={number}")
+    return f"{root}/v={number}"
 
 
 def retire(spark: SparkSession, root: str, keep: int = 1) -> list[int]:

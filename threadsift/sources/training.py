@@ -47,3 +47,14 @@ def read_training_csv(spark: SparkSession, path: str, column: str) -> DataFrame:
         .csv(path)
     )
     return number_records(raw.select(column, F.col("_metadata.file_path").alias("_file")), piece=F.col("_file")).drop("_file")
+
+
+def write_training_csv(records: DataFrame, column: str, path: str) -> None:
+    """Write one column of ordered records as a folder of CSV files, each with the header.
+
+    Every value is quoted, so that it is read back exactly.
+    """
+    (
+        records.select(column).write.option("header", True).option("quoteAll", True).option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
+    )
