@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from threadsift import __version__, workspace
 from threadsift.functions import entities as E
-from threadsift.functions import timefuncs as T
 from threadsift.operators import analytics as A
 from threadsift.operators import approx as AP
 from threadsift.operators import communities as CO
