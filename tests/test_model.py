@@ -106,3 +106,40 @@ def test_saved_model_predicts_like_fitted(spark, example_pairs):
     assert all(1 / 3 <= pr <= 1 for _, _, pr in a)
     weights = model.weights(spark)
     assert weights.where(F.col("term") == "").count() == 3
+
+
+def test_fit_converges_in_few_steps_of_one_gradient_each(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    # Texts made up for this test: few frequent words, many rare ones, and a score that some words sway.
+    rows = [
+        (i, " ".join(f"w{w}" for w in words), int(np.clip(words[0] % 3 + (rng.random() < 0.2), 0, 3)))
+        for i, words in enumerate(np.minimum(rng.zipf(1.3, (4500, 30)), 50_000))
+    ]
+    pairs = spark.createDataFrame(rows, "line_no long, text string, score int")
+    gradients = []
+    summed = M.softmax._summed
+
+    def noted(blocks, weights, classes):
+        loss, gradient = summed(blocks, weights, classes)
+        whole = np.vstack([-gradient.sum(axis=0), gradient])
+        whole[:, :-1] += weights[:, :-1]
+        gradients.append(np.linalg.norm(whole))
+        return loss, gradient
+
+    monkeypatch.setattr(M.softmax, "_summed", noted)
+    M.fit_comment_model(pairs)
+    assert gradients[-1] <= 1e-6 * gradients[0]
+    assert len(gradients) <= 120
+
+
+def test_two_classes_reach_the_optimum(spark):
+    pairs = spark.createDataFrame([(i, t, int(s == "1")) for i, t, s in EXAMPLE], "line_no bigint, text string, score int")
+    model = M.fit_comment_model(pairs)
+    found = model.regression
+    assert found.coefficientMatrix.toArray().shape == (1, 5) and found.numClasses == 2
+    features = model.pipeline.transform(pairs.withColumn("_model_text", F.col("text"))).select("_features", "score")
+    exact = M.LogisticRegression(
+        featuresCol="_features", labelCol="score", regParam=1 / len(EXAMPLE), standardization=False, tol=1e-12
+    ).fit(features)
+    assert np.allclose(exact.coefficientMatrix.toArray(), found.coefficientMatrix.toArray(), atol=1e-5)
+    assert exact.intercept == pytest.approx(found.intercept, abs=1e-5)

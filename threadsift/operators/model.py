@@ -12,7 +12,7 @@ scaled to unit Euclidean length.  The classifier minimises
 softmax over all classes above two classes, one logistic weight vector below.
 
 The long-form operators (term counts, IDF, TF-IDF, weights) are plain Spark
-SQL; fitting and scoring use MLlib, whose model is saved as one pipeline
+SQL; features and scoring use MLlib, whose model is saved as one pipeline
 (tokenizer, vocabulary, IDF scaling, normalizer, regression, label decoding),
 so a scoring job loads it once and never refits.
 """
@@ -43,6 +43,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
 from threadsift.functions.text import MODEL_TERM_PATTERN, model_terms
+from threadsift.operators import softmax
 from threadsift.plans import sinks
 
 # Text a CSV reader takes as a missing value (case-sensitive, untrimmed).
@@ -206,12 +207,14 @@ def fit_comment_model(
     pairs: DataFrame,
     c: float = REGULARISATION_C,
     max_iter: int = 1000,
-    tol: float = 1e-12,
+    tol: float = 1e-7,
 ) -> CommentModel:
-    """Fit the classifier on ``training_pairs`` rows (text, score)."""
+    """Fit the classifier on ``training_pairs`` rows (text, score).
+
+    ``tol`` bounds the objective's gradient, as a share of that at all-zero weights.
+    """
     train = pairs.select("text", "score").withColumn("_model_text", F.col("text")).cache()
     try:
-        n = train.count()
         labels = sorted(int(r[0]) for r in train.select("score").distinct().collect())
         label_strings = [str(x) for x in labels]
         indexer = StringIndexerModel.from_labels(
@@ -231,20 +234,13 @@ def fit_comment_model(
         normalize = Normalizer(inputCol="_tfidf", outputCol="_features", p=2.0)
         features = normalize.transform(scale.transform(tf))
 
-        regression = LogisticRegression(
-            featuresCol="_features",
-            labelCol="_label_index",
-            predictionCol="_prediction",
-            probabilityCol="_probability",
-            rawPredictionCol="_raw",
-            regParam=1.0 / (c * n),
-            elasticNetParam=0.0,
-            standardization=False,
-            fitIntercept=True,
-            maxIter=max_iter,
-            tol=tol,
-            family="auto",
-        ).fit(features)
+        columns = {"featuresCol": "_features", "predictionCol": "_prediction", "probabilityCol": "_probability", "rawPredictionCol": "_raw"}
+        if len(labels) > 1:
+            weights, intercepts = softmax.fit(features, "_features", "_label_index", len(labels), c, max_iter, tol)
+            regression = softmax.as_mllib_model(weights, intercepts, len(labels))
+            regression._set(**columns)
+        else:  # nothing to learn: the one class is always predicted
+            regression = LogisticRegression(labelCol="_label_index", **columns).fit(features)
         tf.unpersist()
         decode = IndexToString(inputCol="_prediction", outputCol="_predicted_label", labels=label_strings)
         stages = [featurize.stages[0], featurize.stages[1], scale, normalize, regression, decode]
@@ -266,7 +262,7 @@ def holdout_accuracy(pairs: DataFrame, settings: Sequence[float] = (0.1, 1.0, 10
     for c in settings:
         if n:
             # Labels, unlike saved weights, do not need the optimum to the last digit.
-            scored = fit_comment_model(fitting, c, tol=1e-7).score(testing, "text")
+            scored = fit_comment_model(fitting, c, tol=1e-5).score(testing, "text")
         else:
             scored = testing.withColumn("prediction", F.lit(None).cast("float"))
         results.append(
