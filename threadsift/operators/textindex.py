@@ -8,7 +8,7 @@ document, the term frequency and the document's token count: what BM25 needs.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -72,21 +72,38 @@ def top_stems(terms: DataFrame, docs: DataFrame, group_cols: Sequence[str] = ("s
     return ranked.select(*group_cols, "rank", "term", "documents")
 
 
+def _with(value: F.Column, use: Callable[[F.Column], F.Column]) -> F.Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def term_frequencies(tokens: F.Column) -> F.Column:
+    """Each distinct token of an array and its number of occurrences, as an array of (term, tf).
+
+    Sorting puts repeats side by side, so a document is counted within its own row.
+    """
+
+    def runs(in_order: F.Column) -> F.Column:
+        places = F.sequence(F.lit(0), F.size(in_order))
+        edges = F.filter(places, lambda i: ~F.get(in_order, i).eqNullSafe(F.get(in_order, i - 1)))
+        return _with(edges, lambda at: F.transform(
+            F.slice(at, 1, F.size(at) - 1),
+            lambda begin, n: F.struct(F.get(in_order, begin).alias("term"), (F.get(at, n + 1) - begin).alias("tf")),
+        ))
+
+    return F.when(F.size(tokens) > 0, _with(F.array_sort(tokens), runs))
+
+
 def postings(docs: DataFrame, text_col: str, id_col: str = "id", extra: Sequence[str] = ()) -> DataFrame:
     """Inverted index of one text field: term, id, tf, doc_len (plus ``extra`` columns).
 
-    Tokens of a document live in one task, so the (term, id) count finishes in
-    the map-side partial aggregation; only finished postings are shuffled.
+    ``docs`` has one row per id and ``extra``.  Each is counted by itself, so memory does
+    not grow with their number, and only finished postings are shuffled.
     """
-    tokens = docs.select(
-        F.col(id_col).alias("id"), *extra, X.standard_tokens(F.col(text_col)).alias("_tokens")
-    ).where(F.col("_tokens").isNotNull())
-    exploded = tokens.select(
-        "id", *extra, F.size("_tokens").cast("int").alias("doc_len"), F.explode("_tokens").alias("term")
-    )
-    return exploded.groupBy("term", "id", *extra, "doc_len").agg(F.count(F.lit(1)).cast("int").alias("tf")).select(
-        "term", "id", "tf", "doc_len", *extra
-    )
+    tokens = docs.select(F.col(id_col).alias("id"), *extra, X.standard_tokens(F.col(text_col)).alias("_tokens"))
+    return tokens.select(
+        "id", *extra, F.size("_tokens").cast("int").alias("doc_len"), F.inline(term_frequencies(F.col("_tokens")))
+    ).select("term", "id", F.col("tf").cast("int").alias("tf"), "doc_len", *extra)
 
 
 def post_postings(posts: DataFrame) -> DataFrame:
@@ -129,11 +146,13 @@ def write_postings(postings_df: DataFrame, path: str, partitions: int | None = N
 
     Each file then covers a term range and Parquet row-group statistics let a
     reader of one term skip everything else.  Ranging on (term, id) rather than
-    term alone splits a very common term across files instead of one.
+    term alone splits a very common term across files instead of one.  Unless told
+    otherwise, there are as many ranges as the session has shuffle partitions, small ones
+    merged, so that none outgrows a task's memory.
     """
-    n = partitions or postings_df.sparkSession.sparkContext.defaultParallelism
+    ranges = [partitions] if partitions else []
     (
-        postings_df.repartitionByRange(n, "term", "id")
+        postings_df.repartitionByRange(*ranges, "term", "id")
         .sortWithinPartitions("term", "id")
         .write.mode("overwrite")
         .parquet(path)
