@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from threadsift.operators import search as SE
 from threadsift.operators import textindex as TI
 
 
@@ -36,3 +37,11 @@ def test_stored_ranges_do_not_follow_the_number_of_cores(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
     assert len(list((tmp_path / "postings").glob("*.parquet"))) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_search_leaves_postings_in_place(spark):
+    fields = SE._field_values(_documents(spark), "comments", ("body", "author"))
+    counted = SE.postings_with_lengths(fields)
+    assert "Aggregate" not in _plan(counted) and "Exchange" not in _plan(counted)
+    marked = counted.where("is_doc").groupBy("field").agg(F.count("*").alias("n"), F.sum("doc_len").alias("length"))
+    assert sorted(tuple(r) for r in marked.collect()) == [("author", 3, 3), ("body", 3, 7)]

@@ -3,8 +3,8 @@
 A request names a target index, a field, free-text query, a match mode (or /
 and), how many hits it wants and optional creation-time bounds.  Query and
 field values share the standard analysis.  Requests are answered from postings
-with document lengths, which are either made on the fly, cut down to the
-requested terms right after tokenising, or read from a store built beforehand
+with document lengths, which are either made on the fly, where the documents
+lie, or read from a store built beforehand
 (:func:`store_postings`), of which only the folders of the requested terms are
 opened.
 
@@ -16,6 +16,7 @@ with k1 = 1.2 and b = 0.75; N, df and avgdl over all documents with the field.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, St
 from threadsift.functions import json_fields as J
 from threadsift.functions import text as X
 from threadsift.functions import timefuncs as T
+from threadsift.operators import textindex as TI
 from threadsift.plans import sinks, versions
 
 K1 = 1.2
@@ -77,25 +79,26 @@ def request_terms(requests: DataFrame) -> DataFrame:
     )
 
 
+def _field_values(documents: DataFrame, target: str, fields: Sequence[str]) -> DataFrame:
+    """The non-null field values of one index: target, field, id, created_utc, text.
+
+    The index is read once: its fields are exploded into (field, text) rows in one
+    projection rather than one scan per field.
+    """
+    pairs = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("text")) for f in fields])
+    return (
+        documents.select(F.lit(target).alias("target"), "id", "created_utc", F.explode(pairs).alias("_fv"))
+        .select("target", "_fv.field", "id", "created_utc", "_fv.text")
+        .where(F.col("text").isNotNull())
+    )
+
+
 def field_documents(
     comments: DataFrame, posts: DataFrame, fields: Mapping[str, Sequence[str]] = SEARCH_FIELDS
 ) -> DataFrame:
-    """Every searchable field value: target, field, id, created_utc, text (non-null).
-
-    Each index is read once: its searchable fields are exploded into
-    (field, text) rows in one projection rather than one scan per field.
-    """
+    """Every searchable field value: target, field, id, created_utc, text (non-null)."""
     indexes = {"comments": comments, "posts": posts}
-    parts = []
-    for target, names in fields.items():
-        pairs = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("text")) for f in names])
-        parts.append(
-            indexes[target]
-            .select(F.lit(target).alias("target"), "id", "created_utc", F.explode(pairs).alias("_fv"))
-            .select("target", "_fv.field", "id", "created_utc", "_fv.text")
-            .where(F.col("text").isNotNull())
-        )
-    return parts[0].unionByName(parts[1])
+    return reduce(DataFrame.unionByName, [_field_values(indexes[target], target, names) for target, names in fields.items()])
 
 
 # Standard tokens are never empty, so the empty string can mark a document's own row.
@@ -111,71 +114,59 @@ def _needed_terms(wanted: DataFrame) -> DataFrame:
     return terms.unionByName(terms.withColumn("term", F.lit(_DOC_MARK))).distinct()
 
 
-def postings_with_lengths(fields: DataFrame, needed: DataFrame | None = None) -> DataFrame:
-    """Term frequencies and document-length counts of field values, in one pass.
+def postings_with_lengths(fields: DataFrame) -> DataFrame:
+    """Term frequencies and document lengths of field values, in one pass without a shuffle.
 
-    Each field value is tokenised once and exploded together with one marker
-    row.  Marker rows drop the id, so the map-side partial aggregation folds
-    them into one count per (target, field, doc_len) before the shuffle; the
-    rest are (term, id) postings, cut to the ``needed`` terms (if given) by a
-    semi-join right after the explode.  Columns: target, field, term, id,
-    created_utc, doc_len, tf (for a marker row: the number of documents of
-    that length), is_doc.
+    Each field value is tokenised once and gives a posting for each of its terms and one
+    marker row, which tells its length.  ``fields`` has one row per target, field and id.
+    Columns: target, field, term, id, created_utc, doc_len, tf (for a marker row: 1), is_doc.
     """
     tokens = fields.select("target", "field", "id", "created_utc", X.standard_tokens(F.col("text")).alias("_tokens"))
-    exploded = tokens.select(
+    marker = F.array(F.struct(F.lit(_DOC_MARK).alias("term"), F.lit(1).alias("tf")))
+    return tokens.select(
         "target", "field", "id", "created_utc", F.size("_tokens").alias("doc_len"),
-        F.explode(F.concat(F.array(F.lit(_DOC_MARK)), F.col("_tokens"))).alias("term"),
-    )
-    if needed is not None:
-        exploded = exploded.join(needed, on=["target", "field", "term"], how="left_semi")
-    is_doc = F.col("term") == _DOC_MARK
-    return (
-        exploded.select(
-            "target", "field", "term",
-            F.when(~is_doc, F.col("id")).alias("id"),
-            F.when(~is_doc, F.col("created_utc")).alias("created_utc"),
-            "doc_len",
-        )
-        .groupBy("target", "field", "term", "id", "created_utc", "doc_len")
-        .agg(F.count(F.lit(1)).alias("tf"))
-        .withColumn("is_doc", is_doc)
+        F.inline(F.concat(marker, F.coalesce(TI.term_frequencies(F.col("_tokens")), F.array_remove(marker, marker[0])))),
+    ).select(
+        "target", "field", "term", "id", "created_utc", "doc_len", F.col("tf").cast("bigint").alias("tf"),
+        (F.col("term") == _DOC_MARK).alias("is_doc"),
     )
 
 
-def _document_scores(wanted: DataFrame, counted: DataFrame) -> DataFrame:
+def _document_scores(wanted: DataFrame, counted: Sequence[DataFrame]) -> DataFrame:
     """BM25 score of each matching document per request and field.
 
+    ``counted`` are tables of postings with lengths, each document in one of them.  They
+    are gone through twice: for the frequency of each requested term, and for the scores.
+    What the requests ask for is broadcast, so postings stay where they are.
     Columns: request_id, top_k, target, field, id, score.  A document's term
     weights are added in ascending order, so equal documents score equally.
     """
-    stats = (
-        counted.where(F.col("is_doc"))
-        .groupBy("target", "field")
-        .agg(
-            F.sum("tf").alias("n_docs"),
-            (F.sum(F.col("tf") * F.col("doc_len")) / F.sum("tf")).alias("avgdl"),
-        )
-    )
-    hits = counted.where(~F.col("is_doc")).drop("is_doc")
-    df = hits.groupBy("target", "field", "term").agg(F.count(F.lit(1)).alias("df"))
-    scored_terms = (
-        hits.join(df, on=["target", "field", "term"])
-        .join(stats, on=["target", "field"])
-        .withColumn(
-            "w",
-            F.log(F.lit(1.0) + (F.col("n_docs") - F.col("df") + F.lit(0.5)) / (F.col("df") + F.lit(0.5)))
-            * F.col("tf")
-            / (F.col("tf") + F.lit(K1) * (F.lit(1.0 - B) + F.lit(B) * F.col("doc_len") / F.col("avgdl"))),
-        )
+    keys = ["target", "field", "term"]
+    needed = F.broadcast(_needed_terms(wanted))
+    # The fence keeps the filters below above the aggregation, which both uses then share.
+    facts = J.fence(reduce(DataFrame.unionByName, [
+        part.join(needed, on=keys, how="left_semi").groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("df"), F.sum("doc_len").alias("length"))
+        for part in counted
+    ]))
+    stats = facts.where(F.col("term") == _DOC_MARK).select(
+        "target", "field", F.col("df").alias("n_docs"), (F.col("length") / F.col("df")).alias("avgdl")
     )
-    matched = wanted.join(scored_terms, on=["target", "field", "term"]).where(
-        (F.col("date_from").isNull() | (F.col("created_utc") >= F.col("date_from")))
-        & (F.col("date_to").isNull() | (F.col("created_utc") <= F.col("date_to")))
+    asked = F.broadcast(wanted.join(facts.select(*keys, "df"), on=keys).join(stats, on=["target", "field"]))
+    weight = (
+        F.log(F.lit(1.0) + (F.col("n_docs") - F.col("df") + F.lit(0.5)) / (F.col("df") + F.lit(0.5)))
+        * F.col("tf")
+        / (F.col("tf") + F.lit(K1) * (F.lit(1.0 - B) + F.lit(B) * F.col("doc_len") / F.col("avgdl")))
     )
-    per_doc = matched.groupBy("request_id", "top_k", "target", "field", "id", "mode", "n_terms").agg(
-        F.array_sort(F.collect_list("w")).alias("_weights")
+    in_time = (F.col("date_from").isNull() | (F.col("created_utc") >= F.col("date_from"))) & (
+        F.col("date_to").isNull() | (F.col("created_utc") <= F.col("date_to"))
     )
+    per_doc = reduce(DataFrame.unionByName, [
+        part.where(~F.col("is_doc")).join(asked, on=keys).where(in_time).withColumn("w", weight)
+        .groupBy("request_id", "top_k", "target", "field", "id", "mode", "n_terms")
+        .agg(F.array_sort(F.collect_list("w")).alias("_weights"))
+        for part in counted
+    ])
     return per_doc.where((F.col("mode") != "and") | (F.size("_weights") == F.col("n_terms"))).select(
         "request_id", "top_k", "target", "field", "id",
         F.aggregate("_weights", F.lit(0.0), lambda total, w: total + w).alias("score"),
@@ -199,18 +190,21 @@ def _top_k(candidates: DataFrame, order: Sequence[Column]) -> DataFrame:
     return local.withColumn("rank", F.row_number().over(final).cast("int")).where(F.col("rank") <= F.col("top_k"))
 
 
-def _best_hits(wanted: DataFrame, counted: DataFrame) -> DataFrame:
+def _best_hits(wanted: DataFrame, counted: Sequence[DataFrame]) -> DataFrame:
     order = [F.col("score").desc(), F.col("id").asc()]
     return _top_k(_document_scores(wanted, counted), order).select("request_id", "rank", "id", "score")
 
 
+def _counted(comments: DataFrame, posts: DataFrame, fields: Mapping[str, Sequence[str]]) -> list[DataFrame]:
+    """The postings of each index on its own, where a document's rows stay together."""
+    indexes = {"comments": comments, "posts": posts}
+    return [postings_with_lengths(_field_values(indexes[target], target, names)) for target, names in fields.items()]
+
+
 def search(requests: DataFrame, comments: DataFrame, posts: DataFrame) -> DataFrame:
     """Top-k BM25 hits per request: request_id, rank, id, score."""
     wanted = request_terms(requests)
-    # Three consumers read the postings; the fence keeps their filters above the
-    # aggregation so they share its shuffle instead of re-tokenising.
-    counted = J.fence(postings_with_lengths(field_documents(comments, posts), _needed_terms(wanted)))
-    return _best_hits(wanted, counted)
+    return _best_hits(wanted, _counted(comments, posts, SEARCH_FIELDS))
 
 
 def search_all_fields(requests: DataFrame, comments: DataFrame, posts: DataFrame) -> DataFrame:
@@ -225,7 +219,7 @@ def search_all_fields(requests: DataFrame, comments: DataFrame, posts: DataFrame
         for target, names in ALL_FIELDS.items() for field in names
     ])
     wanted = request_terms(requests.drop("target", "field").select("*", F.inline(places)))
-    counted = J.fence(postings_with_lengths(field_documents(comments, posts, ALL_FIELDS), _needed_terms(wanted)))
+    counted = _counted(comments, posts, ALL_FIELDS)
     # One order of names that agrees with both indexes' field orders.
     names = F.array(*[F.lit(name) for name in ("body", "author", "title", "url", "subreddit", "words", "id")])
     best = (
@@ -282,7 +276,7 @@ def search_stored(spark: SparkSession, requests: DataFrame, root: str, buckets:
     wanted = request_terms(requests)
     needed = _needed_terms(wanted).withColumn("term_bucket", _term_bucket(buckets))
     found = store.join(needed, on=["term_bucket", "target", "field", "term"], how="left_semi").drop("term_bucket")
-    return _best_hits(wanted, found)
+    return _best_hits(wanted, [found])
 
 
 def _date_sql(col: str) -> str:
