@@ -56,7 +56,10 @@ def new_feed_items(feed_stream: DataFrame, forget_seconds: int = WEEK_SECONDS) -
         if state.hasTimedOut:
             state.remove()
             return
-        copies = pd.concat(frames).sort_values(_ORDER)
+        parts = list(frames)
+        copies = parts[0] if len(parts) == 1 else pd.concat(parts)
+        if len(copies) > 1:  # most items come alone, and there are very many of them
+            copies = copies.sort_values(_ORDER)
         last = state.get[0] if state.exists else None
         passed = []
         for seen, last_seen in zip(copies["seen"], copies["last_seen"]):
