@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import tracemalloc
 import zlib
 from array import array
 
@@ -35,6 +36,23 @@ def test_run_index_over_any_bytes():
         assert sorted(found) == sorted(wanted)
 
 
+def test_anchors_of_long_texts_take_little_memory_and_do_not_depend_on_neighbours():
+    draw = random.Random(5)
+    texts = [draw.randbytes(n) for n in (70_000, 0, 49, 50, 32_700, 120_000, 64, 300_000)]
+    tracemalloc.start()
+    together = passages.Stretches(texts, 50)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 20 * sum(map(len, texts))
+    found = list(zip(*(c.tolist() for c in (together.document, together.first, together.last, together.anchor))))
+    alone = []
+    for i, (text, begin) in enumerate(zip(texts, together.bounds.tolist())):
+        s = passages.Stretches([text], 50)
+        alone += [(i, begin + a, begin + b, h) for a, b, h in zip(s.first.tolist(), s.last.tolist(), s.anchor.tolist())]
+    assert found == alone
+    assert sum(b - a + 1 for _, a, b, _ in found) == sum(max(len(t) - 49, 0) for t in texts)
+
+
 def test_passages_with_zero_bytes_and_replacement_characters(spark):
     shared = made_up_text(70, 12)[:60] + "\0" * 20
     rows = [(1, "one " + shared), (2, "� two " + shared + " end�"), (3, "� kept é")]

@@ -30,11 +30,13 @@ from threadsift.workspace import ship_code
 
 GRAM = 16  # bytes of an anchor
 LENGTH = 50
-#: Documents are looked through this many bytes at a time, and indexed in blocks of half as many.
-BLOCK = 1 << 21
+#: Documents are looked through, and texts indexed, this many bytes at a time.
+BLOCK, INDEX_BLOCK = 1 << 22, 1 << 18
 _NOBODY = np.iinfo(np.int64).max
-_MIX = np.uint64(0x9E3779B97F4A7C15)
+_MIX, _MIX_TOO = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 _SHIFT = np.uint64(29)
+#: Anchors are chosen for this many windows at a time, which fit a processor's cache.
+_PIECE, _LOW = 1 << 15, np.uint64(0xFFFFFFFF)
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -43,14 +45,9 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def _words(data: bytes, n: int) -> np.ndarray:
-    """The eight bytes from each of the first ``n`` places on, as one integer."""
-    padded = data.ljust(n + 16, bytes(1))
-    out = np.empty(n + 8, dtype="<u8")
-    for i in range(8):
-        part = out[i::8]
-        part[: (n - i + 7) // 8] = np.frombuffer(padded, dtype="<u8", count=(n - i + 7) // 8, offset=i)
-    return out[:n]
+def _words(data: bytes) -> np.ndarray:
+    """The eight bytes from each place on as one integer, without a copy."""
+    return np.ndarray(max(len(data) - 7, 0), dtype="<u8", buffer=data, strides=1)
 
 
 class Stretches:
@@ -63,39 +60,51 @@ class Stretches:
     def __init__(self, texts: list[bytes], length: int):
         self.data = b"".join(texts)
         self.bounds = np.concatenate([[0], np.cumsum([len(t) for t in texts])]).astype(np.int64)
-        n = len(self.data)
-        self.words = _words(self.data, n + length + 8) if n else np.empty(0, dtype="<u8")
-        document = np.repeat(np.arange(len(texts)), np.maximum(np.diff(self.bounds) - length + 1, 0))
-        if not len(document):
-            self.first = self.last = self.document = np.empty(0, dtype=np.int64)
-            self.anchor = np.empty(0, dtype=np.uint64)
-            return
-        starts = np.diff(self.bounds) - length + 1
-        windows = np.arange(len(document)) + np.repeat(
-            self.bounds[:-1] - np.concatenate([[0], np.cumsum(np.maximum(starts, 0))[:-1]]), np.maximum(starts, 0)
-        )
-        grams = _mix(self.words[:n] ^ _mix(self.words[8 : n + 8]))
-        # The place in the low half makes minima unique and picks the leftmost of equal grams.
-        least = (grams & np.uint64(0xFFFFFFFF00000000)) | np.arange(n, dtype=np.uint64)
-        span, reach = length - GRAM + 1, 1
-        while 2 * reach <= span:
-            least = np.minimum(least[:-reach], least[reach:])
-            reach *= 2
-        if span > reach:
-            least = np.minimum(least[: reach - span], least[span - reach :])
-        at = (least[windows] & np.uint64(0xFFFFFFFF)).astype(np.int64)
-        new = np.flatnonzero(np.concatenate([[True], (at[1:] != at[:-1]) | (document[1:] != document[:-1])]))
-        self.first, self.last = windows[new], windows[np.append(new[1:], len(windows)) - 1]
-        self.anchor, self.document = grams[at[new]], document[new]
+        windows = len(self.data) - length + 1
+        # Runs also end with a document, and where its windows begin to reach into the next one.
+        breaks = np.sort(np.append(self.bounds[:-1], np.maximum(self.bounds[1:] - length + 1, self.bounds[:-1])))
+        words, before = _words(self.data), -1
+        firsts, anchors = [np.empty(0, dtype=np.int64)], [np.empty(0, dtype=np.uint64)]
+        for begin in range(0, windows, _PIECE):
+            here = min(_PIECE, windows - begin)
+            own = words[begin : begin + here + length - 8].copy()
+            grams = own[:-8] * _MIX
+            grams += own[8:] * _MIX_TOO
+            # The upper half orders the grams; the place in the low half picks the leftmost of equal ones.
+            least = grams & np.uint64(0xFFFFFFFF00000000)
+            least |= np.arange(len(grams), dtype=np.uint64)
+            span, reach = length - GRAM + 1, 1
+            while 2 * reach <= span:
+                least = np.minimum(least[:-reach], least[reach:])
+                reach *= 2
+            if span > reach:
+                least = np.minimum(least[: reach - span], least[span - reach :])
+            new = np.empty(here, dtype=bool)
+            new[0] = begin + int(least[0] & _LOW) != before
+            np.not_equal(least[1:], least[:-1], out=new[1:])
+            low, high = np.searchsorted(breaks, [begin, begin + here])
+            new[breaks[low:high] - begin] = True
+            before = begin + int(least[-1] & _LOW)
+            first = np.flatnonzero(new)
+            firsts.append(first + begin)
+            anchors.append(grams[(least[first] & _LOW).astype(np.int64)])
+        first = np.concatenate(firsts)
+        last = np.append(first[1:], windows) - 1 if len(first) else first
+        document = np.searchsorted(self.bounds, first, "right") - 1
+        whole = first + length <= self.bounds[document + 1]
+        self.first, self.last, self.document = first[whole], last[whole], document[whole]
+        self.anchor = np.concatenate(anchors)[whole]
 
     def names(self, chosen: np.ndarray, length: int) -> np.ndarray:
         """A hash of the whole text of each chosen stretch."""
         first, last = self.first[chosen], self.last[chosen]
         name = _mix((last - first).astype(np.uint64) + np.uint64(1))
-        end = last + length
+        if not len(name):
+            return name
+        end, words = last + length, _words(self.data).copy()
         for at in range(0, length - 7, 8):
-            name = _mix(name ^ self.words[first + at])
-            name = _mix(name ^ self.words[end - 8 - at])
+            name = _mix(name ^ words[first + at])
+            name = _mix(name ^ words[end - 8 - at])
         return name
 
 
@@ -177,10 +186,14 @@ def _answer_anchors(asked: pa.Table) -> pa.Table:
     return pa.table({"chunk": asked["chunk"], "anchors": pa.array(answers, pa.binary())})
 
 
-def _gather(words: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The bytes of many stretches, one after the other."""
-    places = np.repeat(begins - np.concatenate([[0], np.cumsum(sizes)[:-1]]), sizes) + np.arange(int(sizes.sum()))
-    return words[places]
+def _places(begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The places of many stretches, one after the other."""
+    return np.repeat(begins - (np.cumsum(sizes) - sizes), sizes) + np.arange(int(sizes.sum()))
+
+
+def _cut(data: bytes, begins: np.ndarray, sizes: np.ndarray) -> list[bytes]:
+    """The bytes of many stretches."""
+    return [data[a:b] for a, b in zip(begins.tolist(), (begins + sizes).tolist())]
 
 
 def _ask_texts(documents: pa.Table, answered: pa.Table, shards: int, length: int) -> pa.Table:
@@ -198,7 +211,6 @@ def _ask_texts(documents: pa.Table, answered: pa.Table, shards: int, length: int
         names, chosen = names[order], chosen[order]
         once = np.flatnonzero(np.concatenate([[True], names[1:] != names[:-1]])) if len(names) else []
         names, chosen = names[once], chosen[once]
-        data = np.frombuffer(s.data, dtype=np.uint8)
         for shard, at in by_shard(anchor[chosen], shards):
             part = chosen[at]
             sizes = s.last[part] - s.first[part] + length
@@ -208,7 +220,7 @@ def _ask_texts(documents: pa.Table, answered: pa.Table, shards: int, length: int
             rows["names"].append(names[at].tobytes())
             rows["owners"].append(owners[begin:end][s.document[part]].tobytes())
             rows["sizes"].append(sizes.astype(np.uint32).tobytes())
-            rows["texts"].append(pa.compress(_gather(data, s.first[part], sizes).tobytes(), "zstd", asbytes=True))
+            rows["texts"].append(pa.compress(b"".join(_cut(s.data, s.first[part], sizes)), "zstd", asbytes=True))
     return _record(rows, _ASKED_TEXTS)
 
 
@@ -216,30 +228,23 @@ def _answer_texts(asked: pa.Table, length: int) -> pa.Table:
     """For every text a chunk asked about: stretches of windows and who owned them first."""
     names, bounds = unpacked(asked["names"], "u8")
     anchors, owners, sizes = (unpacked(asked[c], t)[0] for c, t in (("anchors", "u8"), ("owners", "i8"), ("sizes", "u4")))
-    sums = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])[bounds]
-    texts = np.empty(int(sums[-1]), dtype=np.uint8)
-    for cell, a, b in zip(asked["texts"], sums.tolist(), sums[1:].tolist()):
-        texts[a:b] = np.frombuffer(pa.decompress(cell.as_py(), b - a, "zstd"), dtype=np.uint8)
+    sizes = sizes.astype(np.int64)
+    cells = np.diff(np.concatenate([[0], np.cumsum(sizes)])[bounds]).tolist()
+    texts = b"".join([pa.decompress(cell.as_py(), size, "zstd", asbytes=True) for cell, size in zip(asked["texts"], cells)])
     distinct, first, inverse = np.unique(names, return_index=True, return_inverse=True)
     owner = np.full(len(distinct), _NOBODY)
     np.minimum.at(owner, inverse, owners)
-    begins = np.concatenate([[0], np.cumsum(sizes.astype(np.int64))])[first]
-    sizes = sizes.astype(np.int64)[first]
+    begins, sizes = (np.cumsum(sizes) - sizes)[first], sizes[first]
     order = np.argsort(anchors[first], kind="stable")  # equal windows have equal anchors, so they stay together
     anchors = anchors[first][order]
     new = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1]])) if len(anchors) else np.empty(0, np.int64)
-    block = np.cumsum(sizes[order] + 1)[np.append(new[1:], len(anchors)) - 1] // (BLOCK // 2) if len(anchors) else new
+    block = np.cumsum(sizes[order] + 1)[np.append(new[1:], len(anchors)) - 1] // INDEX_BLOCK if len(anchors) else new
     parts: list[tuple[np.ndarray, ...]] = []
     for a, b in runs(block):
         inside = order[new[a] : new[b] if b < len(new) else len(order)]
         ends = np.cumsum(sizes[inside] + 1) - 1
-        joined = np.zeros(int(ends[-1]) + 1, dtype=np.uint8)
-        filled = np.ones(len(joined), dtype=bool)
-        filled[ends] = False
-        joined[filled] = _gather(texts, begins[inside], sizes[inside])
+        joined = np.frombuffer(bytes(1).join([*_cut(texts, begins[inside], sizes[inside]), b""]), dtype=np.uint8)
         string, window, held = RunIndex(joined, ends, owner[inside], length).first_owners()
-        sort = np.lexsort((window, string))
-        string, window, held = string[sort], window[sort], held[sort]
         cut = np.flatnonzero(np.concatenate([[True], (string[1:] != string[:-1]) | (held[1:] != held[:-1])]))
         stop = window[np.append(cut[1:], len(window)) - 1] + 1
         parts.append((inside[string[cut]], window[cut], stop, held[cut]))
@@ -248,10 +253,11 @@ def _answer_texts(asked: pa.Table, length: int) -> pa.Table:
         string, begin, end, held = (np.concatenate(p) for p in zip(*parts))
         sort = np.argsort(string, kind="stable")
         string, begin, end, held = string[sort], begin[sort], end[sort], held[sort]
-        low, high = np.searchsorted(string, np.arange(len(distinct))), np.searchsorted(string, np.arange(len(distinct)), "right")
+        high = np.cumsum(np.bincount(string, minlength=len(distinct)))
+        low = np.append(0, high[:-1])
         for chunk, a, b in zip(asked["chunk"].to_pylist(), bounds, bounds[1:]):
             wanted = inverse[a:b]
-            entries = _gather(np.arange(len(string)), low[wanted], (high - low)[wanted])
+            entries = _places(low[wanted], (high - low)[wanted])
             rows["chunk"].append(chunk)
             rows["names"].append(distinct[string[entries]].tobytes())
             rows["begins"].append(begin[entries].astype(np.uint32).tobytes())
@@ -267,14 +273,17 @@ def _remove(documents: pa.Table, answered: pa.Table, length: int) -> Iterator[tu
     )
     order = np.argsort(names, kind="stable")
     names, begins, ends, held = names[order], begins[order].astype(np.int64), ends[order].astype(np.int64), held[order]
+    distinct, start, counts = np.unique(names, return_index=True, return_counts=True)
     owners = documents["owner"].to_numpy()
     texts = [t.as_py().encode() for t in documents["text"]]
     for first, last in _blocks(texts):
         s = Stretches(texts[first:last], length)
         own = s.names(np.arange(len(s.first)), length)
-        low, high = np.searchsorted(names, own), np.searchsorted(names, own, "right")
-        entries = _gather(np.arange(len(names)), low, high - low)
-        stretch = np.repeat(np.arange(len(own)), high - low)
+        at = np.searchsorted(distinct, own)
+        known = np.flatnonzero(at < len(distinct))
+        known = known[distinct[at[known]] == own[known]]
+        entries = _places(start[at[known]], counts[at[known]])
+        stretch = np.repeat(known, counts[at[known]])
         earlier = held[entries] < owners[first:last][s.document[stretch]]
         entries, stretch = entries[earlier], stretch[earlier]
         change = np.zeros(len(s.data) + 1, dtype=np.int32)

@@ -16,19 +16,39 @@ import numpy as np
 _SMALL = 21
 
 
+def _begins(values: np.ndarray) -> np.ndarray:
+    """Marks where a value differs from the one before."""
+    new = np.ones(len(values), dtype=bool)
+    np.not_equal(values[1:], values[:-1], out=new[1:])
+    return new
+
+
 def _order(high: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Positions ordered by (high, low), and a mark where a new pair begins."""
     n = len(high)
     if n and max(int(high.max()), int(low.max()), n) < 1 << _SMALL:
-        pairs = (high << _SMALL) | low
-        packed = np.sort((pairs << _SMALL) | np.arange(n))
-        order, pairs = packed & ((1 << _SMALL) - 1), packed >> _SMALL
-        new = pairs[1:] != pairs[:-1]
-    else:
-        order = np.lexsort((low, high))
-        a, b = high[order], low[order]
-        new = (a[1:] != a[:-1]) | (b[1:] != b[:-1])
-    return order, np.concatenate([[True], new])
+        packed = np.sort((((high << _SMALL) | low) << _SMALL) | np.arange(n))
+        return packed & ((1 << _SMALL) - 1), _begins(packed >> _SMALL)
+    order = np.lexsort((low, high))
+    return order, _begins(high[order]) | _begins(low[order])
+
+
+def _first_letters(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """Positions ordered by the letters from there on, as many as fit one integer with the position; also their number."""
+    n = len(text)
+    used = np.bincount(text) > 0
+    letters = np.cumsum(used)[text].astype(np.uint64)  # zero is left for places behind the end
+    bits, place = int(used.sum()).bit_length(), n.bit_length()
+    step = min((64 - place) // bits, length)
+    letters = np.append(letters, np.zeros(step, dtype=np.uint64))
+    keys = letters[:n].copy()
+    for i in range(1, step):
+        keys <<= np.uint64(bits)
+        keys |= letters[i : n + i]
+    keys <<= np.uint64(place)
+    keys |= np.arange(n, dtype=np.uint64)
+    keys.sort()
+    return (keys & np.uint64((1 << place) - 1)).astype(np.int64), _begins(keys >> np.uint64(place)), step
 
 
 def sort_suffixes(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, int, np.ndarray]:
@@ -38,11 +58,9 @@ def sort_suffixes(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray
     compared that are no more than ``length``: their number and the row at which
     the suffixes equal in them begin, by position.
     """
-    n, step = len(text), 4
-    padded = np.concatenate([text, np.zeros(step, dtype=text.dtype)]).astype(np.int64)
-    order, new = _order((padded[:n] << 9) | padded[1 : n + 1], (padded[2 : n + 2] << 9) | padded[3 : n + 3])
-    rows = np.arange(n)
-    start = np.maximum.accumulate(np.where(new, rows, 0))
+    n = len(text)
+    order, new, step = _first_letters(text, length)
+    start = np.maximum.accumulate(np.where(new, np.arange(n), 0))
     rank = np.empty(n, dtype=np.int64)  # the first row of the suffixes not yet told apart
     rank[order] = start
     width, shared = 0, np.zeros(n, dtype=np.int64)
@@ -53,10 +71,8 @@ def sort_suffixes(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray
         if not len(tied):
             return order, rank, width, shared
         places = order[tied]
-        group = start[tied]
-        first = np.concatenate([[True], group[1:] != group[:-1]])
         after = np.where(places + step < n, rank[np.minimum(places + step, n - 1)] + 1, 0)
-        sort, new = _order(np.cumsum(first) - 1, after)  # groups keep their rows, only their insides move
+        sort, new = _order(start[tied], after)  # groups keep their rows, only their insides move
         places = places[sort]
         order[tied] = places
         start[tied] = np.maximum.accumulate(np.where(new, tied, 0))
@@ -104,7 +120,7 @@ class RunIndex:
         self.end_rows = row[ends]
 
         # Neighbours share ``length`` bytes if their first and their last ``width`` of these are equal.
-        string = np.searchsorted(ends, np.arange(n))[order]
+        string = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=-1))[order]
         whole = order + length <= ends[string]
         early, late = shared[order], shared[np.minimum(order + length - width, n - 1)]
         same = (early[1:] == early[:-1]) & (late[1:] == late[:-1]) & whole[1:] & whole[:-1]
@@ -113,16 +129,18 @@ class RunIndex:
         self.sample_owner = np.minimum.reduceat(owners[string], sampled)
 
     def first_owners(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(string, window start, first owner) of every window, by streaming all strings backwards."""
-        sizes = np.diff(np.concatenate([[-1], self.ends])) - 1
-        strings, rows = np.arange(len(sizes)), self.end_rows
-        found = []
-        for back in range(1, int(sizes.max(initial=0)) + 1):
-            live = sizes[strings] >= back
-            strings, rows = strings[live], rows[live]
+        """(string, window start, first owner) of every window in order, by streaming all strings backwards."""
+        sizes = np.diff(self.ends, prepend=-1) - 1
+        longest = np.argsort(-sizes)
+        rows, ends = self.end_rows[longest], self.ends[longest]
+        live = len(sizes) - np.cumsum(np.bincount(sizes))  # strings longer than so many bytes
+        owners = np.empty(int(self.ends[-1]) + 1, dtype=self.sample_owner.dtype)
+        for back, left in enumerate(live[:-1].tolist(), start=1):
+            rows = rows[:left]
             rows = rows + self.step[self.runs.of(rows)]
             if back >= self.length:
-                found.append((strings, sizes[strings] - back, self.sample_owner[self.samples.of(rows)]))
-        if not found:
-            return tuple(np.empty(0, dtype=np.int64) for _ in range(3))
-        return tuple(np.concatenate(part) for part in zip(*found))
+                owners[ends[:left] - back] = self.sample_owner[self.samples.of(rows)]
+        windows = np.maximum(sizes - self.length + 1, 0)
+        string = np.repeat(np.arange(len(sizes)), windows)
+        window = np.arange(len(string)) - np.repeat(np.cumsum(windows) - windows, windows)
+        return string, window, owners[(self.ends - sizes)[string] + window]
