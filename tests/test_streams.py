@@ -109,6 +109,23 @@ def test_hourly_stream_counts_distinct_ids(spark):
     assert got == {3600 * 100: 2, 3600 * 101: 1}
 
 
+def test_hourly_counts_are_summed_before_one_task_writes_them(spark, monkeypatch):
+    src, state, plans = tempfile.mkdtemp(prefix="hourly-src-"), tempfile.mkdtemp(prefix="hourly-state-"), []
+    comment = {"id": "c1", "created_utc": 3600, "subreddit": "s", "author": "a", "body": "made up"}
+    _write(src, "a.parquet", [_rec(0, 0, 3605, comment)])
+    write = SJ.U.write_batch
+
+    def seen(df, *args):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        write(df, *args)
+
+    monkeypatch.setattr(SJ.U, "write_batch", seen)
+    SJ.hourly_activity_stream(spark, SS.read_log_files(spark, src), state)
+    # Otherwise that task would hold the memory of every sum at once.
+    assert plans and all("Coalesce" not in plan and "SinglePartition" in plan for plan in plans)
+    assert [r["comments"] for r in SJ.read_hourly_activity(spark, state).collect()] == [1]
+
+
 def test_hourly_stream_knows_ids_of_partitions_read_last(spark):
     src, state = tempfile.mkdtemp(prefix="hours-src-"), tempfile.mkdtemp(prefix="hours-state-")
     day = 86400

@@ -272,7 +272,7 @@ def hourly_activity_stream(
     counts = f"{state_root}/hour-counts"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        U.write_batch(batch.groupBy("hour_start").agg(F.count("*").alias("comments")).coalesce(1), counts, batch_id, [])
+        U.write_batch(batch.groupBy("hour_start").agg(F.count("*").alias("comments")).repartition(1), counts, batch_id, [])
 
     found = D.new_comments_by_hour(log_stream, max_late_seconds, log_partitions)
     return _run(found, handle, f"{state_root}/checkpoint", available_now)
