@@ -45,3 +45,21 @@ def test_search_leaves_postings_in_place(spark):
     assert "Aggregate" not in _plan(counted) and "Exchange" not in _plan(counted)
     marked = counted.where("is_doc").groupBy("field").agg(F.count("*").alias("n"), F.sum("doc_len").alias("length"))
     assert sorted(tuple(r) for r in marked.collect()) == [("author", 3, 3), ("body", 3, 7)]
+
+
+def test_searches_exchange_only_rows_that_can_be_hits(spark, tmp_path):
+    comments = _documents(spark).withColumns({"subreddit": F.lit("cats"), "words": F.col("author")})
+    posts = spark.createDataFrame([], "id string, title string, url string, subreddit string, created_utc timestamp")
+    SE.store_postings(spark, comments, posts, str(tmp_path), buckets=2)
+    for k in (2, 5000):
+        requests = spark.createDataFrame(
+            [(1, "comments", "body", "a b", "or", k, None, None)],
+            "request_id long, target string, field string, query string, match_mode string, top_k int, date_from string, date_to string",
+        )
+        searches = [
+            SE.search(requests, comments, posts), SE.search_stored(spark, requests, str(tmp_path), buckets=2),
+            SE.search_all_fields(requests, comments, posts),
+        ]
+        for found in searches:
+            assert ("WindowGroupLimit" in _plan(found)) == (k <= SE.EARLY_LIMIT)
+            assert [r["id"] for r in found.orderBy("rank").collect()] == ["1", "4"]

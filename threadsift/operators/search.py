@@ -15,7 +15,7 @@ with k1 = 1.2 and b = 0.75; N, df and avgdl over all documents with the field.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -104,7 +104,9 @@ def field_documents(
 # Standard tokens are never empty, so the empty string can mark a document's own row.
 _DOC_MARK = ""
 
-# Salt buckets for the first step of the per-request top-k.
+# Spark drops rows before their exchange if a window keeps no more than this many of each group.
+EARLY_LIMIT = 1000
+# Salt buckets for the first step of a larger top-k.
 TOP_K_SALTS = 64
 
 
@@ -132,12 +134,14 @@ def postings_with_lengths(fields: DataFrame) -> DataFrame:
     )
 
 
-def _document_scores(wanted: DataFrame, counted: Sequence[DataFrame]) -> DataFrame:
-    """BM25 score of each matching document per request and field.
+def _document_scores(wanted: DataFrame, counted: Mapping[str, DataFrame], scattered: Collection[str] = ()) -> list[DataFrame]:
+    """BM25 score of each matching document per request and field, for each table of ``counted``.
 
-    ``counted`` are tables of postings with lengths, each document in one of them.  They
+    These are tables of postings with lengths, each document in one of them.  They
     are gone through twice: for the frequency of each requested term, and for the scores.
-    What the requests ask for is broadcast, so postings stay where they are.
+    What the requests ask for is broadcast, so postings stay where they are.  Only tables
+    named in ``scattered``, where Spark does not know a document's postings to be together,
+    are exchanged, once for all requests.
     Columns: request_id, top_k, target, field, id, score.  A document's term
     weights are added in ascending order, so equal documents score equally.
     """
@@ -147,7 +151,7 @@ def _document_scores(wanted: DataFrame, counted: Sequence[DataFrame]) -> DataFra
     facts = J.fence(reduce(DataFrame.unionByName, [
         part.join(needed, on=keys, how="left_semi").groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("df"), F.sum("doc_len").alias("length"))
-        for part in counted
+        for part in counted.values()
     ]))
     stats = facts.where(F.col("term") == _DOC_MARK).select(
         "target", "field", F.col("df").alias("n_docs"), (F.col("length") / F.col("df")).alias("avgdl")
@@ -161,44 +165,50 @@ def _document_scores(wanted: DataFrame, counted: Sequence[DataFrame]) -> DataFra
     in_time = (F.col("date_from").isNull() | (F.col("created_utc") >= F.col("date_from"))) & (
         F.col("date_to").isNull() | (F.col("created_utc") <= F.col("date_to"))
     )
-    per_doc = reduce(DataFrame.unionByName, [
-        part.where(~F.col("is_doc")).join(asked, on=keys).where(in_time).withColumn("w", weight)
-        .groupBy("request_id", "top_k", "target", "field", "id", "mode", "n_terms")
-        .agg(F.array_sort(F.collect_list("w")).alias("_weights"))
-        for part in counted
-    ])
-    return per_doc.where((F.col("mode") != "and") | (F.size("_weights") == F.col("n_terms"))).select(
-        "request_id", "top_k", "target", "field", "id",
-        F.aggregate("_weights", F.lit(0.0), lambda total, w: total + w).alias("score"),
-    )
+    scores = []
+    for name, part in counted.items():
+        matches = part.where(~F.col("is_doc"))
+        if name in scattered:
+            matches = matches.join(needed, on=keys, how="left_semi").repartition("id")
+        per_doc = (
+            matches.join(asked, on=keys).where(in_time).withColumn("w", weight)
+            .groupBy("request_id", "top_k", "target", "field", "id", "mode", "n_terms")
+            .agg(F.array_sort(F.collect_list("w")).alias("_weights"))
+        )
+        scores.append(per_doc.where((F.col("mode") != "and") | (F.size("_weights") == F.col("n_terms"))).select(
+            "request_id", "top_k", "target", "field", "id",
+            F.aggregate("_weights", F.lit(0.0), lambda total, w: total + w).alias("score"),
+        ))
+    return scores
 
 
-def _top_k(candidates: DataFrame, order: Sequence[Column]) -> DataFrame:
+def _top_k(wanted: DataFrame, candidates: DataFrame, order: Sequence[Column]) -> DataFrame:
     """The top_k rows per request under ``order``, with their rank from 1.
 
-    Exact in two steps, so one request matching a large share of the
-    documents is never sorted whole in one task: first the top_k within each
-    (request, salt) bucket, then the top_k of those per request.
+    Each task keeps as many rows of a request as any request wants, and only those are
+    exchanged.  If that is too many for Spark to do so, there is a step before:
+    the top_k within each (request, salt) bucket.  So one request matching a large share
+    of the documents is never sorted whole in one task.
     """
-    first = Window.partitionBy("request_id", "_salt").orderBy(*order)
-    local = (
-        candidates.withColumn("_salt", F.pmod(F.xxhash64("id"), F.lit(TOP_K_SALTS)))
-        .withColumn("_r", F.row_number().over(first))
-        .where(F.col("_r") <= F.col("top_k"))
-    )
+    most = wanted.agg(F.max("top_k")).first()[0] or 0
+    if most > EARLY_LIMIT:
+        first = Window.partitionBy("request_id", F.pmod(F.xxhash64("id"), F.lit(TOP_K_SALTS))).orderBy(*order)
+        candidates = candidates.withColumn("_r", F.row_number().over(first)).where(F.col("_r") <= F.col("top_k"))
     final = Window.partitionBy("request_id").orderBy(*order)
-    return local.withColumn("rank", F.row_number().over(final).cast("int")).where(F.col("rank") <= F.col("top_k"))
+    ranked = candidates.withColumn("rank", F.row_number().over(final))
+    return ranked.where((F.col("rank") <= most) & (F.col("rank") <= F.col("top_k")))
 
 
-def _best_hits(wanted: DataFrame, counted: Sequence[DataFrame]) -> DataFrame:
+def _best_hits(wanted: DataFrame, counted: Mapping[str, DataFrame], scattered: Collection[str] = ()) -> DataFrame:
     order = [F.col("score").desc(), F.col("id").asc()]
-    return _top_k(_document_scores(wanted, counted), order).select("request_id", "rank", "id", "score")
+    scores = reduce(DataFrame.unionByName, _document_scores(wanted, counted, scattered))
+    return _top_k(wanted, scores, order).select("request_id", "rank", "id", "score")
 
 
-def _counted(comments: DataFrame, posts: DataFrame, fields: Mapping[str, Sequence[str]]) -> list[DataFrame]:
+def _counted(comments: DataFrame, posts: DataFrame, fields: Mapping[str, Sequence[str]]) -> dict[str, DataFrame]:
     """The postings of each index on its own, where a document's rows stay together."""
     indexes = {"comments": comments, "posts": posts}
-    return [postings_with_lengths(_field_values(indexes[target], target, names)) for target, names in fields.items()]
+    return {target: postings_with_lengths(_field_values(indexes[target], target, names)) for target, names in fields.items()}
 
 
 def search(requests: DataFrame, comments: DataFrame, posts: DataFrame) -> DataFrame:
@@ -222,14 +232,15 @@ def search_all_fields(requests: DataFrame, comments: DataFrame, posts: DataFrame
     counted = _counted(comments, posts, ALL_FIELDS)
     # One order of names that agrees with both indexes' field orders.
     names = F.array(*[F.lit(name) for name in ("body", "author", "title", "url", "subreddit", "words", "id")])
-    best = (
-        _document_scores(wanted, counted)
-        .groupBy("request_id", "top_k", "target", "id")
+    # A document's fields are compared where it lies, before the indexes meet.
+    best = reduce(DataFrame.unionByName, [
+        scores.groupBy("request_id", "top_k", "target", "id")
         .agg(F.max(F.struct("score", (-F.array_position(names, F.col("field"))).alias("_place"), "field")).alias("_best"))
         .select("request_id", "top_k", "target", "id", "_best.score", "_best.field")
-    )
+        for scores in _document_scores(wanted, counted, scattered=["comments"])  # their entities come from Python
+    ])
     order = [F.col("score").desc(), F.col("target").asc(), F.col("id").asc()]
-    return _top_k(best, order).select("request_id", "rank", "target", "id", "field", "score")
+    return _top_k(wanted, best, order).select("request_id", "rank", "target", "id", "field", "score")
 
 
 # ---------------------------------------------------------------- stored postings
@@ -276,7 +287,7 @@ def search_stored(spark: SparkSession, requests: DataFrame, root: str, buckets:
     wanted = request_terms(requests)
     needed = _needed_terms(wanted).withColumn("term_bucket", _term_bucket(buckets))
     found = store.join(needed, on=["term_bucket", "target", "field", "term"], how="left_semi").drop("term_bucket")
-    return _best_hits(wanted, [found])
+    return _best_hits(wanted, {"store": found}, scattered=["store"])  # it is laid out by term
 
 
 def _date_sql(col: str) -> str:
