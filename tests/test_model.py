@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import pickle
 import tempfile
 
 import numpy as np
@@ -117,21 +118,38 @@ def test_fit_converges_in_few_steps_of_one_gradient_each(spark, monkeypatch):
     ]
     pairs = spark.createDataFrame(rows, "line_no long, text string, score int")
     gradients = []
-    summed = M.softmax._summed
+    evaluated = M.softmax._evaluated
 
-    def noted(blocks, weights, classes):
-        loss, gradient = summed(blocks, weights, classes)
-        whole = np.vstack([-gradient.sum(axis=0), gradient])
-        whole[:, :-1] += weights[:, :-1]
-        gradients.append(np.linalg.norm(whole))
-        return loss, gradient
+    def noted(*args, **kwargs):
+        point = evaluated(*args, **kwargs)
+        gradients.append(point.length)
+        return point
 
-    monkeypatch.setattr(M.softmax, "_summed", noted)
+    monkeypatch.setattr(M.softmax, "_evaluated", noted)
     M.fit_comment_model(pairs)
     assert gradients[-1] <= 1e-6 * gradients[0]
     assert len(gradients) <= 120
 
 
+def test_fit_sends_the_driver_no_gradients(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    # Texts made up for this test, with some ten thousand different words.
+    rows = [(i, " ".join(f"w{w}" for w in rng.integers(0, 10_000, 12)), i % 3) for i in range(4500)]
+    pairs = spark.createDataFrame(rows, "line_no long, text string, score int")
+    sizes = []
+    collect = M.softmax.RDD.collect
+
+    def noted(rdd):
+        found = collect(rdd)
+        sizes.append(len(pickle.dumps(found)))
+        return found
+
+    monkeypatch.setattr(M.softmax.RDD, "collect", noted)
+    M.fit_comment_model(pairs)
+    assert len(sizes) > 5
+    assert sum(size > 20_000 for size in sizes) == 1  # the weights that were found
+
+
 def test_two_classes_reach_the_optimum(spark):
     pairs = spark.createDataFrame([(i, t, int(s == "1")) for i, t, s in EXAMPLE], "line_no bigint, text string, score int")
     model = M.fit_comment_model(pairs)

@@ -5,14 +5,17 @@ over all classes above two, one logistic weight vector for the second of two.
 
 Rare terms curve the objective far less than frequent ones, which makes plain gradient
 methods take thousands of steps.  Here every weight is scaled by the curvature expected
-of it, so that some tens of steps find the optimum.  Each step is one Spark job:
-the weights go out by broadcast, tasks add up the gradient of their rows, the sums meet
-on the executors, and one gradient comes back, however many tasks there were.
+of it, so that some tens of steps find the optimum.  Each step is one Spark job.
+Weights, gradients and earlier steps lie on the executors, cut into slices of features:
+tasks get the weights, add up the gradient of their rows and return it to the slices.
+The driver gets inner products only, whatever the number of features, and the weights once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 from pyspark import RDD, StorageLevel
@@ -25,7 +28,7 @@ from pyspark.sql import DataFrame
 from threadsift.workspace import ship_code
 
 #: Non-zero features that a task handles at a time.
-_BLOCK = 1 << 18
+_BLOCK = 1 << 16
 #: Rows worth a task of their own.
 _TASK_ROWS = 2000
 #: Earlier steps that shape the next one.
@@ -74,58 +77,150 @@ def _loss_and_gradient(blocks: Iterator[Block], weights: np.ndarray, classes: in
     return loss, gradient
 
 
-def _summed(blocks: RDD, weights: np.ndarray, classes: int) -> tuple[float, np.ndarray]:
-    """Loss and gradient over all rows; the parts of each slice of the gradient are added on executors."""
-    sent, tasks = blocks.context.broadcast(weights), blocks.getNumPartitions()
+class _Slice(NamedTuple):
+    """What the search for the minimum keeps of a range of features, with a row per weight vector.
 
-    def parts(own: Iterator[Block]) -> Iterator[tuple[int, np.ndarray]]:
-        loss, gradient = _loss_and_gradient(own, sent.value, classes)
-        yield from enumerate(np.array_split(np.append(gradient.ravel(), loss), tasks))
+    ``known`` has rows in scaled weights: earlier steps, the gradient's change over each, the gradient.
+    Weights are single precision, which sets the optimum right to one part in ten million.
+    """
+
+    scale: np.ndarray
+    penalty: np.ndarray
+    weights: np.ndarray
+    known: np.ndarray
+    facts: np.ndarray | None = None
+
+    def moved(self, toward: np.ndarray, length: float) -> np.ndarray:
+        """The weights after a step along a combination of the known vectors."""
+        step = length * (toward @ self.known).reshape(self.scale.shape)
+        return (self.weights + step * self.scale).astype(np.float32)
+
+
+class _Point(NamedTuple):
+    """A point of the search: its slices stay on executors, the rest are a few numbers."""
+
+    slices: RDD
+    value: float
+    length: float
+    products: np.ndarray
 
-    def returned(part: np.ndarray) -> tuple[np.ndarray, float]:
-        # Rounding to single precision moves the optimum by less than one part in ten million.
-        return part.astype(np.float32), float(part[-1])
 
-    found = blocks.mapPartitions(parts)
-    slices = dict((found.reduceByKey(np.add, tasks) if tasks > 1 else found).mapValues(returned).collect())
-    sent.destroy()
-    whole = np.concatenate([slices[i][0] for i in range(tasks)]).astype(np.float64)
-    return slices[tasks - 1][1], whole[:-1].reshape(classes - 1, -1)
+def _kept(pairs: int) -> range:
+    """Which of the earlier steps are still known after one more."""
+    return range(max(0, pairs + 1 - _MEMORY), pairs)
+
+
+def _arrived(old: _Slice, weights: np.ndarray, gradient: np.ndarray, value: float, first: bool) -> _Slice:
+    """The slice at new weights, and as its facts: value, squared gradient, products of new and known vectors."""
+    flat, pairs = (gradient * old.scale).ravel(), len(old.known) // 2
+    step, change = ((weights.astype(np.float64) - old.weights) / old.scale).ravel(), flat - old.known[-1]
+    kept = [] if first else _kept(pairs)
+    steps, changes = [old.known[i] for i in kept], [old.known[pairs + i] for i in kept]
+    known = np.array([flat] if first else [*steps, step, *changes, change, flat])
+    products = known @ np.array([step, change, flat]).T
+    facts = np.concatenate([[value, (gradient**2).sum()], products.ravel()])
+    return _Slice(old.scale, old.penalty, weights, known, facts)
+
+
+def _evaluated(
+    blocks: RDD, slices: RDD, tasks: int, classes: int, c: float, toward: np.ndarray, length: float, first: bool = False
+) -> _Point:
+    """Step along ``toward`` and evaluate the objective there.
+
+    Each task gets all slices of the weights and gives a gradient for each slice.
+    With ``first``, nothing is learnt from the step itself.
+    """
 
+    def sent(own: tuple[int, _Slice]) -> Iterator[tuple[int, tuple[int, np.ndarray]]]:
+        weights = own[1].moved(toward, length)
+        return ((task, (own[0], weights)) for task in range(tasks))
 
-def minimise(
-    f: Callable[[np.ndarray], tuple[float, np.ndarray]], x: np.ndarray, done: Callable[[np.ndarray], bool], max_iter: int
-) -> np.ndarray:
-    """The minimum of a smooth convex function by L-BFGS; ``f`` gives value and gradient."""
-    value, gradient = f(x)
-    steps: list[tuple[np.ndarray, np.ndarray, float]] = []
+    def gradients(own: Iterator[tuple]) -> Iterator[tuple[int, tuple[np.ndarray, float]]]:
+        received = dict(part for _, part in islice(own, tasks))  # the weights come before the blocks
+        if received:
+            weights = np.concatenate([received[i] for i in range(tasks)], axis=1).astype(np.float64)
+            loss, gradient = _loss_and_gradient((block for _, block in own), weights, classes)
+            for i, part in enumerate(np.array_split(gradient.astype(np.float32), tasks, axis=1)):
+                yield i, (part, 0.0 if i else loss)
+
+    def arrived(own: Iterator[tuple]) -> Iterator[tuple[int, _Slice]]:
+        for number, old in islice(own, 1):
+            weights, gradient, loss = old.moved(toward, length), 0.0, 0.0
+            for _, (part, part_loss) in own:
+                gradient, loss = gradient + part.astype(np.float64), loss + part_loss
+            if classes > 2:  # the classes' gradients cancel out
+                gradient = np.vstack([-gradient.sum(axis=0), gradient])
+            value = c * loss + 0.5 * float((old.penalty * weights.astype(np.float64) ** 2).sum())
+            yield number, _arrived(old, weights, c * gradient + old.penalty * weights, value, first)
+
+    # All are partitioned alike, so only weights and gradients move.
+    found = slices.flatMap(sent).partitionBy(tasks, int).union(blocks).mapPartitions(gradients).partitionBy(tasks, int)
+    there = slices.union(found).mapPartitions(arrived, preservesPartitioning=True)
+    # Each point follows from the one before; without a checkpoint Spark would keep the whole chain.
+    alone = blocks.context.master.startswith("local") and not blocks.context.master.startswith("local-cluster")
+    there.persist(StorageLevel.MEMORY_AND_DISK if alone else StorageLevel.MEMORY_AND_DISK_2).localCheckpoint()
+    value, squared, *products = np.sum(there.map(lambda own: own[1].facts).collect(), axis=0)
+    return _Point(there, float(value), float(np.sqrt(squared)), np.reshape(products, (-1, 3)))
+
+
+def _direction(gram: np.ndarray) -> np.ndarray:
+    """The L-BFGS direction as a combination of the known vectors, from their inner products."""
+    pairs = len(gram) // 2
+    curved = [i for i in range(pairs) if gram[i, pairs + i] > 0]
+    toward, back = np.zeros(len(gram)), []
+    toward[-1] = -1.0
+    for i in reversed(curved):
+        back.append(gram[i] @ toward / gram[i, pairs + i])
+        toward[pairs + i] -= back[-1]
+    if curved:
+        last = curved[-1]
+        toward *= gram[last, pairs + last] / gram[pairs + last, pairs + last]
+    for i, a in zip(curved, reversed(back)):
+        toward[i] += a - gram[pairs + i] @ toward / gram[i, pairs + i]
+    return toward
+
+
+def _next_gram(gram: np.ndarray, products: np.ndarray) -> np.ndarray:
+    """Inner products of the known vectors after a step; ``products`` are those of the three new ones."""
+    pairs, kept = len(gram) // 2, _kept(len(gram) // 2)
+    old = [*kept, *(pairs + i for i in kept)]
+    new = [len(kept), len(products) - 2, len(products) - 1]
+    rest = [i for i in range(len(products)) if i not in new]
+    found = np.empty((len(products), len(products)))
+    found[np.ix_(rest, rest)] = gram[np.ix_(old, old)]
+    found[:, new] = products
+    found[new] = products.T
+    return found
+
+
+def _minimum(blocks: RDD, slices: RDD, tasks: int, classes: int, c: float, max_iter: int, tol: float) -> RDD:
+    """The slices at the minimum, by L-BFGS.
+
+    ``slices`` are at zero weights, and their known vector leads away from where to start.
+    """
+    away = np.array([-1.0])
+    origin = _evaluated(blocks, slices, tasks, classes, c, away, 0.0, first=True)
+    origin.slices.unpersist()
+    here = _evaluated(blocks, slices, tasks, classes, c, away, 1.0, first=True)
+    gram = here.products[:, 2:]
     for _ in range(max_iter):
-        if done(gradient):
+        if here.length <= tol * origin.length:
             break
-        direction, back = -gradient, []
-        for s, y, rho in reversed(steps):
-            back.append(rho * (s @ direction))
-            direction = direction - back[-1] * y
-        if steps:
-            s, y, rho = steps[-1]
-            direction = direction / (rho * (y @ y))
-        for (s, y, rho), a in zip(steps, reversed(back)):
-            direction = direction + (a - rho * (y @ direction)) * s
-        slope, length = gradient @ direction, 1.0
+        toward, length = _direction(gram), 1.0
+        slope = gram[-1] @ toward
         while True:
-            there = x + length * direction
-            new_value, new_gradient = f(there)
+            there = _evaluated(blocks, here.slices, tasks, classes, c, toward, length)
             # Near the minimum values differ by less than their rounding; slopes still tell.
-            if new_value <= value + 1e-4 * length * slope or abs(new_gradient @ direction) <= 0.9 * abs(slope):
+            lower = there.value <= here.value + 1e-4 * length * slope
+            if lower or abs(there.products[-1, 0]) <= 0.9 * length * abs(slope):
                 break
+            there.slices.unpersist()
             length /= 2
             if length < 1e-10:
-                return x
-        s, y = there - x, new_gradient - gradient
-        if s @ y > 0:
-            steps = [*steps[1 - _MEMORY :], (s, y, 1.0 / (s @ y))]
-        x, value, gradient = there, new_value, new_gradient
-    return x
+                return here.slices
+        here.slices.unpersist()
+        here, gram = there, _next_gram(gram, there.products)
+    return here.slices
 
 
 def fit(
@@ -147,31 +242,28 @@ def fit(
     curvature = c * share * (1 - share) * np.append(squares, n)
     curvature[:, :-1] += 1.0
     scale = 1.0 / np.sqrt(curvature)
+    start = np.zeros(scale.shape)
+    start[:, -1] = np.log(counts)[own] - (np.log(counts).mean() if classes > 2 else np.log(counts[0]))
+    penalty = np.append(np.ones(len(squares)), 0.0)
 
     tasks = int(max(1, min(spark.sparkContext.defaultParallelism, n // _TASK_ROWS)))
-    blocks = rows.select(features, label).repartition(tasks).rdd.mapPartitions(_blocks).persist(StorageLevel.MEMORY_AND_DISK)
-
-    def objective(x: np.ndarray) -> tuple[float, np.ndarray]:
-        weights = x.reshape(scale.shape) * scale
-        loss, gradient = _summed(blocks, weights, classes)
-        if classes > 2:  # the classes' gradients cancel out
-            gradient = np.vstack([-gradient.sum(axis=0), gradient])
-        gradient *= c
-        gradient[:, :-1] += weights[:, :-1]
-        return c * loss + 0.5 * float((weights[:, :-1] ** 2).sum()), (gradient * scale).ravel()
+    parts = zip(*(np.array_split(whole, tasks, axis=-1) for whole in (scale, penalty, start)))
+    slices = spark.sparkContext.parallelize([
+        (i, _Slice(s, p, np.zeros(s.shape, np.float32), -(b / s).reshape(1, -1))) for i, (s, p, b) in enumerate(parts)
+    ], tasks).partitionBy(tasks, int)
 
-    def length(gradient: np.ndarray) -> float:
-        return float(np.linalg.norm(gradient / scale.ravel()))
+    def dealt(partition: int, own: Iterator[tuple]) -> Iterator[tuple[int, Block]]:
+        return (((partition + i) % tasks, block) for i, block in enumerate(_blocks(own)))
 
+    dealt_rows = rows.select(features, label).rdd.mapPartitionsWithIndex(dealt)
+    blocks = dealt_rows.partitionBy(tasks, int).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        origin = np.zeros(scale.size)
-        enough = tol * length(objective(origin)[1])
-        start = np.zeros(scale.shape)
-        start[:, -1] = np.log(counts)[own] - (np.log(counts).mean() if classes > 2 else np.log(counts[0]))
-        found = minimise(objective, (start / scale).ravel(), lambda g: length(g) <= enough, max_iter)
+        found = _minimum(blocks, slices, tasks, classes, c, max_iter, tol)
+        by_number = dict(found.mapValues(lambda own: own.weights).collect())
+        found.unpersist()
     finally:
         blocks.unpersist()
-    weights = found.reshape(scale.shape) * scale
+    weights = np.concatenate([by_number[i] for i in range(tasks)], axis=1).astype(np.float64)
     intercepts = weights[:, -1] - (weights[:, -1].mean() if classes > 2 else 0.0)
     return weights[:, :-1], intercepts
 
