@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -144,3 +145,9 @@ def test_one_search_box(spark, base):
         order = [(-r["score"], r["target"], r["id"]) for r in found]
         assert order == sorted(order) and [r["rank"] for r in found] == list(range(1, len(found) + 1))
         assert len({(r["target"], r["id"]) for r in found}) == len(found) <= (requests[number]["top_k"] or 10)
+
+
+def test_one_search_box_leaves_postings_with_their_comments(spark, base, capsys):
+    jobs.search_all_fields(spark, base).explain("formatted")
+    by_id = re.findall(r"Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\(id#", capsys.readouterr().out)
+    assert by_id and not any("tf#" in columns for columns in by_id)

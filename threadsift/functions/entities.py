@@ -193,7 +193,7 @@ def learn_lexicon(texts: DataFrame, text_col: str = "body") -> DataFrame:
     Each text counts once for a word or run, so a text that repeats itself adds no weight.
     """
     text = F.col(text_col)
-    total = F.lit(texts.count())
+    total = texts.select(F.count(F.lit(1))).scalar()
 
     def frequent(found: Column, share: float, least: int) -> DataFrame:
         each = texts.select(F.explode(F.array_distinct(found)).alias("entry")).groupBy("entry").agg(F.count("*").alias("n"))

@@ -221,7 +221,8 @@ def search_all_fields(requests: DataFrame, comments: DataFrame, posts: DataFrame
     """Top-k hits per request over every text field of both indexes, in one list.
 
     Each field is matched and scored alone; a document counts with its best
-    field.  ``comments`` needs the ``words`` column.  Columns: request_id,
+    field.  ``comments`` needs the ``words`` column; where Spark knows the documents
+    to be partitioned by id, their postings are not exchanged.  Columns: request_id,
     rank, target, id, field, score.
     """
     places = F.array(*[
@@ -237,7 +238,7 @@ def search_all_fields(requests: DataFrame, comments: DataFrame, posts: DataFrame
         scores.groupBy("request_id", "top_k", "target", "id")
         .agg(F.max(F.struct("score", (-F.array_position(names, F.col("field"))).alias("_place"), "field")).alias("_best"))
         .select("request_id", "top_k", "target", "id", "_best.score", "_best.field")
-        for scores in _document_scores(wanted, counted, scattered=["comments"])  # their entities come from Python
+        for scores in _document_scores(wanted, counted)
     ])
     order = [F.col("score").desc(), F.col("target").asc(), F.col("id").asc()]
     return _top_k(wanted, best, order).select("request_id", "rank", "target", "id", "field", "score")
