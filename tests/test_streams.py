@@ -384,3 +384,22 @@ def test_offsets_advance_after_a_crash_before_they_are_stored(spark, data_root,
     PI.run_ingest(spark, *inputs, broken)
     stored = [norm_rows(PI.read_offsets(spark, f"{d}/offsets").collect()) for d in (whole, broken)]
     assert stored[0] == stored[1] and stored[0] != norm_rows(PI.read_offsets(spark, "/none", inputs[2]).collect())
+
+
+def test_versions_are_enriched_in_one_pass(spark, tmp_path, monkeypatch):
+    # Made-up comments, the second one deleted.
+    rows = [("c1", "hello", False), ("c2", None, True)]
+    versions = spark.createDataFrame(rows, "id string, body string, deleted boolean")
+    plans, write = [], SJ.U.write_batch
+
+    def noted(df, *args):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        write(df, *args)
+
+    monkeypatch.setattr(SJ.U, "write_batch", noted)
+    SJ.U.append_versions(
+        versions, f"{tmp_path}/t", 0, SJ.COMMENT_TABLE, enrich=lambda df: df.withColumn("words", F.lit("w")), buckets=2
+    )
+    assert len(plans) == 1 and "Union" not in plans[0]
+    stored = spark.read.parquet(f"{tmp_path}/t").select("id", "words", "deleted").collect()
+    assert sorted(tuple(r) for r in stored) == [("c1", "w", False), ("c2", None, True)]

@@ -32,7 +32,7 @@ _BLOCK = 1 << 16
 #: Rows worth a task of their own.
 _TASK_ROWS = 2000
 #: Earlier steps that shape the next one.
-_MEMORY = 20
+_MEMORY = 50
 
 Block = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 

@@ -73,15 +73,16 @@ def append_versions(
     """Store one batch's newest versions per id.
 
     ``versions`` has the payload's raw columns, the version columns and
-    ``deleted``.  ``enrich`` adds derived payload columns to versions that are
-    not deletions.
+    ``deleted``.  ``enrich`` adds derived payload columns, which stay null for
+    deletions.  All versions go through it, so that they are found only once.
     """
     incoming = versions.withColumn("bucket", bucket_of(F.col("id"), buckets))
     if enrich is None:
         rows = incoming
     else:
-        live, gone = incoming.where(~F.col("deleted")), incoming.where("deleted")
-        rows = enrich(live).unionByName(gone, allowMissingColumns=True)
+        enriched = enrich(incoming)
+        derived = [c for c in enriched.columns if c not in incoming.columns]
+        rows = enriched.withColumns({c: F.when(~F.col("deleted"), F.col(c)) for c in derived})
     have = set(rows.columns)
     rows = rows.select(
         *[(F.col(f.name) if f.name in have else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema.fields]
